@@ -1,0 +1,150 @@
+"""Registry-framed binary Avro for flat records, as column expressions.
+
+A payload is a zero byte, a 4-byte big-endian schema id and the record's fields in schema order.
+Spark's optional Avro module takes one schema per query. Here the schema is a column, so a topic
+that mixes any number of versions is decoded in one pass and without an extra jar.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sluiceway.functions.text import utf8_text
+
+HEADER_BYTES = 5
+
+# A variable-length integer in hexadecimal: up to nine bytes with the top bit set, then one without.
+_VARINT = r"^(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
+
+
+def frame_header(schema_id: int) -> Column:
+    """The bytes that start every payload written under `schema_id`."""
+    return F.lit(b"\x00" + schema_id.to_bytes(4, "big"))
+
+
+def framed_schema_id(payload: Column) -> Column:
+    """The schema id that a payload names; null if it does not start with a frame header."""
+    is_framed = (F.length(payload) >= HEADER_BYTES) & (F.substring(payload, 1, 1) == F.lit(b"\x00"))
+    return F.when(is_framed, _unsigned(F.hex(F.substring(payload, 2, 4))))
+
+
+def write_integer(number: Column) -> Column:
+    """An Avro int or long: zig-zag coded, then seven bits to a byte, lowest first."""
+    number = number.cast("bigint")
+    coded = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+
+    def add_byte(written: Column, shift: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", coded, shift)
+        byte = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
+        return F.when(rest == 0, written).otherwise(F.concat(written, F.unhex(F.hex(byte))))
+
+    shifts = F.sequence(F.lit(0), F.lit(63), F.lit(7))
+    return F.when(coded.between(0, 127), F.unhex(F.hex(coded))).when(
+        coded.isNotNull(), F.aggregate(shifts, F.lit(b""), add_byte)
+    )
+
+
+def write_string(text: Column) -> Column:
+    """An Avro string: its length in bytes, then its UTF-8."""
+    return F.concat(write_integer(F.octet_length(text)), text.cast("binary"))
+
+
+def read_record(payload: Column, fields: Column) -> Column:
+    """The values of a framed record, in field order; null if it is cut off or malformed.
+
+    `fields` is an array of structs with `is_union` and `branches`, the names of primitive types.
+    A value is a struct of its `kind` and `text`: integers in decimal, and booleans, floats and
+    bytes in hexadecimal. Bytes behind the last field are ignored.
+    """
+
+    def read_field(state: Column, field: Column) -> Column:
+        tag = F.substring(payload, state["at"], F.lit(1))
+        code = F.ascii(tag.cast("string"))
+        branch = F.when(_is_short(tag) & (code % 2 == 0), F.shiftright(code, 1))
+        kind = F.get(field["branches"], F.when(field["is_union"], branch).otherwise(0))
+        start = F.struct(kind.alias("kind"), (state["at"] + field["is_union"].cast("int")).alias("at"))
+        value = _bind(start, lambda found: _read_value(payload, found["kind"], found["at"]))
+        return _bind(value, lambda read: _progress(read["end"], F.array_append(state["values"], read["value"])))
+
+    return F.aggregate(
+        fields,
+        _progress(F.lit(HEADER_BYTES + 1), F.array().cast("array<struct<kind:string,text:string>>")),
+        read_field,
+        lambda state: F.when(state["at"] <= F.length(payload) + 1, state["values"]),
+    )
+
+
+def _progress(at: Column, values: Column) -> Column:
+    """Where the next field starts, null after a fault, and the values read so far."""
+    return F.struct(at.cast("int").alias("at"), values.alias("values"))
+
+
+def _read_value(payload: Column, kind: Column, at: Column) -> Column:
+    """One primitive as a struct of its `value` and the position of its `end`; null after a fault."""
+
+    def value(text: Column, end: Column) -> Column:
+        content = F.struct(kind.alias("kind"), text.cast("string").alias("text"))
+        return F.struct(content.alias("value"), end.cast("int").alias("end"))
+
+    def fixed(size: int) -> Column:
+        return value(F.hex(F.substring(payload, at, F.lit(size))), at + size)
+
+    def after_integer(integer: Column) -> Column:
+        number, end = integer["number"], integer["end"]
+        content = F.substring(payload, end, number.cast("int"))
+        fits = number.between(0, F.length(payload) - end + 1)
+        text = _bind(utf8_text(content), lambda read: F.when(read.isNotNull(), value(read, end + number)))
+        is_int = (kind == "int") & (end - at <= 5) & number.between(-(2**31), 2**31 - 1)
+        return (
+            F.when((kind == "string") & fits, text)
+            .when(is_int | (kind == "long"), value(number, end))
+            .when((kind == "bytes") & fits, value(F.hex(content), end + number))
+        )
+
+    return (
+        F.when(kind.isin("string", "int", "long", "bytes"), _bind(_read_integer(payload, at), after_integer))
+        .when(kind == "null", value(F.lit(None), at))
+        .when(kind == "boolean", fixed(1))
+        .when(kind == "float", fixed(4))
+        .when(kind == "double", fixed(8))
+    )
+
+
+def _read_integer(payload: Column, at: Column) -> Column:
+    """The variable-length integer at `at` as a struct of its `number` and `end`; null after a fault."""
+
+    def decoded(coded: Column, size: Column) -> Column:
+        number = F.shiftrightunsigned(coded, 1).bitwiseXOR(-coded.bitwiseAND(1))
+        return F.struct(number.cast("bigint").alias("number"), (at + size).alias("end"))
+
+    def from_hex(digits: Column) -> Column:
+        highest_first = F.reverse(F.regexp_extract_all(digits, F.lit(".."), 0))
+        coded = F.aggregate(
+            highest_first,
+            F.lit(0).cast("bigint"),
+            lambda bits, byte: F.shiftleft(bits, 7).bitwiseOR(_unsigned(byte).bitwiseAND(127)),
+        )
+        return F.when(digits != "", _bind(coded, lambda bits: decoded(bits, F.shiftright(F.length(digits), 1))))
+
+    first = F.substring(payload, at, F.lit(1))
+    digits = F.regexp_extract(F.hex(F.substring(payload, at, F.lit(10))), _VARINT, 0)
+    return F.when(_is_short(first), decoded(F.ascii(first.cast("string")), F.lit(1))).otherwise(
+        _bind(digits, from_hex)
+    )
+
+
+def _is_short(byte: Column) -> Column:
+    """Whether `byte` is there and is a whole variable-length integer by itself."""
+    return byte.between(F.lit(b"\x00"), F.lit(b"\x7f"))
+
+
+def _unsigned(hex_digits: Column) -> Column:
+    return F.conv(hex_digits, 16, 10).cast("bigint")
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once for all its uses; Spark shares no subexpressions inside lambdas."""
+    return F.transform(F.array(value), use)[0]

@@ -1,0 +1,24 @@
+"""Tables that hold the latest row of each key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sluiceway.operators.grouping import latest_per_key
+from sluiceway.sources.partitions import KEY_BUCKET, merge_into, with_key_bucket
+
+
+def upsert_latest(
+    rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str], partition_column: str | None = None
+) -> None:
+    """Merge rows into a table that keeps, for each key, the row with the highest `order`.
+
+    The outcome is the same for any order of loads and for repeated ones. Only partitions with new
+    rows are rewritten. They are hash buckets of the key, unless `partition_column` names a column
+    that follows from the key and that loads are narrow in, such as a day.
+    """
+    if partition_column is None:
+        rows, partition_column = with_key_bucket(rows, table, keys), KEY_BUCKET
+    merge_into(table, rows, partition_column, lambda stored, new: latest_per_key(stored.unionByName(new), keys, order))
