@@ -21,6 +21,8 @@ from sluiceway.sources import storage
 ROWS_PER_PART = 250_000
 
 DIALECT = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+# Without a name of its own for damaged lines, Spark claims any column called _corrupt_record.
+READ_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "_sluiceway_damaged_line"}
 WRITE_OPTIONS = {
     **DIALECT,
     "ignoreLeadingWhiteSpace": "false",
@@ -76,6 +78,8 @@ class CsvFiles:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """Every line as `line_text`, headers and blank ones included, with `SPLIT` and `ROW`."""
+        if self.in_parts and not storage.matches_any(spark, f"{self.path}/file_name=*"):
+            return CsvFiles(self.path).lines(spark)
         return self._select(spark.read.schema(self._schema(["line_text"])).text(self.path), ["line_text"], True)
 
     def headers(self, spark: SparkSession) -> DataFrame:
@@ -84,7 +88,7 @@ class CsvFiles:
         return openings.groupBy(F.col(FILE).alias("file_name")).agg(F.min_by("line_text", ROW).alias("line_text"))
 
     def _options(self) -> dict[str, str | bool]:
-        return {**DIALECT, "header": True, "multiLine": self.multiline}
+        return {**READ_OPTIONS, "header": True, "multiLine": self.multiline}
 
     def _schema(self, names: Sequence[str]) -> StructType:
         folders = [StructField("file_name", StringType()), StructField("part_no", LongType())] if self.in_parts else []
@@ -116,7 +120,7 @@ def write_csv_if_any(rows: DataFrame, path: str) -> int:
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """Read back what `write_csv` or a CSV stream sink wrote. A cell that misfits `schema` fails the job."""
-    reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
+    reader = spark.read.options(**READ_OPTIONS, multiLine=True, lineSep="\n", mode="FAILFAST")
     return reader.csv(path, schema, header=header)
 
 

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute one with its file system's scheme."""
     file_system, location = _locate(spark, path)
