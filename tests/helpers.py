@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -34,6 +36,13 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def write_inputs(folder: Path, inputs: Mapping[str, list[tuple]]) -> str:
+    """Make `folder` a folder of the standard inputs; those that are not given are empty."""
+    for name, schema in INPUTS.items():
+        pq.write_table(arrow_table(inputs.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def input_rows(data_dir: str, name: str) -> list[tuple]:
     return tuples(pq.read_table(f"{data_dir}/{name}.parquet"))
 
