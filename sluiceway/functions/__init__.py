@@ -1 +1 @@
-"""Column functions. All are built from Spark's own expressions and work on batches and streams."""
+"""Column functions, for batches and streams. All but the Avro reader are Spark's own expressions."""

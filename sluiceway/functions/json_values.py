@@ -1,22 +1,20 @@
 """Strict JSON parsing and typed access to the parsed values.
 
 Spark's JSON functions stop after the first value, so they accept `{"a": 1} garbage`. Both parsers
-here add a random seal behind the text. The parser reaches the seal only if the text was exactly
-one value, which checks the whole text without a second parse.
+here wrap the text in an array and add a random seal behind it. The seal comes out as the second
+element only if the text was exactly one value, which checks the whole text without a second parse.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-_SEAL = uuid.uuid4().hex
+_SEAL = secrets.token_hex(8)
 _FAULT = f"{_SEAL}_fault"
-_WHITESPACE = " \t\r\n"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,27 +33,23 @@ def document_of(sealed: Column) -> Column:
     return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
-def sealed_object(text: Column, texts: Sequence[str] = (), values: Sequence[str] = ()) -> Column:
-    """Parse known top-level members into a struct, which counts only where `is_whole_object`.
+def sealed_object(text: Column, members: StructType | MapType) -> Column:
+    """Parse the top-level `members` of an object, for `object_of`. Name the result first, too."""
+    if isinstance(members, StructType):
+        members = StructType([*members, StructField(_SEAL, StringType())])
+    schema = StructType([StructField(_SEAL, ArrayType(members)), StructField(_FAULT, StringType())])
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    # A failed parse costs many times a good one, so plain and cut-off text is turned away first.
+    return F.from_json(F.when(text.contains("}"), wrapped), schema, _STRICT)
 
-    Members in `texts` give a string's content, null for JSON null, and compact JSON text for the
-    rest. Members in `values` give variants. Names match with case, and of repeated names the last
-    counts. Other members are checked but not built, which makes this the faster parser.
+
+def object_of(sealed: Column) -> Column:
+    """The members that `sealed_object` parsed; null unless the text was exactly one JSON object.
+
+    A struct has one further field at its end, which is always null.
     """
-    schema = StructType(
-        [StructField(name, StringType()) for name in (*texts, _SEAL, _FAULT)]
-        + [StructField(name, VariantType()) for name in values]
-    )
-    whitespace = F.lit(_WHITESPACE)
-    reopened = F.substring(text, F.lit(1), F.length(F.rtrim(text, whitespace)) - 1)
-    separator = F.when(F.btrim(reopened, whitespace) == "{", "").otherwise(",")
-    resealed = F.concat(reopened, separator, F.lit(f'"{_SEAL}":""}}'))
-    return F.from_json(F.when(F.rtrim(text, whitespace).endswith("}"), resealed), schema, _STRICT)
-
-
-def is_whole_object(sealed: Column) -> Column:
-    """Whether the text given to `sealed_object` was exactly one valid JSON object."""
-    return sealed[_SEAL].isNotNull() & sealed[_FAULT].isNull()
+    is_whole = sealed[_FAULT].isNull() & F.get(sealed[_SEAL], 1)[_SEAL].isNotNull()
+    return F.when(is_whole, F.get(sealed[_SEAL], 0))
 
 
 def as_string(value: Column) -> Column:

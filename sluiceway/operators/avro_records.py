@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -12,10 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions import avro_binary
-from sluiceway.functions.text import utf8_text
-from sluiceway.operators.avro_schemas import READS, with_fields
-from sluiceway.operators.columns import with_column_once
+from sluiceway.functions import avro_reader, avro_writer
 
 _SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint"}
 
@@ -33,13 +30,12 @@ class Field:
     @classmethod
     def parse(cls, declared: Mapping[str, Any]) -> Field:
         """The field that an entry of a schema's `fields` declares."""
-        is_union = isinstance(declared["type"], list)
-        types = declared["type"] if is_union else [declared["type"]]
-        branches = tuple(entry["type"] if isinstance(entry, dict) else entry for entry in types)
+        branches = avro_reader.branches_of(declared)
         kinds = [branch for branch in branches if branch != "null"]
         if len(kinds) != 1 or kinds[0] not in _SPARK_TYPES:
             raise ValueError(f"cannot write field {declared['name']} of type {declared['type']}")
-        return cls(declared["name"], kinds[0], branches if is_union else (), "default" in declared, declared.get("default"))
+        union = branches if isinstance(declared["type"], list) else ()
+        return cls(declared["name"], kinds[0], union, "default" in declared, declared.get("default"))
 
     def accepts(self, value: Column) -> Column:
         """Whether the field can hold `value`."""
@@ -47,7 +43,7 @@ class Field:
 
     def encode(self, value: Column) -> Column:
         """The field's bytes; null for a value that it cannot hold."""
-        write = avro_binary.write_string if self.kind == "string" else avro_binary.write_integer
+        write = avro_writer.write_string if self.kind == "string" else avro_writer.write_integer
         content = write(value.try_cast(_SPARK_TYPES[self.kind]))
         if not self.union:
             return content
@@ -80,7 +76,7 @@ class WriterSchema:
         A field without an entry takes its default. Raises `ValueError` if it has none.
         """
         encoded = [field.encode(value) for field, value in self._filled(values)]
-        return F.concat(avro_binary.frame_header(self.schema_id), *encoded)
+        return F.concat(avro_writer.frame_header(self.schema_id), *encoded)
 
     def _filled(self, values: Mapping[str, Column]) -> list[tuple[Field, Column]]:
         unfilled = [field.name for field in self.fields if field.name not in values and not field.has_default]
@@ -89,56 +85,44 @@ class WriterSchema:
         return [(field, values.get(field.name, F.lit(field.default))) for field in self.fields]
 
 
-def decode(messages: DataFrame, registry: DataFrame, accepts: Column | None = None) -> DataFrame:
+def decode(
+    messages: DataFrame, registry: DataFrame, wanted: Mapping[str, str], allowed: Collection[set[str]] | None = None
+) -> DataFrame:
     """Decode each `msg_value` with the schema that it was written under; works on streams too.
 
-    Adds `schema_id`, the writer's `fields`, their `values` and `fault`, which is null for a decoded
-    message and otherwise says why it is not. `accepts` is a further condition on a schema's `fields`.
-    Read the result with `field_value` and `has_field`.
+    Adds `schema_id`, the `record` of `avro_reader.read_record`, and `fault`, which is null for a
+    decoded message and otherwise says why it is not.
     """
-    readable = F.col("is_flat") if accepts is None else F.col("is_flat") & accepts
-    layouts = with_fields(registry).select("schema_id", "fields", readable.alias("_readable"))
-    payload = F.col("msg_value")
-    framed = messages.withColumn("schema_id", avro_binary.framed_schema_id(payload)).join(layouts, "schema_id", "left")
-    values = F.when(F.col("_readable"), avro_binary.read_record(payload, F.col("fields")))
+    payload, schema_json = F.col("msg_value"), F.col("schema_json")
     fault = (
         F.when(payload.isNull() | (F.length(payload) == 0), "empty")
         .when(F.col("schema_id").isNull(), "bad_frame")
-        .when(F.col("_readable").isNull(), "unknown_schema")
-        .when(~F.col("_readable"), "unsupported_schema")
-        .when(F.col("values").isNull(), "malformed")
+        .when(schema_json.isNull(), "unknown_schema")
+        .otherwise(F.col("record._fault"))
+    )
+    return (
+        messages.withColumn("schema_id", avro_reader.framed_schema_id(payload))
+        .join(registry.select("schema_id", "schema_json"), "schema_id", "left")
+        .withColumn("record", avro_reader.read_record(payload, schema_json, wanted, allowed))
+        .select(*messages.columns, "schema_id", "record", fault.alias("fault"))
     )
-    return with_column_once(framed, "values", values).select(*messages.columns, "schema_id", "fields", "values", fault.alias("fault"))
-
-
-def has_field(name: str) -> Column:
-    """Whether the writer's schema of a decoded message has the field, even if its value is null."""
-    return F.array_contains(F.col("fields")["name"], name)
-
-
-def field_value(name: str, kind: str) -> Column:
-    """A decoded field as the Avro type `kind`; null if it is absent or of a type that `kind` cannot read."""
-    value = _written(name)
-    text = F.when(value["kind"] == "bytes", utf8_text(F.unhex(value["text"]))).otherwise(value["text"])
-    return F.when(value["kind"].isin(*READS[kind]), text.cast(_SPARK_TYPES[kind]))
 
 
-def with_reencoded(decoded: DataFrame, name: str, target: WriterSchema) -> DataFrame:
-    """Add each decoded message's payload under `target`; null if its record does not fit.
+def reencode(messages: DataFrame, registry: DataFrame, target: WriterSchema) -> DataFrame:
+    """Add each message's `schema_id`, and its `new_value` under `target` or else its `fault`.
 
     Fields carry over by name, those that the writer lacks take their default, and others are dropped.
     """
-    values, fits = [], F.col("fault").isNull()
-    for field in target.fields:
-        carried = field_value(field.name, field.kind)
-        is_allowed_null = (_written(field.name)["kind"] == "null") & F.lit("null" in field.union)
-        fits &= F.when(has_field(field.name), carried.isNotNull() | is_allowed_null).otherwise(field.has_default)
-        values.append(F.when(has_field(field.name), carried).otherwise(F.lit(field.default)))
-    slots = [f"_field_{place}" for place in range(len(values))]
-    resolved = decoded.withColumns({**dict(zip(slots, values)), "_fits": fits})
-    payload = target.encode({field.name: F.col(slot) for field, slot in zip(target.fields, slots)})
-    return with_column_once(resolved, name, F.when(F.col("_fits"), payload)).drop(*slots, "_fits")
-
-
-def _written(name: str) -> Column:
-    return F.get("values", F.array_position(F.col("fields")["name"], name).cast("int") - 1)
+    values, fits = {}, F.col("fault").isNull()
+    for place, field in enumerate(target.fields):
+        written = F.col("record")[field.name]
+        fits &= F.coalesce(written["is_readable"], F.lit(field.has_default))
+        values[f"_field_{place}"] = F.when(written.isNull(), F.lit(field.default)).otherwise(written["value"])
+    payload = target.encode({field.name: F.col(slot) for field, slot in zip(target.fields, values)})
+    fault = F.coalesce("fault", F.when(F.col("new_value").isNull(), "unfit_record"))
+    return (
+        decode(messages, registry, {field.name: field.kind for field in target.fields})
+        .withColumns(values)
+        .withColumn("new_value", F.when(fits, payload))
+        .select(*messages.columns, "schema_id", "new_value", fault.alias("fault"))
+    )

@@ -9,23 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.avro_reader import READS
 from sluiceway.functions.json_values import as_array, as_string
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.json_records import with_document
 
-# Avro's primitive types, each with the written types that the specification lets it read.
-READS = {
-    "null": ("null",),
-    "boolean": ("boolean",),
-    "int": ("int",),
-    "long": ("int", "long"),
-    "float": ("int", "long", "float"),
-    "double": ("int", "long", "float", "double"),
-    "bytes": ("bytes", "string"),
-    "string": ("bytes", "string"),
-}
-
 
 def with_fields(schemas: DataFrame) -> DataFrame:
     """Replace `schema_json` by `fields` and `is_flat`.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
 from sluiceway.operators.grouping import latest_per_key
-from sluiceway.operators.ordering import number_rows, with_earlier
+from sluiceway.operators.ordering import number_rows
+from sluiceway.operators.running import next_position, sum_before, with_running
 
 # A change log has the table's columns, the kind of request in `op`, and its order in `change_id`.
 ADD, EDIT, DELETE = "add", "edit", "delete"
@@ -27,7 +28,7 @@ def highest_key(table: DataFrame, key: str) -> int:
 def new_rows(table: DataFrame, log: DataFrame, key: str, first_key: int) -> DataFrame:
     """The log's adds as table rows keyed from `first_key` in request order, with their `change_id`."""
     adds = log.where(F.col("op") == ADD).select("change_id", *map(named, _values(table, key))).distinct()
-    return number_rows(adds, ["change_id"], key, first_key).select(*map(named, table.columns), "change_id")
+    return number_rows(adds, F.col("change_id"), key, first_key).select(*map(named, table.columns), "change_id")
 
 
 def update_rows(table: DataFrame, edits: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -95,34 +96,29 @@ def history(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
     Versions count from 1 in `version_no`. `from_change` started a version, `to_change` ended it, and
     `is_deleted` says that this was a delete.
     """
-    # A row's events are its stored state, its requests and a closing mark. Each but the first ends
-    # the version that the event before it started, so no event has to look ahead.
-    opening, request, closing = 0, 1, 2
-    stored = table.select(key, _record(table, key).alias("record"), F.explode(F.lit([opening, closing])).alias("phase"))
-    requests = (
-        log.where(F.col("op").isin(EDIT, DELETE) & F.col(key).isNotNull())
-        .select(key, "change_id", "op", _record(table, key).alias("record"), F.lit(request).alias("phase"))
-        .distinct()
-    )
-    is_delete = F.col("op").eqNullSafe(DELETE)
-    events = with_earlier(
-        stored.unionByName(requests, allowMissingColumns=True),
+    requests = log.where(F.col("op").isin(EDIT, DELETE) & F.col(key).isNotNull())
+    requests = requests.select(*map(named, table.columns), "change_id", (F.col("op") == DELETE).alias("_is_delete"))
+    # A stored row has no `change_id`, which puts it before all requests for its key.
+    change_id, is_delete = F.col("change_id"), F.col("_is_delete").eqNullSafe(True)
+    states = with_running(
+        table.unionByName(requests.distinct(), allowMissingColumns=True),
         [key],
-        ["phase", "change_id"],
-        sums={
-            "version_no": F.lit(1),
-            "openings": (F.col("phase") == opening).cast("int"),
-            "deletes": is_delete.cast("int"),
-        },
-        maxima={"start": F.struct("phase", "change_id", "record")},
+        change_id,
+        _earlier=sum_before(F.lit(1)),
+        _stored=sum_before(change_id.isNull().cast("int")),
+        _deletes=sum_before(is_delete.cast("int")),
+        _next=next_position(change_id),
+        # This equals `_next` only if the following request is a delete.
+        _next_delete=next_position(F.when(is_delete, change_id)),
     )
-    return events.where((F.col("openings") > 0) & (F.col("deletes") == 0)).select(
+    is_known = change_id.isNull() | (F.col("_stored") > 0)
+    return states.where(is_known & ~is_delete & (F.col("_deletes") == 0)).select(
         key,
-        "version_no",
-        "start.record.*",
-        F.col("start.change_id").alias("from_change"),
-        F.col("change_id").alias("to_change"),
-        is_delete.alias("is_deleted"),
+        (F.col("_earlier") + 1).alias("version_no"),
+        *map(named, _values(table, key)),
+        change_id.alias("from_change"),
+        F.col("_next").alias("to_change"),
+        F.coalesce(F.col("_next") == F.col("_next_delete"), F.lit(False)).alias("is_deleted"),
     )
 
 

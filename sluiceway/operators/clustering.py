@@ -7,14 +7,17 @@ grid, and the best one is refined in Spark over all points.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.sources.storage import materialize
 
-GRID_CELLS = 2_000
-_GRID_LEVELS = range(4, 53)
+GRID_CELLS = 5_000
+# A grid of level n has 2**n steps to either side of 0. Doubles can resolve no more than 52 levels.
+_COARSEST_LEVEL, _FINEST_LEVEL = 5, 52
 _SEEDINGS = 24
 _GRID_STEPS = 100
 
@@ -69,20 +72,19 @@ def _means(points: DataFrame, cluster: Column) -> DataFrame:
 
 
 def _grid(points: DataFrame) -> np.ndarray:
-    """Rows of x, y and weight for the finest square grid with about `GRID_CELLS` occupied cells at most."""
-    reach = points.agg(F.max(F.greatest(F.abs("x"), F.abs("y")))).first()[0] or 1.0
-
-    def cell(level: Column) -> Column:
-        return F.xxhash64(*[F.floor(F.col(axis) / reach * F.pow(F.lit(2), level)) for axis in ("x", "y")])
+    """Rows of x, y and weight for the occupied cells of a square grid, `GRID_CELLS` at most.
 
-    occupied = (
-        points.withColumn("level", F.explode(F.sequence(F.lit(_GRID_LEVELS[0]), F.lit(_GRID_LEVELS[-1]))))
-        .groupBy("level")
-        .agg(F.approx_count_distinct(cell(F.col("level"))).alias("cells"))
-    )
-    level = occupied.where(F.col("cells") <= GRID_CELLS).agg(F.max("level")).first()[0] or _GRID_LEVELS[0]
-    cells = _means(points, cell(F.lit(level))).select("x", "y", "weight").collect()
-    return np.array(sorted(cells), dtype=float).reshape(-1, 3)
+    Each further level makes up to four cells of one, so the grid is refined only while that must fit.
+    """
+    reach, distinct_points = points.agg(F.max(F.greatest(F.abs("x"), F.abs("y"))), F.count("*")).first()
+    level = _COARSEST_LEVEL
+    while True:
+        cell = F.struct(*[F.floor(F.col(axis) / (reach or 1.0) * 2.0**level) for axis in ("x", "y")])
+        cells = _means(points, cell).select("x", "y", "weight").collect()
+        spare_levels = min(int(math.log(GRID_CELLS / max(len(cells), 1), 4)), _FINEST_LEVEL - level)
+        if len(cells) == distinct_points or spare_levels < 1:
+            return np.array(sorted(cells), dtype=float).reshape(-1, 3)
+        level += spare_levels
 
 
 def _best_seeding(cells: np.ndarray, k: int, random: np.random.Generator) -> list[Centre]:
@@ -107,5 +109,6 @@ def _best_seeding(cells: np.ndarray, k: int, random: np.random.Generator) -> lis
                 break
         return centres
 
-    best = min((attempt() for _ in range(_SEEDINGS)), key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+    attempts = (attempt() for _ in range(_SEEDINGS))
+    best = min(attempts, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
     return sorted(map(tuple, best.tolist()))

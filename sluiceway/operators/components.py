@@ -11,33 +11,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sluiceway.operators.grouping import with_group_total
+from sluiceway.operators.grouping import SHARE, with_group_totals, with_share
 from sluiceway.sources.storage import materialize
 
 
 def linked_groups(rows: DataFrame, node: str, links: Sequence[Column]) -> DataFrame:
     """For each distinct `node`, the lowest node of its group as `root`, and the group's `size`.
 
-    Two rows are linked if they agree in the same one of `links`; nulls link nothing. Every row is
-    tied only to the lowest node with its value, so a value on a million rows costs a million edges.
+    Two rows are linked if they agree in the same one of `links`; nulls link nothing. Rows with the
+    same node must be equal. The lowest node with a value is its *anchor*, and only anchors take part
+    in the search. A value on a million rows therefore weighs no more in it than one on two.
     """
-    values = rows.select(F.col(node).alias("node"), F.posexplode(F.array(*links)).alias("link", "value"))
-    edges = with_group_total(values.dropna(subset="value"), ["link", "value"], "parent", F.min, F.col("node"), "node")
-    stars = contract_to_stars(edges.where(F.col("parent") < F.col("node")).select("node", "parent").distinct())
+    members = _members(rows, node, links)
+    bridges = members.select(F.explode("anchors").alias("node"), F.col("anchor").alias("parent"))
+    stars = contract_to_stars(bridges.where(F.col("parent") < F.col("node")).distinct())
 
-    with_roots = stars.unionByName(stars.select(F.col("parent").alias("node"), "parent").distinct())
-    sized = with_group_total(with_roots, ["parent"], "size", F.sum, F.lit(1), "node").withColumnRenamed("node", node)
-    return (
-        rows.select(node)
-        .distinct()
-        .join(sized, node, "left")
-        .select(node, F.coalesce("parent", node).alias("root"), F.coalesce("size", F.lit(1)).alias("size"))
+    # Roots and sizes are worked out per share of an anchor's members, which keeps both joins even.
+    shares = (
+        members.groupBy("anchor", SHARE)
+        .count()
+        .join(stars.withColumnRenamed("node", "anchor"), "anchor", "left")
+        .select("anchor", F.col(SHARE).alias("share"), "count", F.coalesce("parent", "anchor").alias("root"))
+    )
+    sized = with_group_totals(shares, ["root"], "anchor", size=(F.sum, F.col("count")))
+    grouped = members.join(sized.withColumnRenamed("share", SHARE), ["anchor", SHARE], "left")
+    everyone = rows.select(F.col(node).alias("node")).distinct().join(grouped, "node", "left")
+    return everyone.select(
+        F.col("node").alias(node), F.coalesce("root", "node").alias("root"), F.coalesce("size", F.lit(1)).alias("size")
     )
 
 
 def contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from `node` to a lower `parent` until each points at its component's lowest node."""
-    edges = materialize(edges, "edges")
     while True:
         progress = Observation()
         rewired = _small_star(_large_star(edges)).observe(progress, F.count_if("moved").alias("moved"))
@@ -46,6 +51,20 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
             return edges
 
 
+def _members(rows: DataFrame, node: str, links: Sequence[Column]) -> DataFrame:
+    """Each node that shares a value, with the `anchors` of those values and the lowest as its `anchor`."""
+    values = rows.select(F.col(node).alias("node"), F.posexplode(F.array(*links)).alias("link", "value"))
+    values = values.dropna(subset="value").distinct()
+    ends = {"anchor": (F.min, F.col("node")), "last": (F.max, F.col("node"))}
+    members = (
+        with_group_totals(values, ["link", "value"], "node", **ends)
+        .where(F.col("anchor") < F.col("last"))
+        .groupBy("node")
+        .agg(F.collect_set("anchor").alias("anchors"), F.min("anchor").alias("anchor"))
+    )
+    return materialize(with_share(members, "node"), "members")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children over to its lowest parent."""
     from_both_ends = F.array(
@@ -54,7 +73,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     around = edges.select(F.inline(from_both_ends))
     return (
-        with_group_total(around, ["centre"], "lowest", F.min, F.col("neighbour"), "neighbour")
+        with_group_totals(around, ["centre"], "neighbour", lowest=(F.min, F.col("neighbour")))
         .where(F.col("neighbour") > F.col("centre"))
         .select(
             F.col("neighbour").alias("node"),
@@ -68,7 +87,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node with its lowest parent, and tie its other parents to that one."""
     is_spare = F.col("parent") > F.col("lowest")
     return (
-        with_group_total(edges, ["node"], "lowest", F.min, F.col("parent"), "parent")
+        with_group_totals(edges, ["node"], "parent", lowest=(F.min, F.col("parent")))
         .select(
             F.when(is_spare, F.col("parent")).otherwise(F.col("node")).alias("node"),
             F.col("lowest").alias("parent"),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sluiceway.functions.text import named
 from sluiceway.session import shuffle_partitions
 
+SHARE = "_share"
+
 
 def top_k(rows: DataFrame, measure: str, ties: Sequence[str], k: int) -> DataFrame:
     """The `k` rows with the highest `measure`, highest first; null is lowest and lower `ties` win."""
@@ -47,27 +49,27 @@ def most_frequent(value: Column, count: Column) -> Column:
     return F.min_by(F.struct(value.alias("value"), count.alias("count")), rank)
 
 
-def with_group_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    aggregate: Callable[[Column], Column],
-    value: Column,
-    spread_by: str,
+def with_share(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add the salt `SHARE`, which cuts any group into one share per shuffle task by the hash of a column."""
+    return rows.withColumn(SHARE, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[[Column], Column], Column]
 ) -> DataFrame:
-    """Add `aggregate(value)` over each row's group as `name`; rows with a null key are dropped.
+    """Add totals over each row's group, given as an aggregate and its argument; null keys are dropped.
 
-    A window would gather each group in one task. Here a group is cut into shares by the hash of
-    `spread_by`, only the shares' subtotals meet, and the total is joined back share by share.
-    `aggregate` must be able to merge its own results, as `sum`, `min` and `max` can.
+    A window would gather each group in one task. Here only the subtotals of its shares meet, and the
+    total is joined back share by share. An aggregate must be able to merge its own results, as
+    `sum`, `min` and `max` can.
     """
-    shared = rows.withColumn("_share", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    totals = (
-        shared.groupBy(*keys, "_share")
-        .agg(aggregate(value).alias(name))
-        .withColumn(name, aggregate(F.col(name)).over(Window.partitionBy(*keys)))
+    shared, group = with_share(rows, spread_by), Window.partitionBy(*keys)
+    per_share = (
+        shared.groupBy(*keys, SHARE)
+        .agg(*[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()])
+        .withColumns({name: aggregate(F.col(name)).over(group) for name, (aggregate, _) in totals.items()})
     )
-    return shared.join(totals, [*keys, "_share"]).select(*map(named, rows.columns), name)
+    return shared.join(per_share.hint("merge"), [*keys, SHARE]).select(*map(named, rows.columns), *totals)
 
 
 def _others(rows: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -1,4 +1,8 @@
-"""Between JSON text and rows."""
+"""Between JSON text and rows.
+
+Member names match with case, and of repeated names the last counts. A member's *text* is a string's
+content, null for JSON null, and compact JSON for any other value.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 from sluiceway.functions import json_values
 from sluiceway.functions.numbers import floor_div
@@ -17,7 +22,7 @@ MAX_COLUMNS = 10_000
 
 def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant that `text` parses to; null unless it is exactly one valid JSON value."""
-    _let_last_name_win(rows)
+    _allow_repeated_names(rows)
     parsed = with_column_once(rows, name, json_values.sealed_document(text))
     return parsed.withColumn(name, json_values.document_of(F.col(name)))
 
@@ -27,25 +32,43 @@ def with_members(
 ) -> DataFrame:
     """Add a struct of known members; null unless `text` is exactly one valid JSON object.
 
-    See `json_values.sealed_object` for `texts` and `values`.
+    Members in `texts` come as text, and those in `values` as variants, which keep their JSON type.
+    Other members are checked but not built, which makes this the fastest parser.
     """
-    _let_last_name_win(rows)
-    rows = rows.withColumn(name, text)
-    parsed = with_column_once(rows, name, json_values.sealed_object(F.col(name), texts, values))
-    return parsed.withColumn(name, F.when(json_values.is_whole_object(F.col(name)), F.col(name)))
+    if values:
+        _allow_repeated_names(rows)
+    members = [StructField(member, StringType()) for member in texts]
+    members += [StructField(member, VariantType()) for member in values]
+    return _with_object(rows, name, text, StructType(members))
+
+
+def with_member_map(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a map from all member names to their text; null unless `text` is exactly one valid JSON object."""
+    parsed, names = F.col(name), F.map_keys(name)
+
+    def is_last(member: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), member["key"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    members = F.when(has_repeats, F.map_from_entries(F.filter(F.map_entries(parsed), is_last))).otherwise(parsed)
+    return with_column_once(_with_object(rows, name, text, MapType(StringType(), StringType())), name, members)
 
 
 def member_counts(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
     """Per group and top-level `column_name`, the `present_rows` that have it and its `null_rows`.
 
-    Text that is not one JSON object is ignored.
+    `mean_place` is where in its objects the member usually stands. Text that is not one JSON object
+    is ignored.
     """
-    members = json_values.as_object(F.col("_document"))
     return (
-        with_document(rows, "_document", text)
-        .select(*keys, F.explode(members).alias("column_name", "_value"))
+        with_member_map(rows, "_members", text)
+        .select(*keys, F.posexplode("_members").alias("_place", "column_name", "_text"))
         .groupBy(*keys, "column_name")
-        .agg(F.count("*").alias("present_rows"), F.count_if(F.is_variant_null("_value")).alias("null_rows"))
+        .agg(
+            F.count("*").alias("present_rows"),
+            F.count_if(F.col("_text").isNull()).alias("null_rows"),
+            F.avg("_place").alias("mean_place"),
+        )
     )
 
 
@@ -56,25 +79,15 @@ def widen(rows: DataFrame, text: Column, keep: Sequence[str] = (), max_columns:
     suffix, as tables cannot hold both. Raises `ValueError` beyond `max_columns` names, which are
     then data and not a schema; `member_counts` lists any number of them.
     """
-    objects = with_members(rows.select(*keep, text.alias("_text")), "_object", F.col("_text"))
-    objects = objects.where(F.col("_object").isNotNull())
-    found = (
-        objects.select(F.posexplode(F.json_object_keys("_text")).alias("place", "name"))
-        .groupBy("name")
-        .agg(F.avg("place").alias("place"))
-        .orderBy("place", "name")
-        .take(max_columns + 1)
-    )
+    found = member_counts(rows, [], text).orderBy("mean_place", "column_name").take(max_columns + 1)
     if len(found) > max_columns:
         raise ValueError(f"the objects have more than {max_columns} member names")
-    names = [row["name"] for row in found]
-    # A map lookup finds the first of repeated names, so the members are reversed.
-    members = F.from_json("_text", "map<string,string>")
-    entries = objects.withColumn("_entries", F.reverse(F.map_entries(members))).select(
-        *keep, F.col("_entries.key").alias("_names"), F.col("_entries.value").alias("_values")
-    )
-    cells = [F.get("_values", F.array_position("_names", name).cast("int") - 1) for name in names]
-    return entries.select(*keep, *cells).toDF(*_distinct_names([*keep, *names]))
+    names = [row["column_name"] for row in found]
+    # Spark looks fields up without regard to case, so they are taken by position.
+    slots = [f"_member_{place}" for place in range(len(names))]
+    objects = with_members(rows, "_object", text, names).where(F.col("_object").isNotNull())
+    cells = objects.select(*keep, F.inline(F.array("_object")).alias(*slots, "_spare")).drop("_spare")
+    return cells.toDF(*_distinct_names([*keep, *names]))
 
 
 def json_pages(rows: DataFrame, key: str, record: Column, page_size: int) -> DataFrame:
@@ -92,8 +105,16 @@ def json_pages(rows: DataFrame, key: str, record: Column, page_size: int) -> Dat
     )
 
 
-def _let_last_name_win(rows: DataFrame) -> None:
-    """Repeated names are valid JSON, but variants accept them only under this session setting."""
+def _with_object(rows: DataFrame, name: str, text: Column, members: StructType | MapType) -> DataFrame:
+    parsed = with_column_once(rows.withColumn(name, text), name, json_values.sealed_object(F.col(name), members))
+    return parsed.withColumn(name, json_values.object_of(F.col(name)))
+
+
+def _allow_repeated_names(rows: DataFrame) -> None:
+    """Repeated names are valid JSON, but variants accept them only under this session setting.
+
+    Spark reads it when a plan runs, so it cannot be put back once the plan is built.
+    """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 

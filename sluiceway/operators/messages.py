@@ -7,44 +7,24 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.functions.json_values import json_text
 from sluiceway.operators.grouping import latest_per_key
-from sluiceway.operators.ordering import with_earlier
+from sluiceway.operators.running import max_before, sum_before, with_running
 from sluiceway.sources.topics import MESSAGE_ID, PARTITION
 
 
-def as_text_messages(rows: DataFrame, text: Column, key: Column | str | None = None) -> DataFrame:
-    """Add `text` as the UTF-8 `msg_value`, dropping rows without any. A string `key` is a constant."""
-    return rows.where(text.isNotNull()).withColumns({"msg_key": F.lit(key).cast("string"), "msg_value": text.cast("binary")})
-
-
-def as_json_messages(rows: DataFrame, record: Column, key: Column | str | None = None, keep_nulls: bool = False) -> DataFrame:
-    """Add the struct `record` as a JSON `msg_value`. A string `key` is a constant."""
-    payload = json_text(record, keep_nulls).cast("binary")
-    return rows.withColumns({"msg_key": F.lit(key).cast("string"), "msg_value": payload})
-
-
 def first_messages(messages: DataFrame, count: int) -> DataFrame:
     """The first `count` messages of each topic by partition and offset, numbered in `message_no`.
 
-    Each task first picks its own candidates, so only those are shuffled and freed of redeliveries.
+    A pass over the offsets alone finds how far they reach, so that later payloads are never read.
     """
-    order = ("partition_no", "msg_offset")
-    place_in_task = F.dense_rank().over(Window.partitionBy("_task", "topic").orderBy(*order))
-    return (
-        messages.withColumn("_task", F.spark_partition_id())
-        .withColumn("_place", place_in_task)
-        .where(F.col("_place") <= count)
-        .select(messages.columns)
-        .distinct()
-        .withColumn("message_no", F.row_number().over(Window.partitionBy("topic").orderBy(*order)))
-        .where(F.col("message_no") <= count)
-    )
+    partition, offset = F.col("partition_no"), F.col("msg_offset")
+    reach = _first(messages.select(*MESSAGE_ID), count).agg(F.max(partition), F.max(offset)).first()
+    return _first(messages.where((partition <= reach[0]) & (offset <= reach[1])), count)
 
 
 def with_key_sequence(messages: DataFrame) -> DataFrame:
     """Add `key_seq`, each message's place from 1 among those of its key, in one topic without repeats."""
-    counted = with_earlier(messages, ["msg_key"], ["partition_no", "msg_offset"], sums={"key_seq": F.lit(1)})
+    counted = with_running(messages, ["msg_key", "partition_no"], F.col("msg_offset"), key_seq=sum_before(F.lit(1)))
     return counted.withColumn("key_seq", F.col("key_seq") + 1)
 
 
@@ -63,9 +43,10 @@ def compact(messages: DataFrame) -> DataFrame:
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Per partition: its messages, redelivered rows, offset range, gaps and messages out of time order."""
-    once = messages.groupBy(*MESSAGE_ID).agg(F.count("*").alias("deliveries"), F.max("sent_at").alias("sent_at"))
-    in_context = with_earlier(
-        once, PARTITION, ["msg_offset"], maxima={"previous_offset": F.col("msg_offset"), "latest_sent": F.col("sent_at")}
+    once = messages.groupBy(*MESSAGE_ID, "sent_at").agg(F.count("*").alias("deliveries"))
+    offset = F.col("msg_offset")
+    in_context = with_running(
+        once, PARTITION, offset, previous_offset=max_before(offset), latest_sent=max_before(F.col("sent_at"))
     )
     follows_gap = F.try_subtract("msg_offset", F.lit(1)) > F.col("previous_offset")
     return in_context.groupBy(*PARTITION).agg(
@@ -99,3 +80,18 @@ def heavy_keys(messages: DataFrame, share: float) -> DataFrame:
 def payload_bytes() -> Column:
     """Aggregate the lengths of all payloads; a null payload counts 0."""
     return F.sum(F.coalesce(F.length("msg_value"), F.lit(0)))
+
+
+def _first(messages: DataFrame, count: int) -> DataFrame:
+    """Each task picks its own candidates, so only those are shuffled and freed of redeliveries."""
+    order = ("partition_no", "msg_offset")
+    place_in_task = F.dense_rank().over(Window.partitionBy("_task", "topic").orderBy(*order))
+    return (
+        messages.withColumn("_task", F.spark_partition_id())
+        .withColumn("_place", place_in_task)
+        .where(F.col("_place") <= count)
+        .select(messages.columns)
+        .distinct()
+        .withColumn("message_no", F.row_number().over(Window.partitionBy("topic").orderBy(*order)))
+        .where(F.col("message_no") <= count)
+    )

@@ -1,99 +1,45 @@
-"""Sorting, numbering and running totals without moving a table or a key into one task.
-
-The rows are cut into sorted slices, each slice is handled on its own, and what earlier slices
-contribute is worked out from one summary row per slice.
-"""
+"""Sorting and numbering rows without moving a table into one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
+from sluiceway.operators.running import sum_before, with_running
 from sluiceway.sources.csv_files import FILE, ROW, SPLIT
 from sluiceway.sources.storage import materialize
 
-_SLICE = "_slice"
-
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort the whole frame. Equal rows are told apart by their task, so they can span many ranges."""
     return rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """Put a bigint column `name` in front that counts up from `first` in `order`, without gaps."""
-    placed = rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()})
-    return _number_runs(placed, [_SLICE], [], [F.col(_SLICE)], name, first)
+def number_rows(rows: DataFrame, position: Column, name: str, first: int = 1) -> DataFrame:
+    """Put a bigint column `name` in front that counts from `first` by a unique integer, without gaps."""
+    counted = with_running(rows, [], position, _earlier=sum_before(F.lit(1)))
+    return counted.select((F.col("_earlier") + first).alias(name), *map(named, rows.columns))
 
 
 def number_in_file_order(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Like `number_rows`, for rows read with their origin; this needs no sort.
+    """Like `number_rows`, for rows of files that were read with their origin; this needs no sort.
 
     Files follow each other by name, with numbers in names compared by value. `per_file` starts
     again from 1 in each file and keeps the column `FILE`.
     """
-    padded_numbers = F.regexp_replace(F.regexp_replace(FILE, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
-    return _number_runs(rows, SPLIT, [FILE] if per_file else [], [padded_numbers, *map(F.col, SPLIT)], name, 1)
-
-
-def _number_runs(
-    rows: DataFrame, run: Sequence[str], restart: Sequence[str], run_order: Sequence[Column], name: str, first: int
-) -> DataFrame:
-    """Turn `ROW`, which is consecutive within each run, into numbers that continue across runs."""
+    # `ROW` is consecutive within a split, but where it starts depends on the task that read it.
     pinned = materialize(rows, "numbering")
-    # One row per slice or file split: no more than Spark itself lists when it plans the tasks.
-    so_far = Window.partitionBy(*restart).orderBy(*run_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    restart = [FILE] if per_file else []
+    padded_numbers = F.regexp_replace(F.regexp_replace(FILE, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
+    # This window has one row per split: no more than Spark itself lists when it plans the tasks.
+    so_far = Window.partitionBy(*restart).orderBy(padded_numbers, *SPLIT)
     shifts = (
-        pinned.groupBy(*run)
+        pinned.groupBy(*SPLIT)
         .agg(F.count("*").alias("_size"), F.max(ROW).alias("_last"))
-        .select(*run, (F.sum("_size").over(so_far) - F.col("_last") - 1).alias("_shift"))
+        .select(*SPLIT, (F.sum("_size").over(so_far) - F.col("_last")).alias("_shift"))
     )
-    kept = [column for column in rows.columns if column in restart or column not in (*run, ROW)]
-    return pinned.join(shifts, list(run)).select((F.col(ROW) + F.col("_shift") + first).alias(name), *map(named, kept))
-
-
-def with_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: dict[str, Column] | None = None,
-    maxima: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Add sums and maxima over the rows of the same key that come strictly earlier in `order`.
-
-    `order` must be unique within a key; a null key is a key. Without earlier rows a sum is 0 and a
-    maximum null. The sum of 1 is a row's place from 0, and the maximum of a struct that starts
-    with `order` is the previous row.
-    """
-    totals = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
-    totals += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), "slices")
-    sliced = sliced.withColumn("_key", F.struct(*keys))
-
-    # Only a slice's first and last key can go on in another slice, so `edges` and `carried` hold at
-    # most two rows per slice.
-    ends = F.array_distinct(F.array(F.min("_key"), F.max("_key")))
-    edges = sliced.groupBy(_SLICE).agg(ends.alias("_ends")).select(_SLICE, F.explode("_ends").alias("_key"))
-    earlier_slices = Window.partitionBy("_key").orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.join(F.broadcast(edges), [_SLICE, "_key"], "left_semi")
-        .groupBy(_SLICE, "_key")
-        .agg(*[total(value).alias(name) for name, value, total, _ in totals])
-        .select(_SLICE, "_key", *[total(name).over(earlier_slices).alias(f"_carried_{name}") for name, _, total, _ in totals])
-    )
-
-    earlier_rows = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.join(F.broadcast(carried), [_SLICE, "_key"], "left").select(
-        *map(named, rows.columns),
-        *[
-            merge(total(value).over(earlier_rows), F.col(f"_carried_{name}")).alias(name)
-            for name, value, total, merge in totals
-        ],
-    )
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+    # Once stored, the shifts have a known size, and Spark broadcasts them only if that is small.
+    numbered = pinned.join(materialize(shifts, "shifts"), list(SPLIT), "left")
+    kept = [column for column in rows.columns if column in restart or column not in (*SPLIT, ROW)]
+    return numbered.select((F.col(ROW) + F.col("_shift")).alias(name), *map(named, kept))

@@ -25,37 +25,30 @@ def infer_types(cells: DataFrame) -> DataFrame:
     The type is the narrowest that fits every cell that is not missing. All rows are checked, in one
     pass, so the answer does not depend on their order.
     """
-
-    def verdict(name: str) -> Column:
-        cell = null_if_missing(named(name))
-        present = F.count(cell)
-        fitting = [F.when((present > 0) & (F.count(read(cell)) == present), kind) for kind, read in _READERS.items()]
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-            (F.count("*") - present).alias("missing_cells"),
-        )
-
-    return cells.agg(F.array(*map(verdict, cells.columns)).alias("columns")).select(F.inline("columns"))
+    cell, count = null_if_missing(F.col("value")), F.col("count")
+    readings = [F.when(read(cell).isNotNull(), kind) for kind, read in _READERS.items()]
+    narrowest = F.when(cell.isNotNull(), F.coalesce(*readings, F.lit("string"))).alias("kind")
+    counted = _unpivoted(cells, cells.columns).groupBy("column_name", narrowest).count()
+    kinds = F.sort_array(F.collect_set("kind"))
+    inferred = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double")
+    missing = count_where(F.col("kind").isNull(), count)
+    return (
+        _with_every_column(counted, cells.columns)
+        .groupBy("column_name")
+        .agg(inferred.otherwise("string").alias("inferred_type"), missing.alias("missing_cells"))
+    )
 
 
 def apply_types(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Read each text column as its type from `infer_types`, with missing cells as null."""
-
-    def typed(name: str) -> Column:
-        cell = null_if_missing(named(name))
-        return (cell if types[name] == "string" else _READERS[types[name]](cell)).alias(name)
-
-    return cells.select(*map(typed, cells.columns))
+    """Read each text column as the type that `infer_types` found for it, with missing cells as null."""
+    return cells.select(*[null_if_missing(named(name)).cast(types[name]).alias(name) for name in cells.columns])
 
 
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Null, empty and distinct counts, greatest length and commonest value of each text column."""
     value, count = F.col("value"), F.col("count")
-    counted = rows.unpivot([], [named(name) for name in columns], "column_name", "value").groupBy("column_name", "value").count()
-    every_column = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
     return (
-        counted.unionByName(every_column, allowMissingColumns=True)
+        _with_every_column(_unpivoted(rows, columns).groupBy("column_name", "value").count(), columns)
         .groupBy("column_name")
         .agg(
             count_where(value.isNull(), count).alias("null_count"),
@@ -107,3 +100,13 @@ def estimate_distinct(rows: DataFrame, key: str, value: str) -> DataFrame:
         .unionByName(overall.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
         .select("is_total", key, "row_count", F.hll_sketch_estimate("sketch").alias("distinct_count"))
     )
+
+
+def _unpivoted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.unpivot([], [named(name) for name in columns], "column_name", "value")
+
+
+def _with_every_column(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a row of nulls per column, so that the columns of an empty table are reported too."""
+    names = counted.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    return counted.unionByName(names, allowMissingColumns=True)

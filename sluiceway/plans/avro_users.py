@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.avro_binary import framed_schema_id
+from sluiceway.functions.avro_reader import framed_schema_id
 from sluiceway.functions.draws import random_uuid, seed_or_new
+from sluiceway.functions.text import named
 from sluiceway.operators import avro_records
-from sluiceway.operators.avro_records import WriterSchema, field_value, has_field
+from sluiceway.operators.avro_records import WriterSchema
 from sluiceway.operators.avro_schemas import breaking_fields
 from sluiceway.sources import storage
 from sluiceway.sources.topics import Topic
@@ -19,22 +20,37 @@ from sluiceway.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)
 
+SUBJECT = "users-value"
 
-def with_random_ids(users: DataFrame, seed: int | None = None) -> DataFrame:
-    """Replace each user's unique `id` by a random UUID."""
-    return users.withColumn("id", random_uuid(F.col("id"), seed_or_new(seed)))
+# The fields that consumers read, and the types that a user record may have at all.
+USER_FIELDS = {"id": "string", "name": "string", "age": "long", "email": "string", "address": "string"}
+USER_TYPES = ({"string"}, {"int"}, {"long"}, {"null", "string"})
 
 
-def publish_users(users: DataFrame, schema: WriterSchema, topic: Topic, rejects_path: str, key: str = "user-id") -> int:
-    """Publish users as Avro messages and return their number.
+def publish_users(
+    users: DataFrame,
+    registry: DataFrame,
+    version: int,
+    topic: Topic,
+    rejects_path: str,
+    subject: str = SUBJECT,
+    key: str = "user-id",
+    random_ids: bool = False,
+) -> int:
+    """Publish users as Avro messages under a registered version of their schema; return their number.
 
     Columns fill the fields of their name, `full_name` the field `name`, and defaults the rest. Users
-    who lack a required value are stored at `rejects_path`.
+    who lack a required value are stored at `rejects_path`. `random_ids` sends a random UUID in place
+    of each user's unique `id`.
     """
-    values = {"name" if column == "full_name" else column: F.col(column) for column in users.columns}
-    rejected = storage.write_parquet(users.where(~schema.accepts(values)), rejects_path)
-    messages = users.where(schema.accepts(values)).select(F.lit(key).alias("msg_key"), schema.encode(values).alias("msg_value"))
-    count = topic.send(messages)
+    schema = WriterSchema.registered(registry, subject, version)
+    values = {"name" if column == "full_name" else column: named(column) for column in users.columns}
+    if random_ids:
+        values["id"] = F.col("_uuid")
+        users = users.withColumn("_uuid", random_uuid(F.col("id"), seed_or_new(None)))
+    is_complete = schema.accepts(values)
+    rejected = storage.write_parquet(users.where(~is_complete).drop("_uuid"), rejects_path)
+    count = topic.send(users.where(is_complete), schema.encode(values), key)
     log.info("published %d users and set aside %d in %s", count, rejected, rejects_path)
     return count
 
@@ -44,17 +60,15 @@ def decode_users(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
     A field that the writer's schema lacks is null. `address_missing` tells that from a null address.
     """
-    return avro_records.decode(messages, registry, F.forall("fields", _is_user_field)).select(
+    record = F.col("record")
+    users = avro_records.decode(messages, registry, USER_FIELDS, USER_TYPES).select(
         *messages.columns,
         "schema_id",
         "fault",
-        field_value("id", "string").alias("id"),
-        field_value("name", "string").alias("full_name"),
-        field_value("age", "long").alias("age"),
-        field_value("email", "string").alias("email"),
-        field_value("address", "string").alias("address"),
-        (~has_field("address")).alias("address_missing"),
+        *[record[field]["value"].alias(field) for field in USER_FIELDS],
+        record["address"].isNull().alias("address_missing"),
     )
+    return users.withColumnRenamed("name", "full_name")
 
 
 def consume_users(run: StreamRun, topic: Topic, registry: DataFrame, users_path: str, skipped_path: str) -> None:
@@ -66,7 +80,8 @@ def consume_users(run: StreamRun, topic: Topic, registry: DataFrame, users_path:
 
     def warn(batch: DataFrame) -> None:
         is_decoded = F.col("fault").isNull()
-        skipped, without_address = batch.agg(F.count_if(~is_decoded), F.count_if(is_decoded & F.col("address_missing"))).first()
+        lacks_address = is_decoded & F.col("address_missing")
+        skipped, without_address = batch.agg(F.count_if(~is_decoded), F.count_if(lacks_address)).first()
         if skipped:
             log.warning("skipped %d messages that cannot be decoded", skipped)
         if without_address:
@@ -81,24 +96,27 @@ def consume_users(run: StreamRun, topic: Topic, registry: DataFrame, users_path:
 
 
 def upgrade_messages(
-    messages: DataFrame, registry: DataFrame, target: WriterSchema, topic: Topic, rejects_path: str
+    messages: DataFrame, registry: DataFrame, version: int, topic: Topic, rejects_path: str, subject: str = SUBJECT
 ) -> DataFrame:
-    """Rewrite the messages of one topic under the schema `target` and send them to another.
+    """Rewrite the messages of one topic under a registered schema version and send them to another.
 
     Keys and their order are kept, and redeliveries are sent once. Messages that cannot be rewritten
     go to `rejects_path`. Returns the others with their `old_schema_id` and `new_value`.
     """
-    upgraded = avro_records.with_reencoded(avro_records.decode(messages.distinct(), registry), "new_value", target)
-    fault = F.coalesce("fault", F.when(F.col("new_value").isNull(), "unfit_record"))
-    outcome = upgraded.select(*messages.columns, F.col("schema_id").alias("old_schema_id"), "new_value", fault.alias("fault"))
-    outcome = storage.materialize(outcome, "upgrade")
+    outcome = avro_records.reencode(messages.distinct(), registry, WriterSchema.registered(registry, subject, version))
+    outcome = storage.materialize(outcome.withColumnRenamed("schema_id", "old_schema_id"), "upgrade")
     accepted = outcome.where("fault IS NULL").drop("fault")
     rejected = storage.write_parquet(outcome.where("fault IS NOT NULL").drop("new_value"), rejects_path)
-    count = topic.send(accepted.withColumn("msg_value", F.col("new_value")), order=["partition_no", "msg_offset"])
+    count = topic.send(accepted.drop("msg_value"), F.col("new_value"), F.col("msg_key"), ["partition_no", "msg_offset"])
     log.info("upgraded %d messages and set aside %d in %s", count, rejected, rejects_path)
     return accepted
 
 
+def schema_usage(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """The `row_count` per `schema_id` and `fault`: which versions are in use, and what consumers skip."""
+    return decode_users(messages, registry).groupBy("schema_id", "fault").agg(F.count("*").alias("row_count"))
+
+
 def change_impact(candidates: DataFrame, registry: DataFrame, messages: DataFrame) -> DataFrame:
     """Each candidate's fields that break on a registered version, with that version's `message_count`."""
     stored = messages.groupBy(framed_schema_id(F.col("msg_value")).alias("schema_id")).agg(
@@ -106,9 +124,3 @@ def change_impact(candidates: DataFrame, registry: DataFrame, messages: DataFram
     )
     impact = breaking_fields(candidates, registry).join(stored, "schema_id", "left")
     return impact.drop("schema_id").fillna({"message_count": 0})
-
-
-def _is_user_field(field: Column) -> Column:
-    """User records have only strings, integers and optional strings."""
-    branches = F.array_join(F.array_sort(field["branches"]), " ")
-    return F.when(field["is_union"], branches == "null string").otherwise(branches.isin("string", "int", "long"))

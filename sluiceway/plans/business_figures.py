@@ -38,7 +38,9 @@ def top_totals(figures: DataFrame, k: int = 10, min_value: int | str | None = No
     return top_k(totals, "total_count", FIGURE, k)
 
 
-def write_back_top_totals(spark: SparkSession, table: str, min_value: int | str, k: int = 10, seed: int | None = None) -> int:
+def write_back_top_totals(
+    spark: SparkSession, table: str, min_value: int | str, k: int = 10, seed: int | None = None
+) -> int:
     """Replace a table of figures by its `top_totals`, each with a random `age` from 1 to 100."""
     age = random_integer(json_text(F.struct(*FIGURE)), seed_or_new(seed), 1, 100).cast("int")
     count = catalog.replace_table(top_totals(spark.table(table), k, min_value).withColumn("age", age), table)

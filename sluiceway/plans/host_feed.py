@@ -14,21 +14,22 @@ from sluiceway.functions.text import utf8_text
 from sluiceway.operators.clustering import kmeans
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.json_records import with_members
-from sluiceway.plans.upserts import upsert_latest
 from sluiceway.sources.topics import Topic
 from sluiceway.streaming import sinks
 from sluiceway.streaming.runs import StreamRun
-from sluiceway.streaming.state import first_by_key
+from sluiceway.streaming.state import first_by_key, state_on_disk
 
 GAUGES = ("cpu_percent", "memory_percent")
 _POSITION = ("partition_no", "msg_offset")
+_ENVELOPE = (*_POSITION, "msg_key", "sent_at")
 
 
 def with_reading(messages: DataFrame) -> DataFrame:
     """Add the struct `reading` of both gauges, which is null for any other payload."""
     parsed = with_members(messages, "reading", utf8_text(F.col("msg_value")), values=GAUGES)
     reading = F.col("reading")
-    numbers = with_column_once(parsed, "reading", F.struct(*[as_number(reading[gauge]).alias(gauge) for gauge in GAUGES]))
+    gauges = F.struct(*[as_number(reading[gauge]).alias(gauge) for gauge in GAUGES])
+    numbers = with_column_once(parsed, "reading", gauges)
     cpu_fits, memory_fits = (reading[gauge].between(0, 100) for gauge in GAUGES)
     return numbers.withColumn("reading", F.when(cpu_fits & memory_fits, reading))
 
@@ -44,8 +45,8 @@ def route_messages(run: StreamRun, topic: Topic, readings_path: str, text_path:
     messages = run.subscribe(topic)
     routed = with_reading(messages).withColumn("message", utf8_text(F.col("msg_value"))).withColumn("route", route)
     outputs = {
-        readings_path: lambda batch: batch.where("route = 'reading'").select(*_POSITION, "msg_key", "sent_at", "reading.*"),
-        text_path: lambda batch: batch.where("route = 'text'").select(*_POSITION, "msg_key", "sent_at", "message"),
+        readings_path: lambda batch: batch.where("route = 'reading'").select(*_ENVELOPE, "reading.*"),
+        text_path: lambda batch: batch.where("route = 'text'").select(*_ENVELOPE, "message"),
         dead_path: lambda batch: batch.where("route = 'dead'").select(messages.columns),
     }
     run.feed(routes=sinks.fan_out(routed, outputs))
@@ -70,11 +71,10 @@ def keep_hourly_load(run: StreamRun, topic: Topic, table: str) -> None:
         )
         .withColumn("day", utc_day(F.col("hour_start")))
     )
-
-    def upsert(batch: DataFrame) -> None:
-        upsert_latest(batch, table, ["msg_key", "hour_start"], ["reading_count"], partition_column="day")
-
-    run.feed(hourly=sinks.each_batch(hourly, upsert).outputMode("update"))
+    # An hour's count only ever grows, so it tells the newer figures from the older.
+    output = sinks.latest_rows(hourly, table, ["msg_key", "hour_start"], ["reading_count"], partition_column="day")
+    with state_on_disk(run.spark):
+        run.feed(hourly=output.outputMode("update"))
 
 
 def load_profiles(messages: DataFrame, count: int = 4) -> DataFrame:
@@ -84,4 +84,4 @@ def load_profiles(messages: DataFrame, count: int = 4) -> DataFrame:
 
 
 def _readings(messages: DataFrame) -> DataFrame:
-    return with_reading(messages).where(F.col("reading").isNotNull()).select(*_POSITION, "msg_key", "sent_at", "reading.*")
+    return with_reading(messages).where(F.col("reading").isNotNull()).select(*_ENVELOPE, "reading.*")

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.json_values import as_string
 from sluiceway.functions.text import null_if_empty, utf8_text
 from sluiceway.operators.json_records import with_members
-from sluiceway.plans.upserts import upsert_latest
 from sluiceway.sources.topics import Topic
 from sluiceway.streaming import sinks
 from sluiceway.streaming.runs import StreamRun
@@ -40,9 +38,6 @@ def keep_latest(run: StreamRun, topic: Topic, table: str) -> None:
     """Keep a table of each string key's latest value by sending time, so late messages cannot undo newer ones."""
     order = ["sent_at", "partition_no", "msg_offset"]
     parsed = with_members(run.subscribe(topic), "item", utf8_text(F.col("msg_value")), texts=["value"], values=["key"])
-    items = parsed.select(as_string(F.col("item.key")).alias("item_key"), F.col("item.value").alias("item_value"), *order)
-
-    def upsert(batch: DataFrame) -> None:
-        upsert_latest(batch, table, ["item_key"], order)
-
-    run.feed(latest=sinks.each_batch(items.where(F.col("item_key").isNotNull()), upsert))
+    item = F.col("item")
+    items = parsed.select(as_string(item["key"]).alias("item_key"), item["value"].alias("item_value"), *order)
+    run.feed(latest=sinks.latest_rows(items.dropna(subset="item_key"), table, ["item_key"], order))

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import utc_day
-from sluiceway.functions.json_values import sealed_object
 from sluiceway.functions.text import utf8_text
 from sluiceway.operators import sessions
-from sluiceway.operators.json_records import widen, with_members
+from sluiceway.operators.json_records import widen, with_member_map
 from sluiceway.operators.messages import compact, first_messages
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import write_csv, write_csv_if_any
-from sluiceway.sources.partitions import merge_into, save_partitioned, touched_rows
+from sluiceway.sources.merges import merge_by_partition
+from sluiceway.sources.partitions import save_partitioned, touched_rows
 from sluiceway.sources.topics import MESSAGE_ID, Topic
 from sluiceway.streaming import sinks
 from sluiceway.streaming.runs import StreamRun
-from sluiceway.streaming.state import first_by_content, first_by_key
+from sluiceway.streaming.state import first_by_content, first_by_key, state_on_disk
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def copy_messages(run: StreamRun, topic: Topic, output_path: str) -> None:
 def copy_distinct_messages(run: StreamRun, topic: Topic, output_path: str) -> None:
     """Copy messages without those that were redelivered or sent again under a new offset."""
     distinct = first_by_content(run.subscribe(topic), [*SENDER, "msg_value", "sent_at"])
-    run.feed(files=sinks.parquet_files(distinct, output_path))
+    with state_on_disk(run.spark):
+        run.feed(files=sinks.parquet_files(distinct, output_path))
 
 
 def keep_sessions(run: StreamRun, topic: Topic, table: str, gap_seconds: int = 30) -> None:
@@ -63,14 +64,16 @@ def keep_sessions(run: StreamRun, topic: Topic, table: str, gap_seconds: int = 3
         this_batch = F.lit(batch_id).cast("bigint")
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # One date per partition of the table, which bounds the broadcast.
             merged_days = stored.where(F.col("batch_id") == this_batch).select("day").distinct()
             spans = stored.unionByName(new.join(F.broadcast(merged_days), "day", "left_anti"))
             return sessions.join_within_days(spans, SENDER, gap_seconds).withColumn("batch_id", this_batch)
 
         spans = sessions.short_spans(batch, SENDER, "sent_at", gap_seconds)
-        merge_into(table, spans.withColumn("batch_id", this_batch), "day", combine)
+        merge_by_partition(table, spans.withColumn("batch_id", this_batch), "day", combine)
 
-    run.feed(sessions=first_by_key(timed, MESSAGE_ID).writeStream.foreachBatch(merge))
+    with state_on_disk(run.spark):
+        run.feed(sessions=first_by_key(timed, MESSAGE_ID).writeStream.foreachBatch(merge))
 
 
 def read_sessions(spark: SparkSession, table: str, gap_seconds: int = 30) -> DataFrame:
@@ -84,11 +87,10 @@ def archive_by_day(messages: DataFrame, table: str) -> int:
 
     Only the days of this load are read and files are only ever added, so a load can be repeated.
     """
-    new = messages.dropna(subset="sent_at").withColumn("sent_day", utc_day(F.col("sent_at")))
+    timed = messages.dropna(subset="sent_at").withColumn("sent_day", utc_day(F.col("sent_at")))
+    new = timed.distinct()
     if messages.sparkSession.catalog.tableExists(table):
-        new = new.distinct().join(touched_rows(table, new, "sent_day"), list(MESSAGE_ID), "left_anti")
-    else:
-        new = new.distinct()
+        new = new.join(touched_rows(table, timed, "sent_day"), list(MESSAGE_ID), "left_anti")
     count = save_partitioned(new, table, "sent_day", "append")
     log.info("archived %d messages in %s", count, table)
     return count
@@ -116,9 +118,7 @@ def member_presence(messages: DataFrame, name: str) -> DataFrame:
 
     A member that is JSON null is present, with a null value.
     """
-    text = utf8_text(F.col("msg_value"))
-    is_missing = F.col("object")[name].isNull()
-    # Few messages need their value, and only those are parsed again for its text.
-    value = F.when(~is_missing, sealed_object(text, [name])[name])
-    objects = with_members(messages, "object", text, values=[name]).where(F.col("object").isNotNull())
-    return objects.select("partition_no", "msg_offset", is_missing.alias("is_missing"), value.alias("value"))
+    members = F.col("members")
+    objects = with_member_map(messages, "members", utf8_text(F.col("msg_value"))).where(members.isNotNull())
+    is_missing = ~F.map_contains_key(members, name)
+    return objects.select("partition_no", "msg_offset", is_missing.alias("is_missing"), members[name].alias("value"))

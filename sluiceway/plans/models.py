@@ -15,6 +15,7 @@ from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.quality import Declaration, declared_tests, run_tests
 from sluiceway.plans import people
 from sluiceway.sources import catalog
+from sluiceway.sources.databases import Database
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,14 @@ TESTS: dict[str, Declaration] = {
 }
 
 
+def extract_table(spark: SparkSession, database: Database, source: str, target: str, key: str | None = None) -> int:
+    """Copy a database table into the catalog for views to build on, and return the number of rows.
+
+    `key` names an integer column by which the rows are read in parallel.
+    """
+    return catalog.replace_table(database.read(spark, source, key), target)
+
+
 def publish_calculate_age(spark: SparkSession, source: str, namespace: str, as_of: date | None = None) -> str:
     """Publish the view `calculate_age`: loaded people without their sex and with their calendar age."""
     view = f"{namespace}.calculate_age"
@@ -38,7 +47,8 @@ def publish_calculate_age(spark: SparkSession, source: str, namespace: str, as_o
 def publish_first_name_j(spark: SparkSession, source: str, namespace: str) -> str:
     """Publish the view `first_name_j`: loaded people whose first name starts with J, without their sex."""
     view = f"{namespace}.first_name_j"
-    catalog.create_view(spark, view, f"SELECT * EXCEPT (sex) FROM {catalog.sql_name(source)} WHERE first_name LIKE 'J%'")
+    query = f"SELECT * EXCEPT (sex) FROM {catalog.sql_name(source)} WHERE first_name LIKE 'J%'"
+    catalog.create_view(spark, view, query)
     return view
 
 
@@ -49,20 +59,25 @@ def build_people_models(spark: SparkSession, source: str, namespace: str, as_of:
     return verdicts(spark, namespace, ["first_name_j", "calculate_age"])
 
 
-def store_unique_people(loaded: DataFrame, namespace: str) -> str:
-    """Store the table `unique_people`: each user id's row with the highest `idx`, and its `row_count`."""
+def build_unique_people(loaded: DataFrame, namespace: str) -> DataFrame:
+    """Store the table `unique_people` with one row per user id, and return the verdicts of its tests.
+
+    The row with the highest `idx` wins, and `row_count` says how many there were.
+    """
     table = f"{namespace}.unique_people"
     identified = loaded.where(F.col("user_id").isNotNull()).select("user_id", *loaded.drop("user_id").columns)
     catalog.replace_table(latest_per_key(identified, ["user_id"], ["idx"], row_count=F.count("*")), table)
-    return table
+    return verdicts(loaded.sparkSession, namespace, ["unique_people"])
 
 
 def build_id_models(spark: SparkSession, sources: Sequence[str], namespace: str, kept_id: int = 1) -> DataFrame:
-    """Store the ids of all `sources` as `first_model`, publish those equal to `kept_id` as the view
-    `second_model`, and return the verdicts of their tests.
+    """Store a model of the ids in several tables, publish a view on it, and return their tests' verdicts.
+
+    The table is `first_model`, and the view `second_model` has its rows that equal `kept_id`.
     """
     table = f"{namespace}.first_model"
-    catalog.replace_table(reduce(DataFrame.unionByName, [spark.table(source).select("id") for source in sources]), table)
+    ids = [spark.table(source).select("id") for source in sources]
+    catalog.replace_table(reduce(DataFrame.unionByName, ids), table)
     kept = f"SELECT * FROM {catalog.sql_name(table)} WHERE id = {kept_id:d}"
     catalog.create_view(spark, f"{namespace}.second_model", kept)
     return verdicts(spark, namespace, ["first_model", "second_model"])
@@ -72,11 +87,12 @@ def verdicts(
     spark: SparkSession, namespace: str, models: Sequence[str], tests: Mapping[str, Declaration] = TESTS
 ) -> DataFrame:
     """One row per declared test of the models. A failing test stops no other and removes no rows."""
-    per_model = [
-        run_tests(spark.table(f"{namespace}.{model}"), declared_tests(tests[model])).select(F.lit(model).alias("model_name"), "*")
-        for model in models
-    ]
-    return reduce(DataFrame.unionByName, per_model)
+
+    def of_model(model: str) -> DataFrame:
+        results = run_tests(spark.table(f"{namespace}.{model}"), declared_tests(tests[model]))
+        return results.select(F.lit(model).alias("model_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(of_model, models))
 
 
 def report(test_verdicts: DataFrame) -> bool:

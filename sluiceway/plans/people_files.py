@@ -40,8 +40,9 @@ def read_people(spark: SparkSession, files: CsvFiles, origin: bool = False) -> D
 
 def store_enriched(spark: SparkSession, files: CsvFiles, parquet_path: str, as_of: date) -> DataFrame:
     """Overwrite a Parquet folder with all enriched people, sorted by `idx`, and return its rows."""
-    enriched = people.enrich(read_people(spark, files), as_of)
-    count = storage.write_parquet(sort_evenly(enriched, "idx"), parquet_path)
+    # Spark reads its input twice to sort it, so the rows are enriched afterwards.
+    enriched = people.enrich(sort_evenly(read_people(spark, files), "idx"), as_of)
+    count = storage.write_parquet(enriched, parquet_path)
     log.info("stored %d people in %s", count, parquet_path)
     return spark.read.schema(enriched.schema).parquet(parquet_path)
 
@@ -62,16 +63,16 @@ def run_etl(
     people.age_histogram(stored).orderBy("age").show()
 
 
-def numbered_lines(spark: SparkSession, files: CsvFiles) -> DataFrame:
-    """The files as rows of `file_name`, `line_no` from 1 and `line_text`."""
+def quarantine_files(spark: SparkSession, files: CsvFiles, accepted_path: str, quarantine_path: str) -> LoadReport:
+    """Store the sound lines of people files as typed rows, and the others as they are with a reason."""
     lines = number_in_file_order(files.lines(spark), "line_no", per_file=True)
-    return lines.select(F.col(FILE).alias("file_name"), "line_no", "line_text")
+    return quarantine_lines(lines.withColumnRenamed(FILE, "file_name"), accepted_path, quarantine_path)
 
 
 def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> LoadReport:
-    """Store the sound lines of people files as typed rows, and the others as they are with a reason.
+    """`quarantine_files` for a table of `file_name`, `line_no` from 1 and `line_text`.
 
-    `lines` is like the result of `numbered_lines`. Headers and blank lines are not checked.
+    Headers and blank lines are not checked.
     """
     text = F.col("line_text")
     cell = {name: null_if_empty(F.get("_cells", place)) for place, name in enumerate(people.COLUMNS)}
@@ -86,30 +87,46 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str)
     checked = with_column_once(data_lines, "_cells", split_cells(text)).withColumn("reason", reason)
     sound = checked.where(F.col("reason").isNull()).withColumns(cell).select("file_name", "line_no", *people.COLUMNS)
     faulty = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
-    report = LoadReport(storage.write_parquet(people.typed(sound), accepted_path), storage.write_parquet(faulty, quarantine_path))
+    accepted = storage.write_parquet(people.typed(sound), accepted_path)
+    report = LoadReport(accepted, storage.write_parquet(faulty, quarantine_path))
     log.info("accepted %d lines and quarantined %d", report.loaded, report.rejected)
     return report
 
 
-def load_as_text(spark: SparkSession, files: CsvFiles, database: Database, table: str, rejects_path: str) -> LoadReport:
-    """Append people files to an all-text table, matching cells to columns by each file's own header.
+def file_verdicts(lines: DataFrame) -> DataFrame:
+    """For each file in a table of lines, its `data_lines` and the `reason` if `load_as_text` would reject it."""
+    is_header, text = F.col("line_no") == 1, F.col("line_text")
+    files = lines.groupBy("file_name").agg(
+        F.count_if(~is_header & ~is_blank(text)).alias("data_lines"),
+        F.max(F.when(is_header, text).otherwise("")).alias("line_text"),
+    )
+    return judge_headers(files).select("file_name", "data_lines", "reason")
 
-    A file whose normalized header is missing, names an unknown column or names one twice is left
-    out whole and listed at `rejects_path`. The report counts loaded rows and rejected files.
-    """
+
+def judge_headers(headers: DataFrame) -> DataFrame:
+    """Add the normalized `names` in each header's `line_text`, and the `reason` if it does not fit the text table."""
     names = F.col("names")
     reason = (
         F.when(names == F.array(F.lit("")), "no_header")
         .when(F.size(F.array_except(names, F.lit(list(TEXT_TABLE_COLUMNS)))) > 0, "unknown_column")
         .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_column")
     )
-    headers = files.headers(spark).withColumn("names", F.transform(split_cells(F.col("line_text")), normalized_name))
+    normalized = F.transform(split_cells(F.col("line_text")), normalized_name)
+    return headers.withColumn("names", normalized).withColumn("reason", reason)
+
+
+def load_as_text(spark: SparkSession, files: CsvFiles, database: Database, table: str, rejects_path: str) -> LoadReport:
+    """Append people files to an all-text table, matching cells to columns by each file's own header.
+
+    A file whose normalized header is missing, names an unknown column or names one twice is left
+    out whole and listed at `rejects_path`. The report counts loaded rows and rejected files.
+    """
     # Once stored, the headers have a known size: Spark broadcasts them only if they are few, and
     # otherwise can split a large file's rows over several tasks of the join.
-    headers = storage.materialize(headers.withColumn("reason", reason), "headers")
-    rejected = headers.where(F.col("reason").isNotNull()).select("file_name", "reason", F.col("line_text").alias("header"))
+    headers = storage.materialize(judge_headers(files.headers(spark)), "headers")
+    rejected = headers.dropna(subset="reason").select("file_name", "reason", F.col("line_text").alias("header"))
 
-    places = F.array(*[F.array_position(names, name).cast("int") - 1 for name in TEXT_TABLE_COLUMNS])
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in TEXT_TABLE_COLUMNS])
     layouts = headers.where(F.col("reason").isNull()).select(F.col("file_name").alias(FILE), places.alias("places"))
     cells = files.by_position(spark, people.COLUMNS, origin=True).select(FILE, F.array(*people.COLUMNS).alias("cells"))
     rows = cells.join(layouts, FILE).select(
@@ -117,5 +134,5 @@ def load_as_text(spark: SparkSession, files: CsvFiles, database: Database, table
     )
     rejected_files = storage.write_parquet(rejected, rejects_path)
     report = LoadReport(database.append(rows, table), rejected_files)
-    log.info("loaded %d rows into %s; %d rejected files are listed in %s", report.loaded, table, rejected_files, rejects_path)
+    log.info("loaded %d rows into %s; %s lists %d rejected files", report.loaded, table, rejects_path, rejected_files)
     return report

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import age_by_calendar_sql, age_by_months, utc_day
-from sluiceway.functions.json_values import as_integer
+from sluiceway.functions.json_values import as_integer, json_text
 from sluiceway.functions.text import utf8_text
 from sluiceway.operators.json_records import with_members
-from sluiceway.operators.messages import as_json_messages
 from sluiceway.operators.quality import InRange, NotNull
 from sluiceway.plans import people
 from sluiceway.plans.people_files import read_people, store_enriched
@@ -35,9 +34,8 @@ CSV_SCHEMA = (
 
 def publish_files(spark: SparkSession, files: CsvFiles, topic: Topic, send_id: str | None = None) -> int:
     """Publish each row of the people files as JSON, keyed by its file and in line order."""
-    record = F.struct(*[F.col(name).alias(label) for name, label in people.LABELS.items()])
-    messages = as_json_messages(read_people(spark, files, origin=True), record, key=F.col(FILE))
-    count = topic.send(messages, order=[*SPLIT, ROW], send_id=send_id)
+    rows = read_people(spark, files, origin=True)
+    count = topic.send(rows, json_text(_labelled(people.LABELS)), F.col(FILE), [*SPLIT, ROW], send_id)
     log.info("published %d people", count)
     return count
 
@@ -53,8 +51,7 @@ def publish_men_over(
 ) -> int:
     """Store all enriched people, then publish the men over `age_bound` as JSON in index order."""
     men = store_enriched(spark, files, parquet_path, as_of).where(people.is_man_over(age_bound))
-    record = F.struct(*[F.col(name).alias(label) for name, label in ENRICHED_LABELS.items()])
-    count = topic.send(as_json_messages(men, record, key, keep_nulls=True), order=list(ENRICHED_LABELS))
+    count = topic.send(men, json_text(_labelled(ENRICHED_LABELS), keep_nulls=True), key, list(ENRICHED_LABELS))
     log.info("published %d men over %d", count, age_bound)
     return count
 
@@ -73,9 +70,12 @@ def with_person(messages: DataFrame, columns: Sequence[str] = people.COLUMNS) ->
     return parsed.withColumns({"is_object": F.col("_person").isNotNull(), **members}).drop("_person")
 
 
-def consume_to_csv(run: StreamRun, topic: Topic, csv_path: str, count_log: str | None = None, echo: bool = False) -> None:
+def consume_to_csv(
+    run: StreamRun, topic: Topic, csv_path: str, count_log: str | None = None, echo: bool = False
+) -> None:
     """Append every message of a people topic to typed CSV, and with `echo` show it on the console."""
-    rows = people.with_birth_date(with_person(run.subscribe(topic))).select("partition_no", "msg_offset", *people.COLUMNS)
+    arrivals = people.with_birth_date(with_person(run.subscribe(topic)))
+    rows = arrivals.select("partition_no", "msg_offset", *people.COLUMNS)
     run.feed(csv=sinks.csv_batches(rows, csv_path, count_log), **({"console": sinks.console(rows)} if echo else {}))
 
 
@@ -120,4 +120,9 @@ def reconcile(loaded: DataFrame, messages: DataFrame) -> DataFrame:
     known = loaded.select("idx", F.lit(True).alias("is_known")).distinct()
     count = F.coalesce("message_count", F.lit(0))
     issue = F.when(F.col("is_known").isNull(), "unknown").when(count == 0, "missing").when(count > 1, "doubled")
-    return known.join(sent, "idx", "full").select("idx", issue.alias("issue"), count.alias("message_count")).dropna(subset="issue")
+    paired = known.join(sent, "idx", "full")
+    return paired.select("idx", issue.alias("issue"), count.alias("message_count")).dropna(subset="issue")
+
+
+def _labelled(labels: Mapping[str, str]) -> Column:
+    return F.struct(*[F.col(name).alias(label) for name, label in labels.items()])

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import to_number
 from sluiceway.functions.text import named, null_if_missing
 from sluiceway.operators.columns import with_column_once, with_normalized_names
+from sluiceway.operators.grouping import latest_per_key
 from sluiceway.plans.csv_loads import export_and_load
-from sluiceway.plans.upserts import upsert_latest
-from sluiceway.sources import storage
+from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles
 
 log = logging.getLogger(__name__)
@@ -59,9 +59,14 @@ def quarantine_rejects(cells: DataFrame, path: str) -> int:
 def upsert_revisions(cells: DataFrame, table: str) -> None:
     """Merge one instalment into a table of the latest value per series and period.
 
-    The highest `line_pos` wins, so instalments may come in any order and more than once.
+    The highest `line_pos` wins, so instalments may come in any order and more than once. The first
+    one creates the table, and one that fails leaves it as it was.
     """
-    upsert_latest(clean(cells).select(*POINT, "data_value", "line_pos"), table, POINT, ["line_pos"])
+    spark, revisions = cells.sparkSession, clean(cells).select(*POINT, "data_value", "line_pos")
+    if spark.catalog.tableExists(table):
+        revisions = catalog.read_table(spark, table).unionByName(revisions)
+    count = catalog.replace_table(latest_per_key(revisions, POINT, ["line_pos"]), table)
+    log.info("%s now holds %d values", table, count)
 
 
 def monthly_points(cells: DataFrame) -> DataFrame:
@@ -104,10 +109,11 @@ def trends(cells: DataFrame, months_ahead: int = 12) -> DataFrame:
 def quantiles_by_unit(cells: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Estimate percentiles of the clean values per `units`; ranks are off by 0.01% at most."""
     estimates = F.percentile_approx("data_value", [percent / 100 for percent in percents], 10_000)
+    estimates = F.map_from_arrays(F.lit(list(percents)), estimates)
     return (
         clean(cells)
         .groupBy("units")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent_no", "quantile_value"))
+        .select("*", F.explode("estimates").alias("percent_no", "quantile_value"))
         .select("units", "percent_no", "value_count", "quantile_value")
     )

@@ -10,16 +10,21 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.dates import utc_day
 from sluiceway.functions.json_values import as_array, as_integer, as_object, as_string
 from sluiceway.operators import changes
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.grouping import latest_per_key
-from sluiceway.operators.json_records import with_document
-from sluiceway.sources import catalog, storage
+from sluiceway.operators.json_records import widen, with_document
+from sluiceway.plans.users import rewrite
+from sluiceway.sources import storage
 from sluiceway.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
 
+# The columns of the CSV that `export_users` writes.
+CSV_SCHEMA = "response_id bigint, item_no int, id bigint, full_name string, email string"
+
 _OK = 200
 
 
@@ -28,16 +33,14 @@ def listed_users(responses: DataFrame) -> DataFrame:
 
     A member that is missing or of the wrong JSON type is null.
     """
-    parsed = with_document(responses.where(F.col("http_status") == _OK), "body", F.col("response_body"))
-    items = parsed.select("response_id", "fetched_at", F.posexplode(as_array(F.col("body"))).alias("place", "item"))
     user = F.col("user")
     return (
-        with_column_once(items, "user", as_object(F.col("item")))
+        with_column_once(_items(responses), "user", as_object(F.col("item")))
         .where(user.isNotNull())
         .select(
             "response_id",
             "fetched_at",
-            (F.col("place") + 1).alias("item_no"),
+            "item_no",
             as_integer(user["id"]).alias("id"),
             as_string(user["name"]).alias("full_name"),
             as_string(user["email"]).alias("email"),
@@ -45,36 +48,57 @@ def listed_users(responses: DataFrame) -> DataFrame:
     )
 
 
-def unusable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that give no users because of their status or body, each with its `reason`."""
+def outcomes(responses: DataFrame) -> DataFrame:
+    """Each response without its body, and with the `reason` why it is not usable, null if it is."""
     is_ok = F.col("http_status").eqNullSafe(_OK)
     reason = (
-        F.when(~is_ok, "bad_status")
+        F.when(F.col("http_status").isNull(), "timeout")
+        .when(~is_ok, "bad_status")
         .when(F.col("body").isNull(), "not_json")
-        .when(as_array(F.col("body")).isNull(), "not_array")
+        .when(~F.col("response_body").rlike(r"\A\s*+\["), "not_array")
     )
     parsed = with_document(responses, "body", F.when(is_ok, F.col("response_body")))
-    return parsed.select("response_id", "fetched_at", "http_status", reason.alias("reason")).dropna(subset="reason")
+    return parsed.select("response_id", "fetched_at", "http_status", reason.alias("reason"))
+
+
+def failures_by_day(responses: DataFrame) -> DataFrame:
+    """Per UTC day, how many fetches there were and how many timed out or had a bad status or body."""
+    reason = F.col("reason")
+    return (
+        outcomes(responses)
+        .groupBy(utc_day(F.col("fetched_at")).alias("fetch_day"))
+        .agg(
+            F.count("*").alias("fetch_count"),
+            F.count_if(reason == "timeout").alias("timeouts"),
+            F.count_if(reason == "bad_status").alias("bad_statuses"),
+            F.count_if(reason.isin("not_json", "not_array")).alias("bad_bodies"),
+        )
+    )
 
 
 def export_users(responses: DataFrame, csv_path: str, rejects_path: str) -> int:
     """Write the listed users as CSV and list the unusable responses; return the number of users."""
     count = write_csv(listed_users(responses).drop("fetched_at"), csv_path)
-    unusable = storage.write_parquet(unusable_responses(responses), rejects_path)
+    unusable = storage.write_parquet(outcomes(responses).dropna(subset="reason"), rejects_path)
     log.info("wrote %d users to %s; %d unusable responses are listed in %s", count, csv_path, unusable, rejects_path)
     return count
 
 
+def export_all_members(responses: DataFrame, csv_path: str) -> int:
+    """Write the listed objects as CSV with a column per member name found; return their number."""
+    return write_csv(widen(_items(responses), F.to_json("item"), keep=["response_id", "item_no"]), csv_path)
+
+
 def latest_users(responses: DataFrame) -> DataFrame:
     """Each user id as the endpoint last showed it."""
     identified = listed_users(responses).where(F.col("id").isNotNull())
-    return latest_per_key(identified, ["id"], ["fetched_at", "response_id", "item_no"]).select("id", "full_name", "email")
+    latest = latest_per_key(identified, ["id"], ["fetched_at", "response_id", "item_no"])
+    return latest.select("id", "full_name", "email")
 
 
 def upsert_users(responses: DataFrame, table: str) -> None:
     """Bring a user table up to the endpoint's latest state, adding new users and deleting nobody."""
-    users = catalog.read_table(responses.sparkSession, table)
-    catalog.replace_table(changes.upsert_rows(users, latest_users(responses), "id"), table)
+    rewrite(responses.sparkSession, table, lambda users: changes.upsert_rows(users, latest_users(responses), "id"))
 
 
 def reconcile(users: DataFrame, responses: DataFrame) -> DataFrame:
@@ -89,3 +113,10 @@ def reconcile(users: DataFrame, responses: DataFrame) -> DataFrame:
         listed["full_name"].alias("api_name"),
         listed["email"].alias("api_email"),
     )
+
+
+def _items(responses: DataFrame) -> DataFrame:
+    """The elements of the usable responses, as the variant `item` with its `item_no`."""
+    parsed = with_document(responses.where(F.col("http_status") == _OK), "body", F.col("response_body"))
+    items = parsed.select("response_id", "fetched_at", F.posexplode(as_array(F.col("body"))).alias("item_no", "item"))
+    return items.withColumn("item_no", F.col("item_no") + 1)

@@ -7,6 +7,7 @@ rewrite the table keep its old rows if they fail.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,23 @@ from sluiceway.operators import changes
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.json_records import json_pages
 from sluiceway.operators.ordering import number_rows
-from sluiceway.sources import catalog
+from sluiceway.sources import catalog, storage
 from sluiceway.sources.databases import Database
-from sluiceway.sources.partitions import KEY_BUCKET, merge_into, save_partitioned, with_key_bucket
+from sluiceway.sources.merges import KEY_BUCKET, merge_by_key
+from sluiceway.sources.topics import watch_parquet
 from sluiceway.streaming import sinks
 from sluiceway.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)
 
+REQUEST_SCHEMA = "change_id bigint, op string, id bigint, full_name string, email string"
+
 
 def list_users(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """All users of a database table, highest id first, with their place from 1 as `list_no`."""
-    return number_rows(database.read(spark, table, key="id"), [F.desc("id")], "list_no").orderBy("list_no")
+    # The database is read once, however many passes the numbering takes.
+    users = storage.materialize(database.read(spark, table, key="id"), "users")
+    return number_rows(users, F.bitwise_not("id"), "list_no").orderBy("list_no")
 
 
 def export_pages(users: DataFrame, page_size: int = 1000) -> DataFrame:
@@ -37,8 +43,9 @@ def export_pages(users: DataFrame, page_size: int = 1000) -> DataFrame:
 
 def insert_users(requests: DataFrame, table: str, first_id: int | None = None) -> int:
     """Append the requested adds, with ids from `first_id` or after the highest; return their number."""
-    users = catalog.read_table(requests.sparkSession, table)
-    first_id = changes.highest_key(users, "id") + 1 if first_id is None else first_id
+    spark = requests.sparkSession
+    users = catalog.read_table(spark, table)
+    first_id = _last_id(users, catalog.table_state(spark, table)) + 1 if first_id is None else first_id
     count = catalog.append_to_table(changes.new_rows(users, requests, "id", first_id).drop("change_id"), table)
     log.info("added %d users to %s", count, table)
     return count
@@ -46,15 +53,20 @@ def insert_users(requests: DataFrame, table: str, first_id: int | None = None) -
 
 def update_users(requests: DataFrame, table: str) -> None:
     """Apply each user's last requested edit."""
-    users = catalog.read_table(requests.sparkSession, table)
     edits = requests.where(F.col("op") == changes.EDIT)
-    catalog.replace_table(changes.update_rows(users, edits, "id", ["change_id"]), table)
+    rewrite(requests.sparkSession, table, lambda users: changes.update_rows(users, edits, "id", ["change_id"]))
 
 
 def delete_users(requests: DataFrame, table: str) -> None:
     """Remove every user for whom a delete was requested."""
-    users = catalog.read_table(requests.sparkSession, table)
-    catalog.replace_table(changes.delete_rows(users, requests.where(F.col("op") == changes.DELETE), "id"), table)
+    deletes = requests.where(F.col("op") == changes.DELETE)
+    rewrite(requests.sparkSession, table, lambda users: changes.delete_rows(users, deletes, "id"))
+
+
+def rewrite(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Store `change` of the table's rows in their place, keeping the progress of `apply_requests`."""
+    count = catalog.replace_table(change(catalog.read_table(spark, table)), table, catalog.table_state(spark, table))
+    log.info("%s now holds %d users", table, count)
 
 
 def apply_requests(requests: DataFrame, table: str) -> None:
@@ -68,15 +80,15 @@ def apply_requests(requests: DataFrame, table: str) -> None:
     state = catalog.table_state(spark, table)
     if state:
         requests = requests.where(F.col("change_id") > state["last_change"])
-    last_change = requests.agg(F.max("change_id")).first()[0]
+    adds = F.count_distinct(F.when(F.col("op") == changes.ADD, F.col("change_id")))
+    last_change, add_count = requests.agg(F.max("change_id"), adds).first()
     if last_change is None:
         return
     users = catalog.read_table(spark, table)
-    last_id = changes.highest_key(users, "id")
-    last_id = max(last_id, state.get("last_id", last_id))
-    added = changes.new_rows(users, requests, "id", last_id + 1)
-    state = {"last_change": last_change, "last_id": last_id + added.count()}
-    catalog.replace_table(changes.replay(users, added, requests, "id"), table, state)
+    last_id = _last_id(users, state)
+    replayed = changes.replay(users, changes.new_rows(users, requests, "id", last_id + 1), requests, "id")
+    count = catalog.replace_table(replayed, table, {"last_change": last_change, "last_id": last_id + add_count})
+    log.info("%s holds %d users after request %d", table, count, last_change)
 
 
 def seed_followed_table(users: DataFrame, table: str) -> None:
@@ -84,14 +96,15 @@ def seed_followed_table(users: DataFrame, table: str) -> None:
     if users.sparkSession.catalog.tableExists(table):
         raise ValueError(f"{table} exists already")
     unchanged = users.withColumns({"last_change": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)})
-    save_partitioned(with_key_bucket(unchanged, table, ["id"]), table, KEY_BUCKET, "append")
+    merge_by_key(table, unchanged, ["id"], lambda _, new: new.repartition("id"))
 
 
-def follow_requests(run: StreamRun, requests: DataFrame, table: str) -> None:
-    """Merge a stream of edits and deletes, which may come late or twice, into a seeded table.
+def follow_requests(run: StreamRun, requests_path: str, table: str) -> None:
+    """Merge the edits and deletes that arrive in a Parquet folder, even late or twice, into a seeded table.
 
     A delete outranks every edit and leaves a blank marker row, so the user cannot come back.
     """
+    requests = watch_parquet(run.spark, requests_path, REQUEST_SCHEMA)
     is_delete = F.col("op") == changes.DELETE
     versions = requests.where(F.col("op").isin(changes.EDIT, changes.DELETE) & F.col("id").isNotNull()).select(
         "id",
@@ -106,12 +119,15 @@ def follow_requests(run: StreamRun, requests: DataFrame, table: str) -> None:
         latest = latest_per_key(both, ["id"], ["is_deleted", "last_change"], _known=F.bool_or("_stored"))
         return latest.where("_known").select(stored.columns)
 
-    def merge(batch: DataFrame) -> None:
-        merge_into(table, with_key_bucket(batch, table, ["id"]), KEY_BUCKET, combine)
-
-    run.feed(users=sinks.each_batch(versions, merge))
+    run.feed(users=sinks.each_batch(versions, lambda batch: merge_by_key(table, batch, ["id"], combine)))
 
 
 def followed_users(spark: SparkSession, table: str) -> DataFrame:
     """The users that are left in a table kept by `follow_requests`, each with its `last_change`."""
     return catalog.read_table(spark, table).where(~F.col("is_deleted")).drop("is_deleted", KEY_BUCKET)
+
+
+def _last_id(users: DataFrame, state: dict[str, int]) -> int:
+    """The highest id in use, or the last that `apply_requests` gave out if that user is gone."""
+    highest = changes.highest_key(users, "id")
+    return max(highest, state.get("last_id", highest))

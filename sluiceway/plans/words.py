@@ -22,7 +22,8 @@ def top_overall(counts: DataFrame, k: int = 20) -> DataFrame:
 def top_by_corpus(counts: DataFrame, k: int = 20) -> DataFrame:
     """The `k` most frequent words of every corpus, ranked from 1."""
     totals = word_totals(counts.where(F.col("word").isNotNull() & F.col("word_count").isNotNull()))
-    return top_k_per_group(totals, ["corpus"], "total_count", ["word"], k).select("corpus", "rank_no", "word", "total_count")
+    ranked = top_k_per_group(totals, ["corpus"], "total_count", ["word"], k)
+    return ranked.select("corpus", "rank_no", "word", "total_count")
 
 
 def vocabulary_sizes(counts: DataFrame) -> DataFrame:

@@ -6,35 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import lower_hex
-from sluiceway.operators.avro_records import WriterSchema
 from sluiceway.operators.avro_schemas import compatibility
 from sluiceway.plans import avro_users
-from sluiceway.queries.workspace import Workspace, input_topic, read_input
+from sluiceway.queries.workspace import input_topic, read_input, workspace
 from sluiceway.streaming import sinks
 
-SUBJECT = "users-value"
-
 
 def publish_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the users under version 2 of their schema, and read each payload from the topic."""
-    work = Workspace(spark, data_dir)
-    registry, topic = work.input("schema_versions"), work.topic("users")
-    avro_users.publish_users(work.input("app_users"), WriterSchema.registered(registry, SUBJECT, 2), topic, work.path("rejects"))
-    published = avro_users.decode_users(topic.read(spark), registry)
-    return published.select(F.col("id").cast("bigint"), "msg_key", lower_hex(F.col("msg_value")).alias("value_hex"))
+    with workspace(spark, data_dir) as work:
+        registry, topic = work.input("schema_versions"), work.topic("users")
+        avro_users.publish_users(work.input("app_users"), registry, 2, topic, work.path("rejects"))
+        published = avro_users.decode_users(topic.read(spark), registry)
+        return published.select(F.col("id").cast("bigint"), "msg_key", lower_hex(F.col("msg_value")).alias("value_hex"))
 
 
 def _string_sql(text: str) -> str:
     """DuckDB SQL for an Avro string in hexadecimal."""
     rest = f"((2 * strlen({text})) >> shift)"
-    length = f"[printf('%02x', {rest} % 128 + if({rest} > 127, 128, 0)) FOR shift IN [0, 7, 14, 21, 28] IF shift = 0 OR {rest} > 0]"
+    byte = f"printf('%02x', {rest} % 128 + if({rest} > 127, 128, 0))"
+    length = f"[{byte} FOR shift IN [0, 7, 14, 21, 28] IF shift = 0 OR {rest} > 0]"
     return f"array_to_string({length}, '') || lower(hex({text}))"
 
 
 PUBLISH_AVRO_SQL = f"""
 SELECT id, 'user-id' AS msg_key,
-       (SELECT printf('00%08x', schema_id) FROM schema_versions WHERE subject_name = '{SUBJECT}' AND version_no = 2)
-       || {_string_sql("CAST(id AS VARCHAR)")} || {_string_sql("full_name")} || '00' || {_string_sql("email")} AS value_hex
+       (SELECT printf('00%08x', schema_id) FROM schema_versions WHERE subject_name = 'users-value' AND version_no = 2)
+       || {_string_sql("CAST(id AS VARCHAR)")} || {_string_sql("full_name")}
+       || '00' || {_string_sql("email")} AS value_hex
 FROM app_users
 WHERE full_name IS NOT NULL AND email IS NOT NULL
 """
@@ -42,37 +41,46 @@ WHERE full_name IS NOT NULL AND email IS NOT NULL
 
 def avro_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the users with random UUIDs, consume them again as a stream, and flag a missing address."""
-    work = Workspace(spark, data_dir)
-    registry, topic = work.input("schema_versions"), work.topic("users")
-    users = avro_users.with_random_ids(work.input("app_users"))
-    avro_users.publish_users(users, WriterSchema.registered(registry, SUBJECT, 2), topic, work.path("rejects"))
-    avro_users.consume_users(work.run, topic, registry, work.path("users"), work.path("skipped"))
-    return sinks.read_fanned_out(spark, work.path("users")).select("msg_key", "id", "full_name", F.col("age").cast("int"), "email", "address_missing")
+    with workspace(spark, data_dir) as work:
+        registry, topic = work.input("schema_versions"), work.topic("users")
+        avro_users.publish_users(work.input("app_users"), registry, 2, topic, work.path("rejects"), random_ids=True)
+        avro_users.consume_users(work.run, topic, registry, work.path("users"), work.path("skipped"))
+        users = sinks.read_fanned_out(spark, work.path("users"))
+        return users.select("msg_key", "id", "full_name", F.col("age").cast("int"), "email", "address_missing")
 
 
 def stream_read_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume users written under several schema versions, skipping messages that cannot be decoded."""
-    work = Workspace(spark, data_dir)
-    topic = input_topic(data_dir, "users_avro")
-    avro_users.consume_users(work.run, topic, work.input("schema_versions"), work.path("users"), work.path("skipped"))
-    return sinks.read_fanned_out(spark, work.path("users"))
+    with workspace(spark, data_dir) as work:
+        registry, topic = work.input("schema_versions"), input_topic(data_dir, "users_avro")
+        avro_users.consume_users(work.run, topic, registry, work.path("users"), work.path("skipped"))
+        return sinks.read_fanned_out(spark, work.path("users"))
 
 
 def avro_upgrade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored user messages under version 4, and give each one's new payload."""
-    work = Workspace(spark, data_dir)
-    registry, stored = work.input("schema_versions"), input_topic(data_dir, "users_avro").read(spark)
-    target = WriterSchema.registered(registry, SUBJECT, 4)
-    upgraded = avro_users.upgrade_messages(stored, registry, target, work.topic("users_v4"), work.path("rejects"))
-    return upgraded.select("partition_no", "msg_offset", "old_schema_id", lower_hex(F.col("new_value")).alias("value_hex"))
+    with workspace(spark, data_dir) as work:
+        registry, stored = work.input("schema_versions"), input_topic(data_dir, "users_avro").read(spark)
+        upgraded = avro_users.upgrade_messages(stored, registry, 4, work.topic("users_v4"), work.path("rejects"))
+        value_hex = lower_hex(F.col("new_value")).alias("value_hex")
+        return upgraded.select("partition_no", "msg_offset", "old_schema_id", value_hex)
+
+
+def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored user messages name each schema, and how many of them cannot be decoded and why."""
+    registry = read_input(spark, data_dir, "schema_versions")
+    return avro_users.schema_usage(input_topic(data_dir, "users_avro").read(spark), registry)
 
 
 def check_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each proposed schema can read records written with its subject's latest version."""
-    return compatibility(read_input(spark, data_dir, "schema_candidates"), read_input(spark, data_dir, "schema_versions"))
+    return compatibility(*_schemas(spark, data_dir))
 
 
 def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each proposed schema that break on a version, and how many messages that affects."""
-    candidates, registry = read_input(spark, data_dir, "schema_candidates"), read_input(spark, data_dir, "schema_versions")
-    return avro_users.change_impact(candidates, registry, input_topic(data_dir, "users_avro").read(spark))
+    return avro_users.change_impact(*_schemas(spark, data_dir), input_topic(data_dir, "users_avro").read(spark))
+
+
+def _schemas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "schema_candidates"), read_input(spark, data_dir, "schema_versions")

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.columns import header_names
-from sluiceway.plans import people_files, residents
+from sluiceway.plans import people, people_files, residents
 from sluiceway.queries import sql_parts as sql
-from sluiceway.queries.workspace import AS_OF, INPUTS, Workspace, instalments, read_input
+from sluiceway.queries.workspace import AS_OF, INPUTS, instalments, read_input, workspace
 from sluiceway.sources import storage
 from sluiceway.sources.csv_files import CsvFiles, read_export, write_csv
 
 
 def people_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and enrich the people files, store them as Parquet, CSV and a table, and read the table."""
-    work = Workspace(spark, data_dir)
-    people_files.run_etl(spark, work.people_files(), work.path("parquet"), work.path("csv"), work.table("people"), AS_OF)
-    return spark.table(work.table("people"))
+    with workspace(spark, data_dir) as work:
+        table = work.table("people")
+        people_files.run_etl(spark, work.people_files(), work.path("parquet"), work.path("csv"), table, AS_OF)
+        return spark.table(table)
 
 
 PEOPLE_ETL_SQL = f"SELECT * EXCLUDE (file_name) FROM {sql.enriched(sql.PEOPLE_FILE_ROWS)}"
@@ -25,9 +26,9 @@ PEOPLE_ETL_SQL = f"SELECT * EXCLUDE (file_name) FROM {sql.enriched(sql.PEOPLE_FI
 
 def people_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every line of the people files against their schema, and read those that were set aside."""
-    work = Workspace(spark, data_dir)
-    people_files.quarantine_lines(work.input("people_csv"), work.path("accepted"), work.path("quarantine"))
-    return spark.read.parquet(work.path("quarantine"))
+    with workspace(spark, data_dir) as work:
+        people_files.quarantine_lines(work.input("people_csv"), work.path("accepted"), work.path("quarantine"))
+        return spark.read.parquet(work.path("quarantine"))
 
 
 PEOPLE_CSV_QUARANTINE_SQL = f"""
@@ -63,10 +64,10 @@ FROM (
 
 def load_people_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the people files by column name into an all-text database table, and read it."""
-    work = Workspace(spark, data_dir)
-    table = work.database_table("people")
-    people_files.load_as_text(spark, work.people_files(), work.database, table, work.path("rejected_files"))
-    return work.database.read(spark, table).withColumnRenamed("index", "idx")
+    with workspace(spark, data_dir) as work:
+        database, table = work.database_for("people_csv"), work.database_table("people")
+        people_files.load_as_text(spark, work.people_files(), database, table, work.path("rejected_files"))
+        return database.read(spark, table).withColumnRenamed("index", "idx")
 
 
 LOAD_PEOPLE_AS_TEXT_SQL = f"""
@@ -77,18 +78,37 @@ WITH accepted AS (
     HAVING bool_and(column_name IN {people_files.TEXT_TABLE_COLUMNS} AND NOT collides)
 )
 SELECT nullif(cells[list_position(names, 'index')], '') AS idx,
-       {", ".join(f"nullif(cells[list_position(names, '{name}')], '') AS {name}" for name in people_files.TEXT_TABLE_COLUMNS[1:])}
+       {", ".join(f"nullif(cells[list_position(names, '{name}')], '') AS {name}" for name in people.COLUMNS[1:])}
 FROM {sql.PEOPLE_LINES} JOIN accepted USING (file_name)
 WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
 """
 
 
+def people_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load by column name: each people file's data lines, and why it would be rejected, if so."""
+    return people_files.file_verdicts(read_input(spark, data_dir, "people_csv"))
+
+
+PEOPLE_FILE_VERDICTS_SQL = f"""
+WITH headers AS (
+    SELECT file_name, bool_and(column_name IN {people_files.TEXT_TABLE_COLUMNS}) AS known, bool_or(collides) AS twice
+    FROM ({NORMALIZE_COLUMN_NAMES_SQL})
+    GROUP BY file_name
+)
+SELECT file_name, count(*) FILTER (line_no <> 1 AND trim(line_text, ' ') <> '') AS data_lines,
+       CASE WHEN known IS NULL THEN 'no_header' WHEN NOT known THEN 'unknown_column'
+            WHEN twice THEN 'repeated_column' END AS reason
+FROM people_csv LEFT JOIN headers USING (file_name)
+GROUP BY ALL
+"""
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the people as CSV by an overwrite and an append, and read all of it back as text."""
-    work = Workspace(spark, data_dir)
-    for rows, mode in zip(instalments(work.input("people"), "idx"), ("overwrite", "append")):
-        write_csv(rows, work.path("export"), mode)
-    return CsvFiles(work.path("export"), multiline=True).by_name(spark).fillna("")
+    with workspace(spark, data_dir) as work:
+        for rows, mode in zip(instalments(work.input("people"), "idx"), ("overwrite", "append")):
+            write_csv(rows, work.path("export"), mode)
+        return CsvFiles(work.path("export"), multiline=True).by_name(spark).fillna("")
 
 
 CSV_ROUND_TRIP_SQL = "SELECT coalesce(CAST(COLUMNS(*) AS VARCHAR), '') FROM people"
@@ -96,18 +116,30 @@ CSV_ROUND_TRIP_SQL = "SELECT coalesce(CAST(COLUMNS(*) AS VARCHAR), '') FROM peop
 
 def min_age_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the residents aged 20 or more with their cells unchanged, and read the export."""
-    work = Workspace(spark, data_dir)
-    storage.make_folder(spark, work.path("export"))
-    residents.export_min_age(spark, work.input_as_csv("residents"), work.path("export"), 20, work.path("rejects"))
-    return read_export(spark, work.path("export"), INPUTS["residents"]).fillna("")
+    with workspace(spark, data_dir) as work:
+        storage.make_folder(spark, work.path("export"))
+        residents.export_min_age(spark, work.input_as_csv("residents"), work.path("export"), 20, work.path("rejects"))
+        return read_export(spark, work.path("export"), INPUTS["residents"]).fillna("")
 
 
 MIN_AGE_EXPORT_SQL = f"SELECT coalesce(COLUMNS(*), '') FROM residents WHERE {sql.integer('age')} >= 20"
 
 
+def residents_age_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the minimum-age export, and read the residents it set aside because their age is no integer."""
+    with workspace(spark, data_dir) as work:
+        residents.export_min_age(spark, work.input_as_csv("residents"), work.path("export"), 20, work.path("rejects"))
+        return read_export(spark, work.path("rejects"), INPUTS["residents"]).fillna("")
+
+
+RESIDENTS_AGE_REJECTS_SQL = f"SELECT coalesce(COLUMNS(*), '') FROM residents WHERE {sql.integer('age')} IS NULL"
+
+
 def format_residents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentence that introduces each resident."""
     return residents.sentences(read_input(spark, data_dir, "residents"))
 
 
-FORMAT_RESIDENTS_SQL = "SELECT concat(full_name, ' is ', age, ' years old and lives in ', city, '.') AS sentence FROM residents"
+FORMAT_RESIDENTS_SQL = """
+SELECT concat(full_name, ' is ', age, ' years old and lives in ', city, '.') AS sentence FROM residents
+"""

@@ -11,9 +11,9 @@ from sluiceway.operators.ordering import sort_evenly
 from sluiceway.operators.profiling import profile_text
 from sluiceway.plans import models, people
 from sluiceway.queries import sql_parts as sql
-from sluiceway.queries.workspace import AS_OF, Workspace, read_input
-from sluiceway.sources import catalog
+from sluiceway.queries.workspace import AS_OF, read_input, workspace
 
+_CALENDAR_AGE = sql.calendar_age(sql.iso_date("date_of_birth"))
 _ENRICHED = sql.enriched(f"(SELECT * REPLACE ({sql.iso_date('date_of_birth')} AS date_of_birth) FROM people)")
 
 
@@ -34,7 +34,9 @@ def people_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.age_histogram(_enriched(spark, data_dir)).orderBy("age")
 
 
-PEOPLE_AGE_HISTOGRAM_SQL = f"SELECT age, count(*) AS people_count FROM {_ENRICHED} GROUP BY age ORDER BY age NULLS FIRST"
+PEOPLE_AGE_HISTOGRAM_SQL = f"""
+SELECT age, count(*) AS people_count FROM {_ENRICHED} GROUP BY age ORDER BY age NULLS FIRST
+"""
 
 
 def job_title_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.violations(read_input(spark, data_dir, "people"), quality.Unique("user_id"))
 
 
-CHECK_UNIQUE_SQL = "SELECT user_id, count(*) AS row_count FROM people WHERE user_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+CHECK_UNIQUE_SQL = "SELECT user_id, count(*) AS row_count FROM people GROUP BY user_id HAVING count(user_id) > 1"
 
 
 def check_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def check_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_AGE_RANGE_SQL = f"""
-SELECT idx, user_id, date_of_birth, {sql.calendar_age(sql.iso_date("date_of_birth"))} AS age
+SELECT idx, user_id, date_of_birth, {_CALENDAR_AGE} AS age
 FROM people
 WHERE age IS NULL OR age < 0 OR age > 120
 """
@@ -110,22 +112,22 @@ WHERE age IS NULL OR age < 0 OR age > 120
 
 def model_calculate_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the people from a database, publish and test the view with their ages, and read it."""
-    work = Workspace(spark, data_dir)
-    catalog.replace_table(work.database.read(spark, work.input_in_database("people"), key="idx"), work.table("people"))
-    view = models.publish_calculate_age(spark, work.table("people"), work.namespace, AS_OF)
-    models.report(models.verdicts(spark, work.namespace, ["calculate_age"]))
-    return spark.table(view)
+    with workspace(spark, data_dir) as work:
+        models.extract_table(spark, *work.input_in_database("people"), work.table("people"), key="idx")
+        view = models.publish_calculate_age(spark, work.table("people"), work.namespace, AS_OF)
+        models.report(models.verdicts(spark, work.namespace, ["calculate_age"]))
+        return spark.table(view)
 
 
-MODEL_CALCULATE_AGE_SQL = f"SELECT * EXCLUDE (sex), {sql.calendar_age(sql.iso_date('date_of_birth'))} AS age FROM people"
+MODEL_CALCULATE_AGE_SQL = f"SELECT * EXCLUDE (sex), {_CALENDAR_AGE} AS age FROM people"
 
 
 def model_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and test the view of people whose first name starts with J, and read it."""
-    work = Workspace(spark, data_dir)
-    view = models.publish_first_name_j(spark, work.input_as_table("people"), work.namespace)
-    models.report(models.verdicts(spark, work.namespace, ["first_name_j"]))
-    return spark.table(view)
+    with workspace(spark, data_dir) as work:
+        view = models.publish_first_name_j(spark, work.input_as_table("people"), work.namespace)
+        models.report(models.verdicts(spark, work.namespace, ["first_name_j"]))
+        return spark.table(view)
 
 
 MODEL_FIRST_NAME_SQL = "SELECT * EXCLUDE (sex) FROM people WHERE starts_with(first_name, 'J')"
@@ -133,16 +135,18 @@ MODEL_FIRST_NAME_SQL = "SELECT * EXCLUDE (sex) FROM people WHERE starts_with(fir
 
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both people views and give a verdict for each of their declared tests."""
-    work = Workspace(spark, data_dir)
-    return models.build_people_models(spark, work.input_as_table("people"), work.namespace, AS_OF).drop("model_rows")
+    with workspace(spark, data_dir) as work:
+        verdicts = models.build_people_models(spark, work.input_as_table("people"), work.namespace, AS_OF)
+        return verdicts.drop("model_rows")
 
 
 MODEL_TEST_SUITE_SQL = f"""
-WITH j AS ({MODEL_FIRST_NAME_SQL}), aged AS ({MODEL_CALCULATE_AGE_SQL})
+WITH j AS ({MODEL_FIRST_NAME_SQL}), aged AS ({MODEL_CALCULATE_AGE_SQL}),
+repeated AS (SELECT user_id FROM j GROUP BY user_id HAVING count(user_id) > 1)
 SELECT *, failures = 0 AS passed
 FROM (VALUES
     ('first_name_j', 'user_id', 'not_null', (SELECT count(*) - count(user_id) FROM j)),
-    ('first_name_j', 'user_id', 'unique', (SELECT count(*) FROM (SELECT 1 FROM j GROUP BY user_id HAVING count(user_id) > 1))),
+    ('first_name_j', 'user_id', 'unique', (SELECT count(*) FROM repeated)),
     ('first_name_j', 'first_name', 'not_null', (SELECT count(*) - count(first_name) FROM j)),
     ('calculate_age', 'user_id', 'not_null', (SELECT count(*) - count(user_id) FROM aged)),
     ('calculate_age', 'age', 'not_null', (SELECT count(*) - count(age) FROM aged)),
@@ -153,10 +157,9 @@ FROM (VALUES
 
 def people_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and test the model with one row per user id, and read it."""
-    work = Workspace(spark, data_dir)
-    table = models.store_unique_people(work.input("people"), work.namespace)
-    models.report(models.verdicts(spark, work.namespace, ["unique_people"]))
-    return spark.table(table)
+    with workspace(spark, data_dir) as work:
+        models.report(models.build_unique_people(work.input("people"), work.namespace))
+        return spark.table(work.table("unique_people"))
 
 
 PEOPLE_DEDUPE_SQL = """

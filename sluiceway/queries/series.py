@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from sluiceway.plans import csv_loads, series
 from sluiceway.queries import sql_parts as sql
-from sluiceway.queries.workspace import Workspace, instalments, read_input
-from sluiceway.sources import catalog, partitions
+from sluiceway.queries.workspace import instalments, read_input, workspace
+from sluiceway.sources import partitions
 
 _TEXT_COLUMNS = ("series_reference", "time_period", "data_value", "value_status", "units", "magnitude", "released_on")
 
 
 def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the series CSV, write it and load it into a table, and read the table."""
-    work = Workspace(spark, data_dir)
-    files = work.input_as_csv("series_values", line_pos="bigint")
-    series.clean_and_load(spark, files, work.path("cleaned"), work.namespace, "series")
-    return spark.table(work.table("series"))
+    with workspace(spark, data_dir) as work:
+        files = work.input_as_csv("series_values", line_pos="bigint")
+        series.clean_and_load(spark, files, work.path("cleaned"), work.namespace, "series")
+        return spark.table(work.table("series"))
 
 
 CLEAN_SERIES_SQL = f"""
@@ -40,9 +40,9 @@ _MONTHLY_POINTS = f"""(
 
 def series_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that cleaning drops, and read them with their reasons."""
-    work = Workspace(spark, data_dir)
-    series.quarantine_rejects(work.input("series_values"), work.path("quarantine"))
-    return spark.read.parquet(work.path("quarantine")).select("line_pos", "reason", *series.POINT, "data_value")
+    with workspace(spark, data_dir) as work:
+        series.quarantine_rejects(work.input("series_values"), work.path("quarantine"))
+        return spark.read.parquet(work.path("quarantine")).select("line_pos", "reason", *series.POINT, "data_value")
 
 
 SERIES_REJECTS_SQL = f"""
@@ -59,10 +59,10 @@ WHERE reason IS NOT NULL
 
 def series_upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean rows in instalments into a table of latest revisions, and read it."""
-    work = Workspace(spark, data_dir)
-    for cells in instalments(work.input("series_values"), "line_pos"):
-        series.upsert_revisions(cells, work.table("latest"))
-    return catalog.read_table(spark, work.table("latest")).drop(partitions.KEY_BUCKET)
+    with workspace(spark, data_dir) as work:
+        for cells in instalments(work.input("series_values"), "line_pos"):
+            series.upsert_revisions(cells, work.table("latest"))
+        return spark.table(work.table("latest"))
 
 
 SERIES_UPSERT_REVISIONS_SQL = f"""
@@ -106,9 +106,9 @@ def approx_series_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the series CSV with types inferred from all its rows, and give those of its text columns."""
-    work = Workspace(spark, data_dir)
-    columns = csv_loads.load_inferred(spark, work.input_as_csv("series_values"), work.table("series"))
-    return columns.where(F.col("column_name") != "line_pos")
+    with workspace(spark, data_dir) as work:
+        columns = csv_loads.load_inferred(spark, work.input_as_csv("series_values"), work.table("series"))
+        return columns.where(F.col("column_name") != "line_pos")
 
 
 CSV_INFER_TYPES_SQL = " UNION ALL ".join(
@@ -126,8 +126,9 @@ CSV_INFER_TYPES_SQL = " UNION ALL ".join(
 
 def ingest_and_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the series CSV with row ids and random creation times, partition it by day, and read that."""
-    work = Workspace(spark, data_dir)
-    files = work.input_as_csv("series_values", order="line_pos", line_pos="bigint")
-    csv_loads.load_with_ids(spark, files, work.path("with_ids"), work.namespace, "ingested")
-    partitions.copy_by_day(spark, work.table("ingested"), work.table("by_day"), "created_date", "created_day")
-    return spark.table(work.table("by_day")).select("id", "line_pos", *series.POINT, "data_value", "created_date", "created_day")
+    with workspace(spark, data_dir) as work:
+        files = work.input_as_csv("series_values", order="line_pos", line_pos="bigint")
+        csv_loads.load_with_ids(spark, files, work.path("with_ids"), work.namespace, "ingested")
+        partitions.copy_by_day(spark, work.table("ingested"), work.table("by_day"), "created_date", "created_day")
+        by_day = spark.table(work.table("by_day"))
+        return by_day.select("id", "line_pos", *series.POINT, "data_value", "created_date", "created_day")

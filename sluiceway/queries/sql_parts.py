@@ -56,7 +56,8 @@ def strict_json(text: str, kind: str) -> str:
 
 def member(document: str, name: str) -> str:
     """The last top-level member of that name, as JSON."""
-    return f"list_reverse(json_extract({document}, '$.*'))[list_position(list_reverse(json_keys({document})), '{name}')]"
+    place_from_end = f"list_position(list_reverse(json_keys({document})), '{name}')"
+    return f"list_reverse(json_extract({document}, '$.*'))[{place_from_end}]"
 
 
 def member_text(document: str, name: str) -> str:

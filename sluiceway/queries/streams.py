@@ -9,13 +9,14 @@ from sluiceway.functions.text import lower_hex
 from sluiceway.operators.messages import payload_bytes
 from sluiceway.plans import host_feed, key_values, message_logs, people, people_streams
 from sluiceway.queries import sql_parts as sql
-from sluiceway.queries.workspace import AS_OF, Workspace, input_topic, instalments
+from sluiceway.queries.workspace import AS_OF, input_topic, instalments, workspace
 from sluiceway.sources import catalog
 from sluiceway.sources.csv_files import read_export, write_lines
 from sluiceway.sources.topics import PARTITION, FolderTopic
 from sluiceway.streaming import sinks
 
 _BIRTH_DATE = sql.iso_date(sql.member_text("doc", "Date of birth"))
+_PERSON_TEXTS = [f"nullif({sql.member_text('doc', people.LABELS[name])}, '') AS {name}" for name in people.COLUMNS[1:]]
 
 _HOST_FEED = f"""(
     SELECT *, coalesce(cpu BETWEEN 0 AND 100 AND memory BETWEEN 0 AND 100, false) AS is_reading
@@ -30,10 +31,10 @@ _HOST_FEED = f"""(
 
 def people_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the people files through a topic into typed CSV and the console."""
-    work = Workspace(spark, data_dir)
-    people_streams.publish_files(spark, work.people_files(), work.topic("people"), send_id="people_csv")
-    people_streams.consume_to_csv(work.run, work.topic("people"), work.path("csv"), echo=True)
-    return sinks.read_csv_batches(spark, work.path("csv"), people_streams.CSV_SCHEMA).select(*people.COLUMNS)
+    with workspace(spark, data_dir) as work:
+        people_streams.publish_files(spark, work.people_files(), work.topic("people"), send_id="people_csv")
+        people_streams.consume_to_csv(work.run, work.topic("people"), work.path("csv"), echo=True)
+        return sinks.read_csv_batches(spark, work.path("csv"), people_streams.CSV_SCHEMA).select(*people.COLUMNS)
 
 
 PEOPLE_STREAM_SQL = f"SELECT * EXCLUDE (file_name) FROM {sql.PEOPLE_FILE_ROWS}"
@@ -41,16 +42,16 @@ PEOPLE_STREAM_SQL = f"SELECT * EXCLUDE (file_name) FROM {sql.PEOPLE_FILE_ROWS}"
 
 def people_topic_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the raw people topic, bad messages included, into typed CSV."""
-    work = Workspace(spark, data_dir)
-    people_streams.consume_to_csv(work.run, input_topic(data_dir, "people_json"), work.path("csv"))
-    return sinks.read_csv_batches(spark, work.path("csv"), people_streams.CSV_SCHEMA)
+    with workspace(spark, data_dir) as work:
+        people_streams.consume_to_csv(work.run, input_topic(data_dir, "people_json"), work.path("csv"))
+        return sinks.read_csv_batches(spark, work.path("csv"), people_streams.CSV_SCHEMA)
 
 
 PEOPLE_TOPIC_TO_CSV_SQL = f"""
 SELECT * REPLACE ({sql.iso_date("date_of_birth")} AS date_of_birth)
 FROM (
     SELECT partition_no, msg_offset, {sql.member_integer("doc", "Index")} AS idx,
-           {", ".join(f"nullif({sql.member_text('doc', people.LABELS[name])}, '') AS {name}" for name in people.COLUMNS[1:])}
+           {", ".join(_PERSON_TEXTS)}
     FROM {sql.MESSAGES}
     WHERE topic = 'people_json'
 )
@@ -59,18 +60,19 @@ FROM (
 
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the people topic into CSV as it arrives in instalments, and read the log of batch sizes."""
-    work = Workspace(spark, data_dir)
-    for arrival in instalments(input_topic(data_dir, "people_json").read(spark), "msg_offset"):
-        arrival.write.mode("append").parquet(work.path("log"))
-        people_streams.consume_to_csv(work.run, FolderTopic(work.path("log")), work.path("csv"), work.path("counts"))
-    return sinks.read_batch_counts(spark, work.path("counts"))
+    with workspace(spark, data_dir) as work:
+        topic = work.topic("people_json")
+        for arrival in instalments(input_topic(data_dir, "people_json").read(spark), "msg_offset"):
+            arrival.write.mode("append").parquet(topic.path)
+            people_streams.consume_to_csv(work.run, topic, work.path("csv"), work.path("counts"))
+        return sinks.read_batch_counts(spark, work.path("counts"))
 
 
 def stream_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running age histogram of the people arriving on their topic."""
-    work = Workspace(spark, data_dir)
-    people_streams.count_ages(work.run, input_topic(data_dir, "people_json"), work.table("ages"), AS_OF)
-    return catalog.read_table(spark, work.table("ages"))
+    with workspace(spark, data_dir) as work:
+        people_streams.count_ages(work.run, input_topic(data_dir, "people_json"), work.table("ages"), AS_OF)
+        return catalog.read_table(spark, work.table("ages"))
 
 
 STREAM_AGE_HISTOGRAM_SQL = f"""
@@ -82,9 +84,10 @@ GROUP BY ALL
 
 def stream_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the people data tests on their topic and keep daily failure counts."""
-    work = Workspace(spark, data_dir)
-    people_streams.count_failures_by_day(work.run, input_topic(data_dir, "people_json"), work.table("failures"), AS_OF)
-    return catalog.read_table(spark, work.table("failures"))
+    with workspace(spark, data_dir) as work:
+        table = work.table("failures")
+        people_streams.count_failures_by_day(work.run, input_topic(data_dir, "people_json"), table, AS_OF)
+        return catalog.read_table(spark, table)
 
 
 STREAM_QUALITY_BY_DAY_SQL = f"""
@@ -98,11 +101,11 @@ GROUP BY ALL
 
 def stream_csv_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the people files into a typed table as they arrive, some of them after a restart."""
-    work = Workspace(spark, data_dir)
-    for arrival in instalments(work.input("people_csv"), "file_name"):
-        inbox = write_lines(arrival, work.path("inbox"))
-        people_streams.ingest_arriving_files(work.run, inbox, work.table("people"), work.path("people"))
-    return catalog.read_table(spark, work.table("people"))
+    with workspace(spark, data_dir) as work:
+        for arrival in instalments(work.input("people_csv"), "file_name"):
+            inbox = write_lines(arrival, work.path("inbox"))
+            people_streams.ingest_arriving_files(work.run, inbox, work.table("people"), work.path("people"))
+        return catalog.read_table(spark, work.table("people"))
 
 
 STREAM_CSV_FILE_INGEST_SQL = f"SELECT * FROM {sql.PEOPLE_FILE_ROWS}"
@@ -110,9 +113,9 @@ STREAM_CSV_FILE_INGEST_SQL = f"SELECT * FROM {sql.PEOPLE_FILE_ROWS}"
 
 def key_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the parsable key/value messages to CSV and the console through a declared table."""
-    work = Workspace(spark, data_dir)
-    key_values.copy_to_csv(work.run, input_topic(data_dir, "key_values"), work.path("csv"))
-    return read_export(spark, work.path("csv"), key_values.CSV_SCHEMA, header=False)
+    with workspace(spark, data_dir) as work:
+        key_values.copy_to_csv(work.run, input_topic(data_dir, "key_values"), work.path("csv"))
+        return read_export(spark, work.path("csv"), key_values.CSV_SCHEMA, header=False)
 
 
 KEY_VALUE_STREAM_SQL = f"""
@@ -125,24 +128,25 @@ WHERE topic = 'key_values' AND doc IS NOT NULL
 
 def stream_key_value_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the key/value stream into a table of each key's latest value."""
-    work = Workspace(spark, data_dir)
-    key_values.keep_latest(work.run, input_topic(data_dir, "key_values"), work.table("latest"))
-    return catalog.read_table(spark, work.table("latest")).select("item_key", "item_value", "sent_at")
+    with workspace(spark, data_dir) as work:
+        key_values.keep_latest(work.run, input_topic(data_dir, "key_values"), work.table("latest"))
+        return catalog.read_table(spark, work.table("latest")).select("item_key", "item_value", "sent_at")
 
 
 STREAM_KEY_VALUE_LATEST_SQL = f"""
 SELECT {sql.member_string("doc", "key")} AS item_key, {sql.member_text("doc", "value")} AS item_value, sent_at
 FROM {sql.MESSAGES}
 WHERE topic = 'key_values' AND item_key IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY item_key ORDER BY sent_at DESC NULLS LAST, partition_no DESC, msg_offset DESC) = 1
+WINDOW newest_first AS (PARTITION BY item_key ORDER BY sent_at DESC NULLS LAST, partition_no DESC, msg_offset DESC)
+QUALIFY row_number() OVER newest_first = 1
 """
 
 
 def stream_read_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every message of the host feed as a string."""
-    work = Workspace(spark, data_dir)
-    message_logs.consume_text(work.run, input_topic(data_dir, "host_feed"), work.path("text"), work.path("offsets"))
-    return spark.read.parquet(work.path("text"))
+    with workspace(spark, data_dir) as work:
+        message_logs.consume_text(work.run, input_topic(data_dir, "host_feed"), work.path("text"), work.path("offsets"))
+        return spark.read.parquet(work.path("text"))
 
 
 STREAM_READ_TEXT_SQL = f"""
@@ -154,12 +158,14 @@ WHERE topic = 'host_feed'
 
 def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the host feed out to readings, plain text and dead letters, and read all three outputs."""
-    work = Workspace(spark, data_dir)
-    routes = ("reading", "text", "dead")
-    host_feed.route_messages(work.run, input_topic(data_dir, "host_feed"), *map(work.path, routes))
-    readings, text, dead = (sinks.read_fanned_out(spark, work.path(route)).withColumn("route", F.lit(route)) for route in routes)
-    routed = readings.unionByName(text, allowMissingColumns=True).unionByName(dead, allowMissingColumns=True)
-    return routed.select("partition_no", "msg_offset", "route", *host_feed.GAUGES, "message")
+    with workspace(spark, data_dir) as work:
+        routes = ("reading", "text", "dead")
+        host_feed.route_messages(work.run, input_topic(data_dir, "host_feed"), *map(work.path, routes))
+        readings, text, dead = (
+            sinks.read_fanned_out(spark, work.path(route)).withColumn("route", F.lit(route)) for route in routes
+        )
+        routed = readings.unionByName(text, allowMissingColumns=True).unionByName(dead, allowMissingColumns=True)
+        return routed.select("partition_no", "msg_offset", "route", *host_feed.GAUGES, "message")
 
 
 STREAM_ROUTE_MESSAGES_SQL = f"""
@@ -174,9 +180,9 @@ FROM {_HOST_FEED}
 
 def stream_host_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly processor and memory figures per sender."""
-    work = Workspace(spark, data_dir)
-    host_feed.keep_hourly_load(work.run, input_topic(data_dir, "host_feed"), work.table("hourly"))
-    return catalog.read_table(spark, work.table("hourly")).drop("day")
+    with workspace(spark, data_dir) as work:
+        host_feed.keep_hourly_load(work.run, input_topic(data_dir, "host_feed"), work.table("hourly"))
+        return catalog.read_table(spark, work.table("hourly")).drop("day")
 
 
 STREAM_HOST_LOAD_HOURLY_SQL = f"""
@@ -189,26 +195,27 @@ GROUP BY ALL
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all topics across a stop, a restart and a run with nothing new, and total each partition."""
-    work = Workspace(spark, data_dir)
-    topics = FolderTopic(work.path("log"))
-    for arrival in instalments(work.input("topic_messages"), "msg_offset"):
-        arrival.write.mode("append").parquet(topics.path)
+    with workspace(spark, data_dir) as work:
+        topics = FolderTopic(work.path("log"))
+        for arrival in instalments(work.input("topic_messages"), "msg_offset"):
+            arrival.write.mode("append").parquet(topics.path)
+            message_logs.copy_messages(work.run, topics, work.path("copy"))
         message_logs.copy_messages(work.run, topics, work.path("copy"))
-    message_logs.copy_messages(work.run, topics, work.path("copy"))
-    return (
-        spark.read.parquet(work.path("copy"))
-        .groupBy(*PARTITION)
-        .agg(
-            F.count("*").alias("row_count"),
-            payload_bytes().alias("payload_bytes"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
+        return (
+            spark.read.parquet(work.path("copy"))
+            .groupBy(*PARTITION)
+            .agg(
+                F.count("*").alias("row_count"),
+                payload_bytes().alias("payload_bytes"),
+                F.min("msg_offset").alias("first_offset"),
+                F.max("msg_offset").alias("last_offset"),
+            )
         )
-    )
 
 
 STREAM_RESUME_SQL = """
-SELECT topic, partition_no, count(*) AS row_count, CAST(coalesce(sum(octet_length(msg_value)), 0) AS BIGINT) AS payload_bytes,
+SELECT topic, partition_no, count(*) AS row_count,
+       CAST(coalesce(sum(octet_length(msg_value)), 0) AS BIGINT) AS payload_bytes,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
 FROM topic_messages
 GROUP BY ALL
@@ -217,20 +224,22 @@ GROUP BY ALL
 
 def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all topics without redelivered and twice-sent messages."""
-    work = Workspace(spark, data_dir)
-    message_logs.copy_distinct_messages(work.run, input_topic(data_dir), work.path("distinct"))
-    distinct = spark.read.parquet(work.path("distinct"))
-    return distinct.select("topic", "msg_key", "sent_at", lower_hex(F.col("msg_value")).alias("value_hex"))
+    with workspace(spark, data_dir) as work:
+        message_logs.copy_distinct_messages(work.run, input_topic(data_dir), work.path("distinct"))
+        distinct = spark.read.parquet(work.path("distinct"))
+        return distinct.select("topic", "msg_key", "sent_at", lower_hex(F.col("msg_value")).alias("value_hex"))
 
 
-STREAM_DROP_DUPLICATES_SQL = "SELECT DISTINCT topic, msg_key, sent_at, lower(hex(msg_value)) AS value_hex FROM topic_messages"
+STREAM_DROP_DUPLICATES_SQL = """
+SELECT DISTINCT topic, msg_key, sent_at, lower(hex(msg_value)) AS value_hex FROM topic_messages
+"""
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each sender's messages into bursts that end after more than 30 idle seconds."""
-    work = Workspace(spark, data_dir)
-    message_logs.keep_sessions(work.run, input_topic(data_dir), work.table("sessions"))
-    return message_logs.read_sessions(spark, work.table("sessions"))
+    with workspace(spark, data_dir) as work:
+        message_logs.keep_sessions(work.run, input_topic(data_dir), work.table("sessions"))
+        return message_logs.read_sessions(spark, work.table("sessions"))
 
 
 STREAM_SENDER_SESSIONS_SQL = """
@@ -239,6 +248,9 @@ WITH pauses AS (
     FROM (SELECT DISTINCT * FROM topic_messages WHERE msg_key IS NOT NULL AND sent_at IS NOT NULL)
 )
 SELECT topic, msg_key, min(sent_at) AS first_at, max(sent_at) AS last_at, count(*) AS message_count
-FROM (SELECT *, count(*) FILTER (pause > 30000000) OVER (PARTITION BY topic, msg_key ORDER BY sent_at) AS burst FROM pauses)
+FROM (
+    SELECT *, count(*) FILTER (pause > 30000000) OVER (PARTITION BY topic, msg_key ORDER BY sent_at) AS burst
+    FROM pauses
+)
 GROUP BY topic, msg_key, burst
 """

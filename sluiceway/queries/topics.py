@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from sluiceway.functions.text import lower_hex, utf8_text
 from sluiceway.operators import messages
 from sluiceway.operators.json_records import member_counts
-from sluiceway.operators.ordering import number_in_file_order
-from sluiceway.plans import host_feed, message_logs, people, people_streams
+from sluiceway.plans import host_feed, message_logs, people, people_streams, publishing
 from sluiceway.queries import sql_parts as sql
-from sluiceway.queries.workspace import AS_OF, Workspace, input_topic, instalments, read_input
+from sluiceway.queries.workspace import AS_OF, input_topic, instalments, read_input, workspace
 from sluiceway.sources import catalog, storage
-from sluiceway.sources.csv_files import CsvFiles
+from sluiceway.sources.csv_files import ROW, CsvFiles
 
 
 def publish_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the people's job titles as unkeyed text messages, and read the topic."""
-    work = Workspace(spark, data_dir)
-    topic = work.topic("job_titles")
-    topic.send(messages.as_text_messages(work.input("people"), F.col("job_title")))
-    payload = F.col("msg_value")
-    return topic.read(spark).select("msg_key", utf8_text(payload).alias("message"), F.length(payload).alias("byte_count"))
+    with workspace(spark, data_dir) as work:
+        topic = work.topic("job_titles")
+        publishing.publish_text(work.input("people"), "job_title", topic)
+        message = utf8_text(F.col("msg_value")).alias("message")
+        return topic.read(spark).select("msg_key", message, F.length("msg_value").alias("byte_count"))
 
 
 PUBLISH_TEXT_SQL = """
@@ -34,41 +33,43 @@ WHERE job_title IS NOT NULL
 
 def publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every business figure as a JSON object under one key, and read and parse the topic."""
-    work = Workspace(spark, data_dir)
-    figures, topic = work.input("survey_values"), work.topic("figures")
-    topic.send(messages.as_json_messages(figures, F.struct(*figures.columns), key="test-key"))
-    received = topic.read(spark).select("msg_key", utf8_text(F.col("msg_value")).alias("message"))
-    return received.select("*", F.inline(F.array(F.from_json("message", figures.schema))))
+    with workspace(spark, data_dir) as work:
+        figures, topic = work.input("survey_values"), work.topic("figures")
+        publishing.publish_json(figures, topic, key="test-key")
+        received = topic.read(spark).select("msg_key", utf8_text(F.col("msg_value")).alias("message"))
+        return received.select("*", F.inline(F.array(F.from_json("message", figures.schema))))
 
 
 def publish_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the series rows keyed by series and in file order, and read each one's place in the topic."""
-    work = Workspace(spark, data_dir)
-    rows, topic = work.input("series_values"), work.topic("series")
-    keyed = messages.as_json_messages(rows, F.struct(*rows.columns), key=F.coalesce("series_reference", F.lit("")))
-    topic.send(keyed, order=["line_pos"], send_id="series_values")
-    line_pos = F.from_json(utf8_text(F.col("msg_value")), "line_pos bigint")["line_pos"]
-    received = topic.read(spark).select(line_pos.alias("line_pos"), "msg_key", "partition_no", "msg_offset")
-    return messages.with_key_sequence(received).select("line_pos", "msg_key", "key_seq", "partition_no", "msg_offset")
+    with workspace(spark, data_dir) as work:
+        topic = work.topic("series")
+        publishing.publish_ordered(work.input("series_values"), topic, "series_reference", ["line_pos"], "first load")
+        line_pos = F.from_json(utf8_text(F.col("msg_value")), "line_pos bigint")["line_pos"]
+        received = topic.read(spark).select(line_pos.alias("line_pos"), "msg_key", "partition_no", "msg_offset")
+        sequenced = messages.with_key_sequence(received)
+        return sequenced.select("line_pos", "msg_key", "key_seq", "partition_no", "msg_offset")
 
 
 def publish_and_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the men over 30 in index order, save the first ten received as CSV, and read that."""
-    work = Workspace(spark, data_dir)
-    topic, sample = work.topic("men"), work.path("sample")
-    people_streams.publish_men_over(spark, work.people_files(), work.path("people"), topic, AS_OF)
-    storage.make_folder(spark, sample)
-    message_logs.export_first(topic.read(spark), sample, 10)
-    cells = CsvFiles(sample).by_position(spark, list(people_streams.ENRICHED_LABELS), origin=True)
-    rows = people.typed(number_in_file_order(cells, "message_no"))
-    return rows.withColumns({name: F.col(name).cast("int") for name in ("message_no", "age")})
+    with workspace(spark, data_dir) as work:
+        topic, sample = work.topic("men"), work.path("sample")
+        people_streams.publish_men_over(spark, work.people_files(), work.path("people"), topic, AS_OF)
+        storage.make_folder(spark, sample)
+        message_logs.export_first(topic.read(spark), sample, 10)
+        columns = list(people_streams.ENRICHED_LABELS)
+        cells = CsvFiles(sample, multiline=True).by_position(spark, columns, origin=True)
+        # The sample is a single unsplit file, whose rows count from 0.
+        rows = people.typed(cells.select((F.col(ROW) + 1).alias("message_no"), *columns))
+        return rows.withColumns({name: F.col(name).cast("int") for name in ("message_no", "age")})
 
 
 PUBLISH_AND_SAMPLE_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY {", ".join(f"{name} NULLS FIRST" for name in people.COLUMNS)}) AS INT) AS message_no,
-       * EXCLUDE (file_name)
+SELECT CAST(row_number() OVER in_order AS INT) AS message_no, * EXCLUDE (file_name)
 FROM {sql.enriched(sql.PEOPLE_FILE_ROWS)}
 WHERE sex = 'Male' AND age > 30
+WINDOW in_order AS (ORDER BY {", ".join(f"{name} NULLS FIRST" for name in people.COLUMNS)})
 QUALIFY message_no <= 10
 """
 
@@ -89,12 +90,13 @@ QUALIFY message_no <= 10
 
 def json_discover_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member names of each topic's JSON objects, with how often they occur and are null."""
-    return member_counts(input_topic(data_dir).read(spark), ["topic"], utf8_text(F.col("msg_value")))
+    members = member_counts(input_topic(data_dir).read(spark), ["topic"], utf8_text(F.col("msg_value")))
+    return members.drop("mean_place")
 
 
 JSON_DISCOVER_COLUMNS_SQL = f"""
 SELECT topic, column_name, count(*) AS present_rows,
-       count(*) FILTER (coalesce(json_type(last_first[list_position(names, column_name)]), 'NULL') = 'NULL') AS null_rows
+       count(*) - count(nullif(json_type(last_first[list_position(names, column_name)]), 'NULL')) AS null_rows
 FROM (
     SELECT topic, unnest(list_distinct(json_keys(doc))) AS column_name,
            list_reverse(json_keys(doc)) AS names, list_reverse(json_extract(doc, '$.*')) AS last_first
@@ -106,9 +108,10 @@ GROUP BY ALL
 
 def json_to_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the people topic's JSON objects as CSV with a column per member name, and read it."""
-    work = Workspace(spark, data_dir)
-    message_logs.export_wide(input_topic(data_dir, "people_json").read(spark), work.path("wide"))
-    return CsvFiles(work.path("wide"), multiline=True, types={"partition_no": "int", "msg_offset": "bigint"}).by_name(spark)
+    with workspace(spark, data_dir) as work:
+        message_logs.export_wide(input_topic(data_dir, "people_json").read(spark), work.path("wide"))
+        types = {"partition_no": "int", "msg_offset": "bigint"}
+        return CsvFiles(work.path("wide"), multiline=True, types=types).by_name(spark)
 
 
 def check_field_present(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +130,8 @@ WHERE topic = 'people_json' AND doc IS NOT NULL
 
 def people_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who did not reach their topic exactly once, and indexes on it that are nobody's."""
-    return people_streams.reconcile(read_input(spark, data_dir, "people"), input_topic(data_dir, "people_json").read(spark))
+    sent = input_topic(data_dir, "people_json").read(spark)
+    return people_streams.reconcile(read_input(spark, data_dir, "people"), sent)
 
 
 PEOPLE_TOPIC_RECONCILE_SQL = f"""
@@ -165,10 +169,10 @@ GROUP BY ALL
 
 def topic_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last message of each key, leaving out deleted keys, and read them."""
-    work = Workspace(spark, data_dir)
-    message_logs.store_compacted(work.input("topic_messages"), work.path("compacted"))
-    compacted = spark.read.parquet(work.path("compacted"))
-    return compacted.select("topic", "partition_no", "msg_key", "msg_offset", _value_hex(), "replaced_count")
+    with workspace(spark, data_dir) as work:
+        message_logs.store_compacted(work.input("topic_messages"), work.path("compacted"))
+        compacted = spark.read.parquet(work.path("compacted"))
+        return compacted.select("topic", "partition_no", "msg_key", "msg_offset", _value_hex(), "replaced_count")
 
 
 TOPIC_COMPACT_SQL = """
@@ -182,14 +186,14 @@ QUALIFY msg_offset = max(msg_offset) OVER same_key AND msg_value IS NOT NULL
 
 def topic_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all topics by day in two loads that share days, and total the archive per day and topic."""
-    work = Workspace(spark, data_dir)
-    for load in instalments(work.input("topic_messages"), "msg_offset"):
-        message_logs.archive_by_day(load, work.table("archive"))
-    return (
-        catalog.read_table(spark, work.table("archive"))
-        .groupBy("sent_day", "topic")
-        .agg(F.count("*").alias("message_count"), messages.payload_bytes().alias("payload_bytes"))
-    )
+    with workspace(spark, data_dir) as work:
+        for load in instalments(work.input("topic_messages"), "msg_offset"):
+            message_logs.archive_by_day(load, work.table("archive"))
+        return (
+            catalog.read_table(spark, work.table("archive"))
+            .groupBy("sent_day", "topic")
+            .agg(F.count("*").alias("message_count"), messages.payload_bytes().alias("payload_bytes"))
+        )
 
 
 TOPIC_ARCHIVE_BY_DAY_SQL = f"""

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.operators import changes
 from sluiceway.plans import models, user_api, users
 from sluiceway.queries import sql_parts as sql
-from sluiceway.queries.workspace import Workspace, read_input, watch_input
+from sluiceway.queries.workspace import input_path, read_input, workspace
 from sluiceway.sources import catalog
-from sluiceway.sources.csv_files import read_export
+from sluiceway.sources.csv_files import CsvFiles, read_export
 
 _ADDED = """(
     SELECT (SELECT coalesce(max(id), 0) FROM app_users) + row_number() OVER (ORDER BY change_id) AS id,
@@ -43,16 +43,16 @@ _LATEST_LISTED = f"""(
 
 def _users_after(job: Callable[[DataFrame, str], object], spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """A stored copy of the user table after `job` has applied the input `source` to it."""
-    work = Workspace(spark, data_dir)
-    table = work.input_as_copy("app_users")
-    job(work.input(source), table)
-    return catalog.read_table(spark, table)
+    with workspace(spark, data_dir) as work:
+        table = work.input_as_copy("app_users")
+        job(work.input(source), table)
+        return catalog.read_table(spark, table)
 
 
 def users_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users from a database table, numbered from the highest id down."""
-    work = Workspace(spark, data_dir)
-    return users.list_users(spark, work.database, work.input_in_database("app_users"))
+    with workspace(spark, data_dir) as work:
+        return users.list_users(spark, *work.input_in_database("app_users"))
 
 
 USERS_LIST_SQL = "SELECT row_number() OVER (ORDER BY id DESC) AS list_no, * FROM app_users ORDER BY list_no"
@@ -147,10 +147,10 @@ QUALIFY count(*) FILTER (op = 'delete') OVER in_order = 0
 
 def stream_user_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after following the edits and deletes as a stream."""
-    work = Workspace(spark, data_dir)
-    users.seed_followed_table(work.input("app_users"), work.table("users"))
-    users.follow_requests(work.run, watch_input(spark, data_dir, "user_changes"), work.table("users"))
-    return users.followed_users(spark, work.table("users"))
+    with workspace(spark, data_dir) as work:
+        users.seed_followed_table(work.input("app_users"), work.table("users"))
+        users.follow_requests(work.run, input_path(data_dir, "user_changes"), work.table("users"))
+        return users.followed_users(spark, work.table("users"))
 
 
 STREAM_USER_CHANGES_MERGE_SQL = f"SELECT * FROM {_EDITED} WHERE id IN (SELECT id FROM ({USERS_DELETE_SQL}))"
@@ -158,9 +158,10 @@ STREAM_USER_CHANGES_MERGE_SQL = f"SELECT * FROM {_EDITED} WHERE id IN (SELECT id
 
 def model_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all user and request ids as a model, publish id 1 as a view on it, and test both."""
-    work = Workspace(spark, data_dir)
-    sources = [work.input_as_table("app_users"), work.input_as_table("user_changes")]
-    return models.build_id_models(spark, sources, work.namespace).select("model_name", "test_name", "model_rows", "failures")
+    with workspace(spark, data_dir) as work:
+        sources = [work.input_as_table("app_users"), work.input_as_table("user_changes")]
+        verdicts = models.build_id_models(spark, sources, work.namespace)
+        return verdicts.select("model_name", "test_name", "model_rows", "failures")
 
 
 MODEL_CHAIN_SQL = """
@@ -171,7 +172,8 @@ second_model AS (SELECT * FROM first_model WHERE id = 1)
     SELECT '{model}' AS model_name, 'not_null' AS test_name, count(*) AS model_rows, count(*) - count(id) AS failures
     FROM {model}
     UNION ALL
-    SELECT '{model}', 'unique', count(*), (SELECT count(*) FROM (SELECT id FROM {model} GROUP BY id HAVING count(id) > 1))
+    SELECT '{model}', 'unique', count(*),
+           (SELECT count(*) FROM (SELECT id FROM {model} GROUP BY id HAVING count(id) > 1))
     FROM {model}
     """
     for model in ("first_model", "second_model")
@@ -180,9 +182,9 @@ second_model AS (SELECT * FROM first_model WHERE id = 1)
 
 def api_payload_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the users in all usable responses as CSV, and read the export."""
-    work = Workspace(spark, data_dir)
-    user_api.export_users(work.input("api_responses"), work.path("users"), work.path("unusable"))
-    return read_export(spark, work.path("users"), "response_id bigint, item_no int, id bigint, full_name string, email string")
+    with workspace(spark, data_dir) as work:
+        user_api.export_users(work.input("api_responses"), work.path("users"), work.path("unusable"))
+        return read_export(spark, work.path("users"), user_api.CSV_SCHEMA)
 
 
 API_PAYLOAD_TO_CSV_SQL = f"""
@@ -190,6 +192,28 @@ SELECT response_id, item_no, id, nullif(full_name, '') AS full_name, nullif(emai
 """
 
 
+def api_payload_to_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the objects in all usable responses as CSV with a column per member name found, and read it."""
+    with workspace(spark, data_dir) as work:
+        user_api.export_all_members(work.input("api_responses"), work.path("wide"))
+        types = {"response_id": "bigint", "item_no": "int"}
+        return CsvFiles(work.path("wide"), multiline=True, types=types).by_name(spark)
+
+
+def api_failures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fetches of the user list failed on each day, and in which way."""
+    return user_api.failures_by_day(read_input(spark, data_dir, "api_responses"))
+
+
+API_FAILURES_BY_DAY_SQL = f"""
+SELECT CAST({sql.utc("fetched_at")} AS DATE) AS fetch_day, count(*) AS fetch_count,
+       count(*) - count(http_status) AS timeouts, count(*) FILTER (http_status <> 200) AS bad_statuses,
+       count(*) FILTER (http_status = 200 AND {sql.strict_json("response_body", "ARRAY")} IS NULL) AS bad_bodies
+FROM api_responses
+GROUP BY ALL
+"""
+
+
 def users_upsert_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after taking over the latest state of every user seen in a response."""
     return _users_after(user_api.upsert_users, spark, data_dir, "api_responses")
@@ -209,7 +233,8 @@ def users_api_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 USERS_API_RECONCILE_SQL = f"""
 SELECT coalesce(t.id, a.id) AS id,
        CASE WHEN a.id IS NULL THEN 'only_table' WHEN t.id IS NULL THEN 'only_api'
-            WHEN t.full_name IS DISTINCT FROM a.full_name OR t.email IS DISTINCT FROM a.email THEN 'differs' END AS issue,
+            WHEN t.full_name IS DISTINCT FROM a.full_name OR t.email IS DISTINCT FROM a.email THEN 'differs'
+       END AS issue,
        t.full_name AS stored_name, t.email AS stored_email, a.full_name AS api_name, a.email AS api_email
 FROM app_users AS t FULL JOIN {_LATEST_LISTED} AS a ON t.id = a.id
 WHERE issue IS NOT NULL

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.plans import business_figures, words
 from sluiceway.queries import sql_parts as sql
-from sluiceway.queries.workspace import Workspace, read_input
+from sluiceway.queries.workspace import read_input, workspace
 from sluiceway.sources import partitions
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 corpus and word pairs with the highest total count, highest first."""
-    return words.top_overall(spark.table(Workspace(spark, data_dir).input_as_table("word_counts")))
+    with workspace(spark, data_dir) as work:
+        return words.top_overall(spark.table(work.input_as_table("word_counts")))
 
 
 TOP_WORDS_SQL = """
@@ -48,7 +49,8 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_survey_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest totals among figures that are valid integers, highest first."""
-    return business_figures.top_totals(spark.table(Workspace(spark, data_dir).input_as_table("survey_values")))
+    with workspace(spark, data_dir) as work:
+        return business_figures.top_totals(spark.table(work.input_as_table("survey_values")))
 
 
 TOP_SURVEY_VALUES_SQL = f"""
@@ -64,9 +66,10 @@ LIMIT 10
 
 def survey_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a copy of the figures by their top totals from ten million up, with a random age."""
-    table = Workspace(spark, data_dir).input_as_copy("survey_values")
-    business_figures.write_back_top_totals(spark, table, min_value=10_000_000)
-    return spark.table(table)
+    with workspace(spark, data_dir) as work:
+        table = work.input_as_copy("survey_values")
+        business_figures.write_back_top_totals(spark, table, min_value=10_000_000)
+        return spark.table(table)
 
 
 def survey_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,8 @@ def survey_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 SURVEY_CAST_AUDIT_SQL = f"""
 SELECT variable_code, survey_year, count(figure) AS integer_rows, count(*) - count(value_text) AS null_rows,
        count(value_text) - count(figure) AS lost_rows,
-       first(value_text ORDER BY repeats DESC, value_text) FILTER (figure IS NULL AND value_text IS NOT NULL) AS top_lost_value
+       first(value_text ORDER BY repeats DESC, value_text)
+           FILTER (figure IS NULL AND value_text IS NOT NULL) AS top_lost_value
 FROM (
     SELECT *, {sql.integer("value_text")} AS figure,
            count(*) OVER (PARTITION BY variable_code, survey_year, value_text) AS repeats
@@ -118,8 +122,8 @@ SELECT *, CAST({sql.utc("requested_at")} AS DATE) AS request_day FROM user_chang
 
 def partition_window_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition the user requests by day and read six and a half days, touching only those."""
-    start, end = datetime(2025, 4, 20, 12), datetime(2025, 4, 27)
-    return partitions.read_time_range(spark, _requests_by_day(spark, data_dir), "requested_at", "request_day", start, end)
+    table, start, end = _requests_by_day(spark, data_dir), datetime(2025, 4, 20, 12), datetime(2025, 4, 27)
+    return partitions.read_time_range(spark, table, "requested_at", "request_day", start, end)
 
 
 PARTITION_WINDOW_READ_SQL = """
@@ -130,9 +134,10 @@ WHERE requested_at >= TIMESTAMPTZ '2025-04-20 12:00:00+00' AND requested_at < TI
 
 def partition_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the word counts into a table partitioned at the bounds 0, 1, ... 21, and read it."""
-    work = Workspace(spark, data_dir)
-    partitions.copy_by_range(spark, work.input_as_table("word_counts"), work.table("by_range"), "word_count", range(22))
-    return spark.table(work.table("by_range"))
+    with workspace(spark, data_dir) as work:
+        source, target = work.input_as_table("word_counts"), work.table("by_range")
+        partitions.copy_by_range(spark, source, target, "word_count", first=0, last=21)
+        return spark.table(target)
 
 
 PARTITION_BY_RANGE_SQL = """
@@ -143,6 +148,7 @@ WHERE word_count IS NOT NULL
 
 
 def _requests_by_day(spark: SparkSession, data_dir: str) -> str:
-    work = Workspace(spark, data_dir)
-    partitions.copy_by_day(spark, work.input_as_table("user_changes"), work.table("by_day"), "requested_at", "request_day")
-    return work.table("by_day")
+    with workspace(spark, data_dir) as work:
+        source, target = work.input_as_table("user_changes"), work.table("by_day")
+        partitions.copy_by_day(spark, source, target, "requested_at", "request_day")
+        return target

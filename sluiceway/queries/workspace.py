@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.session import tuned_for_many_files
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles, write_csv, write_lines
-from sluiceway.sources.databases import CatalogDatabase, Database, JdbcDatabase, embedded_database
-from sluiceway.sources.topics import MESSAGE_SCHEMA, FolderTopic, watch_parquet
+from sluiceway.sources.databases import CatalogDatabase, Database, embedded_database, open_database
+from sluiceway.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from sluiceway.streaming.runs import StreamRun
 
 # The day on which the standard inputs were taken, and as of which ages are given.
 AS_OF = date(2025, 5, 8)
 
 JDBC_URL_SETTING = "spark.sluiceway.jdbc.url"
+EMBEDDED_MAX_ROWS = 100_000
 
 # Each input is a Parquet file or folder called <name>.parquet.
 INPUTS = {
@@ -37,26 +41,28 @@ INPUTS = {
         "line_pos bigint, series_reference string, time_period string, data_value string, "
         "value_status string, units string, magnitude string, released_on string"
     ),
-    "survey_values": "variable_name string, variable_code string, survey_year bigint, value_text string, industry_code string",
+    "survey_values": (
+        "variable_name string, variable_code string, survey_year bigint, value_text string, industry_code string"
+    ),
     "topic_messages": MESSAGE_SCHEMA,
     "user_changes": "change_id bigint, op string, id bigint, full_name string, email string, requested_at timestamp",
     "word_counts": "corpus string, word string, word_count bigint",
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the standard input tables."""
-    return spark.read.schema(INPUTS[name]).parquet(_input_path(data_dir, name))
+def input_path(data_dir: str, name: str) -> str:
+    """Where one of the standard input tables lies."""
+    return f"{data_dir}/{name}.parquet"
 
 
-def watch_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the standard input tables as a stream."""
-    return watch_parquet(spark, _input_path(data_dir, name), INPUTS[name])
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the standard input tables."""
+    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
 def input_topic(data_dir: str, name: str | None = None) -> FolderTopic:
     """A topic of the standard message log, or all of them."""
-    return FolderTopic(_input_path(data_dir, "topic_messages"), name)
+    return FolderTopic(input_path(data_dir, "topic_messages"), name)
 
 
 def instalments(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
@@ -81,19 +87,6 @@ class Workspace:
         catalog.create_namespace(self.spark, name, self.path("tables"))
         return name
 
-    @cached_property
-    def database(self) -> Database:
-        """The database that `JDBC_URL_SETTING` names.
-
-        Without the setting it is an embedded one where Spark runs in a single JVM, and the
-        workspace's namespace on a cluster, whose executors could not reach an embedded one.
-        """
-        if url := self.spark.conf.get(JDBC_URL_SETTING, None):
-            return JdbcDatabase(url)
-        if re.fullmatch(r"local(\[.*\])?", self.spark.sparkContext.master) and self.root.startswith("file:"):
-            return embedded_database(self.spark, self.root.removeprefix("file:"))
-        return CatalogDatabase(self.namespace)
-
     @property
     def run(self) -> StreamRun:
         """A stream run that handles what is there and stops. Using it again resumes the stream."""
@@ -107,8 +100,21 @@ class Workspace:
         """A table name inside the workspace."""
         return f"{self.namespace}.{name}"
 
+    def database_for(self, name: str) -> Database:
+        """A database that can hold an input: the one that `JDBC_URL_SETTING` names, if any.
+
+        Otherwise it is an embedded one, unless other JVMs would have to reach it or the input is too
+        large for one process. Then it is the workspace's namespace in the catalog.
+        """
+        if url := self.spark.conf.get(JDBC_URL_SETTING, None):
+            return open_database(spark, url)
+        is_one_jvm = re.fullmatch(r"local(\[.*\])?", self.spark.sparkContext.master) and self.root.startswith("file:")
+        if is_one_jvm and self.input(name).count() <= EMBEDDED_MAX_ROWS:
+            return embedded_database(self.spark, self.root.removeprefix("file:"))
+        return CatalogDatabase(self.namespace)
+
     def database_table(self, name: str) -> str:
-        """A table name in `database` that no other workspace uses."""
+        """A database table name that no other workspace uses."""
         return f"{name}_{self._tag}"
 
     def topic(self, name: str) -> FolderTopic:
@@ -121,7 +127,7 @@ class Workspace:
 
     def input_as_table(self, name: str) -> str:
         """The name of a table over an input's own files, for jobs that only read it."""
-        path = storage.qualified(self.spark, _input_path(self.data_dir, name))
+        path = storage.qualified(self.spark, input_path(self.data_dir, name))
         catalog.attach_table(self.spark, self.table(name), path, self.input(name).schema)
         return self.table(name)
 
@@ -140,11 +146,15 @@ class Workspace:
         """The files whose lines are in the input `people_csv`."""
         return write_lines(self.input("people_csv"), self.path("people_files"))
 
-    def input_in_database(self, name: str) -> str:
-        """The name of a table in `database` with a copy of an input."""
-        self.database.append(self.input(name), self.database_table(name))
-        return self.database_table(name)
+    def input_in_database(self, name: str) -> tuple[Database, str]:
+        """A database, and the name of a table in it with a copy of an input."""
+        database, table = self.database_for(name), self.database_table(name)
+        database.append(self.input(name), table)
+        return database, table
 
 
-def _input_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+@contextmanager
+def workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace]:
+    """A new workspace, with the session tuned for its files while the job runs."""
+    with tuned_for_many_files(spark):
+        yield Workspace(spark, data_dir)

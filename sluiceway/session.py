@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +40,22 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `overridden`, but only for those settings that the session's owner has not chosen."""
+    return overridden(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
+
+
+def tuned_for_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for landing folders and partitioned tables, which have many files of uneven size."""
+    settings = {
+        # Spark counts 4 MB for opening a file, and so leaves all the large ones to a few tasks.
+        "spark.sql.files.openCostInBytes": "512k",
+        # It would also start a task for every single folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+    }
+    return preferring(spark, settings)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -54,28 +54,31 @@ def create_view(spark: SparkSession, view: str, query: str) -> None:
 
 def append_to_table(rows: DataFrame, table: str) -> int:
     """Add rows by column name, creating the table if absent, and return their number."""
-    return storage.write_counted(rows, lambda counted: counted.write.saveAsTable(table, "parquet", "append"))
+    return storage.write_counted(rows, lambda writer: writer.saveAsTable(table, "parquet", "append"))
 
 
 def replace_table(rows: DataFrame, table: str, state: Mapping[str, Any] | None = None) -> int:
     """Make `rows` the table's content and schema, and return their number.
 
-    The rows may be computed from the table itself. They go to a new folder, and the catalog is
-    pointed at it only once that is complete, so a failed job leaves the old rows in place and
-    running readers are not disturbed. Earlier folders are kept. `state` is switched in together
-    with the rows and read back by `table_state`.
+    The rows may be computed from the table itself. The table takes turns between two folders: the
+    idle one is overwritten, and the catalog is pointed at it only once it is complete. So a failed
+    job leaves the old rows in place, and their readers are not disturbed before the next turn.
+    `state` is switched in together with the rows and read back by `table_state`.
     """
     spark = rows.sparkSession
-    snapshot = _new_snapshot_folder(spark, table)
-    count = storage.write_counted(rows, lambda counted: counted.write.parquet(snapshot))
+    current = _description(spark, table) if spark.catalog.tableExists(table) else {}
+    if current.get("Type") == "VIEW":
+        raise ValueError(f"{table} is a view, not a table")
+    folder = _idle_folder(spark, table, current.get("Location", ""))
+    count = storage.write_parquet(rows, folder)
     if state:
-        storage.write_note(spark, f"{snapshot}/{_STATE_FILE}", dict(state))
-    if not spark.catalog.tableExists(table):
-        attach_table(spark, table, snapshot, rows.schema)
-    elif _can_hold(spark, table, rows):
-        spark.sql(f"ALTER TABLE {sql_name(table)} SET LOCATION {sql_text(snapshot)}")
+        storage.write_note(spark, f"{folder}/{_STATE_FILE}", dict(state))
+    if not current:
+        attach_table(spark, table, folder, rows.schema)
+    elif _is_attached_folder(current) and spark.table(table).dtypes == rows.dtypes:
+        spark.sql(f"ALTER TABLE {sql_name(table)} SET LOCATION {sql_text(folder)}")
     else:
-        _swap_in(spark, table, snapshot, rows.schema)
+        _redefine(spark, table, folder, rows.schema, owns_files=current["Type"] == "MANAGED")
     spark.catalog.refreshTable(table)
     return count
 
@@ -95,28 +98,28 @@ def _description(spark: SparkSession, table: str) -> dict[str, str]:
     return {line["col_name"]: line["data_type"] for line in lines}
 
 
-def _new_snapshot_folder(spark: SparkSession, table: str) -> str:
-    namespace, _, name = table.rpartition(".")
+def _idle_folder(spark: SparkSession, table: str, location: str) -> str:
+    namespace, _, name = table.lower().rpartition(".")
     root = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
-    return f"{unquote(root).rstrip('/')}/{name}.snapshots/{uuid.uuid4().hex}"
+    first, second = f"/{name}.turns/a", f"/{name}.turns/b"
+    return unquote(root).rstrip("/") + (second if location.endswith(first) else first)
 
 
-def _can_hold(spark: SparkSession, table: str, rows: DataFrame) -> bool:
-    """Whether the table's definition also fits a flat Parquet folder of `rows`."""
-    description = _description(spark, table)
-    if description["Type"] == "VIEW":
-        raise ValueError(f"{table} is a view, not a table")
+def _is_attached_folder(description: Mapping[str, str]) -> bool:
     is_flat = not {"# Partition Information", "Num Buckets"} & description.keys()
-    return is_flat and description["Provider"].lower() == "parquet" and spark.table(table).dtypes == rows.dtypes
+    return is_flat and description["Type"] == "EXTERNAL" and description["Provider"].lower() == "parquet"
 
 
-def _swap_in(spark: SparkSession, table: str, snapshot: str, schema: StructType) -> None:
-    """Define the table anew. The old one gets another name, as dropping it could delete its files."""
+def _redefine(spark: SparkSession, table: str, folder: str, schema: StructType, owns_files: bool) -> None:
+    """Define the table anew. An old one that `owns_files` keeps another name, as dropping would delete them."""
     retired = f"{table}_retired_{uuid.uuid4().hex[:12]}"
     spark.sql(f"ALTER TABLE {sql_name(table)} RENAME TO {sql_name(retired)}")
     try:
-        attach_table(spark, table, snapshot, schema)
+        attach_table(spark, table, folder, schema)
     except Exception:
         spark.sql(f"ALTER TABLE {sql_name(retired)} RENAME TO {sql_name(table)}")
         raise
-    log.info("%s has a new schema; its earlier rows are in %s", table, retired)
+    if owns_files:
+        log.info("the earlier rows of %s are kept as %s", table, retired)
+    else:
+        spark.sql(f"DROP TABLE {sql_name(retired)}")

@@ -18,7 +18,7 @@ from sluiceway.functions.numbers import floor_div
 from sluiceway.functions.text import named
 from sluiceway.sources import storage
 
-ROWS_PER_PART = 250_000
+ROWS_PER_PART = 100_000
 
 DIALECT = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 # Without a name of its own for damaged lines, Spark claims any column called _corrupt_record.
@@ -29,7 +29,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
     "lineSep": "\n",
-    "maxRecordsPerFile": str(ROWS_PER_PART),
+    # A file with line breaks inside its cells is read by one task.
+    "maxRecordsPerFile": "250000",
 }
 
 # Where a row came from. A split is a stretch of a file that one task reads from start to end, and
@@ -108,9 +109,7 @@ class CsvFiles:
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> int:
     """Write a folder of CSV parts and return the number of rows. Null is written as an empty cell."""
-    return storage.write_counted(
-        rows, lambda counted: counted.write.options(**WRITE_OPTIONS).csv(path, mode=mode, header=header)
-    )
+    return storage.write_counted(rows, lambda writer: writer.options(**WRITE_OPTIONS).csv(path, mode, header=header))
 
 
 def write_csv_if_any(rows: DataFrame, path: str) -> int:

@@ -16,6 +16,9 @@ from sluiceway.sources import catalog
 
 log = logging.getLogger(__name__)
 
+# The Spark settings that hold a database login, which keeps it out of URLs. Spark hides the password in logs.
+LOGIN_SETTINGS = {"user": "spark.sluiceway.jdbc.user", "password": "spark.sluiceway.jdbc.password"}
+
 _STAGING_ATTEMPTS = 3
 
 
@@ -72,7 +75,8 @@ class JdbcDatabase:
                 ]
         # Derby stores Spark's strings as large objects, which it cannot compare.
         options = {"fetchsize": "10000", "pushDownPredicate": str(not self.url.startswith("jdbc:derby:"))}
-        return spark.read.jdbc(self.url, _table_name(table), predicates=predicates, properties={**options, **self.properties})
+        options.update(self.properties)
+        return spark.read.jdbc(self.url, _table_name(table), predicates=predicates, properties=options)
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Add the rows in one transaction.
@@ -131,6 +135,14 @@ class JdbcDatabase:
             connection.close()
 
 
+def open_database(spark: SparkSession, address: str) -> Database:
+    """The database at a JDBC URL, or else the catalog's namespace of that name."""
+    if not address.startswith("jdbc:"):
+        return CatalogDatabase(address)
+    login = {name: spark.conf.get(setting, None) for name, setting in LOGIN_SETTINGS.items()}
+    return JdbcDatabase(address, {name: value for name, value in login.items() if value is not None})
+
+
 def embedded_database(spark: SparkSession, folder: str, **options: int) -> JdbcDatabase:
     """A Derby database in a local folder, inside this JVM. Only a single-JVM session can use it."""
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")

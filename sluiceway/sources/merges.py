@@ -1,0 +1,79 @@
+"""Merging changes into a partitioned table by rewriting only the partitions that they fall into.
+
+Spark stages the new partitions and exchanges them after every task has succeeded, so lost executors
+and failed tasks leave the old rows in place. The exchange itself is a series of renames. Where the
+whole application may not die even then, use `catalog.replace_table`, which switches in one step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sluiceway.functions.text import named, quoted
+from sluiceway.session import overridden, shuffle_partitions
+from sluiceway.sources import catalog
+from sluiceway.sources.partitions import balanced_by, touched_rows
+
+KEY_BUCKET = "key_bucket"
+_BUCKETS_PROPERTY = "sluiceway.buckets"
+
+# From the stored rows of some partitions and the changes to them, those partitions' new rows. A
+# partition without new rows stays as it is, so deleted rows have to leave a marker.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def merge_by_partition(table: str, changes: DataFrame, column: str, combine: Combine) -> None:
+    """Merge into a table partitioned by `column`, such as a day, creating it if absent."""
+    _create(changes, table, column)
+
+    def store(rows: DataFrame) -> None:
+        with balanced_by(rows, column) as balanced:
+            _overwrite_partitions(balanced, table, column)
+
+    _merge(table, changes, column, combine, store)
+
+
+def merge_by_key(table: str, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
+    """Merge into a table partitioned by hash buckets of `keys`, creating it if absent.
+
+    A new table gets one bucket per shuffle partition and keeps that number for good, as a key must
+    always be looked for in the same place. `combine` should group by `keys`: Spark shuffles by the
+    same hash, so each task then holds whole buckets and writes one file for each.
+    """
+    spark = changes.sparkSession
+    declared = f"TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{shuffle_partitions(spark)}')"
+    _create(changes.withColumn(KEY_BUCKET, F.lit(0)), table, KEY_BUCKET, declared)
+    buckets = dict(spark.sql(f"SHOW TBLPROPERTIES {catalog.sql_name(table)}").collect()).get(_BUCKETS_PROPERTY)
+    if buckets is None:
+        raise ValueError(f"{table} is not partitioned by key bucket")
+    bucketed = changes.withColumn(KEY_BUCKET, F.pmod(F.hash(*map(named, keys)), F.lit(int(buckets))))
+    with overridden(spark, {"spark.sql.shuffle.partitions": buckets}):
+        _merge(table, bucketed, KEY_BUCKET, combine, lambda rows: _overwrite_partitions(rows, table, KEY_BUCKET))
+
+
+def _merge(table: str, changes: DataFrame, column: str, combine: Combine, store: Callable[[DataFrame], None]) -> None:
+    if not changes.sparkSession.sql(f"SHOW PARTITIONS {catalog.sql_name(table)}").head():
+        store(combine(changes.limit(0), changes))
+        return
+    changes.persist()
+    try:
+        store(combine(touched_rows(table, changes, column), changes))
+    finally:
+        changes.unpersist()
+
+
+def _create(like: DataFrame, table: str, column: str, clauses: str = "") -> None:
+    like.sparkSession.sql(
+        f"CREATE TABLE IF NOT EXISTS {catalog.sql_name(table)} ({like.schema.toNullable().toDDL()}) "
+        f"USING parquet PARTITIONED BY ({quoted(column)}) {clauses}"
+    )
+
+
+def _overwrite_partitions(rows: DataFrame, table: str, column: str) -> None:
+    spark = rows.sparkSession
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(catalog.table_location(spark, table), "overwrite")
+    spark.catalog.recoverPartitions(table)

@@ -1,48 +1,48 @@
-"""Partitioned catalog tables: creating them, reading a part of them and merging rows into them."""
+"""Partitioned catalog tables: creating them and reading a part of them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from sluiceway.functions.dates import utc_day
 from sluiceway.functions.numbers import range_bucket
 from sluiceway.functions.text import named, quoted
-from sluiceway.session import overridden, shuffle_partitions
+from sluiceway.session import overridden
 from sluiceway.sources import catalog, storage
 
-KEY_BUCKET = "key_bucket"
-_BUCKETS_PROPERTY = "sluiceway.buckets"
+_REBALANCING = {
+    # Rebalancing is a part of adaptive execution, which stateful streams turn off for their batches.
+    "spark.sql.adaptive.enabled": "true",
+    # Opening a file costs the same however small it is, so many small partitions still need all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
 
-# Opening a file costs the same however small it is, so many small partitions still need all cores.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
-
-def copy_by_day(spark: SparkSession, source: str, target: str, time_column: str, day_column: str) -> int:
+def copy_by_day(spark: SparkSession, source: str, target: str, time_column: str, day_column: str = "day") -> int:
     """Copy a table into a new one with a partition per day, and return the number of rows copied.
 
     Rows without a time are left out. Fails if `target` exists.
     """
     rows = spark.table(source).where(named(time_column).isNotNull())
-    return save_partitioned(rows.withColumn(day_column, _day_of(rows, time_column)), target, day_column)
+    return _save_with(rows, day_column, _day_of(rows, time_column), target)
 
 
 def copy_by_range(
-    spark: SparkSession, source: str, target: str, column: str, bounds: range, bucket_column: str = "bucket_no"
+    spark: SparkSession, source: str, target: str, column: str, first: int = 0, last: int = 21, step: int = 1
 ) -> int:
     """Copy a table into a new one with a partition per integer range, and return the number of rows.
 
-    A row's bucket is the number of `bounds` that are at most its value. Rows without a value are
-    left out. Fails if `target` exists.
+    A row's `bucket_no` is how many of the bounds `first`, `first + step`, ... `last` are at most its
+    value. Rows without a value are left out. Fails if `target` exists.
     """
-    bucket = range_bucket(named(column), bounds.start, bounds.stop - 1, bounds.step)
-    rows = spark.table(source).where(named(column).isNotNull()).withColumn(bucket_column, bucket)
-    return save_partitioned(rows, target, bucket_column)
+    rows = spark.table(source).where(named(column).isNotNull())
+    return _save_with(rows, "bucket_no", range_bucket(named(column), first, last, step), target)
 
 
 def read_time_range(
@@ -62,7 +62,15 @@ def read_time_range(
 
 def save_partitioned(rows: DataFrame, table: str, column: str, mode: str = "errorifexists") -> int:
     """Create a table partitioned by `column`, or append to one, and return the number of rows."""
-    return _write_by(rows, column, lambda writer: writer.saveAsTable(table, "parquet", mode))
+    with balanced_by(rows, column) as balanced:
+        return storage.write_counted(balanced, lambda writer: writer.saveAsTable(table, "parquet", mode, column))
+
+
+@contextmanager
+def balanced_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """The rows arranged for writing few, full files per partition. A large partition still gets many tasks."""
+    with overridden(rows.sparkSession, _REBALANCING):
+        yield rows.hint("rebalance", quoted(column))
 
 
 def touched_rows(table: str, changes: DataFrame, column: str) -> DataFrame:
@@ -74,67 +82,10 @@ def touched_rows(table: str, changes: DataFrame, column: str) -> DataFrame:
     return catalog.read_table(changes.sparkSession, table).where(named(column).isin(values))
 
 
-def with_key_bucket(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """Add the hash bucket of `keys` by which `table` is partitioned, creating the table if absent.
-
-    A new table gets one bucket per shuffle partition and keeps that number for good, as a key
-    must always be looked for in the same place.
-    """
-    spark = rows.sparkSession
-    buckets = shuffle_partitions(spark)
-    if not _create(rows.withColumn(KEY_BUCKET, F.lit(0)), table, KEY_BUCKET, {_BUCKETS_PROPERTY: buckets}):
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {catalog.sql_name(table)}").collect())
-        if _BUCKETS_PROPERTY not in properties:
-            raise ValueError(f"{table} is not partitioned by key bucket")
-        buckets = int(properties[_BUCKETS_PROPERTY])
-    return rows.withColumn(KEY_BUCKET, F.pmod(F.hash(*map(named, keys)), F.lit(buckets)))
-
-
-def merge_into(
-    table: str, changes: DataFrame, column: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that `changes` fall into by `combine(stored_rows, changes)`.
-
-    The table is created on the first call. Spark stages the new partitions and exchanges them only
-    after every task has succeeded, so a job that fails while computing leaves the old rows.
-    `combine` must not empty a partition, since one without new rows stays as it is.
-    """
-    spark = changes.sparkSession
-    if _create(changes, table, column, {}) or not spark.sql(f"SHOW PARTITIONS {catalog.sql_name(table)}").head():
-        _overwrite_partitions(combine(changes.limit(0), changes), table, column)
-        return
-    changes.persist()
-    try:
-        _overwrite_partitions(combine(touched_rows(table, changes, column), changes), table, column)
-    finally:
-        changes.unpersist()
-
-
-def _create(like: DataFrame, table: str, column: str, properties: dict[str, Any]) -> bool:
-    """Create an empty partitioned table unless it exists; say whether it was created."""
-    spark = like.sparkSession
-    if spark.catalog.tableExists(table):
-        return False
-    pairs = ", ".join(f"{catalog.sql_text(key)} = {catalog.sql_text(str(value))}" for key, value in properties.items())
-    spark.sql(
-        f"CREATE TABLE {catalog.sql_name(table)} ({like.schema.toNullable().toDDL()}) USING parquet "
-        f"PARTITIONED BY ({quoted(column)})" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
-    )
-    return True
-
-
-def _overwrite_partitions(rows: DataFrame, table: str, column: str) -> None:
-    spark = rows.sparkSession
-    location = catalog.table_location(spark, table)
-    _write_by(rows, column, lambda writer: writer.save(location, "parquet", "overwrite", partitionOverwriteMode="dynamic"))
-    spark.catalog.recoverPartitions(table)
-
-
-def _write_by(rows: DataFrame, column: str, save: Callable[[DataFrameWriter], None]) -> int:
-    """Write few, full files per partition; rebalancing splits a large partition over many tasks."""
-    with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES):
-        balanced = rows.hint("rebalance", quoted(column))
-        return storage.write_counted(balanced, lambda counted: save(counted.write.partitionBy(column)))
+def _save_with(rows: DataFrame, column: str, value: Column, table: str) -> int:
+    if column.lower() in map(str.lower, rows.columns):
+        raise ValueError(f"the partition column would replace the source's own column {column}")
+    return save_partitioned(rows.withColumn(column, value), table, column)
 
 
 def _day_of(rows: DataFrame, column: str) -> Column:

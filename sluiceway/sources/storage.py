@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,8 +39,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(location)
 
 
-def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished folder its final name, so that readers see all of it or nothing."""
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, so that readers see all of it or nothing."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not publish {draft} as {path}")
@@ -48,12 +48,14 @@ def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Keep a few values, such as offsets, in a new JSON file."""
-    file_system, location = _locate(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(note).encode())
     finally:
         stream.close()
+    publish(spark, draft, path)
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
@@ -83,21 +85,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage and pins values that depend on partitioning. Unlike cached blocks, the
     files outlive any executor.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path, "append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run `write` on `rows` and return how many it wrote, without a second pass over them."""
+def write_counted(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
+    """Hand the rows' writer to `write` and return how many it wrote, without a second pass over them."""
     observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
+    write(rows.observe(observation, F.count("*").alias("rows")).write)
     return observation.get["rows"]
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:
     """Overwrite a Parquet folder and return the number of rows written."""
-    return write_counted(rows, lambda counted: counted.write.mode("overwrite").parquet(path))
+    return write_counted(rows, lambda writer: writer.parquet(path, "overwrite"))
 
 
 def _shared_folder(spark: SparkSession) -> str:

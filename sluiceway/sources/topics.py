@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.text import named
 from sluiceway.sources import storage
 
 MESSAGE_SCHEMA = (
@@ -26,6 +27,9 @@ MESSAGE_SCHEMA = (
 PARTITION = ("topic", "partition_no")
 MESSAGE_ID = (*PARTITION, "msg_offset")
 
+# A message's key is computed from its row, a constant, or absent.
+Key = Column | str | None
+
 # Producer settings under which Kafka keeps a partition's order and drops its own resends.
 _RELIABLE_PRODUCER = {
     "kafka.acks": "all",
@@ -43,8 +47,10 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession, offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The messages as a stream, from the given offset of each partition or else the earliest."""
 
-    def send(self, messages: DataFrame, order: Sequence[str] = (), send_id: str | None = None) -> int:
-        """Add `msg_key` and `msg_value` of each row and return their number; raise if one is lost.
+    def send(
+        self, rows: DataFrame, value: Column, key: Key = None, order: Sequence[str] = (), send_id: str | None = None
+    ) -> int:
+        """Add a message of text or bytes for each row and return their number; raise if one is lost.
 
         Messages of a key share a partition, where they follow the columns in `order`.
         """
@@ -72,7 +78,9 @@ class FolderTopic:
         start = starts[F.col("partition_no").cast("string")]
         return messages.where(F.coalesce(F.col("msg_offset") >= start, F.lit(True)))
 
-    def send(self, messages: DataFrame, order: Sequence[str] = (), send_id: str | None = None) -> int:
+    def send(
+        self, rows: DataFrame, value: Column, key: Key = None, order: Sequence[str] = (), send_id: str | None = None
+    ) -> int:
         """Add the messages all at once and return their number. Use one sender at a time.
 
         Repeating a `send_id` that went through adds nothing and returns 0. Offsets are derived from
@@ -80,35 +88,33 @@ class FolderTopic:
         """
         if self.name is None:
             raise ValueError("messages need a named topic")
-        spark = messages.sparkSession
+        spark = rows.sparkSession
         attempt = uuid.uuid4().hex
         label = hashlib.sha256(json.dumps([self.name, send_id or attempt]).encode()).hexdigest()[:32]
         draft, final = f"{self.path}/_draft-{attempt}", f"{self.path}/send-{label}"
         if storage.exists(spark, final):
             return 0
-        first_offset = max(end_offsets(self.read(spark)).values(), default=0) if storage.exists(spark, self.path) else 0
+        ends = end_offsets(self.read(spark)) if storage.exists(spark, self.path) else {}
+        rows = rows.withColumn("_key", F.lit(key).cast("string"))
         if order:
             # The task number comes last so that equal rows can be divided among the sorted ranges.
-            messages = messages.withColumn("_task", F.spark_partition_id()).orderBy("msg_key", *order, "_task")
-        placed = messages.withColumn("msg_offset", F.monotonically_increasing_id() + first_offset).select(
+            rows = rows.withColumn("_task", F.spark_partition_id()).orderBy("_key", *map(named, order), "_task")
+        spread = F.when(F.col("_key").isNull(), F.hash("_offset")).otherwise(F.hash("_key"))
+        messages = rows.withColumn("_offset", F.monotonically_increasing_id() + max(ends.values(), default=0)).select(
             F.lit(self.name).alias("topic"),
-            self._partition().alias("partition_no"),
-            "msg_offset",
-            F.col("msg_key").cast("string"),
-            F.col("msg_value").cast("binary"),
+            F.pmod(spread, F.lit(self.partitions)).alias("partition_no"),
+            F.col("_offset").alias("msg_offset"),
+            F.col("_key").alias("msg_key"),
+            value.cast("binary").alias("msg_value"),
             F.current_timestamp().alias("sent_at"),
         )
-        count = storage.write_counted(placed, lambda counted: counted.write.parquet(draft))
-        storage.publish_folder(spark, draft, final)
+        count = storage.write_counted(messages, lambda writer: writer.parquet(draft))
+        storage.publish(spark, draft, final)
         return count
 
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages if self.name is None else messages.where(F.col("topic") == self.name)
 
-    def _partition(self) -> Column:
-        spread = F.when(F.col("msg_key").isNull(), F.hash("msg_offset")).otherwise(F.hash("msg_key"))
-        return F.pmod(spread, F.lit(self.partitions))
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -129,29 +135,48 @@ class KafkaTopic:
         """The messages as a stream. If `offsets` are given, Kafka wants one for every partition."""
         return from_kafka_records(spark.readStream.load(format="kafka", **self.consumer_options(offsets)))
 
-    def send(self, messages: DataFrame, order: Sequence[str] = (), send_id: str | None = None) -> int:
+    def send(
+        self, rows: DataFrame, value: Column, key: Key = None, order: Sequence[str] = (), send_id: str | None = None
+    ) -> int:
         """Produce the messages and return their number.
 
         Delivery is at least once: the connector has no transactions, so `send_id` cannot stop a
         retried task from sending again. A broker only keeps the order of one producer, so with
         `order` each key is sent by one task.
         """
-        if order:
-            messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", *order)
-        records = messages.select(F.col("msg_key").cast("string").alias("key"), F.col("msg_value").alias("value"))
+        records = to_kafka_records(rows, value, key, order)
         options = self.producer_options()
-        return storage.write_counted(records, lambda counted: counted.write.save(None, "kafka", "append", **options))
+        return storage.write_counted(records, lambda writer: writer.save(None, "kafka", "append", **options))
 
     def consumer_options(self, offsets: Mapping[int, int] | None = None) -> dict[str, str]:
         """The connector's options for reading."""
         start = json.dumps({self.name: dict(offsets)}) if offsets else "earliest"
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start, **self.options}
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
+        return {**source, **self.options}
 
     def producer_options(self) -> dict[str, str]:
         """The connector's options for writing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_RELIABLE_PRODUCER, **self.options}
 
 
+def open_topic(address: str) -> Topic:
+    """The topic at `kafka://SERVERS#NAME` or `FOLDER#NAME`. A folder without a name stands for all its topics."""
+    place, _, name = address.partition("#")
+    if not place.startswith("kafka://"):
+        return FolderTopic(place, name or None)
+    if not name:
+        raise ValueError("a Kafka address needs a topic name")
+    return KafkaTopic(place.removeprefix("kafka://"), name)
+
+
+def to_kafka_records(rows: DataFrame, value: Column, key: Key, order: Sequence[str]) -> DataFrame:
+    """The Kafka connector's columns; with `order`, a key's records follow each other in one task."""
+    rows = rows.withColumn("_key", F.lit(key).cast("string"))
+    if order:
+        rows = rows.repartition("_key").sortWithinPartitions("_key", *map(named, order))
+    return rows.select(F.col("_key").alias("key"), value.cast("binary").alias("value"))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns as those of `MESSAGE_SCHEMA`."""
     return records.select(

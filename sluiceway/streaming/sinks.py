@@ -7,15 +7,17 @@ that such a replay changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from sluiceway.operators.grouping import latest_per_key
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import WRITE_OPTIONS, read_export, write_csv
+from sluiceway.sources.merges import merge_by_key, merge_by_partition
 from sluiceway.sources.topics import PARTITION, end_offsets
 
 log = logging.getLogger(__name__)
@@ -119,12 +121,28 @@ def read_offsets_reached(spark: SparkSession, path: str) -> dict[int, int]:
 
 def running_totals(totals: DataFrame, table: str) -> DataStreamWriter:
     """Keep a table equal to an aggregation with few groups, whose state is in the checkpoint."""
-    if not totals.sparkSession.catalog.tableExists(table):
-        totals.sparkSession.catalog.createTable(table, source="parquet", schema=totals.schema)
-    return each_batch(totals, lambda batch: batch.write.insertInto(table, overwrite=True)).outputMode("complete")
+    return each_batch(totals, lambda batch: catalog.replace_table(batch, table)).outputMode("complete")
 
 
-def each_batch(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+def latest_rows(
+    rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str], partition_column: str | None = None
+) -> DataStreamWriter:
+    """Upsert each batch into a table that keeps, for each key, the row with the highest `order`.
+
+    A batch rewrites only the partitions that it has rows for. They are hash buckets of the key,
+    unless `partition_column` names a column that follows from the key and that batches are narrow
+    in, such as a day.
+    """
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new), keys, order)
+
+    if partition_column:
+        return each_batch(rows, lambda batch: merge_by_partition(table, batch, partition_column, combine))
+    return each_batch(rows, lambda batch: merge_by_key(table, batch, keys, combine))
+
+
+def each_batch(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Hand each batch to `apply`, which must do no harm when it gets the same batch again."""
     return rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
 

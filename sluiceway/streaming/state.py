@@ -3,22 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import BooleanType, TimestampType
 
 from sluiceway.functions.json_values import json_text
+from sluiceway.operators.columns import with_column_once
+from sluiceway.session import preferring
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in this block keep their state in RocksDB, where it can outgrow the heap."""
+    return preferring(spark, _STATE_ON_DISK)
 
 
 def first_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on one row per value of `keys`, however far apart the others arrive.
 
     Streams deduplicate without a partial step, which would send all copies of a row to one task.
-    A first step therefore leaves one copy per input task.
+    Copies that were read together are therefore dropped before the shuffle.
     """
-    per_task = rows.withColumn("_task", F.spark_partition_id()).dropDuplicates([*keys, "_task"])
-    return per_task.drop("_task").dropDuplicates(list(keys))
+    return rows.where(_is_first_in_arrow_batch(keys)).dropDuplicates(list(keys))
 
 
 def first_by_content(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,4 +46,13 @@ def first_by_content(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in columns
     ]
     digest = F.unhex(F.sha2(json_text(F.struct(*exact)), 256))
-    return first_by_key(rows.withColumn("_digest", digest), ["_digest"]).drop("_digest")
+    return first_by_key(with_column_once(rows, "_digest", digest), ["_digest"]).drop("_digest")
+
+
+def _is_first_in_arrow_batch(keys: Sequence[str]) -> Column:
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places = np.arange(len(columns[0]))
+        groups = pa.table([*columns, places], [*keys, "_place"]).group_by(list(keys), use_threads=False)
+        return pa.array(np.isin(places, groups.aggregate([("_place", "min")])["_place_min"]))
+
+    return F.arrow_udf(is_first, BooleanType()).asNondeterministic()(*keys)

@@ -57,9 +57,7 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
 
 def assert_same_rows(actual, expected) -> None:
     """The same rows equally often, in any order; floats may differ by their last digits."""
-    actual, expected = (
-        sorted(tuples(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows, key=_sort_key) for rows in (actual, expected)
-    )
+    actual, expected = _sorted(actual), _sorted(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got!r:.600} is not {wanted!r:.600}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
@@ -72,8 +70,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def _sorted(rows) -> list[tuple]:
+    return sorted(tuples(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows, key=_sort_key)
+
+
 def _sort_key(row: tuple) -> list:
-    values = [value for value in row if not isinstance(value, float)] + [value for value in row if isinstance(value, float)]
+    values = sorted(row, key=lambda value: isinstance(value, float))
     return [(type(value).__name__, 0 if value is None else value) for value in values]
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
-from itertools import cycle
+from itertools import cycle, product
 
 from tests.avro_codec import framed, integer, record_schema, string
 from tests.helpers import utc
@@ -16,7 +16,8 @@ MAX, MIN = 2**63 - 1, -(2**63)
 
 TEXTS = [
     None, "", " ", " padded ", "NA", "Null", "007", "a,b", 'say "hi"', '"', '""', "back\\slash", "ends\\", '\\"',
-    "two\nlines", "cr\rlf\r\n", "\n", "\t", "#hash", "{braces} %s", "Straßen", "Ĵo 🌿", "￿", "nul\x00", "x" * 40_000,
+    "two\nlines", "cr\rlf\r\n", "\n", "\t", "#hash", "{braces} %s", "Straßen", "Ĵo 🌿", "\uffff", "nul\x00",
+    "x" * 40_000,
 ]
 DATES = [
     None, "", "1990-05-08", "1994-05-08", "1994-05-09", "1995-05-08", "2000-02-29", "2001-02-29", "1904-05-08",
@@ -24,9 +25,9 @@ DATES = [
     "1990-5-8", " 1990-05-08", "1990-05-08\n", "1990-05-08T00", "1990-13-01", "١٩٩٠-05-08",
 ]
 NUMBERS = [
-    None, "", " ", "7", "007", "+7", "-7", " 20 ", "\t20", "20\n", "19", "20", "21", "1.5", "3.0", ".5", "5.", ".", "1e3",
-    "1E-2", "1e999", "12d", "0x2B", "2_500", "1,250", "NaN", "Infinity", "NA", "C", "２０", "10000000", "9999999",
-    "3000000000", "9223372036854775808", "0" * 30 + "25",
+    None, "", " ", "7", "007", "+7", "-7", " 20 ", "\t20", "20\n", "19", "20", "21", "1.5", "3.0", ".5", "5.", ".",
+    "1e3", "1E-2", "1e999", "12d", "0x2B", "2_500", "1,250", "NaN", "Infinity", "NA", "C", "２０", "10000000",
+    "9999999", "3000000000", "9223372036854775808", "0" * 30 + "25",
 ]
 TIMES = [
     None, utc("1970-01-01"), utc("1969-12-31 23:59:59.999999"), utc("2025-04-20 11:59:59.999999"),
@@ -36,8 +37,9 @@ TIMES = [
 BROKEN_PAYLOADS = [
     None, b"", b" ", b"ping", b" [note]", b"\t{", b"\xff\xfe{}", b'{"key": "\xed\xa0\x80"}', b"null", b"42", b'"text"',
     b"[]", b'[{"key": "k"}]', b'{"key": "k"', b'{"key": "k"} trailing', b'{"key": "k"}{"key": "l"}', b'{"key": "k"}}',
-    b'{"key": "k"},{"key": "l"}', b"{'key': 'k'}", b'{"key": NaN}', b'{"key": "k",}', b'{"key": 01}', b'{"key": "a\tb"}',
+    b'{"key": "k"},{"key": "l"}', b"{'key': 'k'}", b'{"key": NaN}', b'{"key": "k",}', b'{"key": 01}',
     b'{"key": "\\x,"b":1}', b'{"other": "\\x", "key": "k"}', b'\xef\xbb\xbf{"key": "k"}', b'{"a": {"key": "k"}', b"}",
+    b'{"key": "a\tb"}', b'{"key": "k"}]}', b'{}], "other": [{"key": "k"}',
 ]
 
 NULLABLE = ["null", "string"]
@@ -57,8 +59,8 @@ def _people() -> list[tuple]:
         for idx, user_id, first, text, born in columns
     ]
     chain = [
-        (1000 + step * 37 % 101, f"chain{step // 2}", "Jo", None, "Male", f" C{(step + 1) // 2}@Example.com"[step % 2 :],
-         None, f"19{step + 10}-01-01", "Smith" if step % 3 else "SMITH")
+        (1000 + step * 37 % 101, f"chain{step // 2}", "Jo", None, "Male",
+         f" C{(step + 1) // 2}@Example.com"[step % 2 :], None, f"19{step + 10}-01-01", "Smith" if step % 3 else "SMITH")
         for step in range(80)
     ]
     lookalikes = [
@@ -78,7 +80,8 @@ def _people_csv() -> list[tuple]:
         '4,id,"Jo ""J""","Doe, Jr.",Male, e ,"",1950-12-31,"day\\night\\"', "#6,id,,,Male,,,1950-12-31,",
         "+7,id,a,b,Male,e,p,1950-12-31,t", " 8,id,a,b,Male,e,p,1950-12-31,t", "9223372036854775808,id,a,b,Male,e,p,,t",
         "9,,a,b,Male,e,p,1950-12-31,t", "10,id,a,b,Male,e,p,1950-02-30,t", '11,id,5" disk,b,Male,e,p,,t',
-        "12,id,a,b,Male,e,p,0001-01-01,t", '"13","id","","","Male","","","1994-05-09",""', "-1,🌿,a,b,Male,e,p,1994-05-08,t",
+        "12,id,a,b,Male,e,p,0001-01-01,t", '"13","id","","","Male","","","1994-05-09",""',
+        "-1,🌿,a,b,Male,e,p,1994-05-08,t",
     ]
     files = {
         "plain.csv": [header, *lines],
@@ -96,8 +99,10 @@ def _people_csv() -> list[tuple]:
 
 
 def _series_values() -> list[tuple]:
-    periods = ["2019.01", "2019.10", "2019.1", "2019.13", "2019", "2020.03", "0000.01", None, "NA", "2021.12", "2019.01\n"]
-    cells = zip(cycle(["A", "A ", "a", "B", None, "N/A", ""]), cycle(periods), cycle([*NUMBERS, "0"]), cycle(TEXTS[:-1]))
+    periods = ["2019.01", "2019.10", "2019.1", "2019.13", "2019", "2020.03", "0000.01", None, "NA", "2021.12"]
+    periods.append("2019.01\n")
+    references = ["A", "A ", "a", "B", None, "N/A", ""]
+    cells = zip(cycle(references), cycle(periods), cycle([*NUMBERS, "0"]), cycle(TEXTS[:-1]))
     return [
         (place * 7 - 50, series, period, value, text, ["Dollars", None, "NA", "", "dollars"][place % 5],
          [" 3", "NA", "-6"][place % 3], ["2024-02-29", "", None][place % 3])
@@ -106,9 +111,10 @@ def _series_values() -> list[tuple]:
 
 
 def _survey_values() -> list[tuple]:
-    keys = zip(cycle(["Sales", "sales", None, ""]), cycle(["S1", None, "S2"]), cycle([2019, 2020, 2022, None, MAX, MIN, 2021]))
+    years = [2019, 2020, 2022, None, MAX, MIN, 2021]
+    keys = zip(cycle(["Sales", "sales", None, ""]), cycle(["S1", None, "S2"]), cycle(years))
     rows = [(*key, value, text) for key, value, text in zip(keys, NUMBERS * 12 + NUMBERS[1:], cycle(TEXTS[:-1]))]
-    passing_64_bits = [(name, "BIG", 2020, str(value), None) for name, value in zip("abcd", (MAX, MAX - 1, -MAX, 1 - MAX))]
+    passing_64_bits = [("Big", "BIG", 2020, str(value), None) for value in (MAX, MAX - 1, -MAX, 1 - MAX)]
     return rows + rows[:40] + passing_64_bits + [(None,) * 5]
 
 
@@ -132,7 +138,8 @@ def _api_responses() -> list[tuple]:
         users, "[]", " [ ] ", None, "", "<html>", '{"id": 1}', '[{"id": 1}', '[{"id": 1}] x', '[{"id": 1}],[{"id": 2}]',
         '[{"id": 1}]]', '[{"id": 1},]', "[{'id': 1}]", "null", '"[]"',
         '[null, 5, "{\\"id\\": 9}", [{"id": 9}], {}, {"id": "3", "name": 4, "email": true}, {"id": 3.0}, {"ID": 3}]',
-        '[{"id": 1, "id": 2, "name": "a", "name": null, "email": ["x"]}, {"id": 2, "x": {"k": 1, "k": 2}, "name": "b"}]',
+        '[{"id": 1, "id": 2, "name": "a", "name": null, "email": ["x"]},'
+        ' {"id": 2, "x": {"k": 1, "k": 2}, "name": "b"}]',
         '[{"id": 9223372036854775807}, {"id": 9223372036854775808}, {"id": 1e2}, {"id": 500, "name": "\\u00e9"}]',
     ]
     rows = [(place, TIMES[1 + place % 3], 200, body) for place, body in enumerate(bodies)]
@@ -151,8 +158,9 @@ def _avro_payloads() -> list[bytes | None]:
         *(framed(12, string("u"), who, integer(1), mail, tag) for tag in (b"\x00", b"", b"\x01", b"\x04", b"\x02\x00")),
         framed(3, integer(-1), who, mail), framed(3, integer(MAX), who, mail), framed(3, b"\x02\xff", who, mail),
         framed(5, who), framed(5, b"\x82\x00a"), framed(999, who), framed(2**32 - 1, who), b"\x01" + framed(5, who)[1:],
-        framed(20, b"\x00", who, b"\x00", mail), framed(20, b"\x02", b"\x00", mail), framed(21, who, mail, string("old")),
-        framed(22, b"\x01", who, b"\x00" * 8, mail), framed(22, b"\x01", who, b"\x00" * 7), framed(23, b"\x00"), framed(24),
+        framed(20, b"\x00", who, b"\x00", mail), framed(20, b"\x02", b"\x00", mail),
+        framed(21, who, mail, string("old")), framed(23, b"\x00"), framed(24),
+        framed(22, b"\x01", who, b"\x00" * 8, mail), framed(22, b"\x01", who, b"\x00" * 7),
         None, b"", b"\x00\x00\x00", framed(3),
     ]
 
@@ -172,8 +180,10 @@ def _topic_messages() -> list[tuple]:
     ]
     payloads = {
         "people_json": objects(
-            *people, "{}", " {\n} \r\n", '{"Index": "3", "Phone": 123, "Sex": true, "Email": {"z": [1, 2.5], "a": null}}',
-            '{"Index": 3.0, "index": 4, "email": "x", "Address": "y", "a.b": {"address": 1}, "": 0, "_corrupt_record": 1}',
+            *people, "{}", " {\n} \r\n",
+            '{"Index": "3", "Phone": 123, "Sex": true, "Email": {"z": [1, 2.5], "a": null}}',
+            '{"Index": 3.0, "index": 4, "email": "x", "Address": "y", "a.b": {"address": 1}}',
+            '{"": 0, "_corrupt_record": 1}',
             '{"Index": 1, "Index": "x", "Sex": "a", "Sex": null, "address": 1, "address": {"z": 1, "a": [true]}}',
             '{"Index": {"k": 1, "k": 2}, "Date of birth": 19900508, "\\u0053ex": "escaped", "msg_offset": 1}',
             '{"Index": 9223372036854775807}', '{"Index": 9223372036854775808}', '{"Index": 5000, "it\'s `odd`": 1}',
@@ -190,17 +200,18 @@ def _topic_messages() -> list[tuple]:
         ),
         "users_avro": _avro_payloads(),
     }
+    keys = ["a", None, "", "A", "b"]
     rows = [
         (topic, place % 3, place // 3 * 2 - place // 9, key, payload, sent_at)
         for topic, own in payloads.items()
-        for place, (payload, key, sent_at) in enumerate(zip(own + BROKEN_PAYLOADS, cycle(["a", None, "", "A", "b"]), cycle(TIMES)))
+        for place, (payload, key, sent_at) in enumerate(zip(own + BROKEN_PAYLOADS, cycle(keys), cycle(TIMES)))
     ]
     seconds = [-90, -60.000001, -30, 0, 0, 30, 60.000001, 75, 86_390, 86_399.999999, 86_430, 172_770, 172_800]
     bursts = [
         ("bursts", 0, offset, "k", [None, b""][offset % 2], utc("2025-04-10") + timedelta(seconds=second))
         for offset, second in enumerate(seconds[::2] + seconds[1::2] + seconds[:2])
     ]
-    extremes = [("", -1, offset, "k", b"same", TIMES[3] - timedelta(microseconds=offset % 2)) for offset in (MIN, 0, MAX)]
+    extremes = [("", -1, at, "k", b"same", TIMES[3] - timedelta(microseconds=at % 2)) for at in (MIN, 0, MAX)]
     return rows + rows[::5] + bursts + bursts[:3] + extremes
 
 
@@ -214,7 +225,7 @@ def _schema_versions() -> list[tuple]:
         (5, "guests-value", 1, record_schema(("name", {"type": "string"}))),
         (20, "guests-value", 2, record_schema(("name", optional), ("email", optional))),
         (21, "guests-value", 10, record_schema(("name", "string"), ("email", "string"), ("age", "string"))),
-        (22, "wide-value", 1, record_schema(("on", "boolean"), ("name", "bytes"), ("score", "double"), ("email", "string"))),
+        (22, "wide-value", 1, record_schema(("on", "boolean"), ("name", "bytes"), ("score", "double"), USER_V2[3])),
         (23, "wide-value", 2, record_schema(("name", {"type": "array", "items": "string"}))),
         (24, "bare-value", 1, record_schema()),
     ]
@@ -230,7 +241,7 @@ def _schema_candidates() -> list[tuple]:
         record_schema(("name", "int"), ("address", "string", ""), ("Zed", "int"), ("émail", NULLABLE)),
     ]
     subjects = ["users-value", "guests-value", "wide-value", "nobody-value"]
-    return [(place, *pair) for place, pair in enumerate((subject, schema) for subject in subjects for schema in schemas)]
+    return [(place, *pair) for place, pair in enumerate(product(subjects, schemas))]
 
 
 def odd_inputs() -> dict[str, list[tuple]]:
