@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import to_number
-from sluiceway.functions.text import named, null_if_missing
+from sluiceway.functions.text import MISSING_MARKERS, named, null_if_missing
 from sluiceway.operators.columns import with_column_once, with_normalized_names
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.plans.csv_loads import export_and_load
@@ -29,11 +29,18 @@ POINT = ("series_reference", "time_period")
 _MONTHLY_PERIOD = r"\A[0-9]{4}\.(?:0[1-9]|1[0-2])\z"
 
 
-def clean(cells: DataFrame, required: Sequence[str] = POINT) -> DataFrame:
-    """Turn missing cells into null, scale `data_value` to a number, and drop incomplete rows."""
-    cells = cells.withColumns({name: null_if_missing(named(name)) for name, kind in cells.dtypes if kind == "string"})
+def usable(cells: DataFrame, required: Sequence[str] = POINT) -> DataFrame:
+    """The rows with all `required` cells and a numeric `data_value`, which is scaled; other cells stay as they are."""
+    for name in required:
+        cells = cells.where(~named(name).cast("string").isin(*MISSING_MARKERS))
     value = to_number(F.col("data_value")) / VALUE_DIVISOR
-    return with_column_once(cells.dropna(subset=list(required)), "data_value", value).dropna(subset="data_value")
+    return with_column_once(cells, "data_value", value).dropna(subset="data_value")
+
+
+def clean(cells: DataFrame, required: Sequence[str] = POINT) -> DataFrame:
+    """The `usable` rows, with their missing cells as null."""
+    rows = usable(cells, required)
+    return rows.withColumns({name: null_if_missing(named(name)) for name, kind in rows.dtypes if kind == "string"})
 
 
 def clean_and_load(
@@ -62,7 +69,7 @@ def upsert_revisions(cells: DataFrame, table: str) -> None:
     The highest `line_pos` wins, so instalments may come in any order and more than once. The first
     one creates the table, and one that fails leaves it as it was.
     """
-    spark, revisions = cells.sparkSession, clean(cells).select(*POINT, "data_value", "line_pos")
+    spark, revisions = cells.sparkSession, usable(cells).select(*POINT, "data_value", "line_pos")
     if spark.catalog.tableExists(table):
         revisions = catalog.read_table(spark, table).unionByName(revisions)
     count = catalog.replace_table(latest_per_key(revisions, POINT, ["line_pos"]), table)
@@ -74,7 +81,7 @@ def monthly_points(cells: DataFrame) -> DataFrame:
 
     There are only 120,000 such periods, which bounds every series however often it is revised.
     """
-    monthly = clean(cells.where(F.col("time_period").rlike(_MONTHLY_PERIOD)))
+    monthly = usable(cells.where(F.col("time_period").rlike(_MONTHLY_PERIOD)))
     return monthly.groupBy(*POINT).agg(F.max_by("data_value", "line_pos").alias("data_value"))
 
 
@@ -111,7 +118,7 @@ def quantiles_by_unit(cells: DataFrame, percents: Sequence[int] = (1, 25, 50, 75
     estimates = F.percentile_approx("data_value", [percent / 100 for percent in percents], 10_000)
     estimates = F.map_from_arrays(F.lit(list(percents)), estimates)
     return (
-        clean(cells)
+        usable(cells)
         .groupBy("units")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
         .select("*", F.explode("estimates").alias("percent_no", "quantile_value"))

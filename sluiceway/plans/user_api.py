@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import utc_day
@@ -35,7 +35,7 @@ def listed_users(responses: DataFrame) -> DataFrame:
     """
     user = F.col("user")
     return (
-        with_column_once(_items(responses), "user", as_object(F.col("item")))
+        with_column_once(_items(responses, as_array(F.col("body"))), "user", as_object(F.col("item")))
         .where(user.isNotNull())
         .select(
             "response_id",
@@ -86,7 +86,11 @@ def export_users(responses: DataFrame, csv_path: str, rejects_path: str) -> int:
 
 def export_all_members(responses: DataFrame, csv_path: str) -> int:
     """Write the listed objects as CSV with a column per member name found; return their number."""
-    return write_csv(widen(_items(responses), F.to_json("item"), keep=["response_id", "item_no"]), csv_path)
+    # A variant tells an object from a string that looks like one, but only the text keeps the members' order.
+    texts = F.from_json("response_body", "array<string>")
+    items = _items(responses, F.arrays_zip(as_array(F.col("body")).alias("value"), texts.alias("text")))
+    text = F.when(as_string(F.col("item.value")).isNull(), F.col("item.text"))
+    return write_csv(widen(items, text, keep=["response_id", "item_no"]), csv_path)
 
 
 def latest_users(responses: DataFrame) -> DataFrame:
@@ -115,8 +119,8 @@ def reconcile(users: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _items(responses: DataFrame) -> DataFrame:
-    """The elements of the usable responses, as the variant `item` with its `item_no`."""
+def _items(responses: DataFrame, elements: Column) -> DataFrame:
+    """A row with `item` and `item_no` for each of the `elements` of a response's parsed `body`."""
     parsed = with_document(responses.where(F.col("http_status") == _OK), "body", F.col("response_body"))
-    items = parsed.select("response_id", "fetched_at", F.posexplode(as_array(F.col("body"))).alias("item_no", "item"))
+    items = parsed.select("response_id", "fetched_at", F.posexplode(elements).alias("item_no", "item"))
     return items.withColumn("item_no", F.col("item_no") + 1)

@@ -100,7 +100,9 @@ class CsvFiles:
         if self.in_parts:
             # Spark reads the folder of an empty name back as null.
             return [F.coalesce("file_name", F.lit("")).alias(FILE), F.col("part_no").alias("_part"), block]
-        return [F.col("_metadata.file_path").alias(FILE), F.lit(0).cast("bigint").alias("_part"), block]
+        # The path comes as a URI, in which a plus is not a space.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return [path.alias(FILE), F.lit(0).cast("bigint").alias("_part"), block]
 
     def _select(self, rows: DataFrame, names: Sequence[str], origin: bool) -> DataFrame:
         position = [*self._split(), F.monotonically_increasing_id().alias(ROW)] if origin else []

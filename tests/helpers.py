@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from datetime import datetime, timezone
@@ -30,6 +31,16 @@ def frame(spark, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows and one more task, which always fails."""
+    fault = rows.sparkSession.range(1, numPartitions=1).where("raise_error(concat('planted fault ', id)) IS NULL")
+    return rows.unionByName(fault.drop("id"), allowMissingColumns=True)
+
+
+def files_in(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*"))
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with instants in UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -47,6 +58,18 @@ def input_rows(data_dir: str, name: str) -> list[tuple]:
     return tuples(pq.read_table(f"{data_dir}/{name}.parquet"))
 
 
+def strict_json(text: str | bytes | None):
+    """The value of exactly one JSON text in UTF-8, else None."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(text.decode() if isinstance(text, bytes) else text or "", parse_constant=refuse)
+    except ValueError:
+        return None
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
