@@ -64,8 +64,8 @@ def as_integer(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """An unquoted JSON number as a double; null for any other value."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), value.try_cast("double"))
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
 
 
 def as_array(value: Column) -> Column:

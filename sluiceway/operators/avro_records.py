@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions import avro_reader, avro_writer
+from sluiceway.operators.placement import broadcast_if_small
 
 _SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint"}
 
@@ -102,7 +103,7 @@ def decode(
     )
     return (
         messages.withColumn("schema_id", avro_reader.framed_schema_id(payload))
-        .join(registry.select("schema_id", "schema_json"), "schema_id", "left")
+        .join(broadcast_if_small(registry.select("schema_id", "schema_json")), "schema_id", "left")
         .withColumn("record", avro_reader.read_record(payload, schema_json, wanted, allowed))
         .select(*messages.columns, "schema_id", "record", fault.alias("fault"))
     )

@@ -15,11 +15,19 @@ from sluiceway.sources.topics import MESSAGE_ID, PARTITION
 def first_messages(messages: DataFrame, count: int) -> DataFrame:
     """The first `count` messages of each topic by partition and offset, numbered in `message_no`.
 
-    A pass over the offsets alone finds how far they reach, so that later payloads are never read.
+    Each task first picks its own candidates, so only those are shuffled and freed of redeliveries.
     """
-    partition, offset = F.col("partition_no"), F.col("msg_offset")
-    reach = _first(messages.select(*MESSAGE_ID), count).agg(F.max(partition), F.max(offset)).first()
-    return _first(messages.where((partition <= reach[0]) & (offset <= reach[1])), count)
+    order = ("partition_no", "msg_offset")
+    place_in_task = F.dense_rank().over(Window.partitionBy("_task", "topic").orderBy(*order))
+    return (
+        messages.withColumn("_task", F.spark_partition_id())
+        .withColumn("_place", place_in_task)
+        .where(F.col("_place") <= count)
+        .select(messages.columns)
+        .distinct()
+        .withColumn("message_no", F.row_number().over(Window.partitionBy("topic").orderBy(*order)))
+        .where(F.col("message_no") <= count)
+    )
 
 
 def with_key_sequence(messages: DataFrame) -> DataFrame:
@@ -59,7 +67,7 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(messages: DataFrame, share: float) -> DataFrame:
+def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The keys with at least `share` of their topic's keyed rows, from one pass with a fixed-size sketch.
 
     No such key is missed, none under half the share is listed, and `estimated_rows` is within a
@@ -80,18 +88,3 @@ def heavy_keys(messages: DataFrame, share: float) -> DataFrame:
 def payload_bytes() -> Column:
     """Aggregate the lengths of all payloads; a null payload counts 0."""
     return F.sum(F.coalesce(F.length("msg_value"), F.lit(0)))
-
-
-def _first(messages: DataFrame, count: int) -> DataFrame:
-    """Each task picks its own candidates, so only those are shuffled and freed of redeliveries."""
-    order = ("partition_no", "msg_offset")
-    place_in_task = F.dense_rank().over(Window.partitionBy("_task", "topic").orderBy(*order))
-    return (
-        messages.withColumn("_task", F.spark_partition_id())
-        .withColumn("_place", place_in_task)
-        .where(F.col("_place") <= count)
-        .select(messages.columns)
-        .distinct()
-        .withColumn("message_no", F.row_number().over(Window.partitionBy("topic").orderBy(*order)))
-        .where(F.col("message_no") <= count)
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import to_iso_date
 from sluiceway.functions.numbers import to_integer, to_number
-from sluiceway.functions.text import named, null_if_missing
+from sluiceway.functions.text import MISSING_MARKERS, named, null_if_missing
 from sluiceway.operators.grouping import most_frequent
 
 # The types that text can be read as, narrowest first.
@@ -25,13 +25,18 @@ def infer_types(cells: DataFrame) -> DataFrame:
     The type is the narrowest that fits every cell that is not missing. All rows are checked, in one
     pass, so the answer does not depend on their order.
     """
-    cell, count = null_if_missing(F.col("value")), F.col("count")
-    readings = [F.when(read(cell).isNotNull(), kind) for kind, read in _READERS.items()]
-    narrowest = F.when(cell.isNotNull(), F.coalesce(*readings, F.lit("string"))).alias("kind")
-    counted = _unpivoted(cells, cells.columns).groupBy("column_name", narrowest).count()
-    kinds = F.sort_array(F.collect_set("kind"))
+    cell, kind = F.col("value"), F.col("kind")
+    readings = [F.when(read(cell).isNotNull(), name) for name, read in _READERS.items()]
+    # Numbers and dates start with a space, sign, point or digit, all of which sort before a colon.
+    narrowest = F.coalesce(F.when(cell < ":", F.coalesce(*readings)), F.lit("string"))
+    counted = (
+        _unpivoted(cells, cells.columns)
+        .groupBy("column_name", F.when(~cell.isin(*MISSING_MARKERS), narrowest).alias("kind"))
+        .count()
+    )
+    kinds = F.sort_array(F.collect_set(kind))
     inferred = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double")
-    missing = count_where(F.col("kind").isNull(), count)
+    missing = count_where(kind.isNull(), F.col("count"))
     return (
         _with_every_column(counted, cells.columns)
         .groupBy("column_name")

@@ -15,6 +15,7 @@ from sluiceway.functions.numbers import to_integer
 from sluiceway.functions.text import normalized_name, null_if_empty
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.ordering import number_in_file_order, sort_evenly
+from sluiceway.operators.placement import broadcast_if_small
 from sluiceway.plans import people
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import FILE, CsvFiles, read_export, write_csv
@@ -121,15 +122,13 @@ def load_as_text(spark: SparkSession, files: CsvFiles, database: Database, table
     A file whose normalized header is missing, names an unknown column or names one twice is left
     out whole and listed at `rejects_path`. The report counts loaded rows and rejected files.
     """
-    # Once stored, the headers have a known size: Spark broadcasts them only if they are few, and
-    # otherwise can split a large file's rows over several tasks of the join.
     headers = storage.materialize(judge_headers(files.headers(spark)), "headers")
     rejected = headers.dropna(subset="reason").select("file_name", "reason", F.col("line_text").alias("header"))
 
     places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in TEXT_TABLE_COLUMNS])
     layouts = headers.where(F.col("reason").isNull()).select(F.col("file_name").alias(FILE), places.alias("places"))
     cells = files.by_position(spark, people.COLUMNS, origin=True).select(FILE, F.array(*people.COLUMNS).alias("cells"))
-    rows = cells.join(layouts, FILE).select(
+    rows = cells.join(broadcast_if_small(layouts), FILE).select(
         *[F.get("cells", F.col("places")[place]).alias(name) for place, name in enumerate(TEXT_TABLE_COLUMNS)]
     )
     rejected_files = storage.write_parquet(rejected, rejects_path)

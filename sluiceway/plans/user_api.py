@@ -16,6 +16,7 @@ from sluiceway.operators import changes
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.json_records import widen, with_document
+from sluiceway.operators.placement import spread_if_few_files
 from sluiceway.plans.users import rewrite
 from sluiceway.sources import storage
 from sluiceway.sources.csv_files import write_csv
@@ -50,15 +51,13 @@ def listed_users(responses: DataFrame) -> DataFrame:
 
 def outcomes(responses: DataFrame) -> DataFrame:
     """Each response without its body, and with the `reason` why it is not usable, null if it is."""
-    is_ok = F.col("http_status").eqNullSafe(_OK)
     reason = (
         F.when(F.col("http_status").isNull(), "timeout")
-        .when(~is_ok, "bad_status")
+        .when(F.col("http_status") != _OK, "bad_status")
         .when(F.col("body").isNull(), "not_json")
         .when(~F.col("response_body").rlike(r"\A\s*+\["), "not_array")
     )
-    parsed = with_document(responses, "body", F.when(is_ok, F.col("response_body")))
-    return parsed.select("response_id", "fetched_at", "http_status", reason.alias("reason"))
+    return _with_body(responses).select("response_id", "fetched_at", "http_status", reason.alias("reason"))
 
 
 def failures_by_day(responses: DataFrame) -> DataFrame:
@@ -121,6 +120,10 @@ def reconcile(users: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _items(responses: DataFrame, elements: Column) -> DataFrame:
     """A row with `item` and `item_no` for each of the `elements` of a response's parsed `body`."""
-    parsed = with_document(responses.where(F.col("http_status") == _OK), "body", F.col("response_body"))
+    parsed = _with_body(responses.where(F.col("http_status") == _OK))
     items = parsed.select("response_id", "fetched_at", F.posexplode(elements).alias("item_no", "item"))
     return items.withColumn("item_no", F.col("item_no") + 1)
+
+
+def _with_body(responses: DataFrame) -> DataFrame:
+    return with_document(spread_if_few_files(responses, "response_id"), "body", F.col("response_body"))

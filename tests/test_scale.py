@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.grouping import with_group_totals
 from sluiceway.operators.ordering import number_rows, sort_evenly
+from sluiceway.operators.placement import broadcast_if_small
 from sluiceway.operators.running import sum_before, with_running
 from sluiceway.queries import people, topics, warehouse
 from sluiceway.session import overridden
@@ -80,16 +81,23 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, run, tmp_path
     assert state.customMetrics["numDroppedDuplicateRows"] < ROWS / 100
 
 
+def test_only_a_lookup_that_measures_small_is_broadcast(spark, skewed, capsys):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for size, is_broadcast in ((10, True), (1000, False)):
+            skewed.join(broadcast_if_small(spark.range(size), max_bytes=1000), "id").explain()
+            assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_reports_scan_only_what_they_need(plan_of):
     assert "ReadSchema: struct<date_of_birth:string>" in plan_of(people.people_age_histogram)
     assert "EqualTo(sex,Male)" in plan_of(people.people_men_over_30)
     assert "msg_value" not in plan_of(topics.topic_offset_audit)
-    assert "LessThanOrEqual(msg_offset" in plan_of(topics.stream_take_n)
 
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of(warehouse.top_words)
     assert "row_number(), 20, Partial" in plan_of(warehouse.top_words_per_corpus)
+    assert "10, Partial" in plan_of(topics.stream_take_n)
 
 
 def test_a_payload_is_parsed_once_and_without_python(plan_of):
