@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from datetime import date
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,12 @@ def run_sql(spark: SparkSession, query: str, integers: Sequence[str] = (), texts
     return spark.sql(query, args={**numbers, **dict(map(name_and_value, texts))})
 
 
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query, such as `series.clean_series`, over a folder of the standard input tables."""
+    module, _, query = name.partition(".")
+    return getattr(import_module(f"sluiceway.queries.{module}"), query)(spark, data_dir)
+
+
 def build_people_models(spark: SparkSession, source: str, namespace: str, as_of: date | None = None) -> bool:
     """Publish the views of the loaded people and run all their tests; fail if any test fails."""
     return models.report(models.build_people_models(spark, source, namespace, as_of))
@@ -89,6 +96,7 @@ COMMANDS: dict[str, Job] = {
     "check-models": check_models,
     "profile-columns": profiling.profile_text,
     # Reports
+    "query": run_query,
     "fill-template": residents.sentences,
     "job-titles": people.job_title_summary,
     "identity-groups": people.identity_groups,
@@ -109,6 +117,7 @@ COMMANDS: dict[str, Job] = {
     "update-users": users.update_users,
     "delete-users": users.delete_users,
     "apply-requests": users.apply_requests,
+    "push-requests": users.push_requests,
     "change-history": changes.history,
     "seed-followed-users": users.seed_followed_table,
     "follow-requests": users.follow_requests,
@@ -126,6 +135,7 @@ COMMANDS: dict[str, Job] = {
     "publish-men-over": people_streams.publish_men_over,
     "publish-avro-users": avro_users.publish_users,
     # Streams
+    "show-text": message_logs.show_text,
     "consume-text": message_logs.consume_text,
     "consume-people": people_streams.consume_to_csv,
     "consume-key-values": key_values.copy_to_csv,

@@ -26,12 +26,22 @@ log = logging.getLogger(__name__)
 SENDER = ("topic", "msg_key")
 
 
-def consume_text(run: StreamRun, topic: Topic, output_path: str, offsets_path: str) -> None:
-    """Store and show every message as a string, flagging payloads that are not UTF-8 in `bad_bytes`."""
-    messages = run.subscribe(topic)
+def as_text(messages: DataFrame) -> DataFrame:
+    """Each payload as the string `message`, which is null with `bad_bytes` set if it is not UTF-8."""
     text = utf8_text(F.col("msg_value"))
     bad_bytes = F.col("msg_value").isNotNull() & text.isNull()
-    rows = messages.select("partition_no", "msg_offset", "msg_key", text.alias("message"), bad_bytes.alias("bad_bytes"))
+    return messages.select("partition_no", "msg_offset", "msg_key", text.alias("message"), bad_bytes.alias("bad_bytes"))
+
+
+def show_text(run: StreamRun, topic: Topic, per_batch: int = 20) -> None:
+    """Print the first messages of each batch as strings, and store nothing but the progress."""
+    run.feed(console=sinks.console(as_text(run.subscribe(topic)), per_batch))
+
+
+def consume_text(run: StreamRun, topic: Topic, output_path: str, offsets_path: str) -> None:
+    """Store every message as a string, show each batch, and keep the offsets reached."""
+    messages = run.subscribe(topic)
+    rows = as_text(messages)
     run.feed(
         files=sinks.parquet_files(rows, output_path),
         console=sinks.console(rows),

@@ -63,8 +63,8 @@ def age_histogram(people: DataFrame) -> DataFrame:
 def job_title_summary(people: DataFrame, age_bound: int = 30) -> DataFrame:
     """Head count, men over `age_bound`, and the range, mean and exact median of ages per job title.
 
-    Everything is derived from an age histogram per title, so a common title costs no more than a
-    rare one.
+    The people must be enriched. Everything is derived from an age histogram per title, so a common
+    title costs no more than a rare one.
     """
     men = f"men_over_{age_bound}"
     histogram = people.groupBy("job_title", "age").agg(

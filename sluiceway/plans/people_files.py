@@ -50,18 +50,19 @@ def store_enriched(spark: SparkSession, files: CsvFiles, parquet_path: str, as_o
 
 def run_etl(
     spark: SparkSession, files: CsvFiles, parquet_path: str, csv_path: str, table: str, as_of: date, age_bound: int = 30
-) -> None:
+) -> int:
     """Enrich the people files, store them as Parquet, as CSV and as a table, and show a summary.
 
-    Every output is replaced, so the job can be run again. The summary is read from the Parquet
-    folder, which spares parsing the files for each part of it.
+    Every output is replaced, so the job can be run again. The summary has the first ten people, the
+    first ten men over `age_bound` and the age histogram. Returns the number of people.
     """
     stored = store_enriched(spark, files, parquet_path, as_of)
     write_csv(stored, csv_path)
-    catalog.replace_table(read_export(spark, csv_path, stored.schema), table)
+    count = catalog.replace_table(read_export(spark, csv_path, stored.schema), table)
     stored.orderBy("idx").show(10)
     stored.where(people.is_man_over(age_bound)).orderBy("idx").show(10)
     people.age_histogram(stored).orderBy("age").show()
+    return count
 
 
 def quarantine_files(spark: SparkSession, files: CsvFiles, accepted_path: str, quarantine_path: str) -> LoadReport:

@@ -17,7 +17,7 @@ from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.json_records import json_pages
 from sluiceway.operators.ordering import number_rows
 from sluiceway.sources import catalog, storage
-from sluiceway.sources.databases import Database
+from sluiceway.sources.databases import IS_DELETED, Database
 from sluiceway.sources.merges import KEY_BUCKET, merge_by_key
 from sluiceway.sources.topics import watch_parquet
 from sluiceway.streaming import sinks
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 REQUEST_SCHEMA = "change_id bigint, op string, id bigint, full_name string, email string"
 
+# A delete outranks every edit, and a later edit an earlier one.
+_PRECEDENCE = (IS_DELETED, "last_change")
+
 
 def list_users(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """All users of a database table, highest id first, with their place from 1 as `list_no`."""
@@ -91,32 +94,29 @@ def apply_requests(requests: DataFrame, table: str) -> None:
     log.info("%s holds %d users after request %d", table, count, last_change)
 
 
+def push_requests(requests: DataFrame, database: Database, table: str) -> None:
+    """Apply the requested edits and deletes to a database table, sending one change per user."""
+    database.change(latest_per_key(_versions(requests), ["id"], _PRECEDENCE).drop("last_change"), table, "id")
+
+
 def seed_followed_table(users: DataFrame, table: str) -> None:
     """Create the table that `follow_requests` keeps current. Raises `ValueError` if it exists."""
     if users.sparkSession.catalog.tableExists(table):
         raise ValueError(f"{table} exists already")
-    unchanged = users.withColumns({"last_change": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)})
+    unchanged = users.withColumns({"last_change": F.lit(None).cast("bigint"), IS_DELETED: F.lit(False)})
     merge_by_key(table, unchanged, ["id"], lambda _, new: new.repartition("id"))
 
 
 def follow_requests(run: StreamRun, requests_path: str, table: str) -> None:
     """Merge the edits and deletes that arrive in a Parquet folder, even late or twice, into a seeded table.
 
-    A delete outranks every edit and leaves a blank marker row, so the user cannot come back.
+    A delete leaves a blank marker row, so the user cannot come back.
     """
-    requests = watch_parquet(run.spark, requests_path, REQUEST_SCHEMA)
-    is_delete = F.col("op") == changes.DELETE
-    versions = requests.where(F.col("op").isin(changes.EDIT, changes.DELETE) & F.col("id").isNotNull()).select(
-        "id",
-        F.when(~is_delete, F.col("full_name")).alias("full_name"),
-        F.when(~is_delete, F.col("email")).alias("email"),
-        F.col("change_id").alias("last_change"),
-        is_delete.alias("is_deleted"),
-    )
+    versions = _versions(watch_parquet(run.spark, requests_path, REQUEST_SCHEMA))
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = stored.withColumn("_stored", F.lit(True)).unionByName(new, allowMissingColumns=True)
-        latest = latest_per_key(both, ["id"], ["is_deleted", "last_change"], _known=F.bool_or("_stored"))
+        latest = latest_per_key(both, ["id"], _PRECEDENCE, _known=F.bool_or("_stored"))
         return latest.where("_known").select(stored.columns)
 
     run.feed(users=sinks.each_batch(versions, lambda batch: merge_by_key(table, batch, ["id"], combine)))
@@ -124,7 +124,19 @@ def follow_requests(run: StreamRun, requests_path: str, table: str) -> None:
 
 def followed_users(spark: SparkSession, table: str) -> DataFrame:
     """The users that are left in a table kept by `follow_requests`, each with its `last_change`."""
-    return catalog.read_table(spark, table).where(~F.col("is_deleted")).drop("is_deleted", KEY_BUCKET)
+    return catalog.read_table(spark, table).where(~F.col(IS_DELETED)).drop(IS_DELETED, KEY_BUCKET)
+
+
+def _versions(requests: DataFrame) -> DataFrame:
+    """The state in which each edit or delete would leave its user."""
+    is_delete = F.col("op") == changes.DELETE
+    return requests.where(F.col("op").isin(changes.EDIT, changes.DELETE) & F.col("id").isNotNull()).select(
+        "id",
+        F.when(~is_delete, F.col("full_name")).alias("full_name"),
+        F.when(~is_delete, F.col("email")).alias("email"),
+        F.col("change_id").alias("last_change"),
+        is_delete.alias(IS_DELETED),
+    )
 
 
 def _last_id(users: DataFrame, state: dict[str, int]) -> int:

@@ -106,6 +106,17 @@ def users_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 USERS_DELETE_SQL = "SELECT * FROM app_users ANTI JOIN (SELECT id FROM user_changes WHERE op = 'delete') USING (id)"
 
 
+def users_push_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table of a database after all requested edits and deletes were pushed to it at once."""
+    with workspace(spark, data_dir) as work:
+        database, table = work.input_in_database("app_users")
+        users.push_requests(work.input("user_changes"), database, table)
+        return database.read(spark, table, key="id")
+
+
+USERS_PUSH_TO_DATABASE_SQL = f"{USERS_UPDATE_SQL} WHERE id IN (SELECT id FROM ({USERS_DELETE_SQL}))"
+
+
 def users_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after the whole log of adds, edits and deletes, as if they ran in order."""
     return _users_after(users.apply_requests, spark, data_dir, "user_changes")

@@ -20,10 +20,11 @@ from sluiceway.sources import storage
 
 ROWS_PER_PART = 100_000
 
-DIALECT = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+# Unless told otherwise, the parser takes NUL for the character that escapes escapes, and drops it.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 # Without a name of its own for damaged lines, Spark claims any column called _corrupt_record.
 READ_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "_sluiceway_damaged_line"}
-WRITE_OPTIONS = {
+_WRITE_OPTIONS = {
     **DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -46,7 +47,7 @@ class CsvFiles:
     `multiline` allows line breaks inside quoted cells. Each file is then read by one task, so use
     it for folders of moderate files and leave it off for single large ones. `in_parts` marks the
     layout of `write_lines`, in which each file is a folder of headed parts. `types` declares the
-    SQL types of columns that `by_name` should not leave as text.
+    SQL types of columns that are not to stay text; a cell that misfits its type is null.
     """
 
     path: str
@@ -55,27 +56,28 @@ class CsvFiles:
     types: Mapping[str, str] = field(default_factory=dict)
 
     def by_name(self, spark: SparkSession, origin: bool = False) -> DataFrame:
-        """All cells under the header's names; those that are empty or misfit their type are null.
+        """All cells under the header's names; empty ones are null.
 
         Fails on a missing input, and on files whose headers disagree. `origin` adds the columns
         `SPLIT` and `ROW`.
         """
         reader = spark.read.options(**self._options(), enforceSchema=False)
         names = reader.csv(self.path, recursiveFileLookup=self.in_parts).columns
-        cells = self._select(reader.csv(self.path, self._schema(names), recursiveFileLookup=False), names, origin)
-        return cells.withColumns({name: named(name).try_cast(kind) for name, kind in self.types.items()})
+        cells = reader.csv(self.path, self._schema(names), recursiveFileLookup=False)
+        return self._typed(self._select(cells, names, origin))
 
     def by_position(self, spark: SparkSession, names: Sequence[str], origin: bool = False) -> DataFrame:
-        """The leading cells as text under `names`, whatever the headers say.
+        """The leading cells under `names`, whatever the headers say.
 
         Blank lines are skipped, empty and absent cells are null, and further cells are ignored.
         """
-        return self._select(spark.read.options(**self._options()).csv(self.path, self._schema(names)), names, origin)
+        cells = spark.read.options(**self._options()).csv(self.path, self._schema(names))
+        return self._typed(self._select(cells, names, origin))
 
     def watch(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """`by_position` as a stream of the files that arrive, with the column `FILE` first."""
         rows = spark.readStream.options(**self._options()).csv(self.path, self._schema(names))
-        return rows.select(self._split()[0], *map(named, names))
+        return self._typed(rows.select(self._split()[0], *map(named, names)))
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """Every line as `line_text`, headers and blank ones included, with `SPLIT` and `ROW`."""
@@ -88,6 +90,9 @@ class CsvFiles:
         openings = self.lines(spark).where((F.col("_part") == 0) & (F.col("_block") == 0))
         return openings.groupBy(F.col(FILE).alias("file_name")).agg(F.min_by("line_text", ROW).alias("line_text"))
 
+    def _typed(self, cells: DataFrame) -> DataFrame:
+        return cells.withColumns({name: named(name).try_cast(kind) for name, kind in self.types.items()})
+
     def _options(self) -> dict[str, str | bool]:
         return {**READ_OPTIONS, "header": True, "multiLine": self.multiline}
 
@@ -109,9 +114,15 @@ class CsvFiles:
         return rows.select(*map(named, names), *position)
 
 
+def write_options(rows: DataFrame) -> dict[str, str]:
+    """The options for writing `rows`. A lone column is quoted, or its empty cells would be blank lines."""
+    return {**_WRITE_OPTIONS, "quoteAll": str(len(rows.columns) == 1)}
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> int:
     """Write a folder of CSV parts and return the number of rows. Null is written as an empty cell."""
-    return storage.write_counted(rows, lambda writer: writer.options(**WRITE_OPTIONS).csv(path, mode, header=header))
+    options = write_options(rows)
+    return storage.write_counted(rows, lambda writer: writer.options(**options).csv(path, mode, header=header))
 
 
 def write_csv_if_any(rows: DataFrame, path: str) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -12,6 +12,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.functions.text import named
 from sluiceway.sources import catalog
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 # The Spark settings that hold a database login, which keeps it out of URLs. Spark hides the password in logs.
 LOGIN_SETTINGS = {"user": "spark.sluiceway.jdbc.user", "password": "spark.sluiceway.jdbc.password"}
 
+IS_DELETED = "is_deleted"
+
 _STAGING_ATTEMPTS = 3
 
 
@@ -31,6 +34,12 @@ class Database(Protocol):
     def append(self, rows: DataFrame, table: str) -> int:
         """Add all rows by column name or none, creating the table if absent; return their number."""
 
+    def change(self, changes: DataFrame, table: str, key: str) -> None:
+        """Apply all changes or none; those for unknown keys do nothing.
+
+        There is one change per key, with all of the table's columns and the flag `IS_DELETED`.
+        """
+
 
 @dataclass(frozen=True)
 class CatalogDatabase:
@@ -47,6 +56,13 @@ class CatalogDatabase:
         catalog.create_namespace(rows.sparkSession, self.namespace)
         return catalog.append_to_table(rows, f"{self.namespace}.{table}")
 
+    def change(self, changes: DataFrame, table: str, key: str) -> None:
+        """Write the changed table beside the old one and switch to it."""
+        stored = self.read(changes.sparkSession, table)
+        updated = changes.where(~changes[IS_DELETED]).drop(IS_DELETED).join(stored, key, "left_semi")
+        changed = stored.join(changes, key, "left_anti").unionByName(updated)
+        catalog.replace_table(changed.select(*map(named, stored.columns)), f"{self.namespace}.{table}")
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -79,25 +95,40 @@ class JdbcDatabase:
         return spark.read.jdbc(self.url, _table_name(table), predicates=predicates, properties=options)
 
     def append(self, rows: DataFrame, table: str) -> int:
-        """Add the rows in one transaction.
-
-        Spark's tasks commit one by one, and one that is retried after its commit writes twice. They
-        therefore fill a staging table, which is checked against the row count and then copied by a
-        single statement inside the database.
-        """
+        """Add the rows in one transaction."""
         columns = ", ".join(map(_identifier, rows.columns))
-        count = rows.count()
         self._write(rows.limit(0), table)
+        return self._stage_and_run(
+            rows, table, lambda staging: f"INSERT INTO {_table_name(table)} ({columns}) SELECT {columns} FROM {staging}"
+        )
+
+    def change(self, changes: DataFrame, table: str, key: str) -> None:
+        """Update and delete the rows in one transaction. Only the changes travel, not the table."""
+        values = [_identifier(name) for name in changes.columns if name not in (key, IS_DELETED)]
+        actions = (
+            f"ON t.{_identifier(key)} = s.{_identifier(key)} "
+            f"WHEN MATCHED AND s.{_identifier(IS_DELETED)} THEN DELETE "
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = s.{name}' for name in values)}"
+        )
+        self._stage_and_run(
+            changes, table, lambda staging: f"MERGE INTO {_table_name(table)} t USING {staging} s {actions}"
+        )
+
+    def _stage_and_run(self, rows: DataFrame, table: str, statement_on: Callable[[str], str]) -> int:
+        """Put the rows into a staging table, run a single statement on it, and return their number.
+
+        Spark's tasks commit one by one, and one that is retried after its commit writes twice. So
+        the staging table is used only if it has the right number of rows.
+        """
+        count = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
-            self._write(rows.limit(0), staging)
+            self._write(rows.limit(0), staging, "errorifexists")
             try:
                 self._write(rows, staging)
                 with self._statement(rows.sparkSession) as statement:
                     if _integers(statement, f"SELECT COUNT(*) FROM {_table_name(staging)}") == [count]:
-                        statement.execute(
-                            f"INSERT INTO {_table_name(table)} ({columns}) SELECT {columns} FROM {_table_name(staging)}"
-                        )
+                        statement.execute(statement_on(_table_name(staging)))
                         return count
             finally:
                 with self._statement(rows.sparkSession) as statement:
@@ -120,9 +151,9 @@ class JdbcDatabase:
         above = self._cuts(statement, table, column, f"{column} BETWEEN {middle + 1} AND {high}")
         return [*below, middle, *above]
 
-    def _write(self, rows: DataFrame, table: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         options = {"batchsize": "10000", "numPartitions": str(self.max_writers)}
-        rows.write.jdbc(self.url, _table_name(table), "append", {**options, **self.properties})
+        rows.write.jdbc(self.url, _table_name(table), mode, {**options, **self.properties})
 
     @contextmanager
     def _statement(self, spark: SparkSession) -> Iterator[Any]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -16,6 +17,8 @@ from sluiceway.functions.text import named, quoted
 from sluiceway.session import overridden
 from sluiceway.sources import catalog, storage
 
+log = logging.getLogger(__name__)
+
 _REBALANCING = {
     # Rebalancing is a part of adaptive execution, which stateful streams turn off for their batches.
     "spark.sql.adaptive.enabled": "true",
@@ -85,7 +88,9 @@ def touched_rows(table: str, changes: DataFrame, column: str) -> DataFrame:
 def _save_with(rows: DataFrame, column: str, value: Column, table: str) -> int:
     if column.lower() in map(str.lower, rows.columns):
         raise ValueError(f"the partition column would replace the source's own column {column}")
-    return save_partitioned(rows.withColumn(column, value), table, column)
+    count = save_partitioned(rows.withColumn(column, value), table, column)
+    log.info("copied %d rows into %s, partitioned by %s", count, table, column)
+    return count
 
 
 def _day_of(rows: DataFrame, column: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.sources import catalog, storage
-from sluiceway.sources.csv_files import WRITE_OPTIONS, read_export, write_csv
+from sluiceway.sources.csv_files import read_export, write_csv, write_options
 from sluiceway.sources.merges import merge_by_key, merge_by_partition
 from sluiceway.sources.topics import PARTITION, end_offsets
 
@@ -31,7 +31,7 @@ def parquet_files(rows: DataFrame, path: str, *partition_by: str) -> DataStreamW
 
 def csv_files(rows: DataFrame, path: str) -> DataStreamWriter:
     """Like `parquet_files`, for headerless CSV."""
-    return rows.writeStream.format("csv").options(**WRITE_OPTIONS, path=path)
+    return rows.writeStream.format("csv").options(**write_options(rows), path=path)
 
 
 def table_rows(rows: DataFrame, table: str, path: str) -> DataStreamWriter:
@@ -101,7 +101,7 @@ def read_fanned_out(spark: SparkSession, path: str) -> DataFrame:
 
 def console(rows: DataFrame, preview: int = 20) -> DataStreamWriter:
     """Print the first rows of each batch. Spark's own console sink would fetch the whole batch."""
-    return rows.writeStream.foreachBatch(lambda batch, _: batch.show(preview))
+    return rows.writeStream.foreachBatch(lambda batch, _: batch.show(preview, truncate=80))
 
 
 def offsets_reached(messages: DataFrame, path: str) -> DataStreamWriter:

@@ -90,6 +90,18 @@ def test_people_travel_through_a_topic(command, people_file, tmp_path):
     assert [part.read_text().splitlines() for part in files_in(tmp_path / "first")] == [[header, lines[0]]]
 
 
+def test_a_published_column_can_be_shown(command, standard_dir, tmp_path, capsys):
+    topic = f"{tmp_path}/log#subjects"
+    command("publish-text", rows=f"{standard_dir}/schema_versions.parquet", column="subject_name", topic=topic)
+    command("show-text", topic=topic, checkpoint=tmp_path / "checkpoint")
+    assert "users-value" in capsys.readouterr().out
+
+
+def test_a_ready_made_query_shows_its_result(command, standard_dir, capsys):
+    assert command("query", name="people.people_age_histogram", data_dir=standard_dir) == 0
+    assert "people_count" in capsys.readouterr().out
+
+
 def test_sql_parameters_are_bound_by_type(spark, command, tmp_path):
     query = "SELECT id, :note AS note FROM range(12) WHERE id >= :low"
     command("--save", str(tmp_path), "sql", query=query, integers="low=11", texts="note=it's")

@@ -2,8 +2,9 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.session import overridden, preferring
 from sluiceway.sources import catalog, partitions, storage, topics
-from sluiceway.sources.csv_files import CsvFiles, write_csv, write_lines
-from sluiceway.sources.databases import CatalogDatabase, embedded_database
+from sluiceway.sources.csv_files import CsvFiles, read_export, write_csv, write_lines
+from sluiceway.sources.databases import CatalogDatabase, JdbcDatabase, embedded_database
 from tests.helpers import assert_same_rows, failing, files_in, frame, tuples, utc
 from tests.odd_inputs import MAX, MIN, TEXTS
 
@@ -43,6 +44,16 @@ def test_other_csv_readers_get_the_written_cells(texts, tmp_path):
     assert_same_rows(rows, [(str(place), text or "") for place, text in enumerate(TEXTS)])
 
 
+@pytest.mark.parametrize("schema", ["only string", "left string, middle string, right string"])
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, schema):
+    chance, alphabet = random.Random(1), "a ,\"'\\#\t\r\n\x00\x1c\x85\u2028\ufeff🌿"
+    cells = ["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in range(5000)]
+    rows = [tuple(chance.choice(cells) for _ in schema.split(",")) for _ in cells]
+    write_csv(frame(spark, rows, schema), str(tmp_path))
+    assert_same_rows(read_export(spark, str(tmp_path), schema).fillna(""), rows)
+    assert_same_rows(CsvFiles(str(tmp_path), multiline=True).by_name(spark).fillna(""), rows)
+
+
 def test_files_of_other_csv_writers_are_read(spark, tmp_path):
     cells = [("007", 'say "hi", Jo'), (" padded ", "back\\slash\\")]
     with (tmp_path / "export.csv").open("w", newline="", encoding="utf-8-sig") as lines:
@@ -51,6 +62,12 @@ def test_files_of_other_csv_writers_are_read(spark, tmp_path):
     assert (read.columns, tuples(read)) == (["a.b", "User Id"], cells)
 
 
+def test_a_cell_that_misfits_its_declared_type_spares_its_row(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("any,names\n007,2024-02-29\nseven,2023-02-29\n")
+    files = CsvFiles(str(tmp_path), types={"id": "int", "day": "date"})
+    assert tuples(files.by_position(spark, ["id", "day"])) == [(7, date(2024, 2, 29)), (None, None)]
+
+
 def test_files_whose_headers_disagree_are_not_mixed(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
@@ -124,6 +141,24 @@ def test_a_failed_database_load_adds_nothing(spark, database):
     assert tuples(database.read(spark, "loads")) == [(0,)]
 
 
+def test_a_database_applies_changes_to_known_keys_only(spark, database):
+    database.append(frame(spark, [("a", 1), ("b", 2), ("c", 3)], "text string, id bigint"), "changed")
+    changes = [(1, None, False), (2, None, True), (9, "unknown", False)]
+    database.change(frame(spark, changes, "id bigint, text string, is_deleted boolean"), "changed", "id")
+    assert_same_rows(database.read(spark, "changed"), [(None, 1), ("c", 3)])
+
+
+def test_rows_that_were_staged_twice_are_staged_again(spark, derby, monkeypatch):
+    write, rows, repeats = JdbcDatabase._write, spark.range(5), iter([2, 1])
+
+    def write_like_a_retried_task(database, written, *arguments):
+        for _ in range(next(repeats) if written is rows else 1):
+            write(database, written, *arguments)
+
+    monkeypatch.setattr(JdbcDatabase, "_write", write_like_a_retried_task)
+    assert derby.append(rows, "retried") == derby.read(spark, "retried").count() == 5
+
+
 def test_uneven_keys_are_read_in_even_tasks(spark, derby):
     keys = [(key,) for key in (None, MIN, MAX, *range(200))]
     derby.append(frame(spark, keys, "id bigint"), "uneven")
