@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from sluiceway.cli.commands import COMMANDS
 from sluiceway.cli.options import add_options, job_arguments, name_and_value
-from sluiceway.session import build_session, tuned_for_many_files
+from sluiceway.session import build_session, tuned
 from sluiceway.sources.storage import write_parquet
 
 
@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sluiceway").setLevel(logging.INFO)
     spark, job = build_session(options.master, dict(options.conf)), COMMANDS[options.command]
-    with tuned_for_many_files(spark):
+    with tuned(spark):
         result = job(**job_arguments(spark, job, options))
         if isinstance(result, DataFrame) and options.save:
             write_parquet(result, options.save)

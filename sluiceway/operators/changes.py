@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
-from sluiceway.operators.grouping import latest_per_key
+from sluiceway.operators.grouping import busiest_keys, latest_per_key
 from sluiceway.operators.ordering import number_rows
 from sluiceway.operators.running import next_position, sum_before, with_running
 
@@ -104,6 +104,7 @@ def history(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
         table.unionByName(requests.distinct(), allowMissingColumns=True),
         [key],
         change_id,
+        hot_keys=busiest_keys(requests, [key]),
         _earlier=sum_before(F.lit(1)),
         _stored=sum_before(change_id.isNull().cast("int")),
         _deletes=sum_before(is_delete.cast("int")),

@@ -28,6 +28,15 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], measure: str, ties: Se
     return rows.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= k)
 
 
+def busiest_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with the most rows, marked for broadcasting.
+
+    They are as many as a shuffle has tasks, so no other key holds more than one task's share.
+    """
+    counted = rows.groupBy(*map(named, keys)).agg(F.count("*").alias("_rows"))
+    return F.broadcast(top_k(counted, "_rows", keys, shuffle_partitions(rows.sparkSession)).drop("_rows"))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The whole row with the highest `order` for each key, null being lowest, plus any `aggregates`.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.session import shuffle_partitions
+from sluiceway.sources.storage import estimated_bytes
 
 BROADCAST_BYTES = 32 * 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -19,10 +20,10 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
-def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle rows that are each costly to handle by their unique `key`, unless their files spread them already.
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows that are each costly to handle by their unique `key`, if their scan would leave cores idle.
 
     A Parquet row group is read by one task, however much work its rows are.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    return rows if len(rows.inputFiles()) >= tasks else rows.repartition(tasks, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
 
-# No window is longer than 2**16 rows, and even a short range of positions is cut into 2**6 blocks.
+# No window is longer than 2**16 rows, and even a short range of positions is cut into 2**10 blocks.
 _WINDOW_BITS = 16
-_SPREAD_BITS = 6
+_SPREAD_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -48,23 +48,29 @@ def next_position(position: Column) -> RunningTotal:
     return RunningTotal(position, F.min, lambda own, window: F.lead(own).over(window), F.coalesce)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], position: Column, **totals: RunningTotal) -> DataFrame:
+def with_running(
+    rows: DataFrame, keys: Sequence[str], position: Column, hot_keys: DataFrame | None = None, **totals: RunningTotal
+) -> DataFrame:
     """Add `totals` over the rows of the same key, ordered by the integer `position`.
 
     Positions must be unique within a key and may have any gaps. Null is a key, and the first
     position. The rows are read more than once, so they must not change meanwhile.
+
+    Where most keys are small, subtotals are nearly as many as rows. Then pass `busiest_keys` as
+    `hot_keys`, and all others get a plain window.
     """
+    # Unlike its fields, a struct equals itself in a join even where they are null.
+    key = (F.struct(*map(named, keys)) if keys else F.lit(0)).alias("_key")
+    values = [total.value.alias(name) for name, total in totals.items()]
+    placed = rows.select("*", key, position.cast("bigint").alias("_position"), *values)
     low, high = rows.agg(F.min(position), F.max(position)).first()
-    placed = rows.withColumns(
-        {
-            # Unlike its fields, a struct equals itself in a join even where they are null.
-            "_key": F.struct(*map(named, keys)) if keys else F.lit(0),
-            "_position": position.cast("bigint"),
-            **{name: total.value for name, total in totals.items()},
-        }
-    )
     span_bits = 0 if low is None else (high - low).bit_length()
-    return _by_blocks(placed, span_bits, totals).select(*map(named, rows.columns), *totals)
+    if hot_keys is None:
+        totalled = _by_blocks(placed, span_bits, totals)
+    else:
+        hot, cold = (placed.join(hot_keys.select(key), "_key", how) for how in ("left_semi", "left_anti"))
+        totalled = _by_blocks(hot, span_bits, totals).unionByName(_along(cold, "_key", totals))
+    return totalled.select(*map(named, rows.columns), *totals)
 
 
 def _by_blocks(rows: DataFrame, span_bits: int, totals: Mapping[str, RunningTotal]) -> DataFrame:

@@ -16,7 +16,7 @@ from sluiceway.operators import changes
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.json_records import widen, with_document
-from sluiceway.operators.placement import spread_if_few_files
+from sluiceway.operators.placement import spread_if_small
 from sluiceway.plans.users import rewrite
 from sluiceway.sources import storage
 from sluiceway.sources.csv_files import write_csv
@@ -126,4 +126,4 @@ def _items(responses: DataFrame, elements: Column) -> DataFrame:
 
 
 def _with_body(responses: DataFrame) -> DataFrame:
-    return with_document(spread_if_few_files(responses, "response_id"), "body", F.col("response_body"))
+    return with_document(spread_if_small(responses, "response_id"), "body", F.col("response_body"))

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.session import tuned_for_many_files
+from sluiceway.session import tuned
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles, write_csv, write_lines
 from sluiceway.sources.databases import CatalogDatabase, Database, embedded_database, open_database
@@ -155,6 +155,6 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace]:
-    """A new workspace, with the session tuned for its files while the job runs."""
-    with tuned_for_many_files(spark):
+    """A new workspace, with the session tuned while the job runs."""
+    with tuned(spark):
         yield Workspace(spark, data_dir)

@@ -45,17 +45,26 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractCont
     return overridden(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
 
 
-def tuned_for_many_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for landing folders and partitioned tables, which have many files of uneven size."""
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings that suit these jobs, wherever the session's owner has chosen none."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores if is_local(spark) else max(2 * cores, shuffle_partitions(spark))
     settings = {
-        # Spark counts 4 MB for opening a file, and so leaves all the large ones to a few tasks.
+        # Stream state and key buckets keep the number of partitions that they started with.
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Spark would start a task for every single folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        # It also counts 4 MB for opening a file, and so leaves all the large ones to a few tasks.
         "spark.sql.files.openCostInBytes": "512k",
-        # It would also start a task for every single folder that it lists.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
     }
     return preferring(spark, settings)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

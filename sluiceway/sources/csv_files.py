@@ -16,9 +16,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sluiceway.functions.csv_cells import has_open_quote, is_blank
 from sluiceway.functions.numbers import floor_div
 from sluiceway.functions.text import named
+from sluiceway.session import shuffle_partitions
 from sluiceway.sources import storage
 
-ROWS_PER_PART = 100_000
+_MIN_PART_LINES, _MAX_PART_LINES = 5_000, 1_000_000
 
 # Unless told otherwise, the parser takes NUL for the character that escapes escapes, and drops it.
 DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -136,15 +137,19 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str, header
     return reader.csv(path, schema, header=header)
 
 
-def write_lines(lines: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART) -> CsvFiles:
+def write_lines(lines: DataFrame, path: str, part_lines: int | None = None) -> CsvFiles:
     """Restore CSV files from a table of `file_name`, `line_no` and `line_text`, adding them to `path`.
 
     Each file becomes a folder of parts that all start with its header, so that a large file is
-    neither written nor read by a single task.
+    neither written nor read by a single task. Unless `part_lines` says how long they are, each task
+    gets a few.
     """
+    if part_lines is None:
+        even_share = lines.count() // (4 * shuffle_partitions(lines.sparkSession))
+        part_lines = min(max(even_share, _MIN_PART_LINES), _MAX_PART_LINES)
     part = ("file_name", "part_no")
     is_header = F.col("line_no") == 1
-    lines = lines.withColumn("part_no", floor_div(F.greatest("line_no", F.lit(0)), rows_per_part))
+    lines = lines.withColumn("part_no", floor_div(F.greatest("line_no", F.lit(0)), part_lines))
     headers = (
         lines.withColumn("part_no", F.explode(F.array("part_no", F.lit(0))))
         .groupBy(*part)

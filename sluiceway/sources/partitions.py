@@ -14,17 +14,13 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 from sluiceway.functions.dates import utc_day
 from sluiceway.functions.numbers import range_bucket
 from sluiceway.functions.text import named, quoted
-from sluiceway.session import overridden
+from sluiceway.session import overridden, shuffle_partitions
 from sluiceway.sources import catalog, storage
 
 log = logging.getLogger(__name__)
 
-_REBALANCING = {
-    # Rebalancing is a part of adaptive execution, which stateful streams turn off for their batches.
-    "spark.sql.adaptive.enabled": "true",
-    # Opening a file costs the same however small it is, so many small partitions still need all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
+# The least and the most shuffled bytes that a writing task gets.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**20, 2**27
 
 
 def copy_by_day(spark: SparkSession, source: str, target: str, time_column: str, day_column: str = "day") -> int:
@@ -72,7 +68,15 @@ def save_partitioned(rows: DataFrame, table: str, column: str, mode: str = "erro
 @contextmanager
 def balanced_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
     """The rows arranged for writing few, full files per partition. A large partition still gets many tasks."""
-    with overridden(rows.sparkSession, _REBALANCING):
+    even_share = storage.estimated_bytes(rows) // shuffle_partitions(rows.sparkSession)
+    settings = {
+        # Rebalancing is a part of adaptive execution, which stateful streams turn off for their batches.
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(even_share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)),
+        # Opening a file costs the same however small it is, so many small partitions still need all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    with overridden(rows.sparkSession, settings):
         yield rows.hint("rebalance", quoted(column))
 
 

@@ -198,6 +198,8 @@ def watch_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet folder, or a single file, as a stream of the files that are or arrive there."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

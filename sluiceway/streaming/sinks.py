@@ -1,7 +1,8 @@
 """Outputs for `StreamRun.feed`.
 
 Spark runs a batch again if it stopped before recording it. Every sink that stores rows is built so
-that such a replay changes nothing.
+that such a replay changes nothing. Batches are told apart by their number, so a new checkpoint needs
+new outputs.
 """
 
 from __future__ import annotations

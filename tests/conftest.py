@@ -11,6 +11,9 @@ from sluiceway.streaming.runs import StreamRun
 from tests.helpers import write_inputs
 from tests.odd_inputs import odd_inputs
 
+# Small jobs are over before the JVM's second compiler pays off.
+QUICK_JVM = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         # No result may depend on the session's zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        # Small jobs are over before the JVM's second compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
         "spark.driver.memory": "4g",
     }
     # Tasks get a second attempt, as they do on a cluster.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators import changes, clustering, components, messages, profiling, quality, sessions
 from sluiceway.operators.columns import with_normalized_names
+from sluiceway.operators.grouping import busiest_keys
 from sluiceway.operators.json_records import widen
 from sluiceway.operators.ordering import number_in_file_order, number_rows
 from sluiceway.operators.running import max_before, next_position, sum_before, with_running
@@ -20,8 +21,8 @@ from tests.odd_inputs import MAX, MIN
 @pytest.mark.parametrize(("low", "high"), [(0, 40), (-(10**6), 10**6), (0, 2**40), (MIN, MAX)])
 def test_running_totals_equal_a_plain_loop_over_any_span(spark, low, high):
     chance, rows, expected = random.Random(high), [], []
-    for key in ("a", None):
-        drawn = {low, high, *range(10, 30), *(chance.randint(low, high) for _ in range(150))}
+    for key, size in [("a", 150), (None, 150), *((name, 1) for name in "bcdefghijk")]:
+        drawn = {low, high, *range(10, 30), *(chance.randint(low, high) for _ in range(size))}
         positions = [None, *sorted(drawn)]
         values = [chance.choice([None, chance.randrange(-50, 500)]) for _ in positions]
         for place, (position, value) in enumerate(zip(positions, values)):
@@ -31,7 +32,8 @@ def test_running_totals_equal_a_plain_loop_over_any_span(spark, low, high):
     position, value = F.col("position"), F.col("value")
     totals = {"total": sum_before(value), "top": max_before(value), "next": next_position(position)}
     shuffled = frame(spark, chance.sample(rows, len(rows)), "key string, position bigint, value bigint")
-    assert_same_rows(with_running(shuffled, ["key"], position, **totals), expected)
+    for hot_keys in (None, busiest_keys(shuffled, ["key"])):
+        assert_same_rows(with_running(shuffled, ["key"], position, hot_keys, **totals), expected)
 
 
 def test_rows_are_numbered_without_gaps(spark):

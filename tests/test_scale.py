@@ -65,8 +65,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, operator):
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, namespace, tmp_path):
-    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
-        save_partitioned(spark.range(ROWS).withColumn("day", F.sign("id").cast("int")), f"{namespace}.days", "day")
+    rows = spark.range(ROWS).selectExpr("sha2(string(id), 512) AS text", "int(sign(id)) AS day")
+    save_partitioned(rows, f"{namespace}.days", "day")
     assert len(files_in(tmp_path / "tables" / "days" / "day=1")) >= 4
 
 

@@ -78,7 +78,7 @@ def test_files_whose_headers_disagree_are_not_mixed(spark, tmp_path):
 def test_a_long_file_is_landed_in_headed_parts(spark, tmp_path):
     lines = [("lång.csv", 1, "cell"), *(("lång.csv", number, str(number)) for number in range(2, 35))]
     table = frame(spark, lines, "file_name string, line_no bigint, line_text string")
-    files = write_lines(table, str(tmp_path), rows_per_part=10)
+    files = write_lines(table, str(tmp_path), part_lines=10)
     assert [part.read_text().split()[0] for part in files_in(tmp_path)] == ["cell"] * 4
     assert tuples(files.headers(spark)) == [("lång.csv", "cell")]
     assert_same_rows(files.by_name(spark), [(text,) for *_, text in lines[1:]])
@@ -178,6 +178,11 @@ def test_offsets_go_on_across_sends_and_a_repeated_send_adds_nothing(spark, tmp_
     assert [int(row["msg_value"]) for row in received.collect()] == list(range(100))
 
 
+def test_a_missing_log_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        topics.FolderTopic(str(tmp_path / "mistyped")).subscribe(spark)
+
+
 def test_kafka_is_asked_for_stored_offsets_and_reliable_sends():
     topic = topics.open_topic("kafka://broker.example:9092#people")
     assert topic.consumer_options()["startingOffsets"] == "earliest"
