@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.operators.grouping import latest_per_key
+from sluiceway.operators.placement import in_few_tasks
 from sluiceway.operators.running import max_before, sum_before, with_running
 from sluiceway.sources.topics import MESSAGE_ID, PARTITION
 
@@ -77,7 +78,7 @@ def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     counters = max(4096, math.ceil(16 / share))
     leaders = F.call_function("approx_top_k", F.col("msg_key"), F.lit(math.ceil(2 / share)), F.lit(counters))
     return (
-        messages.where(F.col("msg_key").isNotNull())
+        in_few_tasks(messages.where(F.col("msg_key").isNotNull()))
         .groupBy("topic")
         .agg(leaders.alias("leaders"), F.count("*").alias("topic_rows"))
         .select("topic", F.inline("leaders").alias("msg_key", "estimated_rows"), "topic_rows")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.session import shuffle_partitions
 from sluiceway.sources.storage import estimated_bytes
 
 BROADCAST_BYTES = 32 * 2**20
@@ -27,3 +28,12 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Scan the rows in a number of tasks that follows the cluster's size and not the data's.
+
+    Use it where each task hands a bulky partial result, such as a sketch, to a single merger.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(2 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -11,6 +11,7 @@ from sluiceway.functions.dates import to_iso_date
 from sluiceway.functions.numbers import to_integer, to_number
 from sluiceway.functions.text import MISSING_MARKERS, named, null_if_missing
 from sluiceway.operators.grouping import most_frequent
+from sluiceway.operators.placement import in_few_tasks
 
 # The types that text can be read as, narrowest first.
 _READERS = {"bigint": to_integer, "double": to_number, "date": to_iso_date}
@@ -93,7 +94,7 @@ def estimate_distinct(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     # Sketches skip empty text, but not its hash.
     sketches = (
-        rows.where(F.col(value).isNotNull())
+        in_few_tasks(rows.where(F.col(value).isNotNull()))
         .groupBy(key)
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64(value), _SKETCH_BITS).alias("sketch"))
     )

@@ -15,7 +15,7 @@ from sluiceway.functions.numbers import to_integer
 from sluiceway.functions.text import normalized_name, null_if_empty
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.ordering import number_in_file_order, sort_evenly
-from sluiceway.operators.placement import broadcast_if_small
+from sluiceway.operators.placement import broadcast_if_small, in_few_tasks
 from sluiceway.plans import people
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import FILE, CsvFiles, read_export, write_csv
@@ -59,8 +59,8 @@ def run_etl(
     stored = store_enriched(spark, files, parquet_path, as_of)
     write_csv(stored, csv_path)
     count = catalog.replace_table(read_export(spark, csv_path, stored.schema), table)
-    stored.orderBy("idx").show(10)
-    stored.where(people.is_man_over(age_bound)).orderBy("idx").show(10)
+    for shown in (stored, stored.where(people.is_man_over(age_bound))):
+        in_few_tasks(shown).orderBy("idx").show(10)
     people.age_histogram(stored).orderBy("age").show()
     return count
 

@@ -16,6 +16,7 @@ from sluiceway.functions.numbers import to_number
 from sluiceway.functions.text import MISSING_MARKERS, named, null_if_missing
 from sluiceway.operators.columns import with_column_once, with_normalized_names
 from sluiceway.operators.grouping import latest_per_key
+from sluiceway.operators.placement import in_few_tasks
 from sluiceway.plans.csv_loads import export_and_load
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles
@@ -118,7 +119,7 @@ def quantiles_by_unit(cells: DataFrame, percents: Sequence[int] = (1, 25, 50, 75
     estimates = F.percentile_approx("data_value", [percent / 100 for percent in percents], 10_000)
     estimates = F.map_from_arrays(F.lit(list(percents)), estimates)
     return (
-        usable(cells)
+        in_few_tasks(usable(cells))
         .groupBy("units")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
         .select("*", F.explode("estimates").alias("percent_no", "quantile_value"))

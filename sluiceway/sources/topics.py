@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ MESSAGE_ID = (*PARTITION, "msg_offset")
 # A message's key is computed from its row, a constant, or absent.
 Key = Column | str | None
 
+# Where a stream begins; a mapping gives the first offset of each partition.
+Start = Literal["earliest", "latest"] | Mapping[int, int]
+
+KAFKA_FORMAT = "kafka"
+
 # Producer settings under which Kafka keeps a partition's order and drops its own resends.
 _RELIABLE_PRODUCER = {
     "kafka.acks": "all",
@@ -44,8 +49,11 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
 
-    def subscribe(self, spark: SparkSession, offsets: Mapping[int, int] | None = None) -> DataFrame:
-        """The messages as a stream, from the given offset of each partition or else the earliest."""
+    def subscribe(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
+        """The messages as a stream."""
+
+    def end(self, spark: SparkSession) -> Start:
+        """A start behind the messages that are there now, which a restart of the stream does not move."""
 
     def send(
         self, rows: DataFrame, value: Column, key: Key = None, order: Sequence[str] = (), send_id: str | None = None
@@ -69,14 +77,18 @@ class FolderTopic:
         """All messages that are there now."""
         return self._own(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True))
 
-    def subscribe(self, spark: SparkSession, offsets: Mapping[int, int] | None = None) -> DataFrame:
-        """The messages as a stream, from the given offset of each partition or else the earliest."""
+    def subscribe(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
+        """The messages as a stream, file by file. A partition that `start` leaves out is read whole."""
         messages = self._own(watch_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch))
-        if not offsets:
+        if start == "earliest":
             return messages
-        starts = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string,bigint>")
-        start = starts[F.col("partition_no").cast("string")]
-        return messages.where(F.coalesce(F.col("msg_offset") >= start, F.lit(True)))
+        offsets = json.dumps(self.end(spark) if start == "latest" else dict(start))
+        first_offset = F.from_json(F.lit(offsets), "map<string,bigint>")[F.col("partition_no").cast("string")]
+        return messages.where(F.coalesce(F.col("msg_offset") >= first_offset, F.lit(True)))
+
+    def end(self, spark: SparkSession) -> dict[int, int]:
+        """The offset behind the last message in each partition."""
+        return end_offsets(self.read(spark))
 
     def send(
         self, rows: DataFrame, value: Column, key: Key = None, order: Sequence[str] = (), send_id: str | None = None
@@ -94,7 +106,7 @@ class FolderTopic:
         draft, final = f"{self.path}/_draft-{attempt}", f"{self.path}/send-{label}"
         if storage.exists(spark, final):
             return 0
-        ends = end_offsets(self.read(spark)) if storage.exists(spark, self.path) else {}
+        ends = self.end(spark) if storage.exists(spark, self.path) else {}
         rows = rows.withColumn("_key", F.lit(key).cast("string"))
         if order:
             # The task number comes last so that equal rows can be divided among the sorted ranges.
@@ -129,11 +141,15 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
-        return from_kafka_records(spark.read.load(format="kafka", **self.consumer_options()))
+        return _from_kafka(spark.read.load(format=KAFKA_FORMAT, **self._consumer_options()))
 
-    def subscribe(self, spark: SparkSession, offsets: Mapping[int, int] | None = None) -> DataFrame:
-        """The messages as a stream. If `offsets` are given, Kafka wants one for every partition."""
-        return from_kafka_records(spark.readStream.load(format="kafka", **self.consumer_options(offsets)))
+    def subscribe(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
+        """The messages as a stream. If `start` gives offsets, Kafka wants one for every partition."""
+        return _from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **self._consumer_options(start)))
+
+    def end(self, spark: SparkSession) -> Start:
+        """The connector asks the brokers for the offsets and keeps them in the stream's checkpoint."""
+        return "latest"
 
     def send(
         self, rows: DataFrame, value: Column, key: Key = None, order: Sequence[str] = (), send_id: str | None = None
@@ -144,20 +160,18 @@ class KafkaTopic:
         retried task from sending again. A broker only keeps the order of one producer, so with
         `order` each key is sent by one task.
         """
-        records = to_kafka_records(rows, value, key, order)
-        options = self.producer_options()
-        return storage.write_counted(records, lambda writer: writer.save(None, "kafka", "append", **options))
-
-    def consumer_options(self, offsets: Mapping[int, int] | None = None) -> dict[str, str]:
-        """The connector's options for reading."""
-        start = json.dumps({self.name: dict(offsets)}) if offsets else "earliest"
-        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
+        rows = rows.withColumn("_key", F.lit(key).cast("string"))
+        if order:
+            rows = rows.repartition("_key").sortWithinPartitions("_key", *map(named, order))
+        records = rows.select(F.col("_key").alias("key"), value.cast("binary").alias("value"))
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_RELIABLE_PRODUCER, **self.options}
+        return storage.write_counted(records, lambda writer: writer.save(None, KAFKA_FORMAT, "append", **options))
+
+    def _consumer_options(self, start: Start = "earliest") -> dict[str, str]:
+        offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": offsets}
         return {**source, **self.options}
 
-    def producer_options(self) -> dict[str, str]:
-        """The connector's options for writing."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_RELIABLE_PRODUCER, **self.options}
-
 
 def open_topic(address: str) -> Topic:
     """The topic at `kafka://SERVERS#NAME` or `FOLDER#NAME`. A folder without a name stands for all its topics."""
@@ -169,26 +183,6 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(place.removeprefix("kafka://"), name)
 
 
-def to_kafka_records(rows: DataFrame, value: Column, key: Key, order: Sequence[str]) -> DataFrame:
-    """The Kafka connector's columns; with `order`, a key's records follow each other in one task."""
-    rows = rows.withColumn("_key", F.lit(key).cast("string"))
-    if order:
-        rows = rows.repartition("_key").sortWithinPartitions("_key", *map(named, order))
-    return rows.select(F.col("_key").alias("key"), value.cast("binary").alias("value"))
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The Kafka connector's columns as those of `MESSAGE_SCHEMA`."""
-    return records.select(
-        "topic",
-        F.col("partition").alias("partition_no"),
-        F.col("offset").alias("msg_offset"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").alias("msg_value"),
-        F.col("timestamp").alias("sent_at"),
-    )
-
-
 def end_offsets(messages: DataFrame) -> dict[int, int]:
     """The offset behind the last message in each partition of one topic."""
     return dict(messages.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect())
@@ -207,3 +201,14 @@ def watch_parquet(
     folder, slash, name = path.rstrip("/").rpartition("/")
     literal = re.sub(r"([][{},*?\\])", r"\\\1", name)
     return reader.parquet(f"{folder}{slash}{{{literal}}}")
+
+
+def _from_kafka(records: DataFrame) -> DataFrame:
+    return records.select(
+        "topic",
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("sent_at"),
+    )

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sluiceway.sources import storage
-from sluiceway.sources.topics import Topic, end_offsets
+from sluiceway.sources.topics import Start, Topic
 
 
 @dataclass(frozen=True)
@@ -25,16 +23,16 @@ class StreamRun:
     spark: SparkSession
     checkpoint: str
     every: str | None = None
-    start: Literal["earliest", "latest"] | Mapping[int, int] = "earliest"
+    start: Start = "earliest"
 
     def subscribe(self, topic: Topic) -> DataFrame:
         """The topic as a stream from `start`, which is pinned so that a restart cannot move it."""
         path = f"{self.checkpoint}/start.json"
-        offsets = storage.read_note(self.spark, path)
-        if offsets is None:
-            offsets = self._first_offsets(topic)
-            storage.write_note(self.spark, path, offsets)
-        return topic.subscribe(self.spark, {int(partition): offset for partition, offset in offsets.items()})
+        note = storage.read_note(self.spark, path)
+        if note is None:
+            note = {"start": topic.end(self.spark) if self.start == "latest" else self.start}
+            storage.write_note(self.spark, path, note)
+        return topic.subscribe(self.spark, note["start"])
 
     def feed(self, **outputs: DataStreamWriter) -> None:
         """Run the outputs side by side, each with its own progress, until all end or one fails."""
@@ -48,10 +46,3 @@ class StreamRun:
         finally:
             for query in running:
                 query.stop()
-
-    def _first_offsets(self, topic: Topic) -> dict[int, int]:
-        if self.start == "earliest":
-            return {}
-        if self.start == "latest":
-            return end_offsets(topic.read(self.spark))
-        return dict(self.start)

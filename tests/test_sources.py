@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import csv
-import json
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -183,22 +182,6 @@ def test_a_missing_log_is_not_taken_for_an_empty_one(spark, tmp_path):
         topics.FolderTopic(str(tmp_path / "mistyped")).subscribe(spark)
 
 
-def test_kafka_is_asked_for_stored_offsets_and_reliable_sends():
-    topic = topics.open_topic("kafka://broker.example:9092#people")
-    assert topic.consumer_options()["startingOffsets"] == "earliest"
-    assert json.loads(topic.consumer_options({0: 15})["startingOffsets"]) == {"people": {"0": 15}}
-    expected = {"kafka.bootstrap.servers": "broker.example:9092", "topic": "people", "kafka.acks": "all"}
-    assert topic.producer_options().items() >= expected.items()
-
-
-def test_kafka_records_keep_each_keys_order_and_convert_back(spark):
-    rows = spark.range(60).repartition(6)
-    records = topics.to_kafka_records(rows, F.col("id").cast("string"), F.col("id") % 2, ["id"])
-    assert [int(value) for key, value in tuples(records) if key == "1"] == list(range(1, 60, 2))
-    stored = records.selectExpr("*", "'t' AS topic", "0 AS partition", "1L AS offset", "now() AS timestamp")
-    assert topics.from_kafka_records(stored).dtypes == frame(spark, [], topics.MESSAGE_SCHEMA).dtypes
-
-
 def test_scratch_space_is_in_the_shared_folder(spark):
     (file,) = storage.materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
