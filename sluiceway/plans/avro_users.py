@@ -92,7 +92,7 @@ def consume_users(run: StreamRun, topic: Topic, registry: DataFrame, users_path:
         users_path: lambda batch: batch.where("fault IS NULL").drop("topic", "msg_value", "sent_at", "fault"),
         skipped_path: lambda batch: batch.where("fault IS NOT NULL").select(*messages.columns, "fault"),
     }
-    run.feed(users=sinks.fan_out(decode_users(messages, registry), outputs, warn))
+    run.feed(users=sinks.fan_out(_without_sound_payloads(decode_users(messages, registry)), outputs, warn))
 
 
 def upgrade_messages(
@@ -104,10 +104,10 @@ def upgrade_messages(
     go to `rejects_path`. Returns the others with their `old_schema_id` and `new_value`.
     """
     outcome = avro_records.reencode(messages.distinct(), registry, WriterSchema.registered(registry, subject, version))
-    outcome = storage.materialize(outcome.withColumnRenamed("schema_id", "old_schema_id"), "upgrade")
-    accepted = outcome.where("fault IS NULL").drop("fault")
+    outcome = storage.materialize(_without_sound_payloads(outcome), "upgrade")
+    accepted = outcome.where("fault IS NULL").drop("fault", "msg_value").withColumnRenamed("schema_id", "old_schema_id")
     rejected = storage.write_parquet(outcome.where("fault IS NOT NULL").drop("new_value"), rejects_path)
-    count = topic.send(accepted.drop("msg_value"), F.col("new_value"), F.col("msg_key"), ["partition_no", "msg_offset"])
+    count = topic.send(accepted, F.col("new_value"), F.col("msg_key"), ["partition_no", "msg_offset"])
     log.info("upgraded %d messages and set aside %d in %s", count, rejected, rejects_path)
     return accepted
 
@@ -124,3 +124,8 @@ def change_impact(candidates: DataFrame, registry: DataFrame, messages: DataFram
     )
     impact = breaking_fields(candidates, registry).join(stored, "schema_id", "left")
     return impact.drop("schema_id").fillna({"message_count": 0})
+
+
+def _without_sound_payloads(decoded: DataFrame) -> DataFrame:
+    """Only messages that are set aside need their bytes kept."""
+    return decoded.withColumn("msg_value", F.when(F.col("fault").isNotNull(), F.col("msg_value")))

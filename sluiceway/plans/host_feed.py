@@ -44,6 +44,9 @@ def route_messages(run: StreamRun, topic: Topic, readings_path: str, text_path:
     route = F.when(F.col("reading").isNotNull(), "reading").when(is_plain, "text").otherwise("dead")
     messages = run.subscribe(topic)
     routed = with_reading(messages).withColumn("message", utf8_text(F.col("msg_value"))).withColumn("route", route)
+    # The batch is cached, so each message keeps only the form that its route stores.
+    kept_on = {"message": "text", "msg_value": "dead"}
+    routed = routed.withColumns({name: F.when(F.col("route") == on, F.col(name)) for name, on in kept_on.items()})
     outputs = {
         readings_path: lambda batch: batch.where("route = 'reading'").select(*_ENVELOPE, "reading.*"),
         text_path: lambda batch: batch.where("route = 'text'").select(*_ENVELOPE, "message"),

@@ -15,7 +15,7 @@ from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.quality import Declaration, declared_tests, run_tests
 from sluiceway.plans import people
 from sluiceway.sources import catalog
-from sluiceway.sources.databases import Database
+from sluiceway.sources.databases import CatalogDatabase, Database
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +28,15 @@ TESTS: dict[str, Declaration] = {
 }
 
 
-def extract_table(spark: SparkSession, database: Database, source: str, target: str, key: str | None = None) -> int:
-    """Copy a database table into the catalog for views to build on, and return the number of rows.
+def extract_table(spark: SparkSession, database: Database, source: str, target: str, key: str | None = None) -> None:
+    """Make a database table available in the catalog as `target`, for views to build on.
 
-    `key` names an integer column by which the rows are read in parallel.
+    A table of another system is copied, in parallel by the integer column `key`.
     """
-    return catalog.replace_table(database.read(spark, source, key), target)
+    if isinstance(database, CatalogDatabase):
+        catalog.create_view(spark, target, f"TABLE {catalog.sql_name(f'{database.namespace}.{source}')}")
+    else:
+        catalog.replace_table(database.read(spark, source, key), target)
 
 
 def publish_calculate_age(spark: SparkSession, source: str, namespace: str, as_of: date | None = None) -> str:

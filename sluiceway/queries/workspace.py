@@ -127,8 +127,7 @@ class Workspace:
 
     def input_as_table(self, name: str) -> str:
         """The name of a table over an input's own files, for jobs that only read it."""
-        path = storage.qualified(self.spark, input_path(self.data_dir, name))
-        catalog.attach_table(self.spark, self.table(name), path, self.input(name).schema)
+        catalog.attach_table(self.spark, self.table(name), input_path(self.data_dir, name), self.input(name).schema)
         return self.table(name)
 
     def input_as_copy(self, name: str) -> str:

@@ -32,7 +32,7 @@ def sql_text(text: str) -> str:
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace, also called a dataset or database, unless it exists."""
-    place = f" LOCATION {sql_text(location)}" if location else ""
+    place = f" LOCATION {sql_text(storage.qualified(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(namespace)}{place}")
 
 
@@ -44,7 +44,8 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def attach_table(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
     """Give Parquet files a table name without copying them."""
-    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+    # The catalog would look for a relative path in the namespace's folder.
+    spark.catalog.createTable(table, path=storage.qualified(spark, path), source="parquet", schema=schema)
 
 
 def create_view(spark: SparkSession, view: str, query: str) -> None:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from sluiceway.plans import business_figures, message_logs, people_files, residents, series, user_api, users
 from sluiceway.queries.csv_files import PEOPLE_CSV_QUARANTINE_SQL, PEOPLE_ETL_SQL
+from sluiceway.queries.people import MODEL_CALCULATE_AGE_SQL, model_calculate_age
 from sluiceway.queries.series import SERIES_UPSERT_REVISIONS_SQL
-from sluiceway.queries.users import USERS_APPLY_CHANGES_SQL
+from sluiceway.queries.users import USERS_APPLY_CHANGES_SQL, USERS_PUSH_TO_DATABASE_SQL, users_push_to_database
 from sluiceway.queries.workspace import AS_OF, Workspace, instalments
 from sluiceway.sources import catalog
 from sluiceway.sources.csv_files import CsvFiles
@@ -54,6 +55,18 @@ def test_the_text_load_rejects_the_files_that_the_verdicts_foretell(spark, work)
     assert report.loaded == sum(lines for _, lines, reason in verdicts if not reason)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(model_calculate_age, MODEL_CALCULATE_AGE_SQL, id="model_calculate_age"),
+        pytest.param(users_push_to_database, USERS_PUSH_TO_DATABASE_SQL, id="users_push_to_database"),
+    ],
+)
+def test_the_catalog_stands_in_where_an_embedded_database_is_too_small(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr("sluiceway.queries.workspace.EMBEDDED_MAX_ROWS", 0)
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
 def test_an_export_is_replaced_only_if_someone_qualifies(spark, resident_files, tmp_path):
     output, rejects = tmp_path / "export", str(tmp_path / "rejects")
     assert residents.export_min_age(spark, resident_files, str(output), 20, rejects) == 1

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -83,6 +84,13 @@ def test_a_long_file_is_landed_in_headed_parts(spark, tmp_path):
     assert_same_rows(files.by_name(spark), [(text,) for *_, text in lines[1:]])
 
 
+def test_a_relative_path_means_the_same_to_tables_as_to_files(spark, namespace, tmp_path):
+    path, rows = os.path.relpath(tmp_path / "numbers"), spark.range(1)
+    storage.write_parquet(rows, path)
+    catalog.attach_table(spark, f"{namespace}.numbers", path, rows.schema)
+    assert tuples(spark.table(f"{namespace}.numbers")) == [(0,)]
+
+
 def test_a_table_can_be_replaced_from_itself_within_two_folders(spark, namespace, tmp_path):
     table = f"{namespace}.numbers"
     catalog.replace_table(spark.range(3, numPartitions=1), table, {"step": 0})
