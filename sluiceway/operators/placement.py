@@ -12,13 +12,17 @@ BROADCAST_BYTES = 32 * 2**20
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark the lookup side of a join for broadcasting if it measures at most `max_bytes` as JSON.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows measure at most `BROADCAST_BYTES` as JSON. This takes a pass over them."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark the lookup side of a join for broadcasting if it fits.
 
     A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:

@@ -14,10 +14,10 @@ from sluiceway.operators.json_records import widen, with_member_map
 from sluiceway.operators.messages import compact, first_messages
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import write_csv, write_csv_if_any
-from sluiceway.sources.merges import merge_by_partition
 from sluiceway.sources.partitions import save_partitioned, touched_rows
 from sluiceway.sources.topics import MESSAGE_ID, Topic
 from sluiceway.streaming import sinks
+from sluiceway.streaming.merges import merge_by_partition
 from sluiceway.streaming.runs import StreamRun
 from sluiceway.streaming.state import first_by_content, first_by_key, state_on_disk
 

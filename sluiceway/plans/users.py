@@ -18,9 +18,9 @@ from sluiceway.operators.json_records import json_pages
 from sluiceway.operators.ordering import number_rows
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.databases import IS_DELETED, Database
-from sluiceway.sources.merges import KEY_BUCKET, merge_by_key
 from sluiceway.sources.topics import watch_parquet
 from sluiceway.streaming import sinks
+from sluiceway.streaming.merges import KEY_BUCKET, merge_by_key
 from sluiceway.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)

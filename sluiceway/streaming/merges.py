@@ -7,12 +7,14 @@ whole application may not die even then, use `catalog.replace_table`, which swit
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named, quoted
+from sluiceway.operators.placement import fits_broadcast
 from sluiceway.session import overridden, shuffle_partitions
 from sluiceway.sources import catalog
 from sluiceway.sources.partitions import balanced_by, touched_rows
@@ -28,20 +30,17 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 def merge_by_partition(table: str, changes: DataFrame, column: str, combine: Combine) -> None:
     """Merge into a table partitioned by `column`, such as a day, creating it if absent."""
     _create(changes, table, column)
-
-    def store(rows: DataFrame) -> None:
-        with balanced_by(rows, column) as balanced:
-            _overwrite_partitions(balanced, table, column)
-
-    _merge(table, changes, column, combine, store)
+    with _stored_rows(table, changes, column) as stored:
+        with balanced_by(combine(changes.limit(0) if stored is None else stored, changes), column) as rows:
+            _overwrite_partitions(rows, table, column)
 
 
 def merge_by_key(table: str, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
     """Merge into a table partitioned by hash buckets of `keys`, creating it if absent.
 
     A new table gets one bucket per shuffle partition and keeps that number for good, as a key must
-    always be looked for in the same place. `combine` should group by `keys`: Spark shuffles by the
-    same hash, so each task then holds whole buckets and writes one file for each.
+    always be looked for in the same place. `combine` must treat each key by itself, and should group
+    by `keys`: Spark shuffles by the same hash, so each task then holds and writes whole buckets.
     """
     spark = changes.sparkSession
     declared = f"TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{shuffle_partitions(spark)}')"
@@ -49,18 +48,32 @@ def merge_by_key(table: str, changes: DataFrame, keys: Sequence[str], combine: C
     buckets = dict(spark.sql(f"SHOW TBLPROPERTIES {catalog.sql_name(table)}").collect()).get(_BUCKETS_PROPERTY)
     if buckets is None:
         raise ValueError(f"{table} is not partitioned by key bucket")
-    bucketed = changes.withColumn(KEY_BUCKET, F.pmod(F.hash(*map(named, keys)), F.lit(int(buckets))))
-    with overridden(spark, {"spark.sql.shuffle.partitions": buckets}):
-        _merge(table, bucketed, KEY_BUCKET, combine, lambda rows: _overwrite_partitions(rows, table, KEY_BUCKET))
-
-
-def _merge(table: str, changes: DataFrame, column: str, combine: Combine, store: Callable[[DataFrame], None]) -> None:
+    changes = changes.withColumn(KEY_BUCKET, F.pmod(F.hash(*map(named, keys)), F.lit(int(buckets))))
+    one_task_per_bucket = {"spark.sql.shuffle.partitions": buckets}
+    with overridden(spark, one_task_per_bucket), _stored_rows(table, changes, KEY_BUCKET) as stored:
+        rows = combine(changes.limit(0), changes) if stored is None else _combine_keys(stored, changes, keys, combine)
+        _overwrite_partitions(rows, table, KEY_BUCKET)
+
+
+def _combine_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str], combine: Combine) -> DataFrame:
+    """If the changes are few, the stored rows of all other keys are copied without a shuffle."""
+    key = F.struct(*map(named, keys))
+    changed = changes.select(key.alias("_changed"))
+    if not fits_broadcast(changed):
+        return combine(stored, changes)
+    others, own = (stored.join(F.broadcast(changed), key == F.col("_changed"), how) for how in ("anti", "semi"))
+    return others.unionByName(combine(own, changes))
+
+
+@contextmanager
+def _stored_rows(table: str, changes: DataFrame, column: str) -> Iterator[DataFrame | None]:
+    """The rows of the touched partitions, with `changes` cached meanwhile; None if the table is empty."""
     if not changes.sparkSession.sql(f"SHOW PARTITIONS {catalog.sql_name(table)}").head():
-        store(combine(changes.limit(0), changes))
+        yield None
         return
     changes.persist()
     try:
-        store(combine(touched_rows(table, changes, column), changes))
+        yield touched_rows(table, changes, column)
     finally:
         changes.unpersist()
 

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import read_export, write_csv, write_options
-from sluiceway.sources.merges import merge_by_key, merge_by_partition
 from sluiceway.sources.topics import PARTITION, end_offsets
+from sluiceway.streaming.merges import merge_by_key, merge_by_partition
 
 log = logging.getLogger(__name__)
 

@@ -81,10 +81,11 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, run, tmp_path
     assert state.customMetrics["numDroppedDuplicateRows"] < ROWS / 100
 
 
-def test_only_a_lookup_that_measures_small_is_broadcast(spark, skewed, capsys):
+def test_only_a_lookup_that_measures_small_is_broadcast(spark, skewed, capsys, monkeypatch):
+    monkeypatch.setattr("sluiceway.operators.placement.BROADCAST_BYTES", 1000)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for size, is_broadcast in ((10, True), (1000, False)):
-            skewed.join(broadcast_if_small(spark.range(size), max_bytes=1000), "id").explain()
+            skewed.join(broadcast_if_small(spark.range(size)), "id").explain()
             assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 

@@ -67,6 +67,12 @@ def stage(run, odd_dir, tmp_path, namespace) -> Rehearsal:
     return Rehearsal(run, odd_dir, tmp_path, namespace)
 
 
+@pytest.fixture(params=["small batches", "large batches"])
+def any_batch_size(request, monkeypatch) -> None:
+    if request.param == "large batches":
+        monkeypatch.setattr("sluiceway.operators.placement.BROADCAST_BYTES", 0)
+
+
 def test_people_reach_csv_and_the_count_log_once(spark, run, stage):
     counts = str(stage.folder / "counts")
     stage.play(lambda: people_streams.consume_to_csv(run, stage.topic("people_json"), stage.output, counts, echo=True))
@@ -91,7 +97,7 @@ def test_key_values_are_copied_once(spark, run, stage):
     stage.assert_result(read_export(spark, stage.output, key_values.CSV_SCHEMA, False), streams.KEY_VALUE_STREAM_SQL)
 
 
-def test_a_late_value_never_overwrites_a_newer_one(run, stage):
+def test_a_late_value_never_overwrites_a_newer_one(run, stage, any_batch_size):
     stage.play(lambda: key_values.keep_latest(run, stage.topic("key_values"), stage.table))
     stage.assert_result(stage.stored().select("item_key", "item_value", "sent_at"), streams.STREAM_KEY_VALUE_LATEST_SQL)
 
@@ -139,7 +145,7 @@ def test_avro_users_are_stored_or_skipped_once_and_warned_about(spark, run, stag
     assert handled == stage.topic("users_avro").read(spark).count()
 
 
-def test_requests_may_arrive_in_any_order(spark, run, stage):
+def test_requests_may_arrive_in_any_order(spark, run, stage, any_batch_size):
     users.seed_followed_table(read_input(spark, stage.data_dir, "app_users"), stage.table)
     stage.play(lambda: users.follow_requests(run, str(stage.inbox), stage.table), "user_changes")
     stage.assert_result(users.followed_users(spark, stage.table), STREAM_USER_CHANGES_MERGE_SQL)
