@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sluiceway.operators.grouping import SHARE, with_group_totals, with_share
+from sluiceway.operators.grouping import SHARE, top_k, with_group_totals, with_share
+from sluiceway.session import shuffle_partitions
 from sluiceway.sources.storage import materialize
 
 
@@ -54,13 +55,19 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
 def _members(rows: DataFrame, node: str, links: Sequence[Column]) -> DataFrame:
     """Each node that shares a value, with the `anchors` of those values and the lowest as its `anchor`."""
     values = rows.select(F.col(node).alias("node"), F.posexplode(F.array(*links)).alias("link", "value"))
-    values = values.dropna(subset="value").distinct()
-    ends = {"anchor": (F.min, F.col("node")), "last": (F.max, F.col("node"))}
+    values, same_value = values.dropna(subset="value"), ["link", "value"]
+    ends = values.groupBy(*same_value).agg(
+        F.min("node").alias("anchor"), F.max("node").alias("last"), F.count("*").alias("rows")
+    )
+    repeated = materialize(ends.where(F.col("rows") > 1), "values")
+    # With as many hot values as a shuffle has tasks, no other value holds more than one task's share.
+    hot = F.broadcast(top_k(repeated, "rows", same_value, shuffle_partitions(rows.sparkSession)))
+    anchored = values.join(hot, same_value).unionByName(values.join(hot, same_value, "anti").join(repeated, same_value))
+    per_link = [F.min(F.when(F.col("link") == link, F.col("anchor"))) for link in range(len(links))]
     members = (
-        with_group_totals(values, ["link", "value"], "node", **ends)
-        .where(F.col("anchor") < F.col("last"))
+        anchored.where(F.col("anchor") < F.col("last"))
         .groupBy("node")
-        .agg(F.collect_set("anchor").alias("anchors"), F.min("anchor").alias("anchor"))
+        .agg(F.array(*per_link).alias("anchors"), F.min("anchor").alias("anchor"))
     )
     return materialize(with_share(members, "node"), "members")
 
