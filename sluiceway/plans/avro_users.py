@@ -20,7 +20,9 @@ from sluiceway.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)
 
+# The registry subject of the user schemas, and the key under which all users are sent.
 SUBJECT = "users-value"
+MESSAGE_KEY = "user-id"
 
 # The fields that consumers read, and the types that a user record may have at all.
 USER_FIELDS = {"id": "string", "name": "string", "age": "long", "email": "string", "address": "string"}
@@ -34,7 +36,7 @@ def publish_users(
     topic: Topic,
     rejects_path: str,
     subject: str = SUBJECT,
-    key: str = "user-id",
+    key: str = MESSAGE_KEY,
     random_ids: bool = False,
 ) -> int:
     """Publish users as Avro messages under a registered version of their schema; return their number.

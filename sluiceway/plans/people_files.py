@@ -102,10 +102,10 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
         F.count_if(~is_header & ~is_blank(text)).alias("data_lines"),
         F.max(F.when(is_header, text).otherwise("")).alias("line_text"),
     )
-    return judge_headers(files).select("file_name", "data_lines", "reason")
+    return check_headers(files).select("file_name", "data_lines", "reason")
 
 
-def judge_headers(headers: DataFrame) -> DataFrame:
+def check_headers(headers: DataFrame) -> DataFrame:
     """Add the normalized `names` in each header's `line_text`, and the `reason` if it does not fit the text table."""
     names = F.col("names")
     reason = (
@@ -123,7 +123,7 @@ def load_as_text(spark: SparkSession, files: CsvFiles, database: Database, table
     A file whose normalized header is missing, names an unknown column or names one twice is left
     out whole and listed at `rejects_path`. The report counts loaded rows and rejected files.
     """
-    headers = storage.materialize(judge_headers(files.headers(spark)), "headers")
+    headers = storage.materialize(check_headers(files.headers(spark)), "headers")
     rejected = headers.dropna(subset="reason").select("file_name", "reason", F.col("line_text").alias("header"))
 
     places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in TEXT_TABLE_COLUMNS])

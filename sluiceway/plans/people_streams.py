@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 ENRICHED_LABELS = {**people.LABELS, "age": "Age"}
 
+# The one key under which the selected men are sent, which keeps them in a single order.
+MESSAGE_KEY = "sensor-1"
+
 # The columns of the headerless CSV that `consume_to_csv` writes.
 CSV_SCHEMA = (
     "partition_no int, msg_offset bigint, idx bigint, user_id string, first_name string, last_name string, "
@@ -47,7 +50,7 @@ def publish_men_over(
     topic: Topic,
     as_of: date,
     age_bound: int = 30,
-    key: str = "sensor-1",
+    key: str = MESSAGE_KEY,
 ) -> int:
     """Store all enriched people, then publish the men over `age_bound` as JSON in index order."""
     men = store_enriched(spark, files, parquet_path, as_of).where(people.is_man_over(age_bound))

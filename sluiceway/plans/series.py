@@ -23,7 +23,10 @@ from sluiceway.sources.csv_files import CsvFiles
 
 log = logging.getLogger(__name__)
 
+# What cleaning divides every value by.
 VALUE_DIVISOR = 100
+
+# The columns that identify one point of a series.
 POINT = ("series_reference", "time_period")
 
 # yyyy.MM with a month from 01 to 12.

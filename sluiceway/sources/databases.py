@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from typing import Any, Protocol
 
@@ -23,6 +24,8 @@ LOGIN_SETTINGS = {"user": "spark.sluiceway.jdbc.user", "password": "spark.sluice
 IS_DELETED = "is_deleted"
 
 _STAGING_ATTEMPTS = 3
+# Each of these tasks makes the database scan the whole table.
+_KEYLESS_READERS = 8
 
 
 class Database(Protocol):
@@ -77,22 +80,12 @@ class JdbcDatabase:
     max_writers: int = 32
 
     def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
-        """All rows of a table, read in parallel by ranges of `key`, or by one task without it."""
-        predicates = None
-        if key:
-            column = _identifier(key)
-            with self._statement(spark) as statement:
-                cuts = self._cuts(statement, _table_name(table), column, f"{column} IS NOT NULL")
-            if cuts:
-                predicates = [
-                    f"{column} IS NULL OR {column} <= {cuts[0]}",
-                    *(f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)),
-                    f"{column} > {cuts[-1]}",
-                ]
+        """All rows of a table, read in parallel by ranges of `key`, or without one by the length of their text."""
         # Derby stores Spark's strings as large objects, which it cannot compare.
         options = {"fetchsize": "10000", "pushDownPredicate": str(not self.url.startswith("jdbc:derby:"))}
-        options.update(self.properties)
-        return spark.read.jdbc(self.url, _table_name(table), predicates=predicates, properties=options)
+        load = partial(spark.read.jdbc, self.url, _table_name(table), properties={**options, **self.properties})
+        predicates = self._key_ranges(spark, table, key) if key else _length_classes(load())
+        return load(predicates=predicates or None)
 
     def append(self, rows: DataFrame, table: str) -> int:
         """Add the rows in one transaction."""
@@ -136,6 +129,15 @@ class JdbcDatabase:
             log.warning("a retried task wrote rows for %s twice; staging them again", table)
         raise RuntimeError(f"could not stage the rows for {table} exactly once")
 
+    def _key_ranges(self, spark: SparkSession, table: str, key: str) -> list[str]:
+        column = _identifier(key)
+        with self._statement(spark) as statement:
+            cuts = self._cuts(statement, _table_name(table), column, f"{column} IS NOT NULL")
+        if not cuts:
+            return []
+        inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+        return [f"{column} IS NULL OR {column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}"]
+
     def _cuts(self, statement: Any, table: str, column: str, condition: str) -> list[int]:
         """Key values that divide the rows into tasks.
 
@@ -174,10 +176,16 @@ def open_database(spark: SparkSession, address: str) -> Database:
     return JdbcDatabase(address, {name: value for name, value in login.items() if value is not None})
 
 
-def embedded_database(spark: SparkSession, folder: str, **options: int) -> JdbcDatabase:
+def embedded_database(spark: SparkSession, folder: str, rows_per_task: int = 10_000) -> JdbcDatabase:
     """A Derby database in a local folder, inside this JVM. Only a single-JVM session can use it."""
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return JdbcDatabase(f"jdbc:derby:{folder}/database;create=true", **options)
+    return JdbcDatabase(f"jdbc:derby:{folder}/database;create=true", rows_per_task=rows_per_task)
+
+
+def _length_classes(table: DataFrame) -> list[str]:
+    """Conditions that divide any table with text. SQL has no portable hash, but lengths spread well over a few."""
+    lengths = " + ".join(f"COALESCE(LENGTH({_identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string")
+    return [f"MOD({lengths}, {_KEYLESS_READERS}) = {rest}" for rest in range(_KEYLESS_READERS)] if lengths else []
 
 
 def _integers(statement: Any, query: str) -> list[int]:

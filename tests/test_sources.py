@@ -197,6 +197,13 @@ def test_uneven_keys_are_read_in_even_tasks(spark, derby):
     assert max(Counter(tuples(read.select(F.spark_partition_id()))).values()) <= 40
 
 
+def test_a_table_without_a_key_is_read_by_several_tasks(spark, derby, texts):
+    derby.append(texts, "keyless")
+    read = derby.read(spark, "keyless")
+    assert_same_rows(read, texts)
+    assert len(set(tuples(read.select(F.spark_partition_id())))) > 4
+
+
 def test_offsets_go_on_across_sends_and_a_repeated_send_adds_nothing(spark, tmp_path):
     topic, text = topics.FolderTopic(str(tmp_path), "numbers"), F.col("id").cast("string")
     assert topic.send(spark.range(50).repartition(5), text, "k", ["id"], "first") == 50
