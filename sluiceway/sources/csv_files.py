@@ -23,8 +23,13 @@ _MIN_PART_LINES, _MAX_PART_LINES = 5_000, 1_000_000
 
 # Unless told otherwise, the parser takes NUL for the character that escapes escapes, and drops it.
 DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-# Without a name of its own for damaged lines, Spark claims any column called _corrupt_record.
-READ_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "_sluiceway_damaged_line"}
+READ_OPTIONS = {
+    **DIALECT,
+    # Without a name of its own for damaged lines, Spark claims any column called _corrupt_record.
+    "columnNameOfCorruptRecord": "_sluiceway_damaged_line",
+    # A line with more cells fails the job, even where they would be ignored.
+    "maxColumns": "250000",
+}
 _WRITE_OPTIONS = {
     **DIALECT,
     "ignoreLeadingWhiteSpace": "false",
@@ -40,6 +45,9 @@ _WRITE_OPTIONS = {
 FILE, ROW = "_file", "_row"
 SPLIT = (FILE, "_part", "_block")
 
+# Ends the name of a folder of parts, so that no file name reads back as null or as an unfinished copy.
+_PARTS_SUFFIX = ".parts"
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -104,8 +112,8 @@ class CsvFiles:
     def _split(self) -> list[Column]:
         block = F.col("_metadata.file_block_start").alias("_block")
         if self.in_parts:
-            # Spark reads the folder of an empty name back as null.
-            return [F.coalesce("file_name", F.lit("")).alias(FILE), F.col("part_no").alias("_part"), block]
+            name = F.left("file_name", F.length("file_name") - len(_PARTS_SUFFIX))
+            return [name.alias(FILE), F.col("part_no").alias("_part"), block]
         # The path comes as a URI, in which a plus is not a space.
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         return [path.alias(FILE), F.lit(0).cast("bigint").alias("_part"), block]
@@ -149,7 +157,8 @@ def write_lines(lines: DataFrame, path: str, part_lines: int | None = None) -> C
         part_lines = min(max(even_share, _MIN_PART_LINES), _MAX_PART_LINES)
     part = ("file_name", "part_no")
     is_header = F.col("line_no") == 1
-    lines = lines.withColumn("part_no", floor_div(F.greatest("line_no", F.lit(0)), part_lines))
+    part_no = floor_div(F.greatest("line_no", F.lit(0)), part_lines)
+    lines = lines.withColumns({"file_name": F.concat("file_name", F.lit(_PARTS_SUFFIX)), "part_no": part_no})
     headers = (
         lines.withColumn("part_no", F.explode(F.array("part_no", F.lit(0))))
         .groupBy(*part)

@@ -83,10 +83,13 @@ def balanced_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
 def touched_rows(table: str, changes: DataFrame, column: str) -> DataFrame:
     """The table's rows in the partitions that `changes` fall into; no other partition is read.
 
-    One value per partition is fetched, which is no more than the catalog lists for the table.
+    The values, which must not be null, are fetched: one per partition, as the catalog lists them too.
     """
-    values = [row[0] for row in changes.select(named(column)).distinct().collect()]
-    return catalog.read_table(changes.sparkSession, table).where(named(column).isin(values))
+    # They travel as text, because Python's dates do not cover all of Spark's.
+    texts = changes.select(named(column)).distinct().select(named(column).cast("string")).collect()
+    kind = changes.schema[column].dataType.simpleString()
+    values = ", ".join(f"CAST({catalog.sql_text(text)} AS {kind})" for (text,) in texts)
+    return catalog.read_table(changes.sparkSession, table).where(f"{quoted(column)} IN ({values or 'NULL'})")
 
 
 def _save_with(rows: DataFrame, column: str, value: Column, table: str) -> int:

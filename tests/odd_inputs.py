@@ -93,6 +93,7 @@ def _people_csv() -> list[tuple]:
         "blank_header.csv": ["  ", sound, sound],
         "header_only.csv": [header],
         "": [header, sound],
+        "upload._COPYING_": [header, sound + "," * 30_000],
     }
     rows = [(name, number, line) for name, content in files.items() for number, line in enumerate(content, 1)]
     return [*rows, ("no_header.csv", 900_000, header), ("no_header.csv", 900_001, sound), ("plain.csv", 700_000, sound)]

@@ -130,6 +130,11 @@ def test_unusable_responses_are_listed_with_their_reason(spark, work):
     assert {response: reasons.get(response) for response in expected} == expected
 
 
+def test_the_archive_takes_days_of_any_age(spark, namespace):
+    ancient = frame(spark, [("t", 0, 0, None, None, utc("0001-01-01"))], MESSAGE_SCHEMA)
+    assert [message_logs.archive_by_day(ancient, f"{namespace}.archive") for _ in range(2)] == [1, 0]
+
+
 def test_the_archive_takes_each_message_once_and_leaves_other_days_alone(spark, namespace, tmp_path):
     table = f"{namespace}.archive"
     first, second, late = (("t", 0, offset, None, None, utc(f"2025-04-1{offset % 2}")) for offset in range(3))
