@@ -105,6 +105,7 @@ class _Cursors:
         self.is_sound = np.ones(len(payloads), bool)
 
     def read_field(self, field: Mapping[str, Any], as_kind: str) -> pa.Array:
+        """The next field of every payload, as structs of its `value` and `is_readable`."""
         everyone = np.ones_like(self.is_sound)
         branch = self.read_integers(everyone & isinstance(field["type"], list), 32)
         self.is_sound &= (branch >= 0) & (branch < len(branches_of(field)))
@@ -118,8 +119,10 @@ class _Cursors:
         return pa.StructArray.from_arrays([values, pc.or_(is_readable, values.is_valid())], ["value", "is_readable"])
 
     def read_primitives(self, chosen: np.ndarray, kind: str) -> pa.Array | None:
+        """Integers, or the text of strings and bytes. Other types are only skipped."""
         if kind in _FIXED_SIZES:
-            return self.skip(chosen * _FIXED_SIZES[kind])
+            self.skip(chosen * _FIXED_SIZES[kind])
+            return None
         if kind in _INTEGER_BITS:
             return pa.array(self.read_integers(chosen, _INTEGER_BITS[kind]))
         texts = _utf8(self.read_bytes(chosen))
@@ -143,6 +146,7 @@ class _Cursors:
         return (coded >> 1).astype(np.int64) ^ -(coded & 1).astype(np.int64)
 
     def read_bytes(self, chosen: np.ndarray) -> pa.Array:
+        """Contents that follow their length; empty where not chosen."""
         sizes = self.read_integers(chosen, 64)
         start = self.at
         self.skip(sizes)
@@ -152,6 +156,7 @@ class _Cursors:
         return pieces.take(np.arange(0, len(pieces), 2))
 
     def skip(self, sizes: np.ndarray) -> None:
+        """Move on, and mark the payloads that are too short for it as damaged."""
         self.is_sound &= (sizes >= 0) & (sizes <= self.end - self.at)
         self.at = self.at + np.where(self.is_sound, sizes, 0)
 

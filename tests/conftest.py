@@ -26,6 +26,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
         "spark.driver.memory": "4g",
+        # Let tests and streams share the code that Spark compiles for them.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     # Tasks get a second attempt, as they do on a cluster.
     session = build_session("local[*,2]", settings)
