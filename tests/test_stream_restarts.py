@@ -135,6 +135,24 @@ def test_late_messages_join_earlier_sessions(spark, run, stage):
     stage.assert_result(message_logs.read_sessions(spark, stage.table), streams.STREAM_SENDER_SESSIONS_SQL)
 
 
+def test_tables_follow_several_batches_of_one_run(spark, run, stage):
+    rows = input_rows(stage.data_dir, "topic_messages")
+    for part in range(3):
+        pq.write_table(arrow_table(rows[part::3], INPUTS["topic_messages"]), stage.inbox / f"{part}.parquet")
+
+    def file_by_file(name: str | None = None) -> FolderTopic:
+        return replace(stage.topic(name), files_per_batch=1)
+
+    people_streams.count_ages(run, file_by_file("people_json"), stage.table, AS_OF)
+    stage.assert_result(stage.stored(), streams.STREAM_AGE_HISTOGRAM_SQL)
+    key_values.keep_latest(run, file_by_file("key_values"), f"{stage.table}_latest")
+    latest = catalog.read_table(spark, f"{stage.table}_latest").select("item_key", "item_value", "sent_at")
+    stage.assert_result(latest, streams.STREAM_KEY_VALUE_LATEST_SQL)
+    message_logs.keep_sessions(run, file_by_file(), f"{stage.table}_bursts")
+    stage.assert_result(message_logs.read_sessions(spark, f"{stage.table}_bursts"), streams.STREAM_SENDER_SESSIONS_SQL)
+    assert len(list(Path(run.checkpoint).glob("*/commits/2"))) == 3
+
+
 def test_avro_users_are_stored_or_skipped_once_and_warned_about(spark, run, stage, caplog):
     registry, skipped = read_input(spark, stage.data_dir, "schema_versions"), str(stage.folder / "skipped")
     stage.play(lambda: avro_users.consume_users(run, stage.topic("users_avro"), registry, stage.output, skipped))
