@@ -48,30 +48,38 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not publish {draft} as {path}")
 
 
-def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
-    """Keep a few values, such as offsets, in a new JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
 
 
-def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """What `write_note` kept at `path`, or None if there is no such file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Keep a few values, such as offsets, in a new JSON file."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What `write_note` kept at `path`, or None if there is no such file."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared folder. It is removed when the application ends."""
     path = f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
