@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sluiceway.llm.workers import lists_by_row, with_rows
+
 MEMO_BYTES = 64 * 2**20
 _LAST_WHITE_SPACE = 0x3000
 
@@ -22,13 +24,13 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def cut(cls, texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
-        """Cut texts at the positions that `find_cuts` gives for their concatenated UTF-8 bytes."""
+    def cut(cls, texts: pa.Array, find_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Words:
+        """Cut texts at the positions that `find_cuts` gives for their concatenated UTF-8 bytes and bounds."""
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[find_cuts(data)] = is_edge[offsets] = True
+        is_edge[find_cuts(data, offsets)] = is_edge[offsets] = True
         edges = np.flatnonzero(is_edge).astype(np.int32)
         words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
         return cls(words.dictionary, words.indices.to_numpy(), np.searchsorted(edges, offsets))
@@ -36,13 +38,29 @@ class Words:
     @classmethod
     def at_spaces(cls, texts: pa.Array) -> Words:
         """Cut before each space or line feed that follows a visible character. Words keep the space before them."""
-        return cls.cut(texts, _first_spaces)
+        return cls.cut(texts, lambda data, _: _first_spaces(data))
 
     def expand(self, per_word: pa.ListArray) -> pa.ListArray:
         """For each text, its words' lists joined in order; `per_word` has one list per distinct word."""
         lists = per_word.take(self.index)
         return pa.ListArray.from_arrays(lists.offsets.take(self.bounds), lists.values)
 
+    def expand_distinct(self, per_word: pa.ListArray) -> pa.ListArray:
+        """Like `expand` for lists of nonnegative 32-bit numbers, but with each number once per text."""
+        numbers, rows = with_rows(self.expand(per_word))
+        pairs = np.sort(rows << 32 | numbers.to_numpy())
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        return lists_by_row(pairs.astype(np.int32), pairs >> 32, len(self.bounds) - 1)
+
+
+def distinct_terms(texts: pa.Array, terms_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each text, the distinct terms that `terms_of` gives for its words."""
+    words = Words.at_spaces(texts)
+    terms = terms_of(words.distinct)
+    coded = terms.values.dictionary_encode()
+    numbers = words.expand_distinct(pa.ListArray.from_arrays(terms.offsets, coded.indices))
+    return pa.ListArray.from_arrays(numbers.offsets, coded.dictionary.take(numbers.values))
+
 
 class WordMemo:
     """Remembers the list that a function gives for each word, in about `limit` bytes."""

@@ -79,3 +79,9 @@ def lists_by_row(values: np.ndarray | pa.Array, rows: np.ndarray, row_count: int
 def with_rows(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The values of all lists, and the row number of each."""
     return lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+
+
+def interleaved(arrays: list[pa.Array]) -> pa.Array:
+    """The first values of equally long arrays, then their second values, and so on."""
+    joined = pa.concat_arrays(arrays)
+    return joined.take(np.arange(len(joined)).reshape(len(arrays), -1).T.ravel())
