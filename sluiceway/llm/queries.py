@@ -2,18 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.llm import simhash, token_counts, token_files
-from sluiceway.llm.tables import read_documents, read_table, tokenizer_file
+from sluiceway.llm import (
+    domains,
+    embedding_dedup,
+    mixing,
+    pieces,
+    pii,
+    pivot_search,
+    quality,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from sluiceway.llm.pii_examples import made_up_examples
+from sluiceway.llm.pii_rules import CERTAIN
+from sluiceway.llm.tables import (
+    PIECE_MODEL,
+    is_held_out,
+    language_examples,
+    read_documents,
+    read_table,
+    tokenizer_file,
+    training_labels,
+)
 from sluiceway.llm.workers import whole_text
 from sluiceway.session import tuned
-from sluiceway.sources.storage import scratch_folder
+from sluiceway.sources.storage import materialize, scratch_folder
 
 CONTEXT_TOKENS = 1024
 
 
+def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all `spans` as text.
+
+    A span reads `kind:start:end`. The kinds of those that only the boosted trees found begin with `likely_`.
+    """
+
+    def listed(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            kind = F.when(span["certain"], span["kind"]).otherwise(F.concat(F.lit("likely_"), span["kind"]))
+            return F.concat_ws(":", kind, span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, entry), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("pii_spans", lambda span: span["certain"])
+    with tuned(spark):
+        detector = pii.fit_detector(made_up_examples(spark))
+    return pii.with_pii_spans(read_documents(spark, data_dir), detector).select(
+        "doc_id",
+        *[count(pattern.kind) for pattern in CERTAIN],
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group when 2 differing bits still link."""
     with tuned(spark):
@@ -30,6 +79,51 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's piece `ids`, their number, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    docs = read_documents(spark, data_dir).select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
+    with tuned(spark):
+        encoded = pieces.encode(docs, model)
+    is_intact = F.xxhash64(pieces.decoded(F.col("ids"), model)) == F.col("text_hash")
+    length = F.size("ids").cast("bigint")
+    return encoded.select("doc_id", "ids", length.alias("n_tokens"), is_intact.alias("round_trip"))
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language posteriors and rate, in a mixture as large as the corpus.
+
+    Languages and sources are weighted by the square roots of their sizes, and no rate exceeds 4.
+    """
+    docs = read_documents(spark, data_dir)
+    with tuned(spark):
+        scored = domains.with_posteriors(docs, domains.fit_domains(language_examples(docs)))
+        scored = materialize(scored.select("doc_id", "source", "n_tokens", "posteriors"), "classified")
+        rated = mixing.with_rates(scored, mixing.flattened_targets(scored, exponent=0.5), budget=1.0, max_rate=4.0)
+    return rated.withColumns(
+        {
+            "posteriors": F.to_json("posteriors"),
+            "expected_tokens": F.col("rate") * F.col("n_tokens"),
+            "copies": mixing.copies(),
+        }
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, when vectors of the same label link from a cosine of 0.93."""
+    with tuned(spark):
+        return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, from a model that has not seen the held-out labels."""
+    docs = read_documents(spark, data_dir)
+    with tuned(spark):
+        model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    scored = toxicity.with_toxicity(docs, model, threshold=0.5)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "offending")
+
+
 def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in bytes and in tokens, and whether it exceeds a context of 1,024 tokens."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
@@ -39,3 +133,21 @@ def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         token_counts.token_count().alias("n_tokens"),
         (token_counts.token_count() > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest fixed-point inner product."""
+    vector = pivot_search.fixed_point(F.col("embedding"), scale=256)
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
+    with tuned(spark):
+        return pivot_search.search(pivot_search.build_index(vectors), queries, k=5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, voted by labelled documents that are not held out; 0.3 is enough to pass."""
+    docs = read_documents(spark, data_dir)
+    with tuned(spark):
+        model = quality.fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    scored = quality.with_quality(docs, model, threshold=0.3)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")

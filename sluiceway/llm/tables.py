@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.llm.samples import labelled_sample
 from sluiceway.queries.workspace import input_path
 from sluiceway.sources.storage import estimated_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+PIECE_MODEL = "piece_bpe_32k.model"
 FOLDS = 5
 _BYTES_PER_CORE = 4 * 2**20
 
@@ -37,6 +39,11 @@ def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
+def language_examples(docs: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """A labelled table for the domain classifier: at most `max_rows` documents, with their `lang` as `label`."""
+    return labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), max_rows)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the local one that `TOKENIZER_DIR` names."""
     if folder:
