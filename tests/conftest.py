@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -38,8 +39,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def standard_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def standard_dir(tables_dir) -> str:
+    return str(tables_dir / "sf0.001")
 
 
 @pytest.fixture(scope="session")
