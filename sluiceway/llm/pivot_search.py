@@ -53,6 +53,14 @@ class Pivots:
     inner: np.ndarray
     outer: np.ndarray
 
+    def distances(self, queries: np.ndarray) -> np.ndarray:
+        """Each query's distance from each pivot."""
+        return _distances(np.pad(queries.astype(np.float64), ((0, 0), (0, 1))), self.points)
+
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and pivot, a score that none of the pivot's members exceeds."""
+        return _ceilings(queries, self.distances(queries), self.inner, self.outer, self.square)
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -147,13 +155,17 @@ def _shard_count(shards: list[int]) -> Column:
 
 
 def _fit_points(rows: DataFrame, count: int, dimensions: int, square: float, pivots: int) -> np.ndarray:
-    """A few steps of k-means on a bounded sample. Results do not depend on how good the pivots are."""
+    """Farthest-first points of a bounded sample, refined by k-means. Results do not depend on how good they are."""
     if not count:
         return np.zeros((0, dimensions + 1))
     size = _SAMPLE_PER_PIVOT * pivots
-    sample = rows.sample(min(1.0, 2 * size / count), seed=0).select("vector").limit(size).toArrow()
-    lifted = _lifted(matrix_of(sample["vector"]), square)
-    points = lifted[:: max(1, len(lifted) // pivots)][:pivots]
+    drawn = rows.sample(min(1.0, 2 * size / count), seed=0).orderBy(F.xxhash64("vec_id")).limit(size)
+    lifted = _lifted(matrix_of(drawn.toArrow()["vector"]), square)
+    chosen, gaps = [], np.full(len(lifted), np.inf)
+    for _ in range(pivots):
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, np.linalg.norm(lifted - lifted[chosen[-1]], axis=1))
+    points = lifted[chosen]
     for _ in range(_REFINEMENTS):
         nearest = _distances(lifted, points).argmin(axis=1)
         points = np.stack([lifted[nearest == pivot].mean(axis=0) for pivot in np.unique(nearest)])
@@ -174,11 +186,10 @@ def _route(batches: Iterator[pa.RecordBatch], pivots: Pivots, at_home: bool) ->
     for queries in parts:
         if not is_used.any():
             continue
-        vectors = matrix_of(queries["vector"]).astype(np.float64)
-        distances = _distances(np.pad(vectors, ((0, 0), (0, 1))), pivots.points)
+        vectors = matrix_of(queries["vector"])
+        distances = pivots.distances(vectors)
         home = np.where(is_used, distances, np.inf).argmin(axis=1)
-        ceilings = _ceilings(vectors, distances, pivots.inner, pivots.outer, pivots.square)
-        reachable = np.nonzero(ceilings >= queries["bar"].to_numpy()[:, None])
+        reachable = np.nonzero(pivots.ceilings(vectors) >= queries["bar"].to_numpy()[:, None])
         rows, visited = (np.arange(len(queries)), home) if at_home else reachable
         yield (
             queries.take(rows)
