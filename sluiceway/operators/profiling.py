@@ -50,6 +50,13 @@ def apply_types(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return cells.select(*[null_if_missing(named(name)).cast(types[name]).alias(name) for name in cells.columns])
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """The rows with each text column read as the type that `infer_types` finds; this takes a pass over them."""
+    texts = [named(name) for name, kind in rows.dtypes if kind == "string"]
+    found = infer_types(rows.select(texts)).collect() if texts else []
+    return rows.withColumns({name: null_if_missing(named(name)).cast(kind) for name, kind, _ in found})
+
+
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Null, empty and distinct counts, greatest length and commonest value of each text column."""
     value, count = F.col("value"), F.col("count")

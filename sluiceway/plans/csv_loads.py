@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.draws import random_timestamp, seed_or_new
 from sluiceway.operators.ordering import number_in_file_order
-from sluiceway.operators.profiling import apply_types, infer_types
+from sluiceway.operators.profiling import apply_types, infer_types, with_inferred_types
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles, read_export, write_csv
 
@@ -35,11 +35,21 @@ def export_and_load(rows: DataFrame, csv_path: str, dataset: str, table: str) ->
 
 
 def load_with_ids(
-    spark: SparkSession, files: CsvFiles, csv_path: str, dataset: str, table: str, seed: int | None = None
+    spark: SparkSession,
+    files: CsvFiles,
+    csv_path: str,
+    dataset: str,
+    table: str,
+    seed: int | None = None,
+    detect_types: bool = False,
 ) -> int:
-    """Give each row an `id` from 1 in file order and a random `created_date`, load and preview them."""
+    """Give each row an `id` from 1 in file order and a random `created_date`, load and preview them.
+
+    Columns without a declared type stay text, unless `detect_types` is set.
+    """
     created = random_timestamp(F.col("id"), seed_or_new(seed), CREATED_FROM, CREATED_UNTIL)
-    rows = number_in_file_order(files.by_name(spark, origin=True), "id").withColumn("created_date", created)
+    numbered = number_in_file_order(files.by_name(spark, origin=True), "id")
+    rows = (with_inferred_types(numbered) if detect_types else numbered).withColumn("created_date", created)
     count = export_and_load(rows, csv_path, dataset, table)
     spark.table(f"{dataset}.{table}").show(10)
     return count

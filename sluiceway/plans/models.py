@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +101,30 @@ def verdicts(
     return reduce(DataFrame.unionByName, map(of_model, models))
 
 
+def sql_verdicts(spark: SparkSession, namespace: str, tests: Mapping[str, str]) -> DataFrame:
+    """Run named queries that return the failing rows of a namespace's models and tables.
+
+    Each gives a row with `test_name`, `status`, `failures` and `error`. The status is `pass` without rows
+    and `fail` with any. It is `error`, with the reason, for a text that is no query or cannot run, which
+    stops no other test.
+    """
+
+    def verdict(name: str, query: str) -> dict[str, str | int]:
+        try:
+            # Only a query can be a subquery, so a test that is another statement is not run.
+            failures = spark.sql(f"SELECT 1 FROM (\n{query.strip().rstrip(';')}\n)").count()
+        except (PySparkException, Py4JJavaError) as fault:
+            reason = str(getattr(fault, "java_exception", fault)).strip().splitlines()[0]
+            log.warning("%s cannot run: %s", name, reason)
+            return {"test_name": name, "status": "error", "error": reason}
+        log.log(logging.WARNING if failures else logging.INFO, "%s: %d failures", name, failures)
+        return {"test_name": name, "status": "fail" if failures else "pass", "failures": failures}
+
+    columns = pa.schema({"test_name": pa.string(), "status": pa.string(), "failures": pa.int64(), "error": pa.string()})
+    with catalog.using_namespace(spark, namespace):
+        return spark.createDataFrame(pa.Table.from_pylist([verdict(*test) for test in tests.items()], columns))
+
+
 def report(test_verdicts: DataFrame) -> bool:
     """Log the failure count of each test in `verdicts` and say whether all passed."""
     results = test_verdicts.collect()

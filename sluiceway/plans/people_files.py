@@ -86,11 +86,13 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str)
         .when(cell["date_of_birth"].isNotNull() & to_iso_date(cell["date_of_birth"]).isNull(), "bad_date")
     )
     data_lines = lines.where((F.col("line_no") != 1) & ~is_blank(text))
-    checked = with_column_once(data_lines, "_cells", split_cells(text)).withColumn("reason", reason)
-    sound = checked.where(F.col("reason").isNull()).withColumns(cell).select("file_name", "line_no", *people.COLUMNS)
-    faulty = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
-    accepted = storage.write_parquet(people.typed(sound), accepted_path)
-    report = LoadReport(accepted, storage.write_parquet(faulty, quarantine_path))
+    judged = with_column_once(data_lines, "_cells", split_cells(text)).withColumn("reason", reason)
+    is_sound, place = F.col("reason").isNull(), ["file_name", "line_no"]
+    # Each line is split once, and cached in the form that its output needs.
+    with storage.cached(judged.withColumns({**cell, "line_text": F.when(~is_sound, text)}).drop("_cells")) as checked:
+        sound = people.typed(checked.where(is_sound).select(*place, *people.COLUMNS))
+        faulty = checked.where(~is_sound).select(*place, "reason", "line_text")
+        report = LoadReport(storage.write_parquet(sound, accepted_path), storage.write_parquet(faulty, quarantine_path))
     log.info("accepted %d lines and quarantined %d", report.loaded, report.rejected)
     return report
 

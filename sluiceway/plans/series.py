@@ -17,6 +17,7 @@ from sluiceway.functions.text import MISSING_MARKERS, named, null_if_missing
 from sluiceway.operators.columns import with_column_once, with_normalized_names
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.placement import in_few_tasks
+from sluiceway.operators.profiling import with_inferred_types
 from sluiceway.plans.csv_loads import export_and_load
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles
@@ -48,10 +49,20 @@ def clean(cells: DataFrame, required: Sequence[str] = POINT) -> DataFrame:
 
 
 def clean_and_load(
-    spark: SparkSession, files: CsvFiles, csv_path: str, dataset: str, table: str, required: Sequence[str] = POINT
+    spark: SparkSession,
+    files: CsvFiles,
+    csv_path: str,
+    dataset: str,
+    table: str,
+    required: Sequence[str] = POINT,
+    detect_types: bool = False,
 ) -> int:
-    """Clean a series CSV, write the result as CSV and load that into a table; return the rows kept."""
-    return export_and_load(clean(with_normalized_names(files.by_name(spark)), required), csv_path, dataset, table)
+    """Clean a series CSV, write the result as CSV and load that into a table; return the rows kept.
+
+    Other columns than the value stay text, unless they have a declared type or `detect_types` is set.
+    """
+    rows = clean(with_normalized_names(files.by_name(spark)), required)
+    return export_and_load(with_inferred_types(rows) if detect_types else rows, csv_path, dataset, table)
 
 
 def quarantine_rejects(cells: DataFrame, path: str) -> int:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.text import named
 from sluiceway.operators.columns import header_names
-from sluiceway.plans import people, people_files, residents
+from sluiceway.plans import people, people_files, residents, text_loads
 from sluiceway.queries import sql_parts as sql
 from sluiceway.queries.workspace import AS_OF, INPUTS, instalments, read_input, workspace
 from sluiceway.sources import storage
@@ -65,7 +68,7 @@ FROM (
 def load_people_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the people files by column name into an all-text database table, and read it."""
     with workspace(spark, data_dir) as work:
-        database, table = work.database_for("people_csv"), work.database_table("people")
+        database, table = work.database, work.database_table("people")
         people_files.load_as_text(spark, work.people_files(), database, table, work.path("rejected_files"))
         return database.read(spark, table).withColumnRenamed("index", "idx")
 
@@ -84,6 +87,43 @@ WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
 """
 
 
+def load_any_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the people files into one all-text table per set of header names, and read all those tables.
+
+    A row has its table's sorted names and its cells in that order, each joined by line feeds.
+    """
+
+    def read_back(table: text_loads.LoadedTable) -> DataFrame:
+        rows = work.database.read(spark, table.name)
+        cells = F.array_join(F.array(*map(named, rows.columns)), "\n", "")
+        return rows.select(F.lit("\n".join(table.headers)), cells)
+
+    with workspace(spark, data_dir) as work:
+        prefix, rejects = work.database_table("csv"), work.path("rejected_files")
+        tables = text_loads.load_by_header(spark, work.people_files(), work.database, prefix, rejects)
+        nothing = spark.range(0).select(F.lit("").alias("table_columns"), F.lit("").alias("row_cells"))
+        return reduce(DataFrame.union, map(read_back, tables), nothing)
+
+
+_UNMARKED_LINES = """(
+    SELECT * REPLACE (if(line_no = 1, regexp_replace(line_text, '^\\x{feff}', ''), line_text) AS line_text)
+    FROM people_csv
+)"""
+
+LOAD_ANY_CSV_SQL = f"""
+WITH accepted AS (
+    SELECT file_name, list_transform(cells, lambda cell: lower(trim(cell, ' '))) AS names
+    FROM {sql.with_cells(_UNMARKED_LINES)}
+    WHERE line_no = 1 AND NOT list_contains(names, '') AND list_unique(names) = len(names)
+)
+SELECT array_to_string(list_sort(names), chr(10)) AS table_columns,
+       array_to_string([coalesce(cells[list_position(names, name)], '') FOR name IN list_sort(names)], chr(10))
+           AS row_cells
+FROM {sql.PEOPLE_LINES} JOIN accepted USING (file_name)
+WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+"""
+
+
 def people_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a load by column name: each people file's data lines, and why it would be rejected, if so."""
     return people_files.file_verdicts(read_input(spark, data_dir, "people_csv"))

@@ -113,7 +113,7 @@ WHERE age IS NULL OR age < 0 OR age > 120
 def model_calculate_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the people from a database, publish and test the view with their ages, and read it."""
     with workspace(spark, data_dir) as work:
-        models.extract_table(spark, *work.input_in_database("people"), work.table("people"), key="idx")
+        models.extract_table(spark, *work.input_in_database("people", "idx"), work.table("people"), key="idx")
         view = models.publish_calculate_age(spark, work.table("people"), work.namespace, AS_OF)
         models.report(models.verdicts(spark, work.namespace, ["calculate_age"]))
         return spark.table(view)
@@ -168,3 +168,35 @@ FROM people
 WHERE user_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY idx DESC) = 1
 """
+
+
+# Data tests as a user would write them. The last shows how one that cannot run is reported.
+_WRITTEN_TESTS = {
+    "age_check": "SELECT * FROM calculate_age WHERE age IS NULL OR age NOT BETWEEN 0 AND 120",
+    "known_user": "SELECT * FROM user_changes ANTI JOIN app_users USING (id) WHERE id IS NOT NULL",
+    "unique_email": "SELECT email FROM app_users WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1",
+    "id_present": "SELECT * FROM app_users WHERE id IS NULL",
+    "broken": "SELECT no_such_column FROM app_users",
+}
+
+
+def check_sql_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the view with the people's ages, and run data tests that are written as SQL over it and the users."""
+    with workspace(spark, data_dir) as work:
+        models.publish_calculate_age(spark, work.input_as_table("people"), work.namespace, AS_OF)
+        for name in ("app_users", "user_changes"):
+            work.input_as_table(name)
+        return models.sql_verdicts(spark, work.namespace, _WRITTEN_TESTS).drop("error")
+
+
+CHECK_SQL_TESTS_SQL = f"""
+SELECT test_name, CASE WHEN failures > 0 THEN 'fail' WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status, failures
+FROM (
+    VALUES
+        ('age_check', (SELECT count(*) FROM people WHERE coalesce({_CALENDAR_AGE}, -1) NOT BETWEEN 0 AND 120)),
+        ('known_user', (SELECT count(id) FROM user_changes WHERE id NOT IN (SELECT id FROM app_users))),
+        ('unique_email', (SELECT count(*) FROM (SELECT 1 FROM app_users GROUP BY email HAVING count(email) > 1))),
+        ('id_present', (SELECT count(*) - count(id) FROM app_users)),
+        ('broken', NULL)
+) AS verdicts (test_name, failures)
+"""

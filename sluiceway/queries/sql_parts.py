@@ -75,6 +75,18 @@ def member_integer(document: str, name: str) -> str:
     return integer(f"CAST({member(document, name)} AS VARCHAR)", padded=False)
 
 
+def with_cells(lines: str) -> str:
+    """A table of `line_text` with the list of each line's `cells`."""
+    return f"""(
+        SELECT *, list_transform(
+            regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
+            lambda cell: CASE WHEN cell LIKE '"%'
+                THEN replace(regexp_replace(cell, '^"((?:[^"]|"")*)"?', '\\1'), '""', '"') ELSE cell END
+        ) AS cells
+        FROM {lines}
+    )"""
+
+
 # The messages with their payload as `text` if it is UTF-8, and as `doc` if that is one JSON object.
 MESSAGES = f"""(
     SELECT *, {strict_json("text", "OBJECT")} AS doc
@@ -82,14 +94,7 @@ MESSAGES = f"""(
 )"""
 
 # The lines of the people files with the list of their `cells`.
-PEOPLE_LINES = """(
-    SELECT *, list_transform(
-        regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
-        lambda cell: CASE WHEN cell LIKE '"%'
-            THEN replace(regexp_replace(cell, '^"((?:[^"]|"")*)"?', '\\1'), '""', '"') ELSE cell END
-    ) AS cells
-    FROM people_csv
-)"""
+PEOPLE_LINES = with_cells("people_csv")
 
 # The data lines of the people files as typed rows.
 PEOPLE_FILE_ROWS = f"""(

@@ -52,7 +52,7 @@ def _users_after(job: Callable[[DataFrame, str], object], spark: SparkSession, d
 def users_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users from a database table, numbered from the highest id down."""
     with workspace(spark, data_dir) as work:
-        return users.list_users(spark, *work.input_in_database("app_users"))
+        return users.list_users(spark, *work.input_in_database("app_users", "id"))
 
 
 USERS_LIST_SQL = "SELECT row_number() OVER (ORDER BY id DESC) AS list_no, * FROM app_users ORDER BY list_no"
@@ -109,7 +109,7 @@ USERS_DELETE_SQL = "SELECT * FROM app_users ANTI JOIN (SELECT id FROM user_chang
 def users_push_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table of a database after all requested edits and deletes were pushed to it at once."""
     with workspace(spark, data_dir) as work:
-        database, table = work.input_in_database("app_users")
+        database, table = work.input_in_database("app_users", "id")
         users.push_requests(work.input("user_changes"), database, table)
         return database.read(spark, table, key="id")
 

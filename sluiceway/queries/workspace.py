@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -19,11 +20,12 @@ from sluiceway.sources.databases import CatalogDatabase, Database, embedded_data
 from sluiceway.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from sluiceway.streaming.runs import StreamRun
 
+log = logging.getLogger(__name__)
+
 # The day on which the standard inputs were taken, and as of which ages are given.
 AS_OF = date(2025, 5, 8)
 
 JDBC_URL_SETTING = "spark.sluiceway.jdbc.url"
-EMBEDDED_MAX_ROWS = 100_000
 
 # Each input is a Parquet file or folder called <name>.parquet.
 INPUTS = {
@@ -100,17 +102,18 @@ class Workspace:
         """A table name inside the workspace."""
         return f"{self.namespace}.{name}"
 
-    def database_for(self, name: str) -> Database:
-        """A database that can hold an input: the one that `JDBC_URL_SETTING` names, if any.
+    @cached_property
+    def database(self) -> Database:
+        """The database that `JDBC_URL_SETTING` names or, without it, an embedded one.
 
-        Otherwise it is an embedded one, unless other JVMs would have to reach it or the input is too
-        large for one process. Then it is the workspace's namespace in the catalog.
+        Other JVMs cannot reach an embedded database, so a cluster without the setting gets a warning and
+        the workspace's namespace in the catalog.
         """
         if url := self.spark.conf.get(JDBC_URL_SETTING, None):
-            return open_database(spark, url)
-        is_one_jvm = re.fullmatch(r"local(\[.*\])?", self.spark.sparkContext.master) and self.root.startswith("file:")
-        if is_one_jvm and self.input(name).count() <= EMBEDDED_MAX_ROWS:
+            return open_database(self.spark, url)
+        if re.fullmatch(r"local(\[.*\])?", self.spark.sparkContext.master) and self.root.startswith("file:"):
             return embedded_database(self.spark, self.root.removeprefix("file:"))
+        log.warning("%s is not set, so tables of Spark's catalog stand in for the database", JDBC_URL_SETTING)
         return CatalogDatabase(self.namespace)
 
     def database_table(self, name: str) -> str:
@@ -145,11 +148,10 @@ class Workspace:
         """The files whose lines are in the input `people_csv`."""
         return write_lines(self.input("people_csv"), self.path("people_files"))
 
-    def input_in_database(self, name: str) -> tuple[Database, str]:
-        """A database, and the name of a table in it with a copy of an input."""
-        database, table = self.database_for(name), self.database_table(name)
-        database.append(self.input(name), table)
-        return database, table
+    def input_in_database(self, name: str, key: str) -> tuple[Database, str]:
+        """The database, and the name of a table in it with a copy of an input, indexed by `key`."""
+        self.database.append(self.input(name), self.database_table(name), key)
+        return self.database, self.database_table(name)
 
 
 @contextmanager

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -36,6 +37,17 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(namespace)}{place}")
 
 
+@contextmanager
+def using_namespace(spark: SparkSession, namespace: str) -> Iterator[None]:
+    """Inside the block, names without a namespace mean this one's tables and views."""
+    earlier = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(sql_name(namespace))
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(earlier)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The table's current rows, including those that a stream or another application wrote."""
     spark.catalog.refreshTable(table)

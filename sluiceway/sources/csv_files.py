@@ -19,6 +19,8 @@ from sluiceway.functions.text import named
 from sluiceway.session import shuffle_partitions
 from sluiceway.sources import storage
 
+BYTE_ORDER_MARK = "\ufeff"
+MAX_CELLS = 250_000
 _MIN_PART_LINES, _MAX_PART_LINES = 5_000, 1_000_000
 
 # Unless told otherwise, the parser takes NUL for the character that escapes escapes, and drops it.
@@ -27,8 +29,7 @@ READ_OPTIONS = {
     **DIALECT,
     # Without a name of its own for damaged lines, Spark claims any column called _corrupt_record.
     "columnNameOfCorruptRecord": "_sluiceway_damaged_line",
-    # A line with more cells fails the job, even where they would be ignored.
-    "maxColumns": "250000",
+    "maxColumns": str(MAX_CELLS),
 }
 _WRITE_OPTIONS = {
     **DIALECT,
@@ -47,6 +48,10 @@ SPLIT = (FILE, "_part", "_block")
 
 # Ends the name of a folder of parts, so that no file name reads back as null or as an unfinished copy.
 _PARTS_SUFFIX = ".parts"
+# Escaping can triple a name. A longer one might not fit a path, so its folder is named by its digest,
+# which is longer than this too, and the table `_LONG_NAMES` keeps the name.
+_MAX_NAME_BYTES = 63
+_LONG_NAMES = "_long_names"
 
 
 @dataclass(frozen=True)
@@ -56,13 +61,15 @@ class CsvFiles:
     `multiline` allows line breaks inside quoted cells. Each file is then read by one task, so use
     it for folders of moderate files and leave it off for single large ones. `in_parts` marks the
     layout of `write_lines`, in which each file is a folder of headed parts. `types` declares the
-    SQL types of columns that are not to stay text; a cell that misfits its type is null.
+    SQL types of columns that are not to stay text; a cell that misfits its type is null. A line with
+    more than `max_cells` cells fails the job, even where they would be ignored.
     """
 
     path: str
     multiline: bool = False
     in_parts: bool = False
     types: Mapping[str, str] = field(default_factory=dict)
+    max_cells: int = MAX_CELLS
 
     def by_name(self, spark: SparkSession, origin: bool = False) -> DataFrame:
         """All cells under the header's names; empty ones are null.
@@ -83,10 +90,11 @@ class CsvFiles:
         cells = spark.read.options(**self._options()).csv(self.path, self._schema(names))
         return self._typed(self._select(cells, names, origin))
 
-    def watch(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
-        """`by_position` as a stream of the files that arrive, with the column `FILE` first."""
-        rows = spark.readStream.options(**self._options()).csv(self.path, self._schema(names))
-        return self._typed(rows.select(self._split()[0], *map(named, names)))
+    def watch(self, spark: SparkSession, names: Sequence[str], **options: str) -> DataFrame:
+        """`by_position` as a stream of the files that arrive, however old, with the column `FILE` first."""
+        reader = spark.readStream.options(**{**self._options(), **storage.FILES_OF_ANY_AGE, **options})
+        rows = reader.csv(self.path, self._schema(names))
+        return self._typed(self._with_long_names(rows.select(self._split()[0], *map(named, names))))
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """Every line as `line_text`, headers and blank ones included, with `SPLIT` and `ROW`."""
@@ -103,7 +111,7 @@ class CsvFiles:
         return cells.withColumns({name: named(name).try_cast(kind) for name, kind in self.types.items()})
 
     def _options(self) -> dict[str, str | bool]:
-        return {**READ_OPTIONS, "header": True, "multiLine": self.multiline}
+        return {**READ_OPTIONS, "header": True, "multiLine": self.multiline, "maxColumns": str(self.max_cells)}
 
     def _schema(self, names: Sequence[str]) -> StructType:
         folders = [StructField("file_name", StringType()), StructField("part_no", LongType())] if self.in_parts else []
@@ -119,8 +127,17 @@ class CsvFiles:
         return [path.alias(FILE), F.lit(0).cast("bigint").alias("_part"), block]
 
     def _select(self, rows: DataFrame, names: Sequence[str], origin: bool) -> DataFrame:
-        position = [*self._split(), F.monotonically_increasing_id().alias(ROW)] if origin else []
-        return rows.select(*map(named, names), *position)
+        if not origin:
+            return rows.select(*map(named, names))
+        position = [*self._split(), F.monotonically_increasing_id().alias(ROW)]
+        return self._with_long_names(rows.select(*map(named, names), *position))
+
+    def _with_long_names(self, rows: DataFrame) -> DataFrame:
+        spark, parts = rows.sparkSession, f"{self.path}/{_LONG_NAMES}/part-*"
+        if not (self.in_parts and storage.matches_any(spark, parts)):
+            return rows
+        joined = rows.join(spark.read.parquet(parts).distinct(), FILE, "left")
+        return joined.withColumn(FILE, F.coalesce("_long_name", FILE)).select(*map(named, rows.columns))
 
 
 def write_options(rows: DataFrame) -> dict[str, str]:
@@ -152,17 +169,26 @@ def write_lines(lines: DataFrame, path: str, part_lines: int | None = None) -> C
     neither written nor read by a single task. Unless `part_lines` says how long they are, each task
     gets a few.
     """
+    name = F.col("file_name")
+    is_long, digest = F.octet_length(name) > _MAX_NAME_BYTES, F.sha2(name, 256)
+    count, has_long_names = lines.agg(F.count("*"), F.bool_or(is_long)).first()
+    if has_long_names:
+        long_names = lines.where(is_long).select(digest.alias(FILE), name.alias("_long_name")).distinct()
+        long_names.write.parquet(f"{path}/{_LONG_NAMES}", "append")
     if part_lines is None:
-        even_share = lines.count() // (4 * shuffle_partitions(lines.sparkSession))
+        even_share = count // (4 * shuffle_partitions(lines.sparkSession))
         part_lines = min(max(even_share, _MIN_PART_LINES), _MAX_PART_LINES)
     part = ("file_name", "part_no")
     is_header = F.col("line_no") == 1
     part_no = floor_div(F.greatest("line_no", F.lit(0)), part_lines)
-    lines = lines.withColumns({"file_name": F.concat("file_name", F.lit(_PARTS_SUFFIX)), "part_no": part_no})
+    folder = F.concat(F.when(is_long, digest).otherwise(name), F.lit(_PARTS_SUFFIX))
+    lines = lines.withColumns({"file_name": folder, "part_no": part_no})
+    # Readers drop a byte-order mark, so a header that really starts with that character gets a second one.
+    header = F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", "$0$0")
     headers = (
         lines.withColumn("part_no", F.explode(F.array("part_no", F.lit(0))))
         .groupBy(*part)
-        .agg(F.max(F.when(is_header, F.col("line_text"))).alias("header"))
+        .agg(F.max(F.when(is_header, header)).alias("header"))
         .select(*part, F.max("header").over(Window.partitionBy("file_name")).alias("line_text"))
         .fillna({"line_text": ""})
     )

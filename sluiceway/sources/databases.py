@@ -14,18 +14,18 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.text import named
-from sluiceway.sources import catalog
+from sluiceway.sources import catalog, storage
 
 log = logging.getLogger(__name__)
 
 # The Spark settings that hold a database login, which keeps it out of URLs. Spark hides the password in logs.
 LOGIN_SETTINGS = {"user": "spark.sluiceway.jdbc.user", "password": "spark.sluiceway.jdbc.password"}
+# The settings for `JdbcDatabase.keyless_readers` and `JdbcDatabase.split_by`.
+READERS_SETTING, SPLIT_SETTING = "spark.sluiceway.jdbc.readers", "spark.sluiceway.jdbc.splitBy"
 
 IS_DELETED = "is_deleted"
 
 _STAGING_ATTEMPTS = 3
-# Each of these tasks makes the database scan the whole table.
-_KEYLESS_READERS = 8
 
 
 class Database(Protocol):
@@ -34,8 +34,11 @@ class Database(Protocol):
     def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
         """All rows of a table. `key` names an integer column by which to divide the work."""
 
-    def append(self, rows: DataFrame, table: str) -> int:
-        """Add all rows by column name or none, creating the table if absent; return their number."""
+    def append(self, rows: DataFrame, table: str, key: str | None = None) -> int:
+        """Add all rows by column name or none, creating the table if absent; return their number.
+
+        A new table is prepared for being read by `key`.
+        """
 
     def change(self, changes: DataFrame, table: str, key: str) -> None:
         """Apply all changes or none; those for unknown keys do nothing.
@@ -54,7 +57,7 @@ class CatalogDatabase:
         """All rows of a table. Its files divide the work, so `key` is not needed."""
         return catalog.read_table(spark, f"{self.namespace}.{table}")
 
-    def append(self, rows: DataFrame, table: str) -> int:
+    def append(self, rows: DataFrame, table: str, key: str | None = None) -> int:
         """Add the rows in one Spark write, whose files appear when all its tasks have succeeded."""
         catalog.create_namespace(rows.sparkSession, self.namespace)
         return catalog.append_to_table(rows, f"{self.namespace}.{table}")
@@ -71,26 +74,32 @@ class CatalogDatabase:
 class JdbcDatabase:
     """A database that quotes identifiers the standard way, such as PostgreSQL or Derby.
 
-    `properties` are passed to every connection, for instance `user` and `password`.
+    `properties` are passed to every connection, for instance `user` and `password`. A table without an
+    integer key is read by `keyless_readers` tasks, each of which makes the database scan it. The integer
+    SQL expression `split_by`, such as a hash, divides its rows; by default their length does.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     rows_per_task: int = 250_000
     max_writers: int = 32
+    keyless_readers: int = 8
+    split_by: str | None = None
 
     def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
-        """All rows of a table, read in parallel by ranges of `key`, or without one by the length of their text."""
+        """All rows of a table, read in parallel by ranges of `key`, or without one by `split_by`."""
         # Derby stores Spark's strings as large objects, which it cannot compare.
         options = {"fetchsize": "10000", "pushDownPredicate": str(not self.url.startswith("jdbc:derby:"))}
         load = partial(spark.read.jdbc, self.url, _table_name(table), properties={**options, **self.properties})
-        predicates = self._key_ranges(spark, table, key) if key else _length_classes(load())
+        predicates = self._key_ranges(spark, table, key) if key else self._remainder_classes(load())
         return load(predicates=predicates or None)
 
-    def append(self, rows: DataFrame, table: str) -> int:
-        """Add the rows in one transaction."""
+    def append(self, rows: DataFrame, table: str, key: str | None = None) -> int:
+        """Add the rows in one transaction. With an index on `key`, a range of keys is read without a scan."""
         columns = ", ".join(map(_identifier, rows.columns))
         self._write(rows.limit(0), table)
+        if key:
+            self._ensure_index(rows.sparkSession, table, key)
         return self._stage_and_run(
             rows, table, lambda staging: f"INSERT INTO {_table_name(table)} ({columns}) SELECT {columns} FROM {staging}"
         )
@@ -111,8 +120,9 @@ class JdbcDatabase:
         """Put the rows into a staging table, run a single statement on it, and return their number.
 
         Spark's tasks commit one by one, and one that is retried after its commit writes twice. So
-        the staging table is used only if it has the right number of rows.
+        the staging table is used only if it has the right number of rows. The rows are computed once.
         """
+        rows = storage.materialize(rows, "staged")
         count = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
@@ -130,28 +140,35 @@ class JdbcDatabase:
         raise RuntimeError(f"could not stage the rows for {table} exactly once")
 
     def _key_ranges(self, spark: SparkSession, table: str, key: str) -> list[str]:
+        """Conditions for `rows_per_task` rows each, however uneven the keys. One walk along the keys finds them."""
         column = _identifier(key)
+        in_order = f"SELECT {column} FROM {_table_name(table)} WHERE {column} IS NOT NULL ORDER BY {column}"
+        numbered = f'SELECT {column}, ROW_NUMBER() OVER () AS "_place" FROM ({in_order}) sorted'
+        marks = f'SELECT {column} FROM ({numbered}) numbered WHERE MOD("_place", {self.rows_per_task:d}) = 0'
         with self._statement(spark) as statement:
-            cuts = self._cuts(statement, _table_name(table), column, f"{column} IS NOT NULL")
+            cuts = sorted(set(_integers(statement, marks)))
         if not cuts:
             return []
         inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
-        return [f"{column} IS NULL OR {column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}"]
+        return [f"{column} IS NULL", f"{column} <= {cuts[0]}", *inner, f"{column} > {cuts[-1]}"]
 
-    def _cuts(self, statement: Any, table: str, column: str, condition: str) -> list[int]:
-        """Key values that divide the rows into tasks.
+    def _remainder_classes(self, table: DataFrame) -> list[str]:
+        """SQL has no portable hash, but lengths spread well over a few tasks."""
+        texts = [_identifier(name) for name, kind in table.dtypes if kind == "string"]
+        split = self.split_by or " + ".join(f"COALESCE(LENGTH({text}), 0)" for text in texts)
+        remainder = f"COALESCE(ABS(MOD({split}, {self.keyless_readers:d})), 0)"
+        return [f"{remainder} = {rest}" for rest in range(self.keyless_readers)] if split else []
 
-        Ranges of equal width would put most rows into one task when keys are uneven, so ranges are
-        halved until they hold few enough rows.
-        """
-        summary = f"SELECT COUNT(*), MIN({column}), MAX({column}) FROM {table} WHERE {condition}"
-        count, low, high = _integers(statement, summary)
-        if count <= self.rows_per_task or low == high:
-            return []
-        middle = (low + high) // 2
-        below = self._cuts(statement, table, column, f"{column} BETWEEN {low} AND {middle}")
-        above = self._cuts(statement, table, column, f"{column} BETWEEN {middle + 1} AND {high}")
-        return [*below, middle, *above]
+    def _ensure_index(self, spark: SparkSession, table: str, key: str) -> None:
+        schema, _, name = table.rpartition(".")
+        with self._statement(spark) as statement:
+            indexed = statement.getConnection().getMetaData().getIndexInfo(None, schema or None, name, False, True)
+            leading = set()
+            while indexed.next():
+                leading.add((indexed.getString("COLUMN_NAME"), indexed.getInt("ORDINAL_POSITION")))
+            if (key, 1) not in leading:
+                index = _identifier(f"{name}_by_{key}")
+                statement.execute(f"CREATE INDEX {index} ON {_table_name(table)} ({_identifier(key)})")
 
     def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         options = {"batchsize": "10000", "numPartitions": str(self.max_writers)}
@@ -173,7 +190,12 @@ def open_database(spark: SparkSession, address: str) -> Database:
     if not address.startswith("jdbc:"):
         return CatalogDatabase(address)
     login = {name: spark.conf.get(setting, None) for name, setting in LOGIN_SETTINGS.items()}
-    return JdbcDatabase(address, {name: value for name, value in login.items() if value is not None})
+    return JdbcDatabase(
+        address,
+        {name: value for name, value in login.items() if value is not None},
+        keyless_readers=int(spark.conf.get(READERS_SETTING, None) or JdbcDatabase.keyless_readers),
+        split_by=spark.conf.get(SPLIT_SETTING, None),
+    )
 
 
 def embedded_database(spark: SparkSession, folder: str, rows_per_task: int = 10_000) -> JdbcDatabase:
@@ -182,17 +204,12 @@ def embedded_database(spark: SparkSession, folder: str, rows_per_task: int = 10_
     return JdbcDatabase(f"jdbc:derby:{folder}/database;create=true", rows_per_task=rows_per_task)
 
 
-def _length_classes(table: DataFrame) -> list[str]:
-    """Conditions that divide any table with text. SQL has no portable hash, but lengths spread well over a few."""
-    lengths = " + ".join(f"COALESCE(LENGTH({_identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string")
-    return [f"MOD({lengths}, {_KEYLESS_READERS}) = {rest}" for rest in range(_KEYLESS_READERS)] if lengths else []
-
-
 def _integers(statement: Any, query: str) -> list[int]:
-    """The one row of integers that `query` returns; null reads as 0."""
-    result = statement.executeQuery(query)
-    result.next()
-    return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]
+    """The one column of integers that `query` returns."""
+    result, values = statement.executeQuery(query), []
+    while result.next():
+        values.append(result.getLong(1))
+    return values
 
 
 def _identifier(name: str) -> str:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -15,6 +16,9 @@ from sluiceway.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Left to itself, a file stream ignores a file that is a week older than the newest one that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -28,6 +32,13 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path in alphabetical order that matches a glob, if any does."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute one with its file system's scheme."""
     file_system, location = _locate(spark, path)
@@ -100,6 +111,37 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once for all uses inside the block. Blocks that are lost are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+class OwnFiles:
+    """Hands out paths that nothing has used before, and can remove those, but no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._claimed = spark, set[str]()
+
+    def claim(self, path: str) -> str:
+        """Take `path` for a file or folder that is about to be written. It must not exist."""
+        if exists(self._spark, path):
+            raise FileExistsError(path)
+        self._claimed.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove `path` if it was claimed here, and otherwise leave it alone."""
+        if path in self._claimed:
+            self._claimed.remove(path)
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the rows' size. It costs no job, and is only good for tuning."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

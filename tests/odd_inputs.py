@@ -93,6 +93,9 @@ def _people_csv() -> list[tuple]:
         "blank_header.csv": ["  ", sound, sound],
         "header_only.csv": [header],
         "": [header, sound],
+        "long %/=é" * 30: [header, sound],
+        "marked.csv": ["\ufeff" + header, sound],
+        "any.csv": [f'b.`c`,"a ""b""",{"é" * 200},select', "1,,3"],
         "upload._COPYING_": [header, sound + "," * 30_000],
     }
     rows = [(name, number, line) for name, content in files.items() for number, line in enumerate(content, 1)]

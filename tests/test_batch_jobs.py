@@ -2,22 +2,54 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sluiceway.plans import business_figures, message_logs, people_files, residents, series, user_api, users
-from sluiceway.queries.csv_files import PEOPLE_CSV_QUARANTINE_SQL, PEOPLE_ETL_SQL
+from sluiceway.plans import (
+    business_figures,
+    csv_loads,
+    message_logs,
+    models,
+    people_files,
+    residents,
+    series,
+    text_loads,
+    user_api,
+    users,
+)
+from sluiceway.queries.csv_files import (
+    LOAD_PEOPLE_AS_TEXT_SQL,
+    PEOPLE_CSV_QUARANTINE_SQL,
+    PEOPLE_ETL_SQL,
+    load_people_as_text,
+)
 from sluiceway.queries.people import MODEL_CALCULATE_AGE_SQL, model_calculate_age
 from sluiceway.queries.series import SERIES_UPSERT_REVISIONS_SQL
-from sluiceway.queries.users import USERS_APPLY_CHANGES_SQL, USERS_PUSH_TO_DATABASE_SQL, users_push_to_database
-from sluiceway.queries.workspace import AS_OF, Workspace, instalments
+from sluiceway.queries.users import (
+    USERS_APPLY_CHANGES_SQL,
+    USERS_LIST_SQL,
+    USERS_PUSH_TO_DATABASE_SQL,
+    users_list,
+    users_push_to_database,
+)
+from sluiceway.queries.workspace import AS_OF, JDBC_URL_SETTING, Workspace, instalments
+from sluiceway.session import overridden
 from sluiceway.sources import catalog
 from sluiceway.sources.csv_files import CsvFiles
-from sluiceway.sources.databases import CatalogDatabase
+from sluiceway.sources.databases import CatalogDatabase, embedded_database
 from sluiceway.sources.topics import MESSAGE_SCHEMA
 from tests.helpers import assert_matches_sql, assert_same_rows, failing, files_in, frame, run_sql, tuples, utc
 
+DATABASE_QUERIES = {
+    load_people_as_text: LOAD_PEOPLE_AS_TEXT_SQL,
+    model_calculate_age: MODEL_CALCULATE_AGE_SQL,
+    users_list: USERS_LIST_SQL,
+    users_push_to_database: USERS_PUSH_TO_DATABASE_SQL,
+}
+
 
 @pytest.fixture
 def work(spark, odd_dir) -> Workspace:
@@ -55,16 +87,58 @@ def test_the_text_load_rejects_the_files_that_the_verdicts_foretell(spark, work)
     assert report.loaded == sum(lines for _, lines, reason in verdicts if not reason)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(model_calculate_age, MODEL_CALCULATE_AGE_SQL, id="model_calculate_age"),
-        pytest.param(users_push_to_database, USERS_PUSH_TO_DATABASE_SQL, id="users_push_to_database"),
-    ],
-)
-def test_the_catalog_stands_in_where_an_embedded_database_is_too_small(spark, odd_dir, monkeypatch, query, sql):
-    monkeypatch.setattr("sluiceway.queries.workspace.EMBEDDED_MAX_ROWS", 0)
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+@pytest.mark.parametrize("query", DATABASE_QUERIES)
+def test_queries_use_the_database_that_the_setting_names(spark, odd_dir, tmp_path, query):
+    url = embedded_database(spark, str(tmp_path)).url
+    with overridden(spark, {JDBC_URL_SETTING: url}):
+        assert_matches_sql(query(spark, odd_dir), odd_dir, DATABASE_QUERIES[query])
+    assert spark.read.jdbc(url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").count() == 1
+
+
+@pytest.mark.parametrize("query", [model_calculate_age, users_push_to_database])
+def test_a_cluster_without_a_database_gets_the_catalog_and_a_warning(spark, odd_dir, monkeypatch, caplog, query):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert_matches_sql(query(spark, odd_dir), odd_dir, DATABASE_QUERIES[query])
+    assert f"{JDBC_URL_SETTING} is not set" in caplog.text
+
+
+def test_loads_detect_types_only_if_asked(spark, namespace, tmp_path):
+    (tmp_path / "in.csv").write_text("Data_value,Magnitude,Day,Note\n1.5,3,2024-02-29,007x\n2,NA,,1\n")
+    files, export = CsvFiles(str(tmp_path / "in.csv")), str(tmp_path / "export")
+    for detect, types in ((False, ["string"] * 3), (True, ["bigint", "date", "string"])):
+        csv_loads.load_with_ids(spark, files, export, namespace, f"ids_{detect}", detect_types=detect)
+        series.clean_and_load(spark, files, export, namespace, f"clean_{detect}", required=[], detect_types=detect)
+        for table in (f"ids_{detect}", f"clean_{detect}"):
+            stored = spark.table(f"{namespace}.{table}").select("magnitude", "day", "note")
+            assert [kind for _, kind in stored.dtypes] == types
+    assert_same_rows(stored, [(3, date(2024, 2, 29), "007x"), (None, None, "1")])
+
+
+def test_files_with_the_same_names_share_a_table_across_loads(spark, namespace, tmp_path):
+    contents = {"1": "\ufeffName, Age\nJo,007\n", "2": "age,NAME\n,Al,extra\n", "3": "city\nOslo\n", "4": "a,,b\n1\n"}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_text(content, encoding="utf-8")
+    files, database, rejects = CsvFiles(f"{tmp_path}/*.csv"), CatalogDatabase(namespace), str(tmp_path / "rejects")
+    for _ in range(2):
+        loaded = text_loads.load_by_header(spark, files, database, "raw", rejects)
+    people, cities = sorted(loaded, key=lambda table: table.headers)
+    assert (people.headers, people.rows, cities.headers, cities.rows) == (["age", "name"], 2, ["city"], 1)
+    assert_same_rows(database.read(spark, people.name), [("007", "Jo"), (None, "Al")] * 2)
+    assert tuples(spark.read.parquet(rejects).drop("file_name")) == [("empty_column", "a,,b")]
+
+
+def test_a_written_test_can_neither_change_data_nor_stop_the_others(spark, namespace):
+    catalog.replace_table(spark.range(5), f"{namespace}.numbers")
+    tests = {
+        "drops": "DROP TABLE numbers",
+        "divides": "SELECT * FROM numbers WHERE 1 / id > 0",
+        "fails": "WITH big AS (SELECT * FROM numbers WHERE id > 2) SELECT id, id FROM big -- too big",
+        "passes": "SELECT * FROM numbers WHERE '{braces}' = '';\n",
+    }
+    verdicts = {name: rest for name, *rest in tuples(models.sql_verdicts(spark, namespace, tests))}
+    assert (verdicts["fails"], verdicts["passes"]) == (["fail", 2, None], ["pass", 0, None])
+    assert verdicts["drops"][:2] == ["error", None] and "DIVIDE_BY_ZERO" in verdicts["divides"][2]
+    assert spark.catalog.currentDatabase() == "default"
 
 
 def test_an_export_is_replaced_only_if_someone_qualifies(spark, resident_files, tmp_path):

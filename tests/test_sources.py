@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.session import overridden, preferring
-from sluiceway.sources import catalog, partitions, storage, topics
+from sluiceway.sources import catalog, databases, partitions, storage, topics
 from sluiceway.sources.csv_files import CsvFiles, read_export, write_csv, write_lines
 from sluiceway.sources.databases import CatalogDatabase, JdbcDatabase, embedded_database
 from sluiceway.streaming.merges import merge_by_key
@@ -86,6 +86,13 @@ def test_a_long_file_is_landed_in_headed_parts(spark, tmp_path):
     assert_same_rows(files.by_name(spark), [(text,) for *_, text in lines[1:]])
 
 
+def test_a_caller_can_allow_wider_lines(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("a\n1" + "," * 300_000 + "\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_CSV"):
+        CsvFiles(str(tmp_path)).by_position(spark, ["a"]).collect()
+    assert tuples(CsvFiles(str(tmp_path), max_cells=400_000).by_position(spark, ["a"])) == [("1",)]
+
+
 def test_a_relative_path_means_the_same_to_tables_as_to_files(spark, namespace, tmp_path):
     path, rows = os.path.relpath(tmp_path / "numbers"), spark.range(1)
     storage.write_parquet(rows, path)
@@ -182,11 +189,35 @@ def test_rows_that_were_staged_twice_are_staged_again(spark, derby, monkeypatch)
     write, rows, repeats = JdbcDatabase._write, spark.range(5), iter([2, 1])
 
     def write_like_a_retried_task(database, written, *arguments):
-        for _ in range(next(repeats) if written is rows else 1):
+        for _ in range(1 if written.isEmpty() else next(repeats)):
             write(database, written, *arguments)
 
     monkeypatch.setattr(JdbcDatabase, "_write", write_like_a_retried_task)
     assert derby.append(rows, "retried") == derby.read(spark, "retried").count() == 5
+    assert not list(repeats)
+
+
+def test_a_load_reads_its_input_once(spark, derby):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert derby.append(spark.range(50).mapInArrow(counting, "id bigint"), "counted") == seen.value == 50
+
+
+def test_planning_a_read_takes_one_statement_however_large_the_table(spark, derby, monkeypatch):
+    run, statements = databases._integers, []
+    monkeypatch.setattr(databases, "_integers", lambda *arguments: statements.append(arguments) or run(*arguments))
+    for added, total in ((100, 100), (1900, 2000)):
+        derby.append(spark.range(total - added, total).selectExpr("id * id * id AS id"), "growing", key="id")
+        statements.clear()
+        sizes = Counter(tuples(derby.read(spark, "growing", key="id").select(F.spark_partition_id()))).values()
+        assert (len(statements), sum(sizes), max(sizes)) == (1, total, 40)
+    indexes = "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES WHERE CONGLOMERATENAME LIKE 'growing%') named"
+    assert tuples(spark.read.jdbc(derby.url, indexes)) == [("growing_by_id",)]
 
 
 def test_uneven_keys_are_read_in_even_tasks(spark, derby):
@@ -204,6 +235,16 @@ def test_a_table_without_a_key_is_read_by_several_tasks(spark, derby, texts):
     assert len(set(tuples(read.select(F.spark_partition_id())))) > 4
 
 
+def test_the_caller_can_choose_how_a_keyless_table_is_divided(spark, derby):
+    rows = [(None,), *((str(number),) for number in range(-60, 60))]
+    derby.append(frame(spark, rows, "text string"), "divided")
+    split = {databases.READERS_SETTING: "12", databases.SPLIT_SETTING: 'INTEGER(CAST("text" AS VARCHAR(9)))'}
+    with overridden(spark, split):
+        read = databases.open_database(spark, derby.url).read(spark, "divided")
+    assert_same_rows(read, rows)
+    assert len(set(tuples(read.select(F.spark_partition_id())))) == 12
+
+
 def test_offsets_go_on_across_sends_and_a_repeated_send_adds_nothing(spark, tmp_path):
     topic, text = topics.FolderTopic(str(tmp_path), "numbers"), F.col("id").cast("string")
     assert topic.send(spark.range(50).repartition(5), text, "k", ["id"], "first") == 50
