@@ -1,50 +1,63 @@
 """Strict JSON parsing and typed access to the parsed values.
 
-Spark's JSON functions stop after the first value, so they accept `{"a": 1} garbage`. Both parsers
-here wrap the text in an array and add a random seal behind it. The seal comes out as the second
-element only if the text was exactly one value, which checks the whole text without a second parse.
+Spark's parser stops after the first value, so it accepts `{"a": 1} garbage`. The text is therefore
+wrapped in an array with a random *seal* behind it. The seal comes out as the second element only if
+the text was exactly one value, which checks the whole text without a second parse.
+
+Asked for a string, the parser also forgets a value's type, and rounds numbers to doubles. So each
+string and number is first put into a string behind a random *tag*: `"a"` becomes `"TAG:a"`, and
+`1.50` becomes `"TAG1.50:"`. A *value* below is what the parser then gives; it is null for JSON null.
 """
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_SEAL = secrets.token_hex(8)
+_SEAL, _TAG = secrets.token_hex(8), secrets.token_hex(6)
 _FAULT = f"{_SEAL}_fault"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# What comes before the next string or number that is not a member's name, and that string's content or that number.
+_NEXT_SCALAR = rf'\G((?:[^"\d-]++|"{_CONTENT}"(?=\s*+:))*+)(?:"({_CONTENT})"|({_NUMBER})(?!\s*+:))'
+
+
+def tagged(text: Column) -> Column:
+    """JSON text with its strings and numbers tagged. It is valid exactly if the text is."""
+    return F.regexp_replace(text, _NEXT_SCALAR, f'$1"{_TAG}$3:$2"')
+
 
 def sealed_document(text: Column) -> Column:
     """Parse any JSON text, for `document_of`. Name the result first, so that it is parsed once."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return _parse_sealed(text, f'"{_SEAL}"', StringType())
 
 
 def document_of(sealed: Column) -> Column:
-    """The variant that `sealed_document` parsed; null unless the text was exactly one JSON value."""
-    is_whole = F.try_variant_get(sealed, "$[1]", "string") == _SEAL
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "variant"))
+    """The value that `sealed_document` parsed; null unless the text was exactly one JSON value."""
+    is_whole = sealed[_FAULT].isNull() & (F.get(sealed[_SEAL], 1) == _SEAL)
+    return F.when(is_whole, F.coalesce(F.get(sealed[_SEAL], 0), F.lit("null")))
 
 
-def sealed_object(text: Column, members: StructType | MapType) -> Column:
-    """Parse the top-level `members` of an object, for `object_of`. Name the result first, too."""
-    if isinstance(members, StructType):
-        members = StructType([*members, StructField(_SEAL, StringType())])
-    schema = StructType([StructField(_SEAL, ArrayType(members)), StructField(_FAULT, StringType())])
-    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+def sealed_object(text: Column, names: Sequence[str] | None) -> Column:
+    """Parse an object's members with these names, or all of them, for `object_of`. Name the result first, too."""
+    members = MapType(StringType(), StringType()) if names is None else _strings([*names, _SEAL])
     # A failed parse costs many times a good one, so plain and cut-off text is turned away first.
-    return F.from_json(F.when(text.contains("}"), wrapped), schema, _STRICT)
+    return _parse_sealed(F.when(text.contains("}"), text), f'{{"{_SEAL}":""}}', members)
 
 
 def object_of(sealed: Column) -> Column:
-    """The members that `sealed_object` parsed; null unless the text was exactly one JSON object.
+    """The struct or map that `sealed_object` parsed; null unless the text was exactly one JSON object.
 
     A struct has one further field at its end, which is always null.
     """
@@ -52,32 +65,60 @@ def object_of(sealed: Column) -> Column:
     return F.when(is_whole, F.get(sealed[_SEAL], 0))
 
 
+def as_text(value: Column) -> Column:
+    """A string's content, or any other value as compact JSON with its numbers exactly as they were written."""
+    without_string_tags = F.replace(value, F.lit(f'"{_TAG}:'), F.lit('"'))
+    nested = F.regexp_replace(without_string_tags, f'"{_TAG}([^:]++):"', "$1")
+    return F.coalesce(as_string(value), _number_text(value), nested)
+
+
 def as_string(value: Column) -> Column:
     """The content of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return _behind(f"{_TAG}:", value)
 
 
 def as_integer(value: Column) -> Column:
     """An unquoted JSON integer within 64 bits; null for any other value, such as `"7"` or `7.0`."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return _number_text(value).try_cast("bigint")
 
 
 def as_number(value: Column) -> Column:
     """An unquoted JSON number as a double; null for any other value."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    return _number_text(value).cast("double")
 
 
 def as_array(value: Column) -> Column:
-    """The elements of a JSON array as variants; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    """The values in a JSON array; null for any other value."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>", _STRICT)
+
+
+def as_object(value: Column, names: Sequence[str]) -> Column:
+    """A struct of the values of a JSON object's members with these names; null for any other value."""
+    return F.from_json(F.when(is_object(value), value), _strings(names), _STRICT)
 
 
-def as_object(value: Column) -> Column:
-    """The members of a JSON object as a map of variants; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def is_object(value: Column) -> Column:
+    """Whether a value is a JSON object."""
+    return value.startswith("{")
 
 
 def json_text(value: Column, keep_nulls: bool = False) -> Column:
     """A struct or array as JSON. Null fields are left out unless `keep_nulls` is set."""
     return F.to_json(value, {"ignoreNullFields": str(not keep_nulls).lower(), "timeZone": "UTC"})
+
+
+def _parse_sealed(text: Column, seal: str, element: DataType) -> Column:
+    schema = StructType([StructField(_SEAL, ArrayType(element)), StructField(_FAULT, StringType())])
+    return F.from_json(F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}")), schema, _STRICT)
+
+
+def _strings(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _number_text(value: Column) -> Column:
+    return F.nullif(F.substring_index(_behind(_TAG, value), ":", 1), F.lit(""))
+
+
+def _behind(prefix: str, value: Column) -> Column:
+    return F.when(value.startswith(prefix), F.substr(value, F.lit(len(prefix) + 1)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.avro_reader import READS
-from sluiceway.functions.json_values import as_array, as_string
+from sluiceway.functions.json_values import as_array, as_object, as_string
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.json_records import with_document
@@ -24,7 +24,7 @@ def with_fields(schemas: DataFrame) -> DataFrame:
     """
 
     def member(value: Column, name: str) -> Column:
-        return F.try_variant_get(value, f"$.{name}", "variant")
+        return as_object(value, [name])[name]
 
     def type_name(declared: Column) -> Column:
         return F.coalesce(as_string(declared), as_string(member(declared, "type")), F.lit("unknown"))
@@ -35,7 +35,7 @@ def with_fields(schemas: DataFrame) -> DataFrame:
             as_string(member(declared, "name")).alias("name"),
             F.transform(F.coalesce(union, F.array(member(declared, "type"))), type_name).alias("branches"),
             union.isNotNull().alias("is_union"),
-            member(declared, "default").isNotNull().alias("has_default"),
+            F.array_contains(F.json_object_keys(declared), "default").alias("has_default"),
         )
 
     def is_primitive(parsed: Column) -> Column:

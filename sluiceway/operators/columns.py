@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,19 @@ def with_normalized_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """The names, with a number behind each that is empty or that only case tells from an earlier one."""
+    reserved = {name.lower() for name in names}
+    used, distinct = {""}, []
+    for name in names:
+        if name.lower() in used:
+            numbered = (f"{name}_{number}" for number in itertools.count(2))
+            name = next(choice for choice in numbered if choice.lower() not in used | reserved)
+        used.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
 def header_names(headers: DataFrame) -> DataFrame:
     """One row per cell of each header line, with its normalized name and whether another shares it.
 

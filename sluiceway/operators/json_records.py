@@ -1,57 +1,40 @@
 """Between JSON text and rows.
 
-Member names match with case, and of repeated names the last counts. A member's *text* is a string's
-content, null for JSON null, and compact JSON for any other value.
+Member names match with case, and of repeated names the last counts. Members come as the values of
+`functions.json_values`, whose `as_text`, `as_string` and the like read them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 from sluiceway.functions import json_values
 from sluiceway.functions.numbers import floor_div
-from sluiceway.operators.columns import with_column_once
+from sluiceway.operators.columns import distinct_names, with_column_once
 
 MAX_COLUMNS = 10_000
 
 
 def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the variant that `text` parses to; null unless it is exactly one valid JSON value."""
-    _allow_repeated_names(rows)
-    parsed = with_column_once(rows, name, json_values.sealed_document(text))
+    """Add the value that `text` parses to; null unless it is exactly one valid JSON value."""
+    parsed = with_column_once(rows, name, json_values.sealed_document(json_values.tagged(text)))
     return parsed.withColumn(name, json_values.document_of(F.col(name)))
 
 
-def with_members(
-    rows: DataFrame, name: str, text: Column, texts: Sequence[str] = (), values: Sequence[str] = ()
-) -> DataFrame:
+def with_members(rows: DataFrame, name: str, text: Column, members: Sequence[str]) -> DataFrame:
     """Add a struct of known members; null unless `text` is exactly one valid JSON object.
 
-    Members in `texts` come as text, and those in `values` as variants, which keep their JSON type.
     Other members are checked but not built, which makes this the fastest parser.
     """
-    if values:
-        _allow_repeated_names(rows)
-    members = [StructField(member, StringType()) for member in texts]
-    members += [StructField(member, VariantType()) for member in values]
-    return _with_object(rows, name, text, StructType(members))
+    return _with_object(rows, name, json_values.tagged(text), members)
 
 
 def with_member_map(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add a map from all member names to their text; null unless `text` is exactly one valid JSON object."""
-    parsed, names = F.col(name), F.map_keys(name)
-
-    def is_last(member: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), member["key"])
-
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    members = F.when(has_repeats, F.map_from_entries(F.filter(F.map_entries(parsed), is_last))).otherwise(parsed)
-    return with_column_once(_with_object(rows, name, text, MapType(StringType(), StringType())), name, members)
+    """Add a map of all members by name; null unless `text` is exactly one valid JSON object."""
+    return _with_last_members(rows, name, json_values.tagged(text))
 
 
 def member_counts(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
@@ -61,7 +44,7 @@ def member_counts(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFra
     is ignored.
     """
     return (
-        with_member_map(rows, "_members", text)
+        _with_last_members(rows, "_members", text)
         .select(*keys, F.posexplode("_members").alias("_place", "column_name", "_text"))
         .groupBy(*keys, "column_name")
         .agg(
@@ -81,13 +64,14 @@ def widen(rows: DataFrame, text: Column, keep: Sequence[str] = (), max_columns:
     """
     found = member_counts(rows, [], text).orderBy("mean_place", "column_name").take(max_columns + 1)
     if len(found) > max_columns:
-        raise ValueError(f"the objects have more than {max_columns} member names")
+        raise ValueError(f"the objects have more than max_columns = {max_columns} member names")
     names = [row["column_name"] for row in found]
     # Spark looks fields up without regard to case, so they are taken by position.
     slots = [f"_member_{place}" for place in range(len(names))]
     objects = with_members(rows, "_object", text, names).where(F.col("_object").isNotNull())
-    cells = objects.select(*keep, F.inline(F.array("_object")).alias(*slots, "_spare")).drop("_spare")
-    return cells.toDF(*_distinct_names([*keep, *names]))
+    cells = objects.select(*keep, F.inline(F.array("_object")).alias(*slots, "_spare"))
+    texts = cells.select(*keep, *[json_values.as_text(F.col(slot)).alias(slot) for slot in slots])
+    return texts.toDF(*distinct_names([*keep, *names]))
 
 
 def json_pages(rows: DataFrame, key: str, record: Column, page_size: int) -> DataFrame:
@@ -105,26 +89,17 @@ def json_pages(rows: DataFrame, key: str, record: Column, page_size: int) -> Dat
     )
 
 
-def _with_object(rows: DataFrame, name: str, text: Column, members: StructType | MapType) -> DataFrame:
+def _with_object(rows: DataFrame, name: str, text: Column, members: Sequence[str] | None) -> DataFrame:
     parsed = with_column_once(rows.withColumn(name, text), name, json_values.sealed_object(F.col(name), members))
     return parsed.withColumn(name, json_values.object_of(F.col(name)))
 
 
-def _allow_repeated_names(rows: DataFrame) -> None:
-    """Repeated names are valid JSON, but variants accept them only under this session setting.
+def _with_last_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    parsed, names = F.col(name), F.map_keys(name)
 
-    Spark reads it when a plan runs, so it cannot be put back once the plan is built.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def _distinct_names(names: Sequence[str]) -> list[str]:
-    reserved = {name.lower() for name in names}
-    used, distinct = {""}, []
-    for name in names:
-        if name.lower() in used:
-            numbered = (f"{name}_{number}" for number in count(2))
-            name = next(choice for choice in numbered if choice.lower() not in used | reserved)
-        used.add(name.lower())
-        distinct.append(name)
-    return distinct
+    def is_last(member: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), member["key"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    members = F.when(has_repeats, F.map_from_entries(F.filter(F.map_entries(parsed), is_last))).otherwise(parsed)
+    return with_column_once(_with_object(rows, name, text, None), name, members)

@@ -26,7 +26,7 @@ _ENVELOPE = (*_POSITION, "msg_key", "sent_at")
 
 def with_reading(messages: DataFrame) -> DataFrame:
     """Add the struct `reading` of both gauges, which is null for any other payload."""
-    parsed = with_members(messages, "reading", utf8_text(F.col("msg_value")), values=GAUGES)
+    parsed = with_members(messages, "reading", utf8_text(F.col("msg_value")), GAUGES)
     reading = F.col("reading")
     gauges = F.struct(*[as_number(reading[gauge]).alias(gauge) for gauge in GAUGES])
     numbers = with_column_once(parsed, "reading", gauges)

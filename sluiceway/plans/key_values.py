@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sluiceway.functions.json_values import as_string
+from sluiceway.functions.json_values import as_string, as_text
 from sluiceway.functions.text import null_if_empty, utf8_text
 from sluiceway.operators.json_records import with_members
 from sluiceway.sources.topics import Topic
@@ -18,12 +18,12 @@ CSV_SCHEMA = "partition_no int, msg_offset bigint, item_key string, item_value s
 def declare_table(run: StreamRun, topic: Topic, view: str) -> None:
     """Name the topic as a streaming table that SQL can select from. Unparsable messages are skipped."""
     item = F.col("item")
-    parsed = with_members(run.subscribe(topic), "item", utf8_text(F.col("msg_value")), texts=["key", "value"])
+    parsed = with_members(run.subscribe(topic), "item", utf8_text(F.col("msg_value")), ["key", "value"])
     parsed.where(item.isNotNull()).select(
         "partition_no",
         "msg_offset",
-        null_if_empty(item["key"]).alias("item_key"),
-        null_if_empty(item["value"]).alias("item_value"),
+        null_if_empty(as_text(item["key"])).alias("item_key"),
+        null_if_empty(as_text(item["value"])).alias("item_value"),
     ).createOrReplaceTempView(view)
 
 
@@ -37,7 +37,7 @@ def copy_to_csv(run: StreamRun, topic: Topic, csv_path: str, view: str = "key_va
 def keep_latest(run: StreamRun, topic: Topic, table: str) -> None:
     """Keep a table of each string key's latest value by sending time, so late messages cannot undo newer ones."""
     order = ["sent_at", "partition_no", "msg_offset"]
-    parsed = with_members(run.subscribe(topic), "item", utf8_text(F.col("msg_value")), texts=["value"], values=["key"])
+    parsed = with_members(run.subscribe(topic), "item", utf8_text(F.col("msg_value")), ["key", "value"])
     item = F.col("item")
-    items = parsed.select(as_string(item["key"]).alias("item_key"), item["value"].alias("item_value"), *order)
+    items = parsed.select(as_string(item["key"]).alias("item_key"), as_text(item["value"]).alias("item_value"), *order)
     run.feed(latest=sinks.latest_rows(items.dropna(subset="item_key"), table, ["item_key"], order))

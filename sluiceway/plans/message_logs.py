@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions import json_values
 from sluiceway.functions.dates import utc_day
 from sluiceway.functions.text import utf8_text
 from sluiceway.operators import sessions
-from sluiceway.operators.json_records import widen, with_member_map
+from sluiceway.operators.json_records import MAX_COLUMNS, widen, with_member_map
 from sluiceway.operators.messages import compact, first_messages
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import write_csv, write_csv_if_any
@@ -111,15 +112,16 @@ def store_compacted(messages: DataFrame, output_path: str) -> int:
     return storage.write_parquet(compact(messages), output_path)
 
 
-def export_wide(messages: DataFrame, csv_path: str) -> int:
+def export_wide(messages: DataFrame, csv_path: str, max_columns: int = MAX_COLUMNS) -> int:
     """Write a topic's JSON objects as CSV with a column per member name found; return their number."""
-    return write_csv(widen(messages, utf8_text(F.col("msg_value")), keep=["partition_no", "msg_offset"]), csv_path)
+    table = widen(messages, utf8_text(F.col("msg_value")), ["partition_no", "msg_offset"], max_columns)
+    return write_csv(table, csv_path)
 
 
-def export_first(messages: DataFrame, csv_path: str, count: int = 10) -> int:
+def export_first(messages: DataFrame, csv_path: str, count: int = 10, max_columns: int = MAX_COLUMNS) -> int:
     """Write the JSON objects among a topic's first `count` messages, in order, as one CSV file."""
     first = storage.materialize(first_messages(messages, count), "first")
-    table = widen(first, utf8_text(F.col("msg_value")), keep=["message_no"])
+    table = widen(first, utf8_text(F.col("msg_value")), ["message_no"], max_columns)
     return write_csv_if_any(table.orderBy("message_no").limit(count).drop("message_no"), csv_path)
 
 
@@ -130,5 +132,5 @@ def member_presence(messages: DataFrame, name: str) -> DataFrame:
     """
     members = F.col("members")
     objects = with_member_map(messages, "members", utf8_text(F.col("msg_value"))).where(members.isNotNull())
-    is_missing = ~F.map_contains_key(members, name)
-    return objects.select("partition_no", "msg_offset", is_missing.alias("is_missing"), members[name].alias("value"))
+    is_missing, value = ~F.map_contains_key(members, name), json_values.as_text(members[name])
+    return objects.select("partition_no", "msg_offset", is_missing.alias("is_missing"), value.alias("value"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import age_by_calendar_sql, age_by_months, utc_day
-from sluiceway.functions.json_values import as_integer, json_text
+from sluiceway.functions.json_values import as_integer, as_text, json_text
 from sluiceway.functions.text import utf8_text
 from sluiceway.operators.json_records import with_members
 from sluiceway.operators.quality import InRange, NotNull
@@ -65,11 +65,10 @@ def with_person(messages: DataFrame, columns: Sequence[str] = people.COLUMNS) ->
     `idx` must be a JSON integer and the others come as text. A bad member makes only its own column
     null, and a bad payload all of them.
     """
-    texts = [people.LABELS[name] for name in columns if name != "idx"]
-    parsed = with_members(messages, "_person", utf8_text(F.col("msg_value")), texts, [people.LABELS["idx"]])
-    members = {name: F.col("_person")[people.LABELS[name]] for name in columns}
-    if "idx" in members:
-        members["idx"] = as_integer(members["idx"])
+    labels = {name: people.LABELS[name] for name in columns}
+    parsed = with_members(messages, "_person", utf8_text(F.col("msg_value")), list(labels.values()))
+    values = {name: F.col("_person")[label] for name, label in labels.items()}
+    members = {name: as_integer(value) if name == "idx" else as_text(value) for name, value in values.items()}
     return parsed.withColumns({"is_object": F.col("_person").isNotNull(), **members}).drop("_person")
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import utc_day
-from sluiceway.functions.json_values import as_array, as_integer, as_object, as_string
+from sluiceway.functions.json_values import as_array, as_integer, as_object, as_string, as_text, is_object
 from sluiceway.operators import changes
 from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.grouping import latest_per_key
-from sluiceway.operators.json_records import widen, with_document
+from sluiceway.operators.json_records import MAX_COLUMNS, widen, with_document
 from sluiceway.operators.placement import spread_if_small
 from sluiceway.plans.users import rewrite
 from sluiceway.sources import storage
@@ -34,30 +34,12 @@ def listed_users(responses: DataFrame) -> DataFrame:
 
     A member that is missing or of the wrong JSON type is null.
     """
-    user = F.col("user")
-    return (
-        with_column_once(_items(responses, as_array(F.col("body"))), "user", as_object(F.col("item")))
-        .where(user.isNotNull())
-        .select(
-            "response_id",
-            "fetched_at",
-            "item_no",
-            as_integer(user["id"]).alias("id"),
-            as_string(user["name"]).alias("full_name"),
-            as_string(user["email"]).alias("email"),
-        )
-    )
+    return _users_in(_parsed(responses.where(F.col("http_status") == _OK)))
 
 
 def outcomes(responses: DataFrame) -> DataFrame:
     """Each response without its body, and with the `reason` why it is not usable, null if it is."""
-    reason = (
-        F.when(F.col("http_status").isNull(), "timeout")
-        .when(F.col("http_status") != _OK, "bad_status")
-        .when(F.col("body").isNull(), "not_json")
-        .when(~F.col("response_body").rlike(r"\A\s*+\["), "not_array")
-    )
-    return _with_body(responses).select("response_id", "fetched_at", "http_status", reason.alias("reason"))
+    return _parsed(responses).drop("body")
 
 
 def failures_by_day(responses: DataFrame) -> DataFrame:
@@ -77,19 +59,19 @@ def failures_by_day(responses: DataFrame) -> DataFrame:
 
 def export_users(responses: DataFrame, csv_path: str, rejects_path: str) -> int:
     """Write the listed users as CSV and list the unusable responses; return the number of users."""
-    count = write_csv(listed_users(responses).drop("fetched_at"), csv_path)
-    unusable = storage.write_parquet(outcomes(responses).dropna(subset="reason"), rejects_path)
+    with storage.cached(_parsed(responses)) as parsed:
+        count = write_csv(_users_in(parsed).drop("fetched_at"), csv_path)
+        unusable = storage.write_parquet(parsed.dropna(subset="reason").drop("body"), rejects_path)
     log.info("wrote %d users to %s; %d unusable responses are listed in %s", count, csv_path, unusable, rejects_path)
     return count
 
 
-def export_all_members(responses: DataFrame, csv_path: str) -> int:
+def export_all_members(responses: DataFrame, csv_path: str, max_columns: int = MAX_COLUMNS) -> int:
     """Write the listed objects as CSV with a column per member name found; return their number."""
-    # A variant tells an object from a string that looks like one, but only the text keeps the members' order.
-    texts = F.from_json("response_body", "array<string>")
-    items = _items(responses, F.arrays_zip(as_array(F.col("body")).alias("value"), texts.alias("text")))
-    text = F.when(as_string(F.col("item.value")).isNull(), F.col("item.text"))
-    return write_csv(widen(items, text, keep=["response_id", "item_no"]), csv_path)
+    item, place = F.col("item"), ["response_id", "item_no"]
+    objects = _items(_parsed(responses)).where(is_object(item)).select(*place, as_text(item).alias("text"))
+    with storage.cached(objects) as texts:
+        return write_csv(widen(texts, F.col("text"), place, max_columns), csv_path)
 
 
 def latest_users(responses: DataFrame) -> DataFrame:
@@ -118,12 +100,34 @@ def reconcile(users: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def _items(responses: DataFrame, elements: Column) -> DataFrame:
-    """A row with `item` and `item_no` for each of the `elements` of a response's parsed `body`."""
-    parsed = _with_body(responses.where(F.col("http_status") == _OK))
-    items = parsed.select("response_id", "fetched_at", F.posexplode(elements).alias("item_no", "item"))
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Each response with its parsed `body` if it is usable, and otherwise with the `reason`."""
+    body, status = F.col("body"), F.col("http_status")
+    reason = (
+        F.when(status.isNull(), "timeout")
+        .when(status != _OK, "bad_status")
+        .when(body.isNull(), "not_json")
+        .when(~body.startswith("["), "not_array")
+    )
+    spread = spread_if_small(responses, "response_id")
+    return with_document(spread, "body", F.when(status == _OK, F.col("response_body"))).select(
+        "response_id", "fetched_at", status, reason.alias("reason"), F.when(reason.isNull(), body).alias("body")
+    )
+
+
+def _items(parsed: DataFrame) -> DataFrame:
+    items = parsed.select("response_id", "fetched_at", F.posexplode(as_array(F.col("body"))).alias("item_no", "item"))
     return items.withColumn("item_no", F.col("item_no") + 1)
 
 
-def _with_body(responses: DataFrame) -> DataFrame:
-    return with_document(spread_if_small(responses, "response_id"), "body", F.col("response_body"))
+def _users_in(parsed: DataFrame) -> DataFrame:
+    item, user = F.col("item"), F.col("user")
+    objects = _items(parsed).where(is_object(item))
+    return with_column_once(objects, "user", as_object(item, ["id", "name", "email"])).select(
+        "response_id",
+        "fetched_at",
+        "item_no",
+        as_integer(user["id"]).alias("id"),
+        as_string(user["name"]).alias("full_name"),
+        as_string(user["email"]).alias("email"),
+    )

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sluiceway.functions import csv_cells, dates, draws, numbers, text
+from sluiceway.functions.json_values import as_text
 from sluiceway.operators.json_records import with_document, with_member_map
 from tests.helpers import frame, strict_json, tuples, utc
 from tests.odd_inputs import MAX, MIN
@@ -135,5 +136,6 @@ def test_json_is_accepted_exactly_where_python_accepts_it(spark, chance):
 
 def test_a_members_text_is_its_last_value(spark):
     member = json.dumps({"s": " é\n", "none": None, "nested": {"b": [1, True], "a": "x"}, "twice": 1})[:-1]
-    parsed = with_member_map(spark.range(1), "members", F.lit(member + ', "twice": 2.5}')).first()["members"]
+    members = with_member_map(spark.range(1), "members", F.lit(member + ', "twice": 2.5}'))
+    parsed = members.select(F.transform_values("members", lambda _, value: as_text(value))).first()[0]
     assert parsed == {"s": " é\n", "none": None, "nested": '{"b":[1,true],"a":"x"}', "twice": "2.5"}
