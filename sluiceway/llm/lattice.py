@@ -10,24 +10,37 @@ the merges inside them, so the fold treats every other step as impossible.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
 from sluiceway.llm.arrays import constant
 from sluiceway.llm.piece_model import PieceModel
+from sluiceway.session import overridden
+from sluiceway.sources.storage import materialize
+
+# A word's edges take some hundred times its own size. This many words' edges are grouped without spilling.
+WORDS_PER_TASK = 8192
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the `ids` of each distinct, normalized, non-empty `word`.
+    """Add the `ids` of each distinct, normalized, non-empty `word` of a stored table, and store the result.
 
     A character that is no piece is spelt in bytes if the model has them, and is unknown otherwise.
     """
+    tasks = max(1, math.ceil(words.count() / WORDS_PER_TASK))
+    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * WORDS_PER_TASK)}
+    with overridden(words.sparkSession, in_memory):
+        return materialize(_segmented(words.repartition(tasks, "word"), model), "lexicon")
+
+
+def _segmented(words: DataFrame, model: PieceModel) -> DataFrame:
     word, start, stop = F.col("word"), F.col("start"), F.col("stop")
     own = list(map(named, words.columns))
     substrings = (
-        words.sortWithinPartitions(*own)
-        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.length(word))))
+        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length(word))))
         .withColumn("start", F.explode(F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)))
         .withColumn("piece", word.substr(start + 1, stop - start))
     )

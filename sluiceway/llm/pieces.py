@@ -28,8 +28,6 @@ from sluiceway.sources import storage
 COMMON_WORDS = 2**19
 
 _STORING = {
-    # Edges arrive word by word, so they can be grouped as they stream past.
-    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Once a step's result is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -44,7 +42,7 @@ def build_lexicon(docs: DataFrame, model_path: str) -> DataFrame:
     counted = docs.select(whole_text()).mapInArrow(partial(_count_words, content=content), "word string, uses bigint")
     words = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
     with overridden(spark, _STORING):
-        return storage.materialize(segment_words(words, load_model(content)), "lexicon")
+        return segment_words(storage.materialize(words, "words"), load_model(content))
 
 
 def encode(docs: DataFrame, model_path: str, common_words: int = COMMON_WORDS) -> DataFrame:
