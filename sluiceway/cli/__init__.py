@@ -20,6 +20,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("sluiceway", description="Load, clean, check, publish and consume data.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--conf", action="append", default=[], type=name_and_value, metavar="NAME=VALUE")
+    parser.add_argument("--kafka", action="append", default=[], type=name_and_value, metavar="OPTION=VALUE")
+    parser.add_argument("--send-log", metavar="PATH", help="where finished sends to Kafka are recorded by --send-id")
     parser.add_argument("--save", metavar="PATH", help="overwrite this Parquet folder with a report; else it is shown")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():

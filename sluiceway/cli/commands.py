@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.cli.options import Job, name_and_value
 from sluiceway.functions.numbers import integer_parameter
-from sluiceway.operators import avro_schemas, changes, messages, profiling
+from sluiceway.operators import avro_schemas, changes, messages, offsets, profiling
 from sluiceway.plans import (
+    avro_tables,
     avro_users,
     business_figures,
+    consumer_groups,
     csv_loads,
     host_feed,
     key_values,
@@ -27,6 +29,7 @@ from sluiceway.plans import (
     publishing,
     residents,
     series,
+    text_loads,
     user_api,
     users,
     words,
@@ -70,11 +73,18 @@ def check_models(spark: SparkSession, namespace: str, declaration: str) -> bool:
     return models.report(models.verdicts(spark, namespace, list(tests), tests))
 
 
+def check_sql(spark: SparkSession, namespace: str, tests: Sequence[str]) -> bool:
+    """Run data tests that are SQL files, each a query for failing rows; fail unless all run and return none."""
+    queries = {path: Path(path).read_text(encoding="utf-8") for path in tests}
+    return models.sql_verdicts(spark, namespace, queries).where("status != 'pass'").isEmpty()
+
+
 COMMANDS: dict[str, Job] = {
     # CSV files
     "people-etl": people_files.run_etl,
     "quarantine-people": people_files.quarantine_files,
     "load-people": people_files.load_as_text,
+    "load-by-header": text_loads.load_by_header,
     "export-min-age": residents.export_min_age,
     "clean-series": series.clean_and_load,
     "load-with-ids": csv_loads.load_with_ids,
@@ -94,6 +104,7 @@ COMMANDS: dict[str, Job] = {
     "build-unique-people": build_unique_people,
     "build-id-models": build_id_models,
     "check-models": check_models,
+    "check-sql": check_sql,
     "profile-columns": profiling.profile_text,
     # Reports
     "query": run_query,
@@ -140,12 +151,17 @@ COMMANDS: dict[str, Job] = {
     "consume-people": people_streams.consume_to_csv,
     "consume-key-values": key_values.copy_to_csv,
     "consume-avro-users": avro_users.consume_users,
+    "consume-as-group": consumer_groups.consume_as_group,
+    "land-avro": avro_tables.land_records,
+    "read-landed-avro": avro_tables.read_records,
     "ingest-people-files": people_streams.ingest_arriving_files,
     "copy-messages": message_logs.copy_messages,
     "copy-distinct-messages": message_logs.copy_distinct_messages,
     "route-host-feed": host_feed.route_messages,
     "keep-hourly-load": host_feed.keep_hourly_load,
+    "read-hourly-load": host_feed.read_hourly_load,
     "keep-latest-values": key_values.keep_latest,
+    "read-latest-values": key_values.read_latest,
     "keep-sessions": message_logs.keep_sessions,
     "read-sessions": message_logs.read_sessions,
     "count-ages": people_streams.count_ages,
@@ -157,6 +173,7 @@ COMMANDS: dict[str, Job] = {
     "archive-by-day": message_logs.archive_by_day,
     "compact": message_logs.store_compacted,
     "audit-offsets": messages.audit_offsets,
+    "group-lag": offsets.group_lag,
     "heavy-keys": messages.heavy_keys,
     "reconcile-people": people_streams.reconcile,
     "load-profiles": host_feed.load_profiles,

@@ -12,7 +12,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.numbers import integer_parameter
-from sluiceway.sources.csv_files import CsvFiles
+from sluiceway.sources.csv_files import MAX_CELLS, CsvFiles
 from sluiceway.sources.databases import Database, open_database
 from sluiceway.sources.topics import Topic, open_topic
 from sluiceway.streaming.runs import StreamRun
@@ -26,7 +26,7 @@ _FORMS = {
     float: ("NUMBER", float),
     date: ("YYYY-MM-DD", date.fromisoformat),
     datetime: ("YYYY-MM-DDTHH:MM:SS", datetime.fromisoformat),
-    Topic: ("FOLDER#NAME|kafka://SERVERS#NAME", open_topic),
+    Topic: ("FOLDER#NAME|kafka://SERVERS#NAME", str),
     CsvFiles: ("CSV_PATH", str),
     DataFrame: ("TABLE|PARQUET_PATH|TOPIC", str),
     Database: ("JDBC_URL|NAMESPACE", str),
@@ -41,6 +41,9 @@ def add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument("--checkpoint", required=True, metavar="PATH", help="the same path resumes the job")
             parser.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch per '1 minute', say")
             parser.add_argument("--start", default="earliest", type=_start, help="earliest, latest or as in 0=15,1=9")
+            _add_value_option(parser, "--files-per-batch", int, StreamRun.files_per_batch)
+            _add_value_option(parser, "--messages-per-batch", int, StreamRun.messages_per_batch)
+            parser.add_argument("--source-options", nargs="+", default=[], type=name_and_value, metavar="NAME=VALUE")
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         elif kind is not SparkSession:
@@ -48,22 +51,37 @@ def add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         if kind is CsvFiles:
             parser.add_argument("--multiline", action="store_true", help="cells may hold line breaks")
             parser.add_argument("--types", nargs="+", default=[], type=name_and_value, metavar="COLUMN=TYPE")
+            _add_value_option(parser, "--max-cells", int, MAX_CELLS)
 
 
 def job_arguments(spark: SparkSession, job: Job, options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for `job` from the options that `add_options` declared."""
 
+    def topic(address: str) -> Topic:
+        return open_topic(address, dict(options.kafka), options.send_log)
+
+    def rows(source: str) -> DataFrame:
+        if "#" in source:
+            return topic(source).read(spark)
+        return spark.read.parquet(source) if "/" in source else spark.table(source)
+
+    def run(_: None) -> StreamRun:
+        sizes = options.files_per_batch, options.messages_per_batch
+        return StreamRun(spark, options.checkpoint, options.every, options.start, *sizes, dict(options.source_options))
+
+    openers = {
+        SparkSession: lambda _: spark,
+        StreamRun: run,
+        CsvFiles: lambda path: CsvFiles(path, options.multiline, False, dict(options.types), options.max_cells),
+        DataFrame: rows,
+        Database: lambda address: open_database(spark, address),
+        Topic: topic,
+        Sequence[Topic]: lambda addresses: list(map(topic, addresses)),
+    }
+
     def argument(name: str, kind: Any) -> Any:
         given = getattr(options, name, None)
-        if kind is SparkSession:
-            return spark
-        if kind is StreamRun:
-            return StreamRun(spark, options.checkpoint, options.every, options.start)
-        if kind is CsvFiles:
-            return CsvFiles(given, options.multiline, types=dict(options.types))
-        if kind is DataFrame:
-            return _rows(spark, given)
-        return open_database(spark, given) if kind is Database else given
+        return openers[kind](given) if kind in openers else given
 
     return {name: argument(name, kind) for name, kind, _ in _parameters(job)}
 
@@ -75,10 +93,12 @@ def name_and_value(text: str) -> tuple[str, str]:
 
 
 def _parameters(job: Job) -> Iterator[tuple[str, Any, Any]]:
-    """Each parameter's name, type and default. Of a union, the first type counts."""
+    """Each parameter's name, type and default. Of a union, the first type counts. Callbacks are left out."""
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
-        yield name, get_args(hints[name])[0] if isinstance(hints[name], UnionType) else hints[name], parameter.default
+        kind = get_args(hints[name])[0] if isinstance(hints[name], UnionType) else hints[name]
+        if get_origin(kind) is not Callable:
+            yield name, kind, parameter.default
 
 
 def _add_value_option(parser: argparse.ArgumentParser, flag: str, kind: Any, default: Any) -> None:
@@ -93,12 +113,6 @@ def _add_value_option(parser: argparse.ArgumentParser, flag: str, kind: Any, def
     parser.add_argument(flag, type=read, metavar=form, nargs="+" if is_list else None, **presence)
 
 
-def _rows(spark: SparkSession, source: str) -> DataFrame:
-    if "#" in source:
-        return open_topic(source).read(spark)
-    return spark.read.parquet(source) if "/" in source else spark.table(source)
-
-
 def _start(text: str) -> str | dict[int, int]:
     if text in ("earliest", "latest"):
         return text

@@ -1,6 +1,6 @@
 """Reading registry-framed binary Avro records of primitive fields.
 
-Spark's optional Avro module takes one schema per query. Here the schema is a column, so a topic
+Spark's optional Avro module takes one schema per query. Here each row names its own, so a topic
 that mixes any number of versions is read in one pass and without an extra jar. Where a field starts
 depends on all fields before it, which column expressions handle slowly. NumPy instead advances
 through all payloads of an Arrow batch together, field by field.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
 import numpy as np
@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HEADER_BYTES = 5
 
+# No Avro field can have this name.
+FAULT = "fault of record"
+
 # Avro's primitive types, each with the written types that the specification lets it read.
 READS = {
     "null": ("null",),
@@ -40,7 +43,8 @@ READS = {
 
 _FIXED_SIZES = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _INTEGER_BITS = {"int": 32, "long": 64}
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "long": pa.int64()}
+_ARROW_TYPES = {"string": pa.string(), "text": pa.string(), "int": pa.int32(), "long": pa.int64()}
+_READABLE = {**READS, "text": (*READS["string"], *READS["long"])}
 
 
 def framed_schema_id(payload: Column) -> Column:
@@ -56,19 +60,26 @@ def branches_of(field: Mapping[str, Any]) -> tuple[str, ...]:
 
 
 def read_record(
-    payload: Column, schema_json: Column, wanted: Mapping[str, str], allowed: Collection[set[str]] | None = None
+    payload: Column,
+    schema_key: Column,
+    schema_of: Callable[[Any], str | None],
+    wanted: Mapping[str, str],
+    allowed: Collection[set[str]] | None = None,
 ) -> Column:
     """A struct of the `wanted` fields of a framed record, each named with the type to read it as.
 
+    `schema_of` turns a `schema_key` into the writer's schema as JSON; without one, the struct is null. The
+    type `text` reads strings as they are and integers in decimal.
+
     A field is null if the writer's schema lacks it. Otherwise it has its `value` and `is_readable`,
-    which says whether the written type is null or one that the wanted type reads. `_fault` is
+    which says whether the written type is null or one that the wanted type reads. `FAULT` is
     `malformed` for a damaged record, and `unsupported_schema` unless all written fields are
     primitives or their unions and, if given, have `allowed` branches. Trailing bytes are ignored.
     """
     fields = [
         (name, pa.struct([("value", _ARROW_TYPES[kind]), ("is_readable", pa.bool_())])) for name, kind in wanted.items()
     ]
-    record_type = pa.struct([*fields, ("_fault", pa.string())])
+    record_type = pa.struct([*fields, (FAULT, pa.string())])
 
     def is_supported(field: Mapping[str, Any]) -> bool:
         branches = set(branches_of(field))
@@ -79,20 +90,21 @@ def read_record(
             return pa.nulls(len(payloads), record_type)
         written = json.loads(schema)["fields"]
         if not all(map(is_supported, written)):
-            return pa.repeat(pa.scalar({"_fault": "unsupported_schema"}, record_type), len(payloads))
+            return pa.repeat(pa.scalar({FAULT: "unsupported_schema"}, record_type), len(payloads))
         cursors = _Cursors(payloads)
         found = {field["name"]: cursors.read_field(field, wanted.get(field["name"], "long")) for field in written}
         columns = [found.get(name, pa.nulls(len(payloads), field_type)) for name, field_type in fields]
         fault = pc.if_else(cursors.is_sound, None, "malformed")
         return pa.StructArray.from_arrays([*columns, fault], fields=list(record_type))
 
-    def read_avro(payloads: pa.Array, schemas: pa.Array) -> pa.Array:
-        coded = schemas.dictionary_encode(null_encoding="encode")
+    def read_avro(payloads: pa.Array, keys: pa.Array) -> pa.Array:
+        coded = keys.dictionary_encode(null_encoding="encode")
         places = [np.flatnonzero(coded.indices.to_numpy() == code) for code in range(len(coded.dictionary))]
-        groups = [read_group(payloads.take(rows), schema.as_py()) for rows, schema in zip(places, coded.dictionary)]
+        schemas = map(schema_of, coded.dictionary.to_pylist())
+        groups = [read_group(payloads.take(rows), schema) for rows, schema in zip(places, schemas)]
         return pa.concat_arrays(groups).take(np.argsort(np.concatenate(places)))
 
-    return F.arrow_udf(read_avro, from_arrow_type(record_type))(payload, schema_json)
+    return F.arrow_udf(read_avro, from_arrow_type(record_type))(payload, schema_key)
 
 
 class _Cursors:
@@ -113,7 +125,7 @@ class _Cursors:
         for place, kind in enumerate(branches_of(field)):
             chosen = branch == place
             read = self.read_primitives(chosen, kind)
-            if kind in READS[as_kind]:
+            if kind in _READABLE[as_kind]:
                 values = pc.if_else(chosen & self.is_sound, read.cast(values.type, safe=False), values)
             is_readable |= chosen & (kind == "null")
         return pa.StructArray.from_arrays([values, pc.or_(is_readable, values.is_valid())], ["value", "is_readable"])

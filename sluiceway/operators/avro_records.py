@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions import avro_reader, avro_writer
-from sluiceway.operators.placement import broadcast_if_small
+from sluiceway.operators.placement import fits_broadcast
 
 _SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint"}
 
@@ -92,21 +92,23 @@ def decode(
     """Decode each `msg_value` with the schema that it was written under; works on streams too.
 
     Adds `schema_id`, the `record` of `avro_reader.read_record`, and `fault`, which is null for a
-    decoded message and otherwise says why it is not.
+    decoded message and otherwise says why it is not. A registry that measures small is sent to each
+    executor once, and a larger one is joined to the messages.
     """
-    payload, schema_json = F.col("msg_value"), F.col("schema_json")
+    payload, schemas = F.col("msg_value"), registry.select("schema_id", "schema_json")
+    framed = messages.withColumn("schema_id", avro_reader.framed_schema_id(payload))
+    if fits_broadcast(schemas):
+        record = avro_reader.read_record(payload, F.col("schema_id"), dict(schemas.collect()).get, wanted, allowed)
+    else:
+        framed = framed.join(schemas, "schema_id", "left")
+        record = avro_reader.read_record(payload, F.col("schema_json"), lambda text: text, wanted, allowed)
     fault = (
         F.when(payload.isNull() | (F.length(payload) == 0), "empty")
         .when(F.col("schema_id").isNull(), "bad_frame")
-        .when(schema_json.isNull(), "unknown_schema")
-        .otherwise(F.col("record._fault"))
-    )
-    return (
-        messages.withColumn("schema_id", avro_reader.framed_schema_id(payload))
-        .join(broadcast_if_small(registry.select("schema_id", "schema_json")), "schema_id", "left")
-        .withColumn("record", avro_reader.read_record(payload, schema_json, wanted, allowed))
-        .select(*messages.columns, "schema_id", "record", fault.alias("fault"))
+        .when(F.col("record").isNull(), "unknown_schema")
+        .otherwise(F.col("record")[avro_reader.FAULT])
     )
+    return framed.withColumn("record", record).select(*messages.columns, "schema_id", "record", fault.alias("fault"))
 
 
 def reencode(messages: DataFrame, registry: DataFrame, target: WriterSchema) -> DataFrame:

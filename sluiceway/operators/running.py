@@ -43,6 +43,11 @@ def max_before(value: Column) -> RunningTotal:
     return RunningTotal(value, F.max, lambda own, window: F.max(own).over(_before(window)), F.greatest)
 
 
+def min_before(value: Column) -> RunningTotal:
+    """The least `value` among the earlier rows, or null."""
+    return RunningTotal(value, F.min, lambda own, window: F.min(own).over(_before(window)), F.least)
+
+
 def next_position(position: Column) -> RunningTotal:
     """The position of the following row, or null."""
     return RunningTotal(position, F.min, lambda own, window: F.lead(own).over(window), F.coalesce)

@@ -25,7 +25,7 @@ SUBJECT = "users-value"
 MESSAGE_KEY = "user-id"
 
 # The fields that consumers read, and the types that a user record may have at all.
-USER_FIELDS = {"id": "string", "name": "string", "age": "long", "email": "string", "address": "string"}
+USER_FIELDS = {"id": "text", "name": "text", "age": "long", "email": "text", "address": "text"}
 USER_TYPES = ({"string"}, {"int"}, {"long"}, {"null", "string"})
 
 
@@ -58,9 +58,10 @@ def publish_users(
 
 
 def decode_users(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add each message's `schema_id`, `fault`, user columns and `address_missing`.
+    """Add each message's `schema_id`, `fault`, user columns, `address_missing` and `age_unreadable`.
 
     A field that the writer's schema lacks is null. `address_missing` tells that from a null address.
+    An integer in a text field comes as its digits. An age that was written as text is null, and flagged.
     """
     record = F.col("record")
     users = avro_records.decode(messages, registry, USER_FIELDS, USER_TYPES).select(
@@ -69,6 +70,7 @@ def decode_users(messages: DataFrame, registry: DataFrame) -> DataFrame:
         "fault",
         *[record[field]["value"].alias(field) for field in USER_FIELDS],
         record["address"].isNull().alias("address_missing"),
+        record["age"]["is_readable"].eqNullSafe(False).alias("age_unreadable"),
     )
     return users.withColumnRenamed("name", "full_name")
 
@@ -76,25 +78,30 @@ def decode_users(messages: DataFrame, registry: DataFrame) -> DataFrame:
 def consume_users(run: StreamRun, topic: Topic, registry: DataFrame, users_path: str, skipped_path: str) -> None:
     """Store the users on an Avro topic, and warn about those whose schema has no address.
 
-    Messages that cannot be decoded are kept whole at `skipped_path`, so they can be tried again,
-    for instance once their schema is registered.
+    The registry is read anew for each batch. Messages that cannot be decoded are kept whole at
+    `skipped_path`, so they can be tried again, for instance once their schema is registered.
     """
 
+    def decode(batch: DataFrame) -> DataFrame:
+        return _without_sound_payloads(decode_users(batch, storage.refreshed(registry)))
+
     def warn(batch: DataFrame) -> None:
         is_decoded = F.col("fault").isNull()
-        lacks_address = is_decoded & F.col("address_missing")
-        skipped, without_address = batch.agg(F.count_if(~is_decoded), F.count_if(lacks_address)).first()
-        if skipped:
-            log.warning("skipped %d messages that cannot be decoded", skipped)
-        if without_address:
-            log.warning("%d messages have no address field", without_address)
-
-    messages = run.subscribe(topic)
+        findings = {
+            "skipped %d messages that cannot be decoded": ~is_decoded,
+            "%d messages have no address field": is_decoded & F.col("address_missing"),
+            "%d messages have an age that is no integer, stored as null": is_decoded & F.col("age_unreadable"),
+        }
+        for finding, count in zip(findings, batch.agg(*map(F.count_if, findings.values())).first()):
+            if count:
+                log.warning(finding, count)
+
+    messages, unstored = run.subscribe(topic), ("topic", "msg_value", "sent_at", "fault", "age_unreadable")
     outputs = {
-        users_path: lambda batch: batch.where("fault IS NULL").drop("topic", "msg_value", "sent_at", "fault"),
+        users_path: lambda batch: batch.where("fault IS NULL").drop(*unstored),
         skipped_path: lambda batch: batch.where("fault IS NOT NULL").select(*messages.columns, "fault"),
     }
-    run.feed(users=sinks.fan_out(_without_sound_payloads(decode_users(messages, registry)), outputs, warn))
+    run.feed(users=sinks.fan_out(messages, outputs, warn, decode))
 
 
 def upgrade_messages(

@@ -5,7 +5,7 @@ A reading is a JSON object whose `cpu_percent` and `memory_percent` are both num
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.dates import utc_day, utc_hour
@@ -16,10 +16,11 @@ from sluiceway.operators.columns import with_column_once
 from sluiceway.operators.json_records import with_members
 from sluiceway.sources.topics import Topic
 from sluiceway.streaming import sinks
+from sluiceway.streaming.layers import LayeredTable
 from sluiceway.streaming.runs import StreamRun
-from sluiceway.streaming.state import first_by_key, state_on_disk
 
 GAUGES = ("cpu_percent", "memory_percent")
+_LOADS = ("cpu", "memory")
 _POSITION = ("partition_no", "msg_offset")
 _ENVELOPE = (*_POSITION, "msg_key", "sent_at")
 
@@ -55,29 +56,27 @@ def route_messages(run: StreamRun, topic: Topic, readings_path: str, text_path:
     run.feed(routes=sinks.fan_out(routed, outputs))
 
 
-def keep_hourly_load(run: StreamRun, topic: Topic, table: str) -> None:
-    """Keep a table of mean and peak load per sender and UTC hour, counting redeliveries once.
+def keep_hourly_load(run: StreamRun, topic: Topic, table_path: str) -> None:
+    """Keep a table of the load per sender and UTC hour, for `read_hourly_load`.
 
-    A late reading updates its own hour. The table is partitioned by day, so a batch rewrites only
-    the days that it has readings for.
+    A late reading counts in its own hour, and a redelivered one counts once.
     """
-    timed = run.subscribe(topic).where(F.col("sent_at").isNotNull())
-    hourly = (
-        first_by_key(_readings(timed), _POSITION)
-        .groupBy("msg_key", utc_hour(F.col("sent_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.avg("cpu_percent").alias("mean_cpu"),
-            F.max("cpu_percent").alias("max_cpu"),
-            F.avg("memory_percent").alias("mean_memory"),
-            F.max("memory_percent").alias("max_memory"),
-        )
-        .withColumn("day", utc_day(F.col("hour_start")))
-    )
-    # An hour's count only ever grows, so it tells the newer figures from the older.
-    output = sinks.latest_rows(hourly, table, ["msg_key", "hour_start"], ["reading_count"], partition_column="day")
-    with state_on_disk(run.spark):
-        run.feed(hourly=output.outputMode("update"))
+
+    def as_totals(readings: DataFrame) -> DataFrame:
+        figures = [F.col(f"{name}_percent").alias(f"{total}_{name}") for name in _LOADS for total in ("sum", "max")]
+        hour, one = utc_hour(F.col("sent_at")), F.lit(1).cast("bigint")
+        return readings.select("msg_key", hour.alias("hour_start"), one.alias("reading_count"), *figures)
+
+    timed = _readings(run.subscribe(topic).where(F.col("sent_at").isNotNull()))
+    run.feed(hourly=sinks.summaries(timed, as_totals, _hourly_table(run.spark, table_path), f"{table_path}/seen"))
+
+
+def read_hourly_load(spark: SparkSession, table_path: str) -> DataFrame:
+    """Each sender's and hour's number of readings, and its mean and peak processor and memory load."""
+    figures = []
+    for name in _LOADS:
+        figures += [(F.col(f"sum_{name}") / F.col("reading_count")).alias(f"mean_{name}"), f"max_{name}"]
+    return _hourly_table(spark, table_path).read().select("msg_key", "hour_start", "reading_count", *figures)
 
 
 def load_profiles(messages: DataFrame, count: int = 4) -> DataFrame:
@@ -87,4 +86,10 @@ def load_profiles(messages: DataFrame, count: int = 4) -> DataFrame:
 
 
 def _readings(messages: DataFrame) -> DataFrame:
-    return with_reading(messages).where(F.col("reading").isNotNull()).select(*_ENVELOPE, "reading.*")
+    return with_reading(messages).where(F.col("reading").isNotNull()).select("topic", *_ENVELOPE, "reading.*")
+
+
+def _hourly_table(spark: SparkSession, path: str) -> LayeredTable:
+    sums = [F.sum(name).alias(name) for name in ("reading_count", "sum_cpu", "sum_memory")]
+    peaks = [F.max(name).alias(name) for name in ("max_cpu", "max_memory")]
+    return LayeredTable(spark, path, lambda totals: totals.groupBy("msg_key", "hour_start").agg(*sums, *peaks))

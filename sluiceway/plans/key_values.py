@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.json_values import as_string, as_text
 from sluiceway.functions.text import null_if_empty, utf8_text
+from sluiceway.operators.grouping import latest_per_key
 from sluiceway.operators.json_records import with_members
 from sluiceway.sources.topics import Topic
 from sluiceway.streaming import sinks
+from sluiceway.streaming.layers import LayeredTable
 from sluiceway.streaming.runs import StreamRun
 
 # The columns of the headerless CSV that `copy_to_csv` writes.
 CSV_SCHEMA = "partition_no int, msg_offset bigint, item_key string, item_value string"
 
+_ORDER = ("sent_at", "partition_no", "msg_offset")
+
 
 def declare_table(run: StreamRun, topic: Topic, view: str) -> None:
     """Name the topic as a streaming table that SQL can select from. Unparsable messages are skipped."""
@@ -27,17 +32,27 @@ def declare_table(run: StreamRun, topic: Topic, view: str) -> None:
     ).createOrReplaceTempView(view)
 
 
-def copy_to_csv(run: StreamRun, topic: Topic, csv_path: str, view: str = "key_value_items") -> None:
-    """Declare a table over the topic and copy it to CSV files and, independently, to the console."""
+def copy_to_csv(
+    run: StreamRun, topic: Topic, csv_path: str, view: str = "key_value_items", preview: int | None = None
+) -> None:
+    """Declare a table over the topic and copy it to CSV files and, whole or as a `preview`, to the console."""
     declare_table(run, topic, view)
     items = run.spark.table(view)
-    run.feed(csv=sinks.csv_files(items, csv_path), console=sinks.console(items))
+    run.feed(csv=sinks.csv_files(items, csv_path), console=sinks.console(items, preview))
 
 
-def keep_latest(run: StreamRun, topic: Topic, table: str) -> None:
+def keep_latest(run: StreamRun, topic: Topic, table_path: str) -> None:
     """Keep a table of each string key's latest value by sending time, so late messages cannot undo newer ones."""
-    order = ["sent_at", "partition_no", "msg_offset"]
     parsed = with_members(run.subscribe(topic), "item", utf8_text(F.col("msg_value")), ["key", "value"])
     item = F.col("item")
-    items = parsed.select(as_string(item["key"]).alias("item_key"), as_text(item["value"]).alias("item_value"), *order)
-    run.feed(latest=sinks.latest_rows(items.dropna(subset="item_key"), table, ["item_key"], order))
+    items = parsed.select(as_string(item["key"]).alias("item_key"), as_text(item["value"]).alias("item_value"), *_ORDER)
+    run.feed(latest=sinks.layers(items.dropna(subset="item_key"), _latest_table(run.spark, table_path)))
+
+
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
+    """Each `item_key` in a table kept by `keep_latest`, with its `item_value` and when that was sent."""
+    return _latest_table(spark, table_path).read().select("item_key", "item_value", "sent_at")
+
+
+def _latest_table(spark: SparkSession, path: str) -> LayeredTable:
+    return LayeredTable(spark, path, lambda items: latest_per_key(items, ["item_key"], _ORDER))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from sluiceway.sources.csv_files import write_csv, write_csv_if_any
 from sluiceway.sources.partitions import save_partitioned, touched_rows
 from sluiceway.sources.topics import MESSAGE_ID, Topic
 from sluiceway.streaming import sinks
-from sluiceway.streaming.merges import merge_by_partition
+from sluiceway.streaming.layers import LayeredTable
 from sluiceway.streaming.runs import StreamRun
-from sluiceway.streaming.state import first_by_content, first_by_key, state_on_disk
+from sluiceway.streaming.state import first_by_content, state_on_disk
 
 log = logging.getLogger(__name__)
 
@@ -34,18 +35,18 @@ def as_text(messages: DataFrame) -> DataFrame:
     return messages.select("partition_no", "msg_offset", "msg_key", text.alias("message"), bad_bytes.alias("bad_bytes"))
 
 
-def show_text(run: StreamRun, topic: Topic, per_batch: int = 20) -> None:
-    """Print the first messages of each batch as strings, and store nothing but the progress."""
-    run.feed(console=sinks.console(as_text(run.subscribe(topic)), per_batch))
+def show_text(run: StreamRun, topic: Topic, preview: int | None = None) -> None:
+    """Print every message whole, or only a `preview` of each batch, and store nothing but the progress."""
+    run.feed(console=sinks.console(as_text(run.subscribe(topic)), preview))
 
 
-def consume_text(run: StreamRun, topic: Topic, output_path: str, offsets_path: str) -> None:
-    """Store every message as a string, show each batch, and keep the offsets reached."""
+def consume_text(run: StreamRun, topic: Topic, output_path: str, offsets_path: str, preview: int | None = None) -> None:
+    """Store every message as a string, print it as `show_text` does, and keep the offsets reached."""
     messages = run.subscribe(topic)
     rows = as_text(messages)
     run.feed(
         files=sinks.parquet_files(rows, output_path),
-        console=sinks.console(rows),
+        console=sinks.console(rows, preview),
         offsets=sinks.offsets_reached(messages, offsets_path),
     )
 
@@ -62,34 +63,21 @@ def copy_distinct_messages(run: StreamRun, topic: Topic, output_path: str) -> No
         run.feed(files=sinks.parquet_files(distinct, output_path))
 
 
-def keep_sessions(run: StreamRun, topic: Topic, table: str, gap_seconds: int = 30) -> None:
-    """Keep a table of each sender's bursts of messages, for `read_sessions`.
+def keep_sessions(run: StreamRun, topic: Topic, table_path: str, gap_seconds: int = 30) -> None:
+    """Keep a table of each sender's bursts of messages, for `read_sessions`; redeliveries count once.
 
-    The table holds sessions cut at midnight and is partitioned by day. A batch merges its messages
-    into the days that they were sent on, so a late one can join two old sessions. The table belongs
-    to the checkpoint: each day notes the last batch that it took in, and ignores a replay of it.
+    Each batch adds the sessions among its own messages, cut at midnight. They are joined with the earlier
+    ones when layers are merged, so a late message can connect two old sessions.
     """
     timed = run.subscribe(topic).dropna(subset=["msg_key", "sent_at"]).select(*MESSAGE_ID, "msg_key", "sent_at")
+    spans = partial(sessions.short_spans, keys=SENDER, time="sent_at", gap_seconds=gap_seconds)
+    table = _session_table(run.spark, table_path, gap_seconds)
+    run.feed(sessions=sinks.summaries(timed, spans, table, f"{table_path}/seen"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
 
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # One date per partition of the table, which bounds the broadcast.
-            merged_days = stored.where(F.col("batch_id") == this_batch).select("day").distinct()
-            spans = stored.unionByName(new.join(F.broadcast(merged_days), "day", "left_anti"))
-            return sessions.join_within_days(spans, SENDER, gap_seconds).withColumn("batch_id", this_batch)
-
-        spans = sessions.short_spans(batch, SENDER, "sent_at", gap_seconds)
-        merge_by_partition(table, spans.withColumn("batch_id", this_batch), "day", combine)
-
-    with state_on_disk(run.spark):
-        run.feed(sessions=first_by_key(timed, MESSAGE_ID).writeStream.foreachBatch(merge))
-
-
-def read_sessions(spark: SparkSession, table: str, gap_seconds: int = 30) -> DataFrame:
+def read_sessions(spark: SparkSession, table_path: str, gap_seconds: int = 30) -> DataFrame:
     """The whole sessions in a table that `keep_sessions` keeps with the same gap."""
-    whole = sessions.join_across_days(catalog.read_table(spark, table), SENDER, gap_seconds)
+    whole = sessions.join_across_days(_session_table(spark, table_path, gap_seconds).read(), SENDER, gap_seconds)
     return whole.withColumnRenamed("event_count", "message_count")
 
 
@@ -101,7 +89,8 @@ def archive_by_day(messages: DataFrame, table: str) -> int:
     timed = messages.dropna(subset="sent_at").withColumn("sent_day", utc_day(F.col("sent_at")))
     new = timed.distinct()
     if messages.sparkSession.catalog.tableExists(table):
-        new = new.join(touched_rows(table, timed, "sent_day"), list(MESSAGE_ID), "left_anti")
+        archived = catalog.read_table(messages.sparkSession, table)
+        new = new.join(touched_rows(archived, timed, "sent_day"), list(MESSAGE_ID), "left_anti")
     count = save_partitioned(new, table, "sent_day", "append")
     log.info("archived %d messages in %s", count, table)
     return count
@@ -134,3 +123,7 @@ def member_presence(messages: DataFrame, name: str) -> DataFrame:
     objects = with_member_map(messages, "members", utf8_text(F.col("msg_value"))).where(members.isNotNull())
     is_missing, value = ~F.map_contains_key(members, name), json_values.as_text(members[name])
     return objects.select("partition_no", "msg_offset", is_missing.alias("is_missing"), value.alias("value"))
+
+
+def _session_table(spark: SparkSession, path: str, gap_seconds: int) -> LayeredTable:
+    return LayeredTable(spark, path, lambda spans: sessions.join_within_days(spans, SENDER, gap_seconds))

@@ -73,12 +73,18 @@ def with_person(messages: DataFrame, columns: Sequence[str] = people.COLUMNS) ->
 
 
 def consume_to_csv(
-    run: StreamRun, topic: Topic, csv_path: str, count_log: str | None = None, echo: bool = False
+    run: StreamRun,
+    topic: Topic,
+    csv_path: str,
+    count_log: str | None = None,
+    echo: bool = False,
+    preview: int | None = None,
 ) -> None:
-    """Append every message of a people topic to typed CSV, and with `echo` show it on the console."""
+    """Append every message of a people topic to typed CSV. `echo` also prints it, or a `preview` of each batch."""
     arrivals = people.with_birth_date(with_person(run.subscribe(topic)))
     rows = arrivals.select("partition_no", "msg_offset", *people.COLUMNS)
-    run.feed(csv=sinks.csv_batches(rows, csv_path, count_log), **({"console": sinks.console(rows)} if echo else {}))
+    shown = {"console": sinks.console(rows, preview)} if echo else {}
+    run.feed(csv=sinks.csv_batches(rows, csv_path, count_log), **shown)
 
 
 def count_ages(run: StreamRun, topic: Topic, table: str, as_of: date) -> None:
@@ -107,7 +113,8 @@ def count_failures_by_day(run: StreamRun, topic: Topic, table: str, as_of: date)
 
 def ingest_arriving_files(run: StreamRun, files: CsvFiles, table: str, table_path: str) -> None:
     """Append each people file that arrives in a folder to a typed table, exactly once."""
-    rows = people.typed(files.watch(run.spark, people.COLUMNS)).withColumnRenamed(FILE, "file_name")
+    arrivals = files.watch(run.spark, people.COLUMNS, **run.source_options)
+    rows = people.typed(arrivals).withColumnRenamed(FILE, "file_name")
     run.feed(table=sinks.table_rows(rows, table, table_path))
 
 

@@ -20,7 +20,7 @@ from sluiceway.sources import catalog, storage
 from sluiceway.sources.databases import IS_DELETED, Database
 from sluiceway.sources.topics import watch_parquet
 from sluiceway.streaming import sinks
-from sluiceway.streaming.merges import KEY_BUCKET, merge_by_key
+from sluiceway.streaming.layers import LayeredTable
 from sluiceway.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,7 @@ REQUEST_SCHEMA = "change_id bigint, op string, id bigint, full_name string, emai
 
 # A delete outranks every edit, and a later edit an earlier one.
 _PRECEDENCE = (IS_DELETED, "last_change")
+_IS_KNOWN = "is_known"
 
 
 def list_users(spark: SparkSession, database: Database, table: str) -> DataFrame:
@@ -99,32 +100,40 @@ def push_requests(requests: DataFrame, database: Database, table: str) -> None:
     database.change(latest_per_key(_versions(requests), ["id"], _PRECEDENCE).drop("last_change"), table, "id")
 
 
-def seed_followed_table(users: DataFrame, table: str) -> None:
+def seed_followed_table(users: DataFrame, table_path: str) -> None:
     """Create the table that `follow_requests` keeps current. Raises `ValueError` if it exists."""
-    if users.sparkSession.catalog.tableExists(table):
-        raise ValueError(f"{table} exists already")
-    unchanged = users.withColumns({"last_change": F.lit(None).cast("bigint"), IS_DELETED: F.lit(False)})
-    merge_by_key(table, unchanged, ["id"], lambda _, new: new.repartition("id"))
+    table = _followed_table(users.sparkSession, table_path)
+    if table.schema:
+        raise ValueError(f"{table_path} holds a table already")
+    unchanged = {"last_change": F.lit(None).cast("bigint"), IS_DELETED: F.lit(False), _IS_KNOWN: F.lit(True)}
+    table.add(users.select("id", "full_name", "email").withColumns(unchanged))
 
 
-def follow_requests(run: StreamRun, requests_path: str, table: str) -> None:
+def follow_requests(run: StreamRun, requests_path: str, table_path: str) -> None:
     """Merge the edits and deletes that arrive in a Parquet folder, even late or twice, into a seeded table.
 
-    A delete leaves a blank marker row, so the user cannot come back.
+    A delete leaves a blank marker row, so the user cannot come back. Requests for ids that were not
+    seeded have no effect.
     """
-    versions = _versions(watch_parquet(run.spark, requests_path, REQUEST_SCHEMA))
+    table = _followed_table(run.spark, table_path)
+    if not table.schema:
+        raise FileNotFoundError(f"no table was seeded at {table_path}")
+    versions = _versions(watch_parquet(run.spark, requests_path, REQUEST_SCHEMA, **run.source_options))
+    run.feed(users=sinks.layers(versions.withColumn(_IS_KNOWN, F.lit(False)), table))
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.withColumn("_stored", F.lit(True)).unionByName(new, allowMissingColumns=True)
-        latest = latest_per_key(both, ["id"], _PRECEDENCE, _known=F.bool_or("_stored"))
-        return latest.where("_known").select(stored.columns)
 
-    run.feed(users=sinks.each_batch(versions, lambda batch: merge_by_key(table, batch, ["id"], combine)))
+def followed_users(spark: SparkSession, table_path: str) -> DataFrame:
+    """The users that are left in a table kept by `follow_requests`, each with its `last_change`."""
+    versions = _followed_table(spark, table_path).read()
+    return versions.where(F.col(_IS_KNOWN) & ~F.col(IS_DELETED)).drop(_IS_KNOWN, IS_DELETED)
 
 
-def followed_users(spark: SparkSession, table: str) -> DataFrame:
-    """The users that are left in a table kept by `follow_requests`, each with its `last_change`."""
-    return catalog.read_table(spark, table).where(~F.col(IS_DELETED)).drop(IS_DELETED, KEY_BUCKET)
+def _followed_table(spark: SparkSession, path: str) -> LayeredTable:
+    def merge(versions: DataFrame) -> DataFrame:
+        latest = latest_per_key(versions, ["id"], _PRECEDENCE, _was_seeded=F.bool_or(_IS_KNOWN))
+        return latest.drop(_IS_KNOWN).withColumnRenamed("_was_seeded", _IS_KNOWN)
+
+    return LayeredTable(spark, path, merge)
 
 
 def _versions(requests: DataFrame) -> DataFrame:

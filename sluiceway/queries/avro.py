@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import lower_hex
 from sluiceway.operators.avro_schemas import compatibility
-from sluiceway.plans import avro_users
+from sluiceway.plans import avro_tables, avro_users
 from sluiceway.queries.workspace import input_topic, read_input, workspace
+from sluiceway.sources import catalog
 from sluiceway.streaming import sinks
 
 
@@ -57,6 +58,25 @@ def stream_read_avro(spark: SparkSession, data_dir: str) -> DataFrame:
         return sinks.read_fanned_out(spark, work.path("users"))
 
 
+def stream_avro_evolving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the user messages in a table that gains columns, and list every stored field.
+
+    The consumer starts with each subject's first version. The others are registered after its first batch.
+    """
+    with workspace(spark, data_dir) as work:
+        is_first = F.col("version_no") == F.min("version_no").over(Window.partitionBy("subject_name"))
+        versions, registry = work.input("schema_versions").withColumn("is_first", is_first), work.table("registry")
+        catalog.append_to_table(versions.where("is_first"), registry)
+        pending = [versions.where("NOT is_first")]
+
+        def register(_: avro_tables.Progress) -> None:
+            if pending:
+                catalog.append_to_table(pending.pop(), registry)
+
+        avro_tables.land_records(*work.backlog("users_avro"), spark.table(registry), work.path("records"), register)
+        return avro_tables.read_fields(spark, work.path("records"))
+
+
 def avro_upgrade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored user messages under version 4, and give each one's new payload."""
     with workspace(spark, data_dir) as work:

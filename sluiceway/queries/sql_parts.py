@@ -93,6 +93,13 @@ MESSAGES = f"""(
     FROM (SELECT *, try(decode(msg_value)) AS text FROM topic_messages)
 )"""
 
+# The commit that counts for each consumer group and partition.
+STORED_OFFSETS = """(
+    SELECT group_id, topic, partition_no, next_offset
+    FROM consumer_offsets
+    QUALIFY row_number() OVER (PARTITION BY group_id, topic, partition_no ORDER BY commit_id DESC) = 1
+)"""
+
 # The lines of the people files with the list of their `cells`.
 PEOPLE_LINES = with_cells("people_csv")
 

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.text import lower_hex
 from sluiceway.operators.messages import payload_bytes
-from sluiceway.plans import host_feed, key_values, message_logs, people, people_streams
+from sluiceway.plans import consumer_groups, host_feed, key_values, message_logs, people, people_streams
 from sluiceway.queries import sql_parts as sql
 from sluiceway.queries.workspace import AS_OF, input_topic, instalments, workspace
 from sluiceway.sources import catalog
 from sluiceway.sources.csv_files import read_export, write_lines
-from sluiceway.sources.topics import PARTITION, FolderTopic
+from sluiceway.sources.topics import MESSAGE_ID, PARTITION, FolderTopic
 from sluiceway.streaming import sinks
 
+# These queries store and return all rows, so their consoles show only this many of each batch.
+_PREVIEW = 20
+
 _BIRTH_DATE = sql.iso_date(sql.member_text("doc", "Date of birth"))
 _PERSON_TEXTS = [f"nullif({sql.member_text('doc', people.LABELS[name])}, '') AS {name}" for name in people.COLUMNS[1:]]
 
@@ -33,7 +36,7 @@ def people_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the people files through a topic into typed CSV and the console."""
     with workspace(spark, data_dir) as work:
         people_streams.publish_files(spark, work.people_files(), work.topic("people"), send_id="people_csv")
-        people_streams.consume_to_csv(work.run, work.topic("people"), work.path("csv"), echo=True)
+        people_streams.consume_to_csv(work.run, work.topic("people"), work.path("csv"), echo=True, preview=_PREVIEW)
         return sinks.read_csv_batches(spark, work.path("csv"), people_streams.CSV_SCHEMA).select(*people.COLUMNS)
 
 
@@ -114,7 +117,7 @@ STREAM_CSV_FILE_INGEST_SQL = f"SELECT * FROM {sql.PEOPLE_FILE_ROWS}"
 def key_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the parsable key/value messages to CSV and the console through a declared table."""
     with workspace(spark, data_dir) as work:
-        key_values.copy_to_csv(work.run, input_topic(data_dir, "key_values"), work.path("csv"))
+        key_values.copy_to_csv(work.run, input_topic(data_dir, "key_values"), work.path("csv"), preview=_PREVIEW)
         return read_export(spark, work.path("csv"), key_values.CSV_SCHEMA, header=False)
 
 
@@ -129,8 +132,8 @@ WHERE topic = 'key_values' AND doc IS NOT NULL
 def stream_key_value_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the key/value stream into a table of each key's latest value."""
     with workspace(spark, data_dir) as work:
-        key_values.keep_latest(work.run, input_topic(data_dir, "key_values"), work.table("latest"))
-        return catalog.read_table(spark, work.table("latest")).select("item_key", "item_value", "sent_at")
+        key_values.keep_latest(work.run, input_topic(data_dir, "key_values"), work.path("latest"))
+        return key_values.read_latest(spark, work.path("latest"))
 
 
 STREAM_KEY_VALUE_LATEST_SQL = f"""
@@ -145,7 +148,8 @@ QUALIFY row_number() OVER newest_first = 1
 def stream_read_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every message of the host feed as a string."""
     with workspace(spark, data_dir) as work:
-        message_logs.consume_text(work.run, input_topic(data_dir, "host_feed"), work.path("text"), work.path("offsets"))
+        topic = input_topic(data_dir, "host_feed")
+        message_logs.consume_text(work.run, topic, work.path("text"), work.path("offsets"), _PREVIEW)
         return spark.read.parquet(work.path("text"))
 
 
@@ -181,8 +185,8 @@ FROM {_HOST_FEED}
 def stream_host_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly processor and memory figures per sender."""
     with workspace(spark, data_dir) as work:
-        host_feed.keep_hourly_load(work.run, input_topic(data_dir, "host_feed"), work.table("hourly"))
-        return catalog.read_table(spark, work.table("hourly")).drop("day")
+        host_feed.keep_hourly_load(work.run, input_topic(data_dir, "host_feed"), work.path("hourly"))
+        return host_feed.read_hourly_load(spark, work.path("hourly"))
 
 
 STREAM_HOST_LOAD_HOURLY_SQL = f"""
@@ -238,8 +242,8 @@ SELECT DISTINCT topic, msg_key, sent_at, lower(hex(msg_value)) AS value_hex FROM
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each sender's messages into bursts that end after more than 30 idle seconds."""
     with workspace(spark, data_dir) as work:
-        message_logs.keep_sessions(work.run, input_topic(data_dir), work.table("sessions"))
-        return message_logs.read_sessions(spark, work.table("sessions"))
+        message_logs.keep_sessions(work.run, input_topic(data_dir), work.path("sessions"))
+        return message_logs.read_sessions(spark, work.path("sessions"))
 
 
 STREAM_SENDER_SESSIONS_SQL = """
@@ -254,3 +258,21 @@ FROM (
 )
 GROUP BY topic, msg_key, burst
 """
+
+
+def stream_consumer_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the backlog of the group `stream-group` in all topics, commit its offsets, and read what it stored."""
+    with workspace(spark, data_dir) as work:
+        (run, topics), commits = work.backlog(), work.input_as_copy("consumer_offsets")
+        consumer_groups.consume_as_group(run, [topics], "stream-group", commits, work.path("consumed"))
+        consumed = sinks.read_fanned_out(spark, work.path("consumed"))
+        return consumed.select(*MESSAGE_ID, "msg_key", lower_hex(F.col("msg_value")).alias("value_hex"))
+
+
+STREAM_CONSUMER_GROUP_SQL = f"""
+SELECT topic, partition_no, msg_offset, msg_key, lower(hex(msg_value)) AS value_hex
+FROM topic_messages
+LEFT JOIN (SELECT * FROM {sql.STORED_OFFSETS} WHERE group_id = 'stream-group') USING (topic, partition_no)
+QUALIFY next_offset IS NULL OR msg_offset >= next_offset
+        OR CAST(next_offset AS HUGEINT) - 1 > max(msg_offset) OVER (PARTITION BY topic, partition_no)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.text import lower_hex, utf8_text
 from sluiceway.operators import messages
 from sluiceway.operators.json_records import member_counts
+from sluiceway.operators.offsets import group_lag
 from sluiceway.plans import host_feed, message_logs, people, people_streams, publishing
 from sluiceway.queries import sql_parts as sql
 from sluiceway.queries.workspace import AS_OF, input_topic, instalments, read_input, workspace
@@ -216,3 +217,27 @@ def host_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _value_hex() -> Column:
     return lower_hex(F.col("msg_value")).alias("value_hex")
+
+
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each consumer group stands in each partition, and how many messages it has yet to read."""
+    with workspace(spark, data_dir) as work:
+        return group_lag(work.input("consumer_offsets"), work.input("topic_messages"))
+
+
+CONSUMER_GROUP_LAG_SQL = f"""
+WITH messages AS (SELECT DISTINCT topic, partition_no, msg_offset, sent_at FROM topic_messages),
+standing AS (
+    SELECT *
+    FROM (SELECT DISTINCT group_id, topic FROM consumer_offsets)
+    JOIN (SELECT topic, partition_no, CAST(max(msg_offset) AS HUGEINT) + 1 AS beyond FROM messages GROUP BY ALL)
+        USING (topic)
+    FULL JOIN {sql.STORED_OFFSETS} USING (group_id, topic, partition_no)
+)
+SELECT s.group_id, s.topic, s.partition_no, s.next_offset, TRY_CAST(s.beyond AS BIGINT) AS end_offset,
+       count(m.msg_offset) AS unread_messages, min(m.sent_at) AS oldest_unread_at
+FROM standing s
+LEFT JOIN messages m ON m.topic = s.topic AND m.partition_no = s.partition_no
+    AND m.msg_offset >= CASE WHEN s.next_offset <= s.beyond THEN s.next_offset ELSE {-(2**63)} END
+GROUP BY ALL
+"""

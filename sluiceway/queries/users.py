@@ -159,9 +159,9 @@ QUALIFY count(*) FILTER (op = 'delete') OVER in_order = 0
 def stream_user_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after following the edits and deletes as a stream."""
     with workspace(spark, data_dir) as work:
-        users.seed_followed_table(work.input("app_users"), work.table("users"))
-        users.follow_requests(work.run, input_path(data_dir, "user_changes"), work.table("users"))
-        return users.followed_users(spark, work.table("users"))
+        users.seed_followed_table(work.input("app_users"), work.path("users"))
+        users.follow_requests(work.run, input_path(data_dir, "user_changes"), work.path("users"))
+        return users.followed_users(spark, work.path("users"))
 
 
 STREAM_USER_CHANGES_MERGE_SQL = f"SELECT * FROM {_EDITED} WHERE id IN (SELECT id FROM ({USERS_DELETE_SQL}))"

@@ -7,12 +7,14 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.operators.offsets import COMMIT_SCHEMA
 from sluiceway.session import tuned
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles, write_csv, write_lines
@@ -27,10 +29,14 @@ AS_OF = date(2025, 5, 8)
 
 JDBC_URL_SETTING = "spark.sluiceway.jdbc.url"
 
+_SEGMENT_MESSAGES = 1_000_000
+_BACKLOG_BATCHES = 2
+
 # Each input is a Parquet file or folder called <name>.parquet.
 INPUTS = {
     "api_responses": "response_id bigint, fetched_at timestamp, http_status int, response_body string",
     "app_users": "id bigint, full_name string, email string",
+    "consumer_offsets": COMMIT_SCHEMA,
     "people": (
         "idx bigint, user_id string, first_name string, last_name string, sex string, email string, "
         "phone string, date_of_birth string, job_title string"
@@ -144,6 +150,13 @@ class Workspace:
         write_csv(rows.orderBy(order) if order else rows, self.path(name))
         return CsvFiles(self.path(name), multiline=True, types=types)
 
+    def backlog(self, name: str | None = None) -> tuple[StreamRun, FolderTopic]:
+        """A topic of the message log in segments of bounded size, and a run that takes them in several batches."""
+        cores, topic = self.spark.sparkContext.defaultParallelism, FolderTopic(self.path("segments"), name)
+        messages = input_topic(self.data_dir, name).read(self.spark).repartition(_BACKLOG_BATCHES * cores)
+        messages.write.option("maxRecordsPerFile", _SEGMENT_MESSAGES).parquet(topic.path)
+        return replace(self.run, files_per_batch=cores), topic
+
     def people_files(self) -> CsvFiles:
         """The files whose lines are in the input `people_csv`."""
         return write_lines(self.input("people_csv"), self.path("people_files"))

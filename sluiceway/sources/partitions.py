@@ -80,8 +80,8 @@ def balanced_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
         yield rows.hint("rebalance", quoted(column))
 
 
-def touched_rows(table: str, changes: DataFrame, column: str) -> DataFrame:
-    """The table's rows in the partitions that `changes` fall into; no other partition is read.
+def touched_rows(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """The `stored` rows in the partitions that `changes` fall into; no other partition is read.
 
     The values, which must not be null, are fetched: one per partition, as the catalog lists them too.
     """
@@ -89,7 +89,7 @@ def touched_rows(table: str, changes: DataFrame, column: str) -> DataFrame:
     texts = changes.select(named(column)).distinct().select(named(column).cast("string")).collect()
     kind = changes.schema[column].dataType.simpleString()
     values = ", ".join(f"CAST({catalog.sql_text(text)} AS {kind})" for (text,) in texts)
-    return catalog.read_table(changes.sparkSession, table).where(f"{quoted(column)} IN ({values or 'NULL'})")
+    return stored.where(f"{quoted(column)} IN ({values or 'NULL'})")
 
 
 def _save_with(rows: DataFrame, column: str, value: Column, table: str) -> int:

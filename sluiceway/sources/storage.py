@@ -142,6 +142,12 @@ class OwnFiles:
             file_system.delete(location, True)
 
 
+def refreshed(rows: DataFrame) -> DataFrame:
+    """The rows with the files that their folders hold now. A DataFrame otherwise keeps those that it first saw."""
+    rows._jdf.queryExecution().analyzed().refresh()
+    return rows.select("*")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the rows' size. It costs no job, and is only good for tuning."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -10,11 +10,11 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import ClassVar, Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,13 +44,16 @@ _RELIABLE_PRODUCER = {
 
 
 class Topic(Protocol):
-    """A log of messages."""
+    """A log of messages. `in_offset_order` says whether a stream gets them in the order of their offsets."""
+
+    name: str | None
+    in_offset_order: ClassVar[bool]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
 
-    def subscribe(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        """The messages as a stream."""
+    def subscribe(self, spark: SparkSession, start: Start = "earliest", **options: str) -> DataFrame:
+        """The messages as a stream, from a source with these further `options`."""
 
     def end(self, spark: SparkSession) -> Start:
         """A start behind the messages that are there now, which a restart of the stream does not move."""
@@ -71,15 +74,15 @@ class FolderTopic:
     path: str
     name: str | None = None
     partitions: int = 16
-    files_per_batch: int | None = None
+    in_offset_order: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
         return self._own(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True))
 
-    def subscribe(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
+    def subscribe(self, spark: SparkSession, start: Start = "earliest", **options: str) -> DataFrame:
         """The messages as a stream, file by file. A partition that `start` leaves out is read whole."""
-        messages = self._own(watch_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch))
+        messages = self._own(watch_parquet(spark, self.path, MESSAGE_SCHEMA, **options))
         if start == "earliest":
             return messages
         offsets = json.dumps(self.end(spark) if start == "latest" else dict(start))
@@ -102,15 +105,13 @@ class FolderTopic:
             raise ValueError("messages need a named topic")
         spark = rows.sparkSession
         attempt = uuid.uuid4().hex
-        label = hashlib.sha256(json.dumps([self.name, send_id or attempt]).encode()).hexdigest()[:32]
-        draft, final = f"{self.path}/_draft-{attempt}", f"{self.path}/send-{label}"
+        draft, final = f"{self.path}/_draft-{attempt}", f"{self.path}/{_send_label(self.name, send_id or attempt)}"
         if storage.exists(spark, final):
             return 0
         ends = self.end(spark) if storage.exists(spark, self.path) else {}
         rows = rows.withColumn("_key", F.lit(key).cast("string"))
         if order:
-            # The task number comes last so that equal rows can be divided among the sorted ranges.
-            rows = rows.withColumn("_task", F.spark_partition_id()).orderBy("_key", *map(named, order), "_task")
+            rows = _sorted_by_key(rows, order)
         spread = F.when(F.col("_key").isNull(), F.hash("_offset")).otherwise(F.hash("_key"))
         messages = rows.withColumn("_offset", F.monotonically_increasing_id() + max(ends.values(), default=0)).select(
             F.lit(self.name).alias("topic"),
@@ -132,20 +133,23 @@ class FolderTopic:
 class KafkaTopic:
     """The topic `name` on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    `options` are passed to the connector, for instance `minPartitions` or `maxOffsetsPerTrigger`.
+    `options` are passed to the connector, for instance `minPartitions` or `kafka.security.protocol`.
+    Sends that went through are recorded in the folder `send_log`.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    send_log: str | None = None
+    in_offset_order: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
         return _from_kafka(spark.read.load(format=KAFKA_FORMAT, **self._consumer_options()))
 
-    def subscribe(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
+    def subscribe(self, spark: SparkSession, start: Start = "earliest", **options: str) -> DataFrame:
         """The messages as a stream. If `start` gives offsets, Kafka wants one for every partition."""
-        return _from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **self._consumer_options(start)))
+        return _from_kafka(spark.readStream.load(format=KAFKA_FORMAT, **self._consumer_options(start) | options))
 
     def end(self, spark: SparkSession) -> Start:
         """The connector asks the brokers for the offsets and keeps them in the stream's checkpoint."""
@@ -156,16 +160,24 @@ class KafkaTopic:
     ) -> int:
         """Produce the messages and return their number.
 
-        Delivery is at least once: the connector has no transactions, so `send_id` cannot stop a
-        retried task from sending again. A broker only keeps the order of one producer, so with
-        `order` each key is sent by one task.
+        Repeating a `send_id` that went through adds nothing and returns 0; it is refused without a
+        `send_log`. A send that failed half way, or a retried task, can still repeat messages, because the
+        connector has no transactions.
         """
-        rows = rows.withColumn("_key", F.lit(key).cast("string"))
-        if order:
-            rows = rows.repartition("_key").sortWithinPartitions("_key", *map(named, order))
-        records = rows.select(F.col("_key").alias("key"), value.cast("binary").alias("value"))
+        if send_id and not self.send_log:
+            raise ValueError("a send_id needs a send_log folder, in which finished sends to Kafka are recorded")
+        spark, receipt = rows.sparkSession, send_id and f"{self.send_log}/{_send_label(self.name, send_id)}.json"
+        if receipt and storage.exists(spark, receipt):
+            return 0
+        rows = rows.withColumns({"_key": F.lit(key).cast("string"), "_value": value.cast("binary")})
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_RELIABLE_PRODUCER, **self.options}
-        return storage.write_counted(records, lambda writer: writer.save(None, KAFKA_FORMAT, "append", **options))
+        count = 0
+        for wave in _ordered_waves(rows, order) if order else [rows]:
+            records = wave.select(F.col("_key").alias("key"), F.col("_value").alias("value"))
+            count += storage.write_counted(records, lambda writer: writer.save(None, KAFKA_FORMAT, "append", **options))
+        if receipt:
+            storage.write_note(spark, receipt, {"messages": count})
+        return count
 
     def _consumer_options(self, start: Start = "earliest") -> dict[str, str]:
         offsets = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
@@ -173,14 +185,14 @@ class KafkaTopic:
         return {**source, **self.options}
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, kafka_options: Mapping[str, str] | None = None, send_log: str | None = None) -> Topic:
     """The topic at `kafka://SERVERS#NAME` or `FOLDER#NAME`. A folder without a name stands for all its topics."""
     place, _, name = address.partition("#")
     if not place.startswith("kafka://"):
         return FolderTopic(place, name or None)
     if not name:
         raise ValueError("a Kafka address needs a topic name")
-    return KafkaTopic(place.removeprefix("kafka://"), name)
+    return KafkaTopic(place.removeprefix("kafka://"), name, kafka_options or {}, send_log)
 
 
 def end_offsets(messages: DataFrame) -> dict[int, int]:
@@ -188,21 +200,44 @@ def end_offsets(messages: DataFrame) -> dict[int, int]:
     return dict(messages.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect())
 
 
-def watch_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream of the files that are or arrive there."""
+def watch_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """A Parquet folder, or a single file, as a stream of the files that are or arrive there, however old."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(path)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **storage.FILES_OF_ANY_AGE | options)
     # Spark insists on a folder unless the path is a pattern, so give it one that matches only `path`.
     folder, slash, name = path.rstrip("/").rpartition("/")
     literal = re.sub(r"([][{},*?\\])", r"\\\1", name)
     return reader.parquet(f"{folder}{slash}{{{literal}}}")
 
 
+def _send_label(topic: str, send_id: str) -> str:
+    return "send-" + hashlib.sha256(json.dumps([topic, send_id]).encode()).hexdigest()[:32]
+
+
+def _sorted_by_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # The task number comes last so that equal rows can be divided among the sorted ranges.
+    return rows.withColumn("_task", F.spark_partition_id()).orderBy("_key", *map(named, order), "_task")
+
+
+def _ordered_waves(rows: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows in parts to be sent one after another, in each of which a key is in one task and in order.
+
+    A broker keeps the order of one producer only. All tasks sort, but a key that fills several of the
+    sorted ranges sends one of them per wave.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = storage.materialize(_sorted_by_key(rows, order).select("_key", "_value").withColumns(places), "sorted")
+    # Only a range's first key can have begun in an earlier one. There is one such key per task.
+    openers = ranged.groupBy("_range").agg(F.min_by("_key", "_place").alias("_opener"))
+    turns = openers.withColumn("_turn", F.row_number().over(Window.partitionBy("_opener").orderBy("_range")))
+    turns = storage.materialize(turns, "turns")
+    placed, opens = ranged.join(F.broadcast(turns), "_range"), F.col("_key").eqNullSafe(F.col("_opener"))
+    later = sorted(turns.groupBy("_turn").agg(F.collect_list("_range")).collect())
+    for in_wave in (~opens, *(opens & F.col("_range").isin(ranges) for _, ranges in later)):
+        yield placed.where(in_wave).repartition("_range").sortWithinPartitions("_place")
+
+
 def _from_kafka(records: DataFrame) -> DataFrame:
     return records.select(
         "topic",

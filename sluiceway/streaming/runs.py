@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,12 +19,24 @@ class StreamRun:
     With `every`, such as `"1 minute"`, the job keeps running; without, it handles what is there and
     stops. `start` matters to the first run only: `"earliest"`, `"latest"`, or the offset at which
     to begin in each partition.
+
+    A backlog is worked off in batches of at most `files_per_batch` files or, on Kafka,
+    `messages_per_batch` messages; no size drops input. Further `options` go to the source as they are.
     """
 
     spark: SparkSession
     checkpoint: str
     every: str | None = None
     start: Start = "earliest"
+    files_per_batch: int = 4096
+    messages_per_batch: int = 100_000_000
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @property
+    def source_options(self) -> dict[str, str]:
+        """The options for this run's source, which ignores those of other kinds of source."""
+        limits = {"maxFilesPerTrigger": str(self.files_per_batch), "maxOffsetsPerTrigger": str(self.messages_per_batch)}
+        return {**limits, **self.options}
 
     def subscribe(self, topic: Topic) -> DataFrame:
         """The topic as a stream from `start`, which is pinned so that a restart cannot move it."""
@@ -32,7 +45,7 @@ class StreamRun:
         if note is None:
             note = {"start": topic.end(self.spark) if self.start == "latest" else self.start}
             storage.write_note(self.spark, path, note)
-        return topic.subscribe(self.spark, note["start"])
+        return topic.subscribe(self.spark, note["start"], **self.source_options)
 
     def feed(self, **outputs: DataStreamWriter) -> None:
         """Run the outputs side by side, each with its own progress, until all end or one fails."""

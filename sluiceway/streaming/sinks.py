@@ -8,18 +8,20 @@ new outputs.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sluiceway.operators.grouping import latest_per_key
+from sluiceway.functions.dates import utc_day
+from sluiceway.functions.json_values import json_text
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import read_export, write_csv, write_options
-from sluiceway.sources.topics import PARTITION, end_offsets
-from sluiceway.streaming.merges import merge_by_key, merge_by_partition
+from sluiceway.sources.partitions import touched_rows
+from sluiceway.sources.topics import MESSAGE_ID, PARTITION, end_offsets
+from sluiceway.streaming.layers import Batch, LayeredTable
 
 log = logging.getLogger(__name__)
 
@@ -75,22 +77,20 @@ def fan_out(
     rows: DataFrame,
     outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
     report: Callable[[DataFrame], None] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
-    """Compute each batch once and write a selection of it to each Parquet folder in `outputs`.
+    """Compute `prepare` of each batch once, and write a selection of it to each Parquet folder in `outputs`.
 
-    `report` gets to look at the whole batch afterwards.
+    `report` gets to look at the whole prepared batch afterwards.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with storage.cached(prepare(batch)) as prepared:
             for path, select in outputs.items():
-                count = storage.write_parquet(select(batch), _batch_folder(path, batch_id))
+                count = storage.write_parquet(select(prepared), _batch_folder(path, batch_id))
                 log.info("batch %d added %d rows to %s", batch_id, count, path)
             if report:
-                report(batch)
-        finally:
-            batch.unpersist()
+                report(prepared)
 
     return rows.writeStream.foreachBatch(write)
 
@@ -100,9 +100,25 @@ def read_fanned_out(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def console(rows: DataFrame, preview: int = 20) -> DataStreamWriter:
-    """Print the first rows of each batch. Spark's own console sink would fetch the whole batch."""
-    return rows.writeStream.foreachBatch(lambda batch, _: batch.show(preview, truncate=80))
+def console(rows: DataFrame, preview: int | None = None) -> DataStreamWriter:
+    """Print every row whole, as a line of JSON in the output of the executor that holds it.
+
+    With `preview`, this process instead shows that many rows of each batch and says how many it left out.
+    Spark's own console sink would fetch the whole batch.
+    """
+
+    def print_lines(lines: Iterable[Row]) -> None:
+        for (line,) in lines:
+            print(f"{line}\n", end="", flush=True)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        if preview is None:
+            batch.select(json_text(F.struct("*"), keep_nulls=True)).foreachPartition(print_lines)
+        else:
+            batch.show(preview, truncate=80)
+            print(f"the preview of batch {batch_id} left out {max(batch.count() - preview, 0)} rows")
+
+    return rows.writeStream.foreachBatch(show)
 
 
 def offsets_reached(messages: DataFrame, path: str) -> DataStreamWriter:
@@ -122,30 +138,43 @@ def read_offsets_reached(spark: SparkSession, path: str) -> dict[int, int]:
 
 def running_totals(totals: DataFrame, table: str) -> DataStreamWriter:
     """Keep a table equal to an aggregation with few groups, whose state is in the checkpoint."""
-    return each_batch(totals, lambda batch: catalog.replace_table(batch, table)).outputMode("complete")
+    return each_batch(totals, lambda batch, _: catalog.replace_table(batch, table)).outputMode("complete")
 
 
-def latest_rows(
-    rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str], partition_column: str | None = None
+def layers(rows: DataFrame, table: LayeredTable) -> DataStreamWriter:
+    """Merge each batch into a layered table. A batch writes its own merged rows and reads none of the table's."""
+    return each_batch(rows, table.add)
+
+
+def summaries(
+    messages: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: LayeredTable, seen_path: str
 ) -> DataStreamWriter:
-    """Upsert each batch into a table that keeps, for each key, the row with the highest `order`.
+    """Merge a summary of each batch's messages into a layered table, counting a redelivered message once.
 
-    A batch rewrites only the partitions that it has rows for. They are hash buckets of the key,
-    unless `partition_column` names a column that follows from the key and that batches are narrow
-    in, such as a day.
+    Redeliveries share their `sent_at`, which must not be null. The messages seen are therefore kept by day
+    at `seen_path`, and a batch looks only at its own days. The stream itself has no state.
     """
+    seen = LayeredTable(messages.sparkSession, seen_path, lambda ids: ids, partition_by="sent_day")
+
+    def add(rows: DataFrame, batch: Batch) -> None:
+        with storage.cached(rows.distinct().withColumn("sent_day", utc_day(F.col("sent_at")))) as distinct:
+            new = distinct
+            if seen.schema:
+                new = distinct.join(touched_rows(seen.read(), distinct, "sent_day"), list(MESSAGE_ID), "left_anti")
+            # In this order, a replay finds the same messages new as long as the table lacks them.
+            table.add(summarize(new), batch)
+            seen.add(new.select(*MESSAGE_ID, "sent_day"), batch)
+
+    return each_batch(messages, add)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new), keys, order)
 
-    if partition_column:
-        return each_batch(rows, lambda batch: merge_by_partition(table, batch, partition_column, combine))
-    return each_batch(rows, lambda batch: merge_by_key(table, batch, keys, combine))
+def each_batch(rows: DataFrame, apply: Callable[[DataFrame, Batch], object]) -> DataStreamWriter:
+    """Hand each batch and its identity to `apply`, which must do no harm when it gets the same batch again."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply(batch, (batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
-def each_batch(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Hand each batch to `apply`, which must do no harm when it gets the same batch again."""
-    return rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
+    return rows.writeStream.foreachBatch(handle)
 
 
 def _batch_folder(path: str, batch_id: int) -> str:

@@ -164,6 +164,7 @@ def _avro_payloads() -> list[bytes | None]:
         framed(5, who), framed(5, b"\x82\x00a"), framed(999, who), framed(2**32 - 1, who), b"\x01" + framed(5, who)[1:],
         framed(20, b"\x00", who, b"\x00", mail), framed(20, b"\x02", b"\x00", mail),
         framed(21, who, mail, string("old")), framed(23, b"\x00"), framed(24),
+        framed(25, integer(42), who, integer(-1), integer(3)),
         framed(22, b"\x01", who, b"\x00" * 8, mail), framed(22, b"\x01", who, b"\x00" * 7),
         None, b"", b"\x00\x00\x00", framed(3),
     ]
@@ -219,6 +220,14 @@ def _topic_messages() -> list[tuple]:
     return rows + rows[::5] + bursts + bursts[:3] + extremes
 
 
+def _consumer_offsets() -> list[tuple]:
+    places = [*product(["people_json", "host_feed", "key_values"], range(4)), ("bursts", 0), ("", -1), ("absent", 0)]
+    groups, offsets = ["stream-group", "Stream-Group"], [5, None, 0, 10**6, 7, -3, MIN, 46, 47, 48, MAX]
+    commits = zip(range(-5, 150, 2), cycle(groups), cycle(places), cycle(offsets), cycle(TIMES))
+    rows = [(commit, group, *place, offset, at) for commit, group, place, offset, at in commits]
+    return [*rows, *rows[::7], (200, "", "users_avro", 1, 9, None), (201, "stream-group", "bursts", 0, 15, None)][::-1]
+
+
 def _schema_versions() -> list[tuple]:
     optional = ["string", "null"]
     return [
@@ -232,6 +241,7 @@ def _schema_versions() -> list[tuple]:
         (22, "wide-value", 1, record_schema(("on", "boolean"), ("name", "bytes"), ("score", "double"), USER_V2[3])),
         (23, "wide-value", 2, record_schema(("name", {"type": "array", "items": "string"}))),
         (24, "bare-value", 1, record_schema()),
+        (25, "bare-value", 2, record_schema(("id", "long"), ("ID", "string"), ("schema_id", "int"), ("_fault", "int"))),
     ]
 
 
@@ -254,6 +264,7 @@ def odd_inputs() -> dict[str, list[tuple]]:
     return {
         "api_responses": _api_responses(),
         "app_users": list(zip(user_ids, TEXTS, [None, *TEXTS[:0:-1]], strict=True)),
+        "consumer_offsets": _consumer_offsets(),
         "people": _people(),
         "people_csv": _people_csv(),
         "residents": [(None, None, None), *zip(cycle(TEXTS), NUMBERS * 5, cycle(TEXTS[3:]))] * 2,

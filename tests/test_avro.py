@@ -111,11 +111,29 @@ def test_consumed_users_are_those_that_the_plain_codec_reads(spark, messages_dir
         if decoded := avro_codec.decode(payload, schemas):
             schema_id, record = decoded
             values = [record.get(name, (None, None))[1] for name in ("id", "name", "age", "email", "address")]
-            values[2] = values[2] if isinstance(values[2], int) else None
-            expected.append((partition, offset, key, schema_id, *values, "address" not in record))
+            texts = [None if value is None else str(value) for value in values]
+            texts[2] = values[2] if isinstance(values[2], int) else None
+            expected.append((partition, offset, key, schema_id, *texts, "address" not in record))
     assert_same_rows(avro.stream_read_avro(spark, messages_dir), expected)
 
 
+def test_the_evolving_table_holds_the_fields_that_the_plain_codec_reads(spark, data_dir):
+    schemas, expected = user_schemas(data_dir), []
+    for partition, offset, _, payload in set(stored_messages(data_dir)):
+        schema_id, record = avro_codec.decode(payload, schemas) or (None, {})
+        filled = [(name, str(value)) for name, (_, value) in record.items() if value is not None]
+        expected += [(partition, offset, schema_id, *cell) for cell in filled]
+    assert_same_rows(avro.stream_avro_evolving_table(spark, data_dir), expected)
+
+
+def test_schema_text_travels_with_rows_only_if_the_registry_is_too_large(spark, odd_dir, monkeypatch, capsys):
+    small = avro.avro_schema_usage(spark, odd_dir)
+    small.explain()
+    assert "schema_json" not in capsys.readouterr().out
+    monkeypatch.setattr("sluiceway.operators.placement.BROADCAST_BYTES", 0)
+    assert_same_rows(avro.avro_schema_usage(spark, odd_dir), small)
+
+
 def test_upgraded_messages_are_those_that_the_plain_codec_writes(spark, messages_dir):
     schemas, expected = registered(messages_dir), []
     (target,) = [row[0] for row in input_rows(messages_dir, "schema_versions") if row[1:3] == ("users-value", 4)]

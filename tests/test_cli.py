@@ -1,12 +1,18 @@
 from __future__ import annotations
 
 import json
+import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluiceway.cli import build_parser, main
 from sluiceway.cli.commands import COMMANDS
 from sluiceway.session import overridden
+from sluiceway.sources.topics import FolderTopic
 from tests.helpers import assert_same_rows, files_in, tuples
 
 # These people are made up for the tests.
@@ -90,11 +96,29 @@ def test_people_travel_through_a_topic(command, people_file, tmp_path):
     assert [part.read_text().splitlines() for part in files_in(tmp_path / "first")] == [[header, lines[0]]]
 
 
-def test_a_published_column_can_be_shown(command, standard_dir, tmp_path, capsys):
+def test_a_preview_says_how_many_messages_it_left_out(command, standard_dir, tmp_path, capsys):
     topic = f"{tmp_path}/log#subjects"
     command("publish-text", rows=f"{standard_dir}/schema_versions.parquet", column="subject_name", topic=topic)
-    command("show-text", topic=topic, checkpoint=tmp_path / "checkpoint")
-    assert "users-value" in capsys.readouterr().out
+    command("show-text", topic=topic, checkpoint=tmp_path / "checkpoint", preview=4, files_per_batch=1)
+    shown = capsys.readouterr().out
+    assert shown.count("-value") == 4 and "left out 2 rows" in shown
+
+
+def test_every_message_is_shown_whole(spark, tmp_path):
+    text = F.concat(F.col("id").cast("string"), F.lit("x" * 200))
+    FolderTopic(f"{tmp_path}/log", "notes").send(spark.range(283), text)
+    options = ["--topic", f"{tmp_path}/log#notes", "--checkpoint", f"{tmp_path}/checkpoint"]
+    words = [sys.executable, "-m", "sluiceway", "--master", "local[1]", "show-text", *options]
+    done = subprocess.run(words, cwd=Path(__file__).parents[1], capture_output=True, text=True, check=True, timeout=300)
+    shown = [json.loads(line)["message"] for line in re.findall(r'\{"partition_no".*', done.stdout + done.stderr)]
+    assert sorted(shown) == sorted(f"{number}{'x' * 200}" for number in range(283))
+
+
+def test_sql_files_are_run_as_data_tests(spark, command, namespace, tmp_path):
+    spark.range(3).write.saveAsTable(f"{namespace}.numbers")
+    for condition, status in (("id < 0", 0), ("id > 0", 1), ("no_column > 0", 1)):
+        (tmp_path / "test.sql").write_text(f"SELECT * FROM numbers WHERE {condition}")
+        assert command("check-sql", namespace=namespace, tests=tmp_path / "test.sql") == status
 
 
 def test_a_ready_made_query_shows_its_result(command, standard_dir, capsys):

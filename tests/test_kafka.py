@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import sys
+import time
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -19,6 +21,7 @@ from pyspark.sql.datasource import (
 )
 
 from sluiceway.plans.message_logs import copy_messages
+from sluiceway.session import overridden
 from sluiceway.sources.topics import MESSAGE_SCHEMA, KafkaTopic, open_topic
 from sluiceway.streaming.runs import StreamRun
 from tests.helpers import frame
@@ -73,8 +76,8 @@ class Writer(DataSourceWriter):
 
     def write(self, records):
         sent = [(record.key, bytes(record.value).decode()) for record in records]
-        report = Path(self.options["reports"], f"{TaskContext.get().partitionId()}.json")
-        report.write_text(json.dumps({"options": self.options, "sent": sent}))
+        report = Path(self.options["reports"], f"{time.time_ns()}.json")
+        report.write_text(json.dumps({"options": self.options, "sent": sent, "stage": TaskContext.get().stageId()}))
         return WriterCommitMessage()
 
 
@@ -100,11 +103,32 @@ def test_a_stream_starts_at_stored_offsets(spark, tmp_path):
     assert json.loads(json.loads(message["msg_value"])["startingoffsets"]) == {"people": {"3": 15}}
 
 
-def test_each_key_is_sent_in_order_by_one_reliable_producer(spark, tmp_path):
-    topic = KafkaTopic("broker.example:9092", "numbers", {"reports": str(tmp_path)})
-    assert topic.send(spark.range(60).repartition(6), F.col("id").cast("string"), F.col("id") % 2, ["id"]) == 60
-    reports = [json.loads(report.read_text()) for report in tmp_path.iterdir()]
-    odd_by_task = [[int(value) for key, value in report["sent"] if key == "1"] for report in reports]
-    assert [numbers for numbers in odd_by_task if numbers] == [list(range(1, 60, 2))]
+def test_a_run_passes_its_batch_size_and_options_to_the_connector(spark, tmp_path):
+    run = StreamRun(spark, str(tmp_path / "checkpoint"), messages_per_batch=500, options={"kafka.group.id": "team"})
+    copy_messages(run, open_topic("kafka://broker.example#people", {"minPartitions": "9"}), str(tmp_path / "copy"))
+    passed = json.loads(spark.read.parquet(str(tmp_path / "copy")).first()["msg_value"])
+    assert passed.items() >= {"maxoffsetspertrigger": "500", "kafka.group.id": "team", "minpartitions": "9"}.items()
+
+
+def test_each_key_is_sent_in_order_by_one_reliable_producer_at_a_time(spark, tmp_path):
+    topic, number = KafkaTopic("broker.example:9092", "numbers", {"reports": str(tmp_path)}), F.col("id")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        key = F.when(number % 2 == 0, number % 10)
+        assert topic.send(spark.range(600).repartition(6), number.cast("string"), key, ["id"]) == 600
+    reports = [json.loads(report.read_text()) for report in sorted(tmp_path.iterdir())]
+    for name, numbers in ((None, range(1, 600, 2)), *((str(rest), range(rest, 600, 10)) for rest in (0, 4, 8))):
+        own = [report for report in reports if name in dict(report["sent"])]
+        assert [int(value) for report in own for key, value in report["sent"] if key == name] == list(numbers)
+        assert len({report["stage"] for report in own}) == len(own)
+    assert max(len(report["sent"]) for report in reports) < 150
     reliable = {"topic": "numbers", "kafka.acks": "all", "kafka.enable.idempotence": "true"}
     assert reports[0]["options"].items() >= reliable.items()
+
+
+def test_a_repeated_send_adds_nothing_or_is_refused(spark, tmp_path):
+    topic = KafkaTopic("broker.example:9092", "numbers", {"reports": str(tmp_path)})
+    with pytest.raises(ValueError, match="send_log"):
+        topic.send(spark.range(3), F.lit("a"), send_id="once")
+    recorded = replace(topic, send_log=str(tmp_path / "sends"))
+    assert [recorded.send(spark.range(3), F.lit("a"), send_id="once") for _ in range(2)] == [3, 0]
+    assert sum(len(json.loads(report.read_text())["sent"]) for report in tmp_path.glob("*.json")) == 3

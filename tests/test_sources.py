@@ -11,12 +11,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sluiceway.operators.grouping import latest_per_key
 from sluiceway.session import overridden, preferring
 from sluiceway.sources import catalog, databases, partitions, storage, topics
 from sluiceway.sources.csv_files import CsvFiles, read_export, write_csv, write_lines
 from sluiceway.sources.databases import CatalogDatabase, JdbcDatabase, embedded_database
-from sluiceway.streaming.merges import merge_by_key
 from tests.helpers import assert_same_rows, failing, files_in, frame, tuples, utc
 from tests.odd_inputs import MAX, MIN, TEXTS
 
@@ -144,27 +142,6 @@ def test_a_time_range_is_read_from_its_own_days_only(spark, namespace, tmp_path)
     assert spark.table(source).count() == 5
 
 
-def test_a_merge_rewrites_only_the_buckets_of_its_keys_and_a_failed_one_none(spark, namespace, tmp_path):
-    table = f"{namespace}.latest"
-
-    def merge(ids, version: int, finish=lambda rows: rows) -> None:
-        def combine(stored, new):
-            return finish(latest_per_key(stored.unionByName(new), ["id"], ["version"]))
-
-        merge_by_key(table, frame(spark, [(key, version) for key in ids], "id bigint, version int"), ["id"], combine)
-
-    merge(range(100), 1)
-    before = files_in(tmp_path)
-    assert len(before) == 8
-    with pytest.raises(Exception, match="planted fault"):
-        merge(range(100), 3, failing)
-    with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
-        merge(range(1), 2)
-    assert len({part.parent for part in files_in(tmp_path) ^ before}) == 1
-    expected = [(0, 2), *((key, 1) for key in range(1, 100))]
-    assert_same_rows(catalog.read_table(spark, table).select("id", "version"), expected)
-
-
 def test_a_database_appends_by_name_and_keeps_all_text(spark, database, texts):
     assert database.append(texts, "texts") == len(TEXTS)
     database.append(texts.select("text", "id"), "texts")

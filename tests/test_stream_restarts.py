@@ -1,30 +1,47 @@
 """Every stream job gives the same result across restarts, late arrivals and replayed batches.
 
 The odd inputs arrive shuffled, in several instalments with a run after each. Before one of the runs
-the checkpoint loses its record of the last batch, as if the job had died just before writing it.
+the checkpoint loses its record of the last batch, as if the job had died just before writing it. The
+last instalment's file is 30 days older than the others.
 """
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections.abc import Callable
 from dataclasses import replace
+from itertools import cycle
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import lower_hex
-from sluiceway.plans import avro_users, host_feed, key_values, message_logs, people_streams, users
+from sluiceway.operators.offsets import group_lag
+from sluiceway.plans import (
+    avro_tables,
+    avro_users,
+    consumer_groups,
+    host_feed,
+    key_values,
+    message_logs,
+    people_streams,
+    users,
+)
 from sluiceway.queries import avro, streams
 from sluiceway.queries.users import STREAM_USER_CHANGES_MERGE_SQL
 from sluiceway.queries.workspace import AS_OF, INPUTS, read_input
-from sluiceway.sources import catalog
+from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles, read_export
 from sluiceway.sources.topics import FolderTopic
 from sluiceway.streaming import sinks
 from sluiceway.streaming.runs import StreamRun
+from tests.avro_codec import framed, integer, record_schema
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, input_rows, run_sql, tuples
 
 
@@ -44,10 +61,17 @@ class Rehearsal:
         random.Random(3).shuffle(rows)
         for instalment in range(3):
             pq.write_table(arrow_table(rows[instalment::3], INPUTS[source]), self.inbox / f"{instalment}.parquet")
+            if instalment == 2:
+                make_old(self.inbox / "2.parquet")
             job()
             if instalment == 1:
                 forget_batch(self.run, 1)
 
+    def fill(self, files: int, source: str = "topic_messages") -> None:
+        rows = input_rows(self.data_dir, source)
+        for part in range(files):
+            pq.write_table(arrow_table(rows[part::files], INPUTS[source]), self.inbox / f"{part}.parquet")
+
     def assert_result(self, result, query: str) -> None:
         assert_matches_sql(result, self.data_dir, query)
 
@@ -55,6 +79,19 @@ class Rehearsal:
         return catalog.read_table(self.run.spark, self.table)
 
 
+class MergingJob(NamedTuple):
+    """A job that keeps a layered table from the input `source`, and a check of that table."""
+
+    source: str
+    start: Callable[[StreamRun], None]
+    check: Callable[[], None]
+
+
+def make_old(file: Path) -> None:
+    then = time.time() - 30 * 86_400
+    os.utime(file, (then, then))
+
+
 def forget_batch(run: StreamRun, batch_id: int) -> None:
     records = [path for path in Path(run.checkpoint).glob("*/commits/*") if str(batch_id) in path.name]
     assert records
@@ -67,10 +104,22 @@ def stage(run, odd_dir, tmp_path, namespace) -> Rehearsal:
     return Rehearsal(run, odd_dir, tmp_path, namespace)
 
 
-@pytest.fixture(params=["small batches", "large batches"])
-def any_batch_size(request, monkeypatch) -> None:
-    if request.param == "large batches":
-        monkeypatch.setattr("sluiceway.operators.placement.BROADCAST_BYTES", 0)
+@pytest.fixture(params=["latest", "hourly", "sessions", "users"])
+def merging(request, spark, stage) -> MergingJob:
+    path, inbox, hourly_sql = stage.output, str(stage.inbox), streams.STREAM_HOST_LOAD_HOURLY_SQL
+    if request.param == "users":
+        users.seed_followed_table(read_input(spark, stage.data_dir, "app_users"), path)
+    keep, source, read, sql = {
+        "latest": (key_values.keep_latest, "key_values", key_values.read_latest, streams.STREAM_KEY_VALUE_LATEST_SQL),
+        "hourly": (host_feed.keep_hourly_load, "host_feed", host_feed.read_hourly_load, hourly_sql),
+        "sessions": (message_logs.keep_sessions, None, message_logs.read_sessions, streams.STREAM_SENDER_SESSIONS_SQL),
+        "users": (users.follow_requests, inbox, users.followed_users, STREAM_USER_CHANGES_MERGE_SQL),
+    }[request.param]
+    return MergingJob(
+        "user_changes" if source == inbox else "topic_messages",
+        lambda run: keep(run, inbox if source == inbox else stage.topic(source), path),
+        lambda: stage.assert_result(read(spark, path), sql),
+    )
 
 
 def test_people_reach_csv_and_the_count_log_once(spark, run, stage):
@@ -97,14 +146,33 @@ def test_key_values_are_copied_once(spark, run, stage):
     stage.assert_result(read_export(spark, stage.output, key_values.CSV_SCHEMA, False), streams.KEY_VALUE_STREAM_SQL)
 
 
-def test_a_late_value_never_overwrites_a_newer_one(run, stage, any_batch_size):
-    stage.play(lambda: key_values.keep_latest(run, stage.topic("key_values"), stage.table))
-    stage.assert_result(stage.stored().select("item_key", "item_value", "sent_at"), streams.STREAM_KEY_VALUE_LATEST_SQL)
+def test_a_table_takes_late_rows_and_counts_no_redelivery(run, stage, merging):
+    stage.play(lambda: merging.start(run), merging.source)
+    merging.check()
+    assert not list(Path(run.checkpoint).glob("*/state"))
+
 
+def test_a_job_that_dies_inside_its_commits_loses_and_doubles_nothing(run, stage, merging, monkeypatch):
+    publish, fates = storage.publish, cycle(["before", "well", "after", "well", "well"])
 
-def test_hourly_load_counts_late_readings_and_no_redeliveries(run, stage):
-    stage.play(lambda: host_feed.keep_hourly_load(run, stage.topic("host_feed"), stage.table))
-    stage.assert_result(stage.stored().drop("day"), streams.STREAM_HOST_LOAD_HOURLY_SQL)
+    def dying(spark, draft: str, path: str) -> None:
+        fate = next(fates) if "/manifests/" in path else "well"
+        if fate != "before":
+            publish(spark, draft, path)
+        if fate != "well":
+            raise OSError("planted fault")
+
+    monkeypatch.setattr(storage, "publish", dying)
+    stage.fill(4, merging.source)
+    deaths = 0
+    while not list(Path(run.checkpoint).glob("*/commits/3")):
+        try:
+            merging.start(replace(run, files_per_batch=1))
+        except StreamingQueryException as fault:
+            assert "planted fault" in str(fault)
+            deaths += 1
+    assert deaths >= 2
+    merging.check()
 
 
 def test_every_message_takes_one_route_and_dead_letters_keep_their_bytes(spark, run, stage):
@@ -130,27 +198,72 @@ def test_copies_are_remembered_across_restarts(spark, run, stage):
     stage.assert_result(distinct, streams.STREAM_DROP_DUPLICATES_SQL)
 
 
-def test_late_messages_join_earlier_sessions(spark, run, stage):
-    stage.play(lambda: message_logs.keep_sessions(run, stage.topic(), stage.table))
-    stage.assert_result(message_logs.read_sessions(spark, stage.table), streams.STREAM_SENDER_SESSIONS_SQL)
-
-
-def test_tables_follow_several_batches_of_one_run(spark, run, stage):
-    rows = input_rows(stage.data_dir, "topic_messages")
-    for part in range(3):
-        pq.write_table(arrow_table(rows[part::3], INPUTS["topic_messages"]), stage.inbox / f"{part}.parquet")
-
-    def file_by_file(name: str | None = None) -> FolderTopic:
-        return replace(stage.topic(name), files_per_batch=1)
-
-    people_streams.count_ages(run, file_by_file("people_json"), stage.table, AS_OF)
+def test_totals_follow_several_batches_of_one_run(run, stage):
+    stage.fill(3)
+    people_streams.count_ages(replace(run, files_per_batch=1), stage.topic("people_json"), stage.table, AS_OF)
     stage.assert_result(stage.stored(), streams.STREAM_AGE_HISTOGRAM_SQL)
-    key_values.keep_latest(run, file_by_file("key_values"), f"{stage.table}_latest")
-    latest = catalog.read_table(spark, f"{stage.table}_latest").select("item_key", "item_value", "sent_at")
-    stage.assert_result(latest, streams.STREAM_KEY_VALUE_LATEST_SQL)
-    message_logs.keep_sessions(run, file_by_file(), f"{stage.table}_bursts")
-    stage.assert_result(message_logs.read_sessions(spark, f"{stage.table}_bursts"), streams.STREAM_SENDER_SESSIONS_SQL)
-    assert len(list(Path(run.checkpoint).glob("*/commits/2"))) == 3
+    assert list(Path(run.checkpoint).glob("*/commits/2"))
+
+
+def test_a_group_reads_its_backlog_once_and_commits_only_its_own_offsets(spark, run, stage):
+    stage.fill(3)
+    before = read_input(spark, stage.data_dir, "consumer_offsets")
+    catalog.append_to_table(before, stage.table)
+    sizes = []
+    for _ in range(2):
+        in_steps = replace(run, files_per_batch=1)
+        consumer_groups.consume_as_group(in_steps, [stage.topic()], "stream-group", stage.table, stage.output)
+        forget_batch(run, 2)
+        sizes.append(stage.stored().count())
+    consumed = sinks.read_fanned_out(spark, stage.output).withColumn("value_hex", lower_hex(F.col("msg_value")))
+    stage.assert_result(consumed.drop("msg_value", "sent_at"), streams.STREAM_CONSUMER_GROUP_SQL)
+    assert sizes[0] == sizes[1] and {row[1] for row in tuples(stage.stored().exceptAll(before))} == {"stream-group"}
+    lag = group_lag(stage.stored(), stage.topic().read(spark)).where("group_id = 'stream-group' AND end_offset > 0")
+    assert set(tuples(lag.select("unread_messages"))) == {(0,)}
+
+
+def test_a_schema_that_is_registered_between_two_batches_is_used(spark, run, stage, monkeypatch):
+    registry, decode = stage.folder / "registry", avro_users.decode_users
+    registry.mkdir()
+    versions = [[(number, "users-value", number, record_schema(("id", "long")))] for number in (2, 1)]
+
+    def register() -> None:
+        pq.write_table(arrow_table(versions.pop(), INPUTS["schema_versions"]), registry / f"{len(versions)}.parquet")
+
+    def decode_and_register(*arguments):
+        decoded = decode(*arguments)
+        if versions:
+            register()
+        return decoded
+
+    for number in (1, 2):
+        message = ("users", 0, number, None, framed(number, integer(41 + number)), None)
+        pq.write_table(arrow_table([message], INPUTS["topic_messages"]), stage.inbox / f"{number}.parquet")
+    make_old(stage.inbox / "1.parquet")
+    register()
+    monkeypatch.setattr(avro_users, "decode_users", decode_and_register)
+    schemas, skipped = spark.read.parquet(str(registry)), str(stage.folder / "skipped")
+    avro_users.consume_users(replace(run, files_per_batch=1), stage.topic(), schemas, stage.output, skipped)
+    assert_same_rows(sinks.read_fanned_out(spark, stage.output).select("schema_id", "id"), [(1, "42"), (2, "43")])
+
+
+def test_held_messages_are_landed_once_their_schema_is_known(spark, run, stage):
+    versions, reports = read_input(spark, stage.data_dir, "schema_versions"), []
+    catalog.append_to_table(versions.where("schema_id < 10"), stage.table)
+    registry = spark.table(stage.table)
+
+    def land() -> None:
+        avro_tables.land_records(run, stage.topic("users_avro"), registry, stage.output, reports.append)
+
+    stage.play(land)
+    assert dict(avro_tables.read_records(spark, stage.output).dtypes).items() >= {"age": "bigint"}.items()
+    catalog.append_to_table(versions.where("schema_id >= 10"), stage.table)
+    land()
+    assert reports[-2].held > reports[-1].held == 2 and reports[0].skipped
+    columns = dict(avro_tables.read_records(spark, stage.output).dtypes)
+    assert columns.items() >= {"age": "string", "country": "string", "ID_2": "string", "schema_id_2": "bigint"}.items()
+    expected = avro.stream_avro_evolving_table(spark, stage.data_dir)
+    assert_same_rows(avro_tables.read_fields(spark, stage.output), expected)
 
 
 def test_avro_users_are_stored_or_skipped_once_and_warned_about(spark, run, stage, caplog):
@@ -163,15 +276,11 @@ def test_avro_users_are_stored_or_skipped_once_and_warned_about(spark, run, stag
     assert handled == stage.topic("users_avro").read(spark).count()
 
 
-def test_requests_may_arrive_in_any_order(spark, run, stage, any_batch_size):
-    users.seed_followed_table(read_input(spark, stage.data_dir, "app_users"), stage.table)
-    stage.play(lambda: users.follow_requests(run, str(stage.inbox), stage.table), "user_changes")
-    stage.assert_result(users.followed_users(spark, stage.table), STREAM_USER_CHANGES_MERGE_SQL)
-
-
 def test_each_arriving_file_is_loaded_once(run, stage):
     for number in range(3):
         (stage.inbox / f"people {number}.csv").write_text(f"Index,User Id\n{number},id\n")
+        if number == 2:
+            make_old(stage.inbox / "people 2.csv")
         people_streams.ingest_arriving_files(run, CsvFiles(str(stage.inbox)), stage.table, stage.output)
         if number == 1:
             forget_batch(run, 1)
@@ -203,7 +312,7 @@ def test_a_failing_output_stops_a_running_job_and_its_other_outputs(spark, run,
     topic.send(spark.range(1), F.lit("a"))
     endless = replace(run, every="1 second")
     messages = endless.subscribe(topic)
-    broken = sinks.each_batch(messages, lambda batch: batch.select(F.raise_error("planted fault")).collect())
+    broken = sinks.each_batch(messages, lambda batch, _: batch.select(F.raise_error("planted fault")).collect())
     with pytest.raises(Exception, match="planted fault"):
         endless.feed(console=sinks.console(messages), broken=broken)
     assert not spark.streams.active
