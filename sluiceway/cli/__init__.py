@@ -5,17 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from sluiceway.cli.commands import COMMANDS
-from sluiceway.cli.options import add_options, job_arguments, name_and_value
+from sluiceway.cli.options import Job, add_options, job_arguments, name_and_value
 from sluiceway.session import build_session, tuned
 from sluiceway.sources.storage import write_parquet
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """A subcommand per job, with the job's parameters as its options and its docstring as its help."""
     parser = argparse.ArgumentParser("sluiceway", description="Load, clean, check, publish and consume data.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
@@ -24,19 +24,19 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--send-log", metavar="PATH", help="where finished sends to Kafka are recorded by --send-id")
     parser.add_argument("--save", metavar="PATH", help="overwrite this Parquet folder with a report; else it is shown")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         layout = argparse.RawDescriptionHelpFormatter
         add_options(commands.add_parser(name, help=text.split("\n")[0], description=text, formatter_class=layout), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> int:
     """Run one command. The exit status is 1 if the job or one of its data tests failed."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sluiceway").setLevel(logging.INFO)
-    spark, job = build_session(options.master, dict(options.conf)), COMMANDS[options.command]
+    spark, job = build_session(options.master, dict(options.conf)), jobs[options.command]
     with tuned(spark):
         result = job(**job_arguments(spark, job, options))
         if isinstance(result, DataFrame) and options.save:

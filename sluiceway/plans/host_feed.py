@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.dates import utc_day, utc_hour
+from sluiceway.functions.dates import utc_hour
 from sluiceway.functions.json_values import as_number
 from sluiceway.functions.text import utf8_text
 from sluiceway.operators.clustering import kmeans

@@ -45,7 +45,8 @@ def test_numbers_come_out_as_they_were_written(spark, tmp_path, query, column):
 def test_deep_and_long_members_do_not_cost_a_message(spark, tmp_path):
     others = ["[" * 50_000 + "]" * 50_000, "9" * 5000, f'"{"x" * 20_100_000}"']
     payloads = [f'{{"other": {other}, "key": "k", "value": {"7" * 1001}}}' for other in others]
-    copied = streams.key_value_stream(spark, write_inputs(tmp_path, {"topic_messages": messages("key_values", payloads)}))
+    data_dir = write_inputs(tmp_path, {"topic_messages": messages("key_values", payloads)})
+    copied = streams.key_value_stream(spark, data_dir)
     assert_same_rows(copied, [(0, offset, "k", "7" * 1001) for offset in range(3)])
 
 
