@@ -1,11 +1,11 @@
 """Segmenting words into pieces as a relational query.
 
 Every short substring of a word is joined to the table of pieces. The matches are the edges of the
-word's lattice, and a Viterbi fold keeps one best path to each place in the word.
+word's lattice, and a Viterbi fold keeps the cheapest path to each place in the word.
 
-For a unigram model that is the path with the highest total score. BPE does not maximize any sum.
-Its encoding is the one path on which no merge across two neighbouring pieces would have come before
-the merges inside them, so the fold treats every other step as impossible.
+That is all that a unigram model needs. BPE ranks merges and not paths, so the cheapest path through
+all edges is often not its encoding. For such a model, an earlier fold over the same edges removes
+those that a better-ranked merge cuts through or absorbs.
 """
 
 from __future__ import annotations
@@ -16,29 +16,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
-from sluiceway.llm.arrays import constant
-from sluiceway.llm.piece_model import PieceModel
+from sluiceway.llm.arrays import constant, let
+from sluiceway.llm.piece_model import ID_BITS, PieceModel
+from sluiceway.operators.columns import with_column_once
 from sluiceway.session import overridden
 from sluiceway.sources.storage import materialize
 
-# A word's edges take some hundred times its own size. This many words' edges are grouped without spilling.
-WORDS_PER_TASK = 8192
+# A word has some thirty edges. This many words' edges are grouped in memory, without sorting or spilling.
+WORDS_PER_TASK = 2**14
+
+# Spark groups, sorts and folds integers far faster than structs, so an edge is one, with these (shift, bits).
+_FIELDS = {"cost": (ID_BITS + 12, 31), "start": (ID_BITS + 6, 6), "stop": (ID_BITS, 6), "id": (0, ID_BITS)}
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the `ids` of each distinct, normalized, non-empty `word` of a stored table, and store the result.
+    """Add the `ids` of each distinct `word` that `PieceModel.words` gave, from one stored table to another.
 
     A character that is no piece is spelt in bytes if the model has them, and is unknown otherwise.
     """
     tasks = max(1, math.ceil(words.count() / WORDS_PER_TASK))
     in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * WORDS_PER_TASK)}
+    edges = _surviving_merges(F.col("edges")) if model.is_bpe else F.col("edges")
+    ids = let(edges, lambda usable: _cheapest_path(F.col("word"), usable, model))
     with overridden(words.sparkSession, in_memory):
-        return materialize(_segmented(words.repartition(tasks, "word"), model), "lexicon")
+        lattices = _lattices(words.repartition(tasks, "word"), model)
+        return materialize(lattices.select(*map(named, words.columns), ids.alias("ids")), "lexicon")
 
 
-def _segmented(words: DataFrame, model: PieceModel) -> DataFrame:
+def _lattices(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add each word's `edges`, cheapest first and then from left to right."""
     word, start, stop = F.col("word"), F.col("start"), F.col("stop")
-    own = list(map(named, words.columns))
     substrings = (
         words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length(word))))
         .withColumn("start", F.explode(F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)))
@@ -46,52 +53,53 @@ def _segmented(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     # The table has one row per entry of the model's vocabulary at most.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table()))
-    edges = substrings.join(pieces, "piece", "left").where(F.isnotnull("id") | (stop - start == 1))
-
-    never_merged = F.array(F.lit(float("-inf")).cast("float"))
-    edge = F.struct(
-        stop,
-        start,
-        "id",
-        F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score"),
-        F.when(F.col("seam") > 0, start + F.col("seam")).otherwise(-1).alias("seam"),
-        *[F.coalesce(side, never_merged).alias(side) for side in ("head", "tail")],
-    )
-    lattices = edges.groupBy(*own).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*own, _best_path(word, F.col("edges"), model).alias("ids"))
+    edge = sum(F.shiftleft(F.col(name).cast("bigint"), shift) for name, (shift, _) in _FIELDS.items())
+    matches = substrings.join(pieces, "piece", "left").where(F.isnotnull("id") | (stop - start == 1))
+    edges = with_column_once(matches.fillna({"id": model.unknown_id, "cost": model.unknown_cost}), "edge", edge)
+    return edges.groupBy(*map(named, words.columns)).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+
+def _surviving_merges(edges: Column) -> Column:
+    """The edges that BPE leaves as pieces. The fold's state has a bit for each place where the word is still cut."""
+
+    def is_cut_out(edge: Column, cuts: Column) -> Column:
+        return (F.getbit(cuts, _field(edge, "start")) == 1) & (F.getbit(cuts, _field(edge, "stop")) == 1)
+
+    def inside(edge: Column) -> Column:
+        return _power_of_two(_field(edge, "stop")) - _power_of_two(_field(edge, "start") + 1)
 
+    def merge(cuts: Column, edge: Column) -> Column:
+        return F.when(is_cut_out(edge, cuts), cuts.bitwiseAND(F.bitwise_not(inside(edge)))).otherwise(cuts)
 
-def _best_path(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Fold the edges, ordered by where they stop, into an array with the best path to each place."""
+    def standing(cuts: Column) -> Column:
+        return F.filter(edges, lambda edge: is_cut_out(edge, cuts) & (cuts.bitwiseAND(inside(edge)) == 0))
 
-    def relax(paths: Column, edge: Column) -> Column:
-        before, is_reached = paths[edge["start"]], F.size(paths) > edge["stop"]
-        own = F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(_spelt(word, edge["stop"], model))
-        total = before["total"] + edge["score"]
-        path = F.array(_path(total, F.concat(before["ids"], own), edge["tail"]))
-        if model.is_bpe:
-            return F.when(is_reached | _is_preempted(before, edge, edges), paths).otherwise(F.concat(paths, path))
-        is_beaten = is_reached & (paths[edge["stop"]]["total"] >= total)
-        return F.when(is_beaten, paths).otherwise(F.concat(F.slice(paths, 1, edge["stop"]), path))
+    return F.aggregate(edges, F.lit(-1).cast("bigint"), merge, standing)
 
-    origin = _path(F.lit(0.0), F.array().cast("array<int>"), F.array().cast("array<float>"))
-    return F.aggregate(edges, F.array(origin), relax, lambda paths: F.element_at(paths, -1)["ids"])
 
+def _cheapest_path(word: Column, edges: Column, model: PieceModel) -> Column:
+    """Viterbi: fold over the places where edges stop, adding the cheapest path to each; ties go to the longer edge."""
 
-def _path(total: Column, ids: Column, tail: Column) -> Column:
-    return F.struct(total.alias("total"), ids.alias("ids"), tail.alias("tail"))
+    def extended(before: Column, edge: Column) -> Column:
+        number, stop = _field(edge, "id"), _field(edge, "stop")
+        own = F.when(number != model.unknown_id, F.array(number)).otherwise(_spelt(word, stop, model))
+        return _path(before["cost"] + _field(edge, "cost"), before["stop"], stop, F.concat(before["ids"], own))
 
+    def advance(paths: Column, stop: Column) -> Column:
+        def through(edge: Column) -> Column:
+            before = F.element_at(paths, F.array_position(paths["stop"], _field(edge, "start")).cast("int"))
+            return let(before, lambda path: extended(path, edge))
 
-def _is_preempted(before: Column, edge: Column, edges: Column) -> Column:
-    """Whether BPE would merge across the edge's start while both parts are still free; ties go to the left."""
-    place = edge["start"]
+        arriving = F.filter(edges, lambda edge: _field(edge, "stop") == stop)
+        return F.concat(paths, F.array(F.array_min(F.transform(arriving, through))))
 
-    def comes_first(rival: Column) -> Column:
-        beats_left = rival["score"] > F.get(before["tail"], place - rival["start"] - 1)
-        beats_right = rival["score"] >= F.get(edge["head"], rival["stop"] - place - 1)
-        return (rival["seam"] == place) & beats_left & beats_right
+    stops = F.array_distinct(F.sort_array(F.transform(edges, lambda edge: _field(edge, "stop"))))
+    origin = _path(F.lit(0).cast("bigint"), F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(stops, F.array(origin), advance, lambda paths: F.element_at(paths, -1)["ids"])
 
-    return (place > 0) & F.exists(edges, comes_first)
+
+def _path(cost: Column, last_start: Column, stop: Column, ids: Column) -> Column:
+    return F.struct(cost.alias("cost"), last_start.alias("last_start"), stop.alias("stop"), ids.alias("ids"))
 
 
 def _spelt(word: Column, position: Column, model: PieceModel) -> Column:
@@ -99,3 +107,12 @@ def _spelt(word: Column, position: Column, model: PieceModel) -> Column:
         return F.array(F.lit(model.unknown_id))
     codes = F.regexp_extract_all(F.hex(word.substr(position, F.lit(1))), F.lit(".."), 0)
     return F.transform(codes, lambda code: constant(model.byte_ids, "array<int>")[F.conv(code, 16, 10).cast("int")])
+
+
+def _field(edge: Column, name: str) -> Column:
+    shift, bits = _FIELDS[name]
+    return F.shiftright(edge, shift).bitwiseAND(2**bits - 1).cast("int")
+
+
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), exponent)

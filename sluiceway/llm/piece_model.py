@@ -1,9 +1,10 @@
-"""A SentencePiece model file as a table of pieces, with its rules for normalizing, cutting and joining text."""
+"""A SentencePiece model file as a table of pieces, with its rules for normalizing and cutting text."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,14 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from sluiceway.llm.words import Words
 
-MAX_WORD_BYTES = 96
+ID_BITS = 20
+# In characters. The places in a word then fit the bits of one integer.
+MAX_WORD_LENGTH = 62
 # SentencePiece writes a space as this character. Words and pieces here hold the shorter plain space.
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
+# A unigram piece costs its negative score in these units, which are finer than the scores themselves.
+_COST_UNITS = 2**24
 _Piece = ModelProto.SentencePiece
 
 
@@ -30,6 +35,8 @@ class PieceModel:
             raise ValueError("only BPE and unigram models that mark the starts of words are supported")
         if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in proto.pieces):
             raise ValueError("user-defined and unused pieces are not supported")
+        if proto.denormalizer_spec.precompiled_charsmap:
+            raise ValueError("rules that rewrite decoded text are not supported")
         self._processor = SentencePieceProcessor(model_proto=content)
         self._unnormalized = SentencePieceProcessor(model_proto=_without_normalizer(content))
         normal = [(number, piece) for number, piece in enumerate(proto.pieces) if piece.type == _Piece.NORMAL]
@@ -39,7 +46,12 @@ class PieceModel:
         self.is_bpe = kind == TrainerSpec.BPE
         self.longest_piece = max(map(len, self._scores))
         self.unknown_id = self._processor.unk_id()
-        self.unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+        losses = -np.array([*self._scores.values(), min(self._scores.values()) - _UNKNOWN_PENALTY])
+        costs = np.unique(losses, return_inverse=True)[1] if self.is_bpe else np.rint(losses * _COST_UNITS)
+        if len(proto.pieces) > 2**ID_BITS or self.longest_piece > MAX_WORD_LENGTH or (costs % 2**31 != costs).any():
+            raise ValueError("the model has too many pieces, or too long ones, or scores outside -128 to 0")
+        *self._costs, self.unknown_cost = costs.astype(int).tolist()
+        self.opens_with_space = self._rules.add_dummy_prefix or self._rules.remove_extra_whitespaces
         spelt = proto.trainer_spec.byte_fallback
         self.byte_ids = [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)] if spelt else []
 
@@ -52,7 +64,7 @@ class PieceModel:
     def words(self, texts: pa.Array) -> Words:
         """Normalize texts and cut them wherever no piece could span the cut, so that words are encoded apart.
 
-        A run that is still longer than `MAX_WORD_BYTES` is cut further at boundaries between its pieces,
+        A run that is still longer than `MAX_WORD_LENGTH` is cut further at boundaries between its pieces,
         which the SentencePiece library supplies. That bounds every lattice and changes no result.
         """
         rules = self._rules
@@ -62,71 +74,60 @@ class PieceModel:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
         return Words.cut(pc.replace_substring(texts, _SPACE, " "), self._cuts)
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids; null if the list is null or holds anything but the model's ids."""
-
-        def text(ids: pa.Array | None) -> str | None:
-            if ids is None or ids.null_count:
-                return None
-            numbers = ids.to_numpy()
-            is_known = ((numbers >= 0) & (numbers < len(self._processor))).all()
-            return self._processor.decode(numbers.tolist()) if is_known else None
-
-        return pa.array((text(ids.values) for ids in lists), pa.string())
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id decodes to. Control ids, such as those for begin and end, have none."""
+        spellings = [b""] * len(self._processor)
+        for number, piece in zip(self._ids, self._scores):
+            spellings[number] = piece.encode()
+        for byte, number in enumerate(self.byte_ids):
+            spellings[number] = bytes([byte])
+        spellings[self.unknown_id] = self._processor.decode([self.unknown_id]).encode()
+        return spellings
 
     def table(self) -> pa.Table:
-        """The pieces that an encoding can hold: `piece`, `id`, `score` and, for BPE, how each is merged.
+        """Each `piece` that an encoding can hold, with its `id` and its `cost`, which for BPE is its rank."""
+        pieces = pa.table({"piece": list(self._scores), "id": self._ids, "cost": self._costs})
+        return pieces.filter(list(map(self._is_mergeable, self._scores))) if self.is_bpe else pieces
 
-        `seam` is the length of the left part in the piece's last merge. `head[n - 1]` is the score of the
-        merge that absorbs its first n characters, and `tail` is the same for its last n. They are minus
-        infinity for the whole piece, and infinity for characters that are never one part.
-        """
-        rows = []
-        for number, (piece, score) in zip(self._ids, self._scores.items()):
-            history = self._merge_history(piece) if self.is_bpe else (0, [], [])
-            if history:
-                rows.append((piece, number, score, *history))
-        edges = pa.list_(pa.float32())
-        fields = {"piece": pa.string(), "id": pa.int32(), "score": pa.float32(), "seam": pa.int32()}
-        return pa.table(list(zip(*rows)), schema=pa.schema({**fields, "head": edges, "tail": edges}))
-
-    def _merge_history(self, piece: str) -> tuple[int, list[float], list[float]] | None:
-        """None for a piece that merging its own characters does not produce."""
-        parts, seam, previous = list(piece), 0, np.inf
-        head, tail = ([np.inf] * (len(piece) - 1) + [-np.inf] for _ in range(2))
+    def _is_mergeable(self, piece: str) -> bool:
+        """Whether merging a piece's own characters produces it."""
+        parts, previous = list(piece), np.inf
         while len(parts) > 1:
             scores = [self._scores.get(left + right, -np.inf) for left, right in pairwise(parts)]
             best = max(scores)
             if best == -np.inf:
-                return None
+                return False
             if best > previous:
                 raise ValueError(f"the merges of {piece!r} are not in the order of their scores")
-            at = scores.index(best)
-            if at == 0:
-                head[len(parts[0]) - 1] = best
-            if at == len(scores) - 1:
-                tail[len(parts[-1]) - 1] = best
-            seam, previous = len(parts[at]), best
+            at, previous = scores.index(best), best
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return seam, head, tail
+        return True
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        runs = np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES)
+        runs = np.flatnonzero(np.diff(cuts) > MAX_WORD_LENGTH)
         within = [cuts[at] + self._piece_ends(data[cuts[at] : cuts[at + 1]].tobytes().decode()) for at in runs]
         return np.concatenate([cuts, *within])
 
     def _piece_ends(self, run: str) -> np.ndarray:
         """The byte offsets of a few boundaries between the run's pieces, close enough to bound its words."""
-        encoded = self._unnormalized.encode(run, out_type=str)
-        is_byte = (self._processor.is_byte(self._processor.piece_to_id(piece)) for piece in encoded)
-        sizes = (1 if byte else len(piece.replace(_SPACE, " ").encode()) for piece, byte in zip(encoded, is_byte))
-        ends = np.fromiter(accumulate(sizes), np.int64)[:-1]
-        ends = ends[np.frombuffer(run.encode(), np.uint8)[ends] >> 6 != 0b10]
-        return ends[np.diff(ends // (MAX_WORD_BYTES // 3), prepend=0) > 0]
+        encoded = np.frombuffer(run.encode(), np.uint8)
+        starts_character = encoded >> 6 != 0b10
+        ends = np.cumsum(np.fromiter(self._piece_sizes(run), np.int64))[:-1]
+        ends = ends[starts_character[ends]]
+        characters = np.cumsum(starts_character)[ends] - 1
+        return ends[np.diff(characters // (MAX_WORD_LENGTH - self.longest_piece + 1), prepend=0) > 0]
+
+    def _piece_sizes(self, run: str) -> Iterator[int]:
+        for piece in self._unnormalized.encode(run, out_type=str):
+            number, text = self._processor.piece_to_id(piece), piece.replace(_SPACE, " ")
+            if number == self.unknown_id:
+                yield from (len(character.encode()) for character in text)
+            else:
+                yield 1 if self._processor.is_byte(number) else len(text.encode())
 
 
 @lru_cache(maxsize=1)

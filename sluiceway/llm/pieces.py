@@ -7,6 +7,7 @@ others are joined, and texts cross that shuffle compressed.
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
+from sluiceway.llm.arrays import constant
 from sluiceway.llm.lattice import segment_words
 from sluiceway.llm.piece_model import PieceModel, load_model
 from sluiceway.llm.workers import lists_by_row, lists_of, over_texts, ship_library, slices, whole_text, with_rows
@@ -86,19 +88,23 @@ def decoded(ids: Column, model_path: str) -> Column:
     """The text of an array of ids; null if the array is null or holds anything but the model's ids.
 
     It equals the encoded text if the model spells unknown characters in bytes and does not normalize,
-    except that SentencePiece's own space mark, U+2581, comes back as a space.
+    except that SentencePiece's own space mark, U+2581, comes back as a space. Bytes that are not UTF-8
+    become replacement characters. This is a plain expression, so `ids` should be a column.
     """
-    spark = SparkSession.active()
-    ship_library(spark)
-    content = storage.read_bytes(spark, model_path)
-
-    @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for part in slices(4 * np.diff(lists.offsets.to_numpy())):
-                yield load_model(content).decode(lists[part])
-
-    return texts(ids.cast("array<int>"))
+    model = load_model(storage.read_bytes(SparkSession.active(), model_path))
+    spellings = model.spellings()
+    # Single bytes are no valid strings, but Spark does not mind until they are joined.
+    table = constant([b64encode(spelling).decode() for spelling in spellings], "array<binary>").cast("array<string>")
+    joined = F.make_valid_utf8(F.array_join(F.transform(ids, lambda number: table[number]), ""))
+
+    silent = [number for number, spelling in enumerate(spellings) if not spelling]
+    first = F.when(F.get(ids, 0).isin(silent), F.get(F.array_except(ids, constant(silent, "array<int>")), 0))
+    first = first.otherwise(F.get(ids, 0))
+    is_marked = table[first].startswith(" ") & ~first.isin(model.unknown_id, *model.byte_ids)
+    text = F.substr(joined, F.when(is_marked & F.lit(model.opens_with_space), 2).otherwise(1))
+    in_range = (F.size(ids) == 0) | (F.array_min(ids) >= 0) & (F.array_max(ids) < len(spellings))
+    # Looking for an absent value gives null exactly if the array holds a null.
+    return F.when(in_range & ~F.array_contains(ids, -1), text)
 
 
 def _least_uses(lexicon: DataFrame, limit: int) -> int:
