@@ -27,7 +27,7 @@ def with_component(items: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 
 def join_in_shares(rows: DataFrame, items: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join `items`, which are unique in `keys`, with each key's rows salted over all tasks."""
+    """Left-join `items`, of which a key has few, with each key's `rows` salted over all tasks."""
     shared = with_share(rows, spread_by)
     per_share = shared.select(*keys, SHARE).distinct().join(items, list(keys))
     return shared.join(per_share.hint("merge"), [*keys, SHARE], "left").drop(SHARE)

@@ -8,6 +8,7 @@ short ones of an exact-match index. Copies are reduced to one fingerprint before
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluiceway.functions.text import named
+from sluiceway.llm.arrays import constant
 from sluiceway.llm.groups import join_in_shares, with_component
 from sluiceway.llm.workers import over_texts
+from sluiceway.operators.grouping import with_group_totals
 from sluiceway.sources.storage import materialize
 
 BITS = 64
@@ -43,8 +46,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link if they differ in at most `max_distance` bits, so all texts without words are
     one group. Rows with a null id link like any others; a group of only those has a null `component_id`.
     """
-    rows, grouped = _grouped_fingerprints(docs, shingle_words, max_distance)
-    return join_in_shares(rows, grouped, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")
+    rows, grouped = _grouped_fingerprints(docs, F.lit(0), shingle_words, max_distance)
+    return join_in_shares(rows, grouped, ["fingerprint"], "row").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -52,7 +55,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Among rows that share that id, a hash of the whole row decides, and a repeated row stays once.
     """
-    _, grouped = _grouped_fingerprints(docs, shingle_words, max_distance)
+    _, grouped = _grouped_fingerprints(docs, _row_key(docs), shingle_words, max_distance)
     leaders = materialize(grouped.groupBy("root").agg(F.min("first_key").alias("key")).select("key"), "leaders")
     rows = docs.select(_row_key(docs).alias("key"), F.struct(*map(named, docs.columns)).alias("row"))
     # Each task passes on one row per key, and the join reuses the order that the window leaves.
@@ -64,29 +67,33 @@ def near_links(fingerprints: DataFrame, max_distance: int, crowd: int = 256) ->
     """Links `left`, `right` that connect the distinct `fingerprint`s just as all near pairs would.
 
     A fingerprint is *crowded* if over `crowd` others share one of its segments. Two crowded ones are
-    never compared, which keeps the join linear. They meet at the values that lie between them instead.
+    never compared, which keeps the join linear. They meet at the values that lie between them instead,
+    and are salted for their join with the others.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     segments = [part.tolist() for part in np.array_split(np.arange(BITS), max_distance // 2 + 1)]
     value = F.col("fingerprint")
     parts = fingerprints.select(value, F.posexplode(F.array(*[value.bitwiseAND(_mask(bits)) for bits in segments])))
-    busy = parts.groupBy("pos", "col").count().where(F.col("count") > crowd + 1)
-    crowded = materialize(parts.join(busy, ["pos", "col"], "left_semi").select(value).distinct(), "crowded")
-    sparse = fingerprints.join(crowded, "fingerprint", "left_anti")
-
-    left = _signatures(sparse.select(value.alias("left")), "left", segments)
-    right = _signatures(fingerprints.select(value.alias("right")), "right", segments).select("signature", "right")
-    difference = F.col("left").bitwiseXOR(F.col("right"))
-    # Equal segments agree in every variant, and only the first of them reports the pair.
-    is_reporter = F.col("is_first") | (difference.bitwiseAND(F.col("wildcard")) != 0)
-    verified = left.join(right, "signature").where(F.bit_count(difference).between(1, max_distance) & is_reporter)
-    return verified.select("left", "right").unionByName(_links_through_midpoints(crowded, max_distance))
-
-
-def _grouped_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprint, and every distinct fingerprint's group."""
-    rows = docs.select("doc_id", _row_key(docs).alias("key"), fingerprint(shingle_words).alias("fingerprint"))
+    shared = with_group_totals(parts, ["pos", "col"], "fingerprint", holders=(F.sum, F.lit(1)))
+    crowded = materialize(shared.where(F.col("holders") > crowd + 1).select(value).distinct(), "crowded")
+    sparse = _signatures(fingerprints.join(crowded, "fingerprint", "left_anti"), segments)
+
+    same_signature, others = ["variant", "bits"], sparse.withColumnRenamed("fingerprint", "other")
+    among_sparse = sparse.join(others, same_signature).where(value < F.col("other"))
+    with_crowded = join_in_shares(_signatures(crowded, segments), others, same_signature, "fingerprint")
+    verified = among_sparse.unionByName(with_crowded).where(_is_reported(segments, max_distance))
+    return verified.select(value.alias("left"), F.col("other").alias("right")).unionByName(
+        _links_through_midpoints(crowded, max_distance)
+    )
+
+
+def _grouped_fingerprints(
+    docs: DataFrame, key: Column, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's fingerprint, and every distinct fingerprint's group and lowest `key`."""
+    row = F.monotonically_increasing_id().alias("row")
+    rows = docs.select("doc_id", key.alias("key"), fingerprint(shingle_words).alias("fingerprint"), row)
     rows = materialize(rows, "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.min("key").alias("first_key"))
     distinct = materialize(distinct, "distinct")
@@ -99,18 +106,20 @@ def _row_key(docs: DataFrame) -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text", others).alias("digest"))
 
 
-def _signatures(rows: DataFrame, column: str, segments: list[list[int]]) -> DataFrame:
-    """One row per bit: a hash of the bit's place and the rest of its segment."""
-    variants = ", ".join(
-        f"named_struct('segment', {_mask(bits)}L, 'bit', {bit}Y, 'is_first', {bit == bits[0]})"
-        for bits in segments
-        for bit in bits
-    )
-    wildcard = F.expr("shiftleft(1L, bit)")
-    rest = F.col(column).bitwiseAND(F.col("segment").bitwiseXOR(wildcard))
-    return rows.select(column, F.inline(F.expr(f"array({variants})"))).select(
-        column, "is_first", wildcard.alias("wildcard"), F.xxhash64("bit", rest).alias("signature")
-    )
+def _signatures(fingerprints: DataFrame, segments: list[list[int]]) -> DataFrame:
+    """One row per wildcard bit: the mask `variant` of the rest of its segment, and the fingerprint's `bits` there."""
+    variants = _masks([other for other in bits if other != wildcard] for bits in segments for wildcard in bits)
+    exploded = fingerprints.select("fingerprint", F.explode(variants).alias("variant"))
+    return exploded.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("variant")))
+
+
+def _is_reported(segments: list[list[int]], max_distance: int) -> Column:
+    """Whether a candidate pair is near. Equal segments agree in every variant, and only the first reports them."""
+    difference, variant = F.col("fingerprint").bitwiseXOR(F.col("other")), F.col("variant")
+    reports = variant.isin([_mask(bits[1:]) for bits in segments])
+    for segment in map(_mask, segments):
+        reports |= (variant.bitwiseAND(segment) != 0) & (difference.bitwiseAND(segment) != 0)
+    return (F.bit_count(difference) <= max_distance) & reports
 
 
 def _links_through_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -119,14 +128,18 @@ def _links_through_midpoints(fingerprints: DataFrame, max_distance: int) -> Data
     The number of fingerprints around one value depends only on the distance: it is 65 at most for 2.
     """
     short, long = max_distance // 2, (max_distance + 1) // 2
-    flips = ", ".join(f"{_mask(bits)}L" for count in range(long + 1) for bits in combinations(range(BITS), count))
-    reached = fingerprints.select("fingerprint", F.explode(F.expr(f"array({flips})")).alias("flips"))
+    flips = _masks(bits for count in range(long + 1) for bits in combinations(range(BITS), count))
+    reached = fingerprints.select("fingerprint", F.explode(flips).alias("flips"))
     midpoint = Window.partitionBy(F.col("fingerprint").bitwiseXOR(F.col("flips")))
     lowest = F.min(F.when(F.bit_count("flips") <= short, F.col("fingerprint"))).over(midpoint)
     return reached.select(F.col("fingerprint").alias("left"), lowest.alias("right")).where("`left` != `right`")
 
 
-def _mask(bits: list[int] | tuple[int, ...]) -> int:
+def _masks(bit_sets: Iterable[Iterable[int]]) -> Column:
+    return constant(list(map(_mask, bit_sets)), "array<bigint>")
+
+
+def _mask(bits: Iterable[int]) -> int:
     return int(np.uint64(sum(1 << bit for bit in bits)).view(np.int64))
 
 
