@@ -36,6 +36,7 @@ _ROUTED_AT_ONCE = 64
 _SAMPLE_PER_PIVOT = 16
 _REFINEMENTS = 5
 _NO_SCORE = -(2**63)
+_NO_HITS = np.zeros((3, 0), np.int64)
 # Below this squared length, no inner product overflows 64 bits.
 _MAX_SQUARE = 2.0**62
 # Bounds are computed in floating point, and widened by far more than its errors.
@@ -99,7 +100,7 @@ def build_index(vectors: DataFrame, max_pivots: int = 1024, shard_rows: int = 40
     extents = placed.groupBy("pivot").agg(F.count("*"), F.min("radius"), F.max("radius"))
     for pivot, size, nearest, farthest in extents.collect():
         shards[pivot], inner[pivot], outer[pivot] = math.ceil(size / shard_rows), nearest, farthest
-    members = placed.withColumn("shard", F.pmod(F.hash("row"), _shard_count(shards))).drop("row")
+    members = placed.withColumn("shard", F.pmod(F.hash("row"), _of_pivot(shards))).drop("row")
     return PivotIndex(members, Pivots(points, square, inner, outer), shards)
 
 
@@ -113,30 +114,37 @@ def search(index: PivotIndex, queries: DataFrame, k: int, lane_rows: int = 4096)
         raise ValueError("k must be at least 1")
     asked = _usable(queries, "query_id").withColumn("vector", _resized(index.pivots.points.shape[1] - 1))
     asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()), "queries")
-    lanes = max(1, math.ceil(asked.count() / lane_rows))
-    members = index.members.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    shards, square, group = _shard_count(index.shards), index.pivots.square, ["pivot", "shard", "lane"]
-
-    def scan(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-        return _scan_annuli(visitors, shard, square, k)
-
-    def best_hits(barred: DataFrame, at_home: bool) -> DataFrame:
-        visits = (
-            barred.select("query", "query_id", "vector", "bar")
-            .mapInArrow(partial(_route, pivots=index.pivots, at_home=at_home), _VISITS)
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-            .where((F.col("is_home") & (F.col("shard") == F.pmod(F.xxhash64("query"), shards))) == at_home)
-            .withColumn("lane", F.pmod(F.hash("query"), F.lit(lanes)))
-        )
-        return visits.groupBy(*group).cogroup(members.groupBy(*group)).applyInArrow(scan, _HITS)
-
-    near = materialize(best_hits(asked.withColumn("bar", F.lit(_NO_SCORE)), at_home=True), "hits")
+    near = materialize(_search_round(index, asked.withColumn("bar", F.lit(_NO_SCORE)), True, k, lane_rows), "hits")
     bars = near.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("bar"))
     barred = asked.join(bars, "query", "left").withColumn("bar", F.coalesce("bar", F.lit(_NO_SCORE)))
-    ranked = top_k_per_group(near.unionByName(best_hits(barred, at_home=False)), ["query"], "score", ["vec_id"], k)
+    hits = near.unionByName(_search_round(index, barred, False, k, lane_rows))
+    ranked = top_k_per_group(hits, ["query"], "score", ["vec_id"], k)
     return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
+def _search_round(index: PivotIndex, queries: DataFrame, at_home: bool, k: int, lane_rows: int) -> DataFrame:
+    """The hits that reach each query's `bar`, in its home shard or else in all others that it has to visit."""
+    routed = queries.select("query", "query_id", "vector", "bar")
+    routed = materialize(routed.mapInArrow(partial(_route, pivots=index.pivots, at_home=at_home), _VISITS), "visits")
+    # A shard is copied once per lane of its own visitors, and not at all without any.
+    lane_counts = [0] * len(index.shards)
+    for pivot, visitors in routed.groupBy("pivot").count().collect():
+        lane_counts[pivot] = math.ceil(visitors / lane_rows / (index.shards[pivot] if at_home else 1))
+    shards, lanes, square = _of_pivot(index.shards), _of_pivot(lane_counts), index.pivots.square
+    members = index.members.where(lanes > 0).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    visits = (
+        routed.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .where((F.col("is_home") & (F.col("shard") == F.pmod(F.xxhash64("query"), shards))) == at_home)
+        .withColumn("lane", F.pmod(F.hash("query"), lanes))
+    )
+
+    def scan(visiting: pa.Table, shard: pa.Table) -> pa.Table:
+        return _scan_annuli(visiting, shard, square, k)
+
+    group = ["pivot", "shard", "lane"]
+    return visits.groupBy(group).cogroup(members.groupBy(group)).applyInArrow(scan, _HITS)
+
+
 def _usable(rows: DataFrame, key: str) -> DataFrame:
     typed = rows.select(F.col(key).cast("bigint"), F.col("vector").cast("array<bigint>"))
     return typed.where(F.isnotnull(key) & (_square(F.col("vector")) < _MAX_SQUARE))
@@ -150,8 +158,8 @@ def _resized(dimensions: int) -> Column:
     return F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("bigint"), dimensions)), 1, dimensions)
 
 
-def _shard_count(shards: list[int]) -> Column:
-    return constant(shards, "array<int>")[F.col("pivot")]
+def _of_pivot(numbers: list[int]) -> Column:
+    return constant(numbers, "array<int>")[F.col("pivot")]
 
 
 def _fit_points(rows: DataFrame, count: int, dimensions: int, square: float, pivots: int) -> np.ndarray:
@@ -201,32 +209,36 @@ def _route(batches: Iterator[pa.RecordBatch], pivots: Pivots, at_home: bool) ->
 
 def _scan_annuli(visitors: pa.Table, shard: pa.Table, square: float, k: int) -> pa.Table:
     """Each visiting query's best `k` members of one shard, among those that reach its bar."""
-    hits = np.zeros((3, 0), np.int64)
-    if len(visitors) and len(shard):
-        shard = shard.sort_by("radius")
-        ids, radii, members = shard["vec_id"].to_numpy(), shard["radius"].to_numpy(), matrix_of(shard["vector"])
-        own, vectors = visitors["query_id"].to_numpy(), matrix_of(visitors["vector"])
-        bars, firsts = visitors["bar"].to_numpy().copy(), np.arange(0, len(shard), _ANNULUS_ROWS)
-        distances = visitors["distance"].to_numpy()[:, None]
-        ceilings = _ceilings(vectors, distances, radii[firsts], np.maximum.reduceat(radii, firsts), square)
-        for nearest in np.argsort(-ceilings, axis=1).T:
-            is_open = ceilings[np.arange(len(bars)), nearest] >= bars
-            if not is_open.any():
-                break
-            found = [hits]
-            for annulus in np.unique(nearest[is_open]):
-                rows, ring = np.flatnonzero(is_open & (nearest == annulus)), slice(firsts[annulus], None)
-                ring_ids, ring_members = ids[ring][:_ANNULUS_ROWS], members[ring][:_ANNULUS_ROWS]
-                scores = _products(vectors[rows], ring_members)
-                at, member = np.nonzero((scores >= bars[rows, None]) & (own[rows, None] != ring_ids))
-                found.append(np.stack((rows[at], ring_ids[member], scores[at, member])))
-            hits = np.concatenate(found, axis=1)
-            hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
-            places = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
-            bars[hits[0, places == k - 1]] = hits[2, places == k - 1]
-            hits = hits[:, places < k]
-    answered = visitors.select(["query", "query_id"]).take(hits[0])
-    return answered.append_column("vec_id", [hits[1]]).append_column("score", [hits[2]])
+    rows, ids, scores = _best_hits(visitors, shard.sort_by("radius"), square, k) if visitors and shard else _NO_HITS
+    answered = visitors.select(["query", "query_id"]).take(rows)
+    return answered.append_column("vec_id", [ids]).append_column("score", [scores])
+
+
+def _best_hits(visitors: pa.Table, shard: pa.Table, square: float, k: int) -> np.ndarray:
+    """Columns of a visitor's row, a member's id and their score. In each turn, a query takes its next annulus."""
+    ids, radii, members = shard["vec_id"].to_numpy(), shard["radius"].to_numpy(), matrix_of(shard["vector"])
+    own, vectors = visitors["query_id"].to_numpy(), matrix_of(visitors["vector"])
+    firsts, distances = np.arange(0, len(shard), _ANNULUS_ROWS), visitors["distance"].to_numpy()[:, None]
+    ceilings = _ceilings(vectors, distances, radii[firsts], np.maximum.reduceat(radii, firsts), square)
+
+    hits, bars = _NO_HITS, visitors["bar"].to_numpy().copy()
+    for nearest in np.argsort(-ceilings, axis=1).T:
+        is_open = ceilings[np.arange(len(bars)), nearest] >= bars
+        if not is_open.any():
+            break
+        found = [hits]
+        for annulus in np.unique(nearest[is_open]):
+            rows = np.flatnonzero(is_open & (nearest == annulus))
+            ring = slice(firsts[annulus], firsts[annulus] + _ANNULUS_ROWS)
+            scores = _products(vectors[rows], members[ring])
+            at, member = np.nonzero((scores >= bars[rows, None]) & (own[rows, None] != ids[ring]))
+            found.append(np.stack((rows[at], ids[ring][member], scores[at, member])))
+        hits = np.concatenate(found, axis=1)
+        hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+        places = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
+        bars[hits[0, places == k - 1]] = hits[2, places == k - 1]
+        hits = hits[:, places < k]
+    return hits
 
 
 def _ceilings(
