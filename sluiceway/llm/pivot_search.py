@@ -6,8 +6,8 @@ distance^2 = |q|^2 + M^2 - 2 * score, so the highest scores are the nearest poin
 Each vector is keyed by its nearest pivot and its distance from it, its *radius*. By the triangle
 inequality, a query at distance d from the pivot is at least |d - radius| from the vector. A search
 therefore visits a pivot's annuli in the order of that gap, and stops once the gap rules out a place
-in the top k. The first round searches one shard near each query. The score that it reaches decides
-which other pivots the second round has to visit.
+in the top k. The first pass searches one shard near each query. The score that it reaches decides
+which other pivots the second pass has to visit.
 
 Pivots are cut into shards and queries into lanes, so no group grows with the data. The pruning pays
 off on clustered vectors; on evenly scattered ones, the search approaches a blocked scan.
@@ -114,15 +114,15 @@ def search(index: PivotIndex, queries: DataFrame, k: int, lane_rows: int = 4096)
         raise ValueError("k must be at least 1")
     asked = _usable(queries, "query_id").withColumn("vector", _resized(index.pivots.points.shape[1] - 1))
     asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()), "queries")
-    near = materialize(_search_round(index, asked.withColumn("bar", F.lit(_NO_SCORE)), True, k, lane_rows), "hits")
+    near = materialize(_search_pass(index, asked.withColumn("bar", F.lit(_NO_SCORE)), True, k, lane_rows), "hits")
     bars = near.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("bar"))
     barred = asked.join(bars, "query", "left").withColumn("bar", F.coalesce("bar", F.lit(_NO_SCORE)))
-    hits = near.unionByName(_search_round(index, barred, False, k, lane_rows))
+    hits = near.unionByName(_search_pass(index, barred, False, k, lane_rows))
     ranked = top_k_per_group(hits, ["query"], "score", ["vec_id"], k)
     return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
-def _search_round(index: PivotIndex, queries: DataFrame, at_home: bool, k: int, lane_rows: int) -> DataFrame:
+def _search_pass(index: PivotIndex, queries: DataFrame, at_home: bool, k: int, lane_rows: int) -> DataFrame:
     """The hits that reach each query's `bar`, in its home shard or else in all others that it has to visit."""
     routed = queries.select("query", "query_id", "vector", "bar")
     routed = materialize(routed.mapInArrow(partial(_route, pivots=index.pivots, at_home=at_home), _VISITS), "visits")

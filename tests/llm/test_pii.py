@@ -30,7 +30,9 @@ def plain_spans(text: str | None) -> list[tuple]:
         luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     found = [(kind, match) for kind, rule in RULES.items() for match in re.finditer(rule, text or "")]
     return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda s: s[1])
