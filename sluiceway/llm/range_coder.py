@@ -27,12 +27,13 @@ LANE_IDS = 512
 _HEADER = struct.Struct("<III")
 _DIGIT_BITS = 32
 _DIGIT = 1 << _DIGIT_BITS
-_ORDER_2_BITS = 20
+_ORDER_2_BITS = 18
 _GOLDEN_RATIO = 0x9E3779B1
 # A prediction is stored as its id, followed by these bits of confidence.
 _CONFIDENCE_BITS = 3
 _SURE = (1 << _CONFIDENCE_BITS) - 1
-_MAX_ODDS = 64
+# This keeps the total mass within 31 bits.
+_MAX_ODDS = 63
 _RECOUNT_STEPS = 128
 
 
@@ -69,22 +70,25 @@ class _Model:
         if self._owners is None:
             self._owners = np.repeat(np.arange(len(self._masses), dtype=np.int32), self._masses)
         in_order_0 = points.copy()
-        for guess, weight in zip(self._guesses, self._weights):
-            in_order_0 -= np.minimum(np.maximum(points - self.interval(guess)[0], 0), weight)
-        return self._owners.take(in_order_0, mode="clip").astype(np.int64)
+        for own, other in ((0, 1), (1, 0)):
+            guess = self._guesses[own]
+            start = self._starts.take(guess) + self._weights[other] * (self._guesses[other] < guess)
+            in_order_0 -= np.minimum(np.maximum(points - start, 0), self._weights[own])
+        return self._owners.take(in_order_0, mode="clip")
 
     def learn(self, ids: np.ndarray) -> None:
-        """Take in each lane's id and predict the next."""
+        """Take in each lane's id and predict the next. A guess gains or loses confidence, or is replaced."""
         hits = [guess == ids for guess in self._guesses]
-        outcome = np.maximum(hits[0], 2 * hits[1]) * self._outcomes.shape[1] + self._situation
-        self._outcomes += np.bincount(outcome, minlength=self._outcomes.size).reshape(self._outcomes.shape)
-        fresh = (ids << _CONFIDENCE_BITS).astype(np.int32)
+        outcome = 3 * self._situation + np.maximum(hits[0].view(np.int8), 2 * hits[1].view(np.int8))
+        self._outcomes += np.bincount(outcome, minlength=self._outcomes.size).reshape(-1, 3).T
+        fresh = ids << _CONFIDENCE_BITS
         for table, context, entry, hit in zip(self._tables, self._contexts, self._entries, hits):
             confidence = entry & _SURE
-            table.put(context, np.where(hit, entry + (confidence < _SURE), np.where(confidence, entry - 1, fresh)))
+            updated = entry + (hit & (confidence < _SURE)) - ~hit
+            table[context] = updated + (~hit & (confidence == 0)) * (fresh - updated)
         pair = (self._contexts[0] * _GOLDEN_RATIO >> _DIGIT_BITS - _ORDER_2_BITS) + ids
-        self._contexts = (ids, pair & (1 << _ORDER_2_BITS) - 1)
-        self._uncounted.append(ids)
+        self._contexts = (ids.astype(np.int64), pair & (1 << _ORDER_2_BITS) - 1)
+        self._uncounted.append(self._contexts[0])
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % _RECOUNT_STEPS == 0:
             self._recount()
@@ -93,19 +97,20 @@ class _Model:
     def _recount(self) -> None:
         self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
         self._uncounted = []
-        self._masses = 1 + self._counts * (15 * len(self._counts)) // max(self._counts.sum(), 1)
-        self._starts = np.cumsum(self._masses) - self._masses
+        self._masses = (1 + self._counts * (15 * len(self._counts)) // max(self._counts.sum(), 1)).astype(np.int32)
+        self._starts = np.cumsum(self._masses, dtype=np.int32) - self._masses
         self._order_0_total = int(self._masses.sum())
         self._owners = None
 
     def _predict(self) -> None:
         self._entries = [table.take(context) for table, context in zip(self._tables, self._contexts)]
-        self._guesses = [(entry >> _CONFIDENCE_BITS).astype(np.int64) for entry in self._entries]
+        self._guesses = [entry >> _CONFIDENCE_BITS for entry in self._entries]
         confidences = (self._entries[0] & _SURE) << _CONFIDENCE_BITS | self._entries[1] & _SURE
         self._situation = (2 * confidences + (self._guesses[0] == self._guesses[1])).astype(np.int64)
         odds = self._order_0_total * self._outcomes[1:] // self._outcomes[0]
-        self._weights = np.minimum(odds, _MAX_ODDS * self._order_0_total).take(self._situation, axis=1)
-        self.total = (self._order_0_total + self._weights[0] + self._weights[1]).view(np.uint64)
+        capped = np.minimum(odds, _MAX_ODDS * self._order_0_total).astype(np.int32)
+        self._weights = [weights.take(self._situation) for weights in capped]
+        self.total = (self._order_0_total + self._weights[0] + self._weights[1]).astype(np.uint64)
 
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -113,7 +118,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     if not 0 < vocabulary <= MAX_VOCABULARY or len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary:
         raise ValueError(f"ids must lie within a vocabulary of at most {MAX_VOCABULARY}")
     lanes, steps = _shape(len(ids))
-    grid = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
+    grid = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int32, order="C")
     model = _Model(vocabulary, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     digits, used = np.zeros((steps + 1, lanes), np.uint32), np.zeros(lanes, np.int64)
@@ -133,12 +138,11 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         low[which] <<= _DIGIT_BITS
         width[which] <<= _DIGIT_BITS
 
-    for row in grid:
-        step_ids = row.astype(np.int64)
+    for step_ids in grid:
         start, mass = model.interval(step_ids)
         unit = width // model.total
-        raise_low(unit * start.view(np.uint64))
-        np.multiply(unit, mass.view(np.uint64), out=width)
+        raise_low(unit * start.astype(np.uint64))
+        np.multiply(unit, mass.astype(np.uint64), out=width)
         emit(np.flatnonzero(width < _DIGIT))
         model.learn(step_ids)
     raise_low(_DIGIT - 1)
@@ -166,10 +170,10 @@ def decode_block(block: bytes) -> np.ndarray:
     grid = np.empty((steps, lanes), "<u4")
     for row in grid:
         unit = width // model.total
-        row[:] = step_ids = model.find((code // unit).view(np.int64))
+        row[:] = step_ids = model.find((code // unit).astype(np.int32))
         start, mass = model.interval(step_ids)
-        code -= unit * start.view(np.uint64)
-        width = unit * mass.view(np.uint64)
+        code -= unit * start.astype(np.uint64)
+        width = unit * mass.astype(np.uint64)
         narrow = np.flatnonzero(width < _DIGIT)
         code[narrow] = code[narrow] << _DIGIT_BITS | digits.take(cursor[narrow])
         width[narrow] <<= _DIGIT_BITS

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sluiceway.llm.tokenizing import splits_bytes_by_word
 from sluiceway.llm.words import WordMemo
 from sluiceway.llm.workers import over_texts, whole_text
 from sluiceway.sources import storage
@@ -126,7 +127,8 @@ class _PrefixCounter:
 
 @lru_cache(maxsize=1)
 def _increments(definition: str) -> WordMemo:
-    return WordMemo(_PrefixCounter(definition).increments, pa.int16())
+    counter = _PrefixCounter(definition)
+    return WordMemo(lambda words: pa.array(map(counter.increments, words), pa.list_(pa.int16())))
 
 
 def _prefix_counts(texts: pa.Array, definition: str) -> pa.ListArray:
@@ -137,13 +139,7 @@ def _prefix_counts(texts: pa.Array, definition: str) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)))
 
 
-def _is_plain_byte_bpe(definition: dict) -> bool:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+def _is_plain_byte_bpe(settings: dict) -> bool:
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    return (
-        not definition["normalizer"]
-        and {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
-        and model["type"] == "BPE"
-        and not any(map(model.get, variations))
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
-    )
+    is_plain = settings["model"]["type"] == "BPE" and not any(map(settings["model"].get, variations))
+    return is_plain and not settings["normalizer"] and splits_bytes_by_word(settings)

@@ -8,19 +8,17 @@ token each writing task's output starts. It is written last, so a dataset withou
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sluiceway.llm.range_coder import CorruptBlockError, decode_block, encode_block
-from sluiceway.llm.words import WordMemo
+from sluiceway.llm.tokenizing import load_tokenizer
 from sluiceway.llm.workers import bounds_of, ship_library, slices, whole_text
 from sluiceway.operators.placement import broadcast_if_small
 from sluiceway.operators.running import sum_before, with_running
@@ -30,20 +28,6 @@ BLOCK_IDS = 2**21
 
 _BLOCK_COLUMNS = "offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, block binary"
 _ROW_GROUP_BYTES = 8 * 2**20
-# The common pattern that splits text into words and drops the white space between them.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Tokenizer steps that never look across the space before a word, by the settings that make them so.
-_WORD_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
@@ -94,7 +78,7 @@ def _blocks(spark: SparkSession, path: str) -> DataFrame:
 def _encode_part(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, block_ids: int
 ) -> Iterator[pa.RecordBatch]:
-    tokenize, vocabulary = _tokenizer(definition)
+    tokenize, vocabulary = load_tokenizer(definition)
     tokenized = (
         pa.table({"doc_id": batch["doc_id"][part], "ids": tokenize(batch["text"][part].cast(pa.string()))})
         for batch in batches
@@ -142,41 +126,3 @@ def _decode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
                 }
             )
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> tuple[Callable[[pa.Array], pa.ListArray], int]:
-    """A function from texts to their ids, and the vocabulary's size. It outlasts the task, with its memo."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    def text_by_text(texts: pa.Array) -> pa.ListArray:
-        return pa.array(map(ids_of, texts.to_pylist()), pa.list_(pa.int32()))
-
-    tokenize = WordMemo(ids_of, pa.int32()).expand if _works_word_by_word(json.loads(definition)) else text_by_text
-    return tokenize, max(tokenizer.get_vocab().values()) + 1
-
-
-def _works_word_by_word(definition: dict) -> bool:
-    """Whether a text's ids are certain to be those of its words, each encoded alone."""
-
-    def steps(stage: dict | None, members: str) -> list[dict]:
-        return stage.get(members, [stage]) if stage else []
-
-    def is_among(step: dict, known: tuple[dict, ...]) -> bool:
-        return any(settings.items() <= step.items() for settings in known)
-
-    def touches_space(token: dict) -> bool:
-        return token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-
-    splitters = steps(definition["pre_tokenizer"], "pretokenizers")
-    return (
-        all(is_among(step, _WORD_NORMALIZERS) for step in steps(definition["normalizer"], "normalizers"))
-        and any(is_among(step, _WORD_SPLITTERS) for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and not any(map(touches_space, definition["added_tokens"]))
-    )

@@ -63,15 +63,23 @@ def distinct_terms(texts: pa.Array, terms_of: Callable[[pa.Array], pa.ListArray]
 
 
 class WordMemo:
-    """Remembers the list that a function gives for each word, in about `limit` bytes."""
+    """Remembers the list that a function gives for each word, in about `limit` bytes.
 
-    def __init__(self, function: Callable[[str], list[int]], item: pa.DataType, limit: int = MEMO_BYTES) -> None:
+    Texts are cut as by `Words.at_spaces`, and also between an ASCII letter and a mark such as a comma.
+    """
+
+    def __init__(self, function: Callable[[list[str]], pa.ListArray], limit: int = MEMO_BYTES) -> None:
         self._function, self._limit = function, limit
-        self._words, self._lists = pa.array([], pa.string()), pa.array([], pa.list_(item))
+        self._words, self._lists = pa.array([], pa.string()), function([])
+
+    @staticmethod
+    def cuts(text: str) -> bool:
+        """Whether a memo takes this text for more than one word."""
+        return len(Words.cut(pa.array([text]), _spaces_and_marks).index) > 1
 
     def expand(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the lists of its words joined in order."""
-        words = Words.at_spaces(texts)
+        words = Words.cut(texts, _spaces_and_marks)
         wanted_at = pc.index_in(self._words, words.distinct)
         place = np.full(len(words.distinct), -1)
         place[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid()).to_numpy()
@@ -79,7 +87,7 @@ class WordMemo:
         place[missing] = len(self._words) + np.arange(len(missing))
 
         new_words = words.distinct.take(missing)
-        new_lists = pa.array(map(self._function, new_words.to_pylist()), self._lists.type)
+        new_lists = self._function(new_words.to_pylist())
         self._words = pa.concat_arrays([self._words, new_words])
         self._lists = pa.concat_arrays([self._lists, new_lists])
         found = self._lists.take(place)
@@ -103,3 +111,9 @@ _ENDS_WHITE_SPACE = _white_space_endings()
 def _first_spaces(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     return spaces[~_ENDS_WHITE_SPACE[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]]
+
+
+def _spaces_and_marks(data: np.ndarray, _: np.ndarray) -> np.ndarray:
+    marks = np.flatnonzero((data > ord(" ")) & (data < ord("0")))
+    before = data.take(marks - 1, mode="clip") | 0x20
+    return np.concatenate((_first_spaces(data), marks[(before >= ord("a")) & (before <= ord("z"))]))
