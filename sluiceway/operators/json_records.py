@@ -64,7 +64,7 @@ def widen(rows: DataFrame, text: Column, keep: Sequence[str] = (), max_columns:
     """
     found = member_counts(rows, [], text).orderBy("mean_place", "column_name").take(max_columns + 1)
     if len(found) > max_columns:
-        raise ValueError(f"the objects have more than max_columns = {max_columns} member names")
+        raise ValueError(f"the objects have more than {max_columns} member names; raise max_columns to allow that")
     names = [row["column_name"] for row in found]
     # Spark looks fields up without regard to case, so they are taken by position.
     slots = [f"_member_{place}" for place in range(len(names))]

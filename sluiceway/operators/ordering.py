@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
 from sluiceway.operators.running import sum_before, with_running
+from sluiceway.session import preferring
 from sluiceway.sources.csv_files import FILE, ROW, SPLIT
 from sluiceway.sources.storage import materialize
 
@@ -22,24 +26,31 @@ def number_rows(rows: DataFrame, position: Column, name: str, first: int = 1) ->
     return counted.select((F.col("_earlier") + first).alias(name), *map(named, rows.columns))
 
 
-def number_in_file_order(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Like `number_rows`, for rows of files that were read with their origin; this needs no sort.
+@contextmanager
+def numbered_in_file_order(rows: DataFrame, name: str, per_file: bool = False) -> Iterator[DataFrame]:
+    """Like `number_rows`, for rows of files that were read with their origin; this needs no sort and no copy.
 
-    Files follow each other by name, with numbers in names compared by value. `per_file` starts
-    again from 1 in each file and keeps the column `FILE`.
+    Files follow each other by name, with numbers in names compared by value. `per_file` starts again
+    from 1 in each file and keeps the column `FILE`. The result must be used inside the block.
     """
-    # `ROW` is consecutive within a split, but where it starts depends on the task that read it.
-    pinned = materialize(rows, "numbering")
+    # `ROW` is consecutive within a split, but where it starts depends on the task that reads it. So every
+    # scan has to deal the splits out alike, even if executors come and go meanwhile.
+    spark = rows.sparkSession
+    with preferring(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        yield _shifted_by_split(rows, name, per_file)
+
+
+def _shifted_by_split(rows: DataFrame, name: str, per_file: bool) -> DataFrame:
     restart = [FILE] if per_file else []
     padded_numbers = F.regexp_replace(F.regexp_replace(FILE, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
     # This window has one row per split: no more than Spark itself lists when it plans the tasks.
     so_far = Window.partitionBy(*restart).orderBy(padded_numbers, *SPLIT)
     shifts = (
-        pinned.groupBy(*SPLIT)
+        rows.groupBy(*SPLIT)
         .agg(F.count("*").alias("_size"), F.max(ROW).alias("_last"))
         .select(*SPLIT, (F.sum("_size").over(so_far) - F.col("_last")).alias("_shift"))
     )
     # Once stored, the shifts have a known size, and Spark broadcasts them only if that is small.
-    numbered = pinned.join(materialize(shifts, "shifts"), list(SPLIT), "left")
+    numbered = rows.join(materialize(shifts, "shifts"), list(SPLIT), "left")
     kept = [column for column in rows.columns if column in restart or column not in (*SPLIT, ROW)]
     return numbered.select((F.col(ROW) + F.col("_shift")).alias(name), *map(named, kept))

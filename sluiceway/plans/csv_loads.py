@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.draws import random_timestamp, seed_or_new
-from sluiceway.operators.ordering import number_in_file_order
+from sluiceway.operators.ordering import numbered_in_file_order
 from sluiceway.operators.profiling import apply_types, infer_types, with_inferred_types
 from sluiceway.sources import catalog, storage
 from sluiceway.sources.csv_files import CsvFiles, read_export, write_csv
@@ -48,9 +48,9 @@ def load_with_ids(
     Columns without a declared type stay text, unless `detect_types` is set.
     """
     created = random_timestamp(F.col("id"), seed_or_new(seed), CREATED_FROM, CREATED_UNTIL)
-    numbered = number_in_file_order(files.by_name(spark, origin=True), "id")
-    rows = (with_inferred_types(numbered) if detect_types else numbered).withColumn("created_date", created)
-    count = export_and_load(rows, csv_path, dataset, table)
+    with numbered_in_file_order(files.by_name(spark, origin=True), "id") as numbered:
+        rows = with_inferred_types(numbered) if detect_types else numbered
+        count = export_and_load(rows.withColumn("created_date", created), csv_path, dataset, table)
     spark.table(f"{dataset}.{table}").show(10)
     return count
 

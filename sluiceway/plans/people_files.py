@@ -14,7 +14,7 @@ from sluiceway.functions.dates import to_iso_date
 from sluiceway.functions.numbers import to_integer
 from sluiceway.functions.text import normalized_name, null_if_empty
 from sluiceway.operators.columns import with_column_once
-from sluiceway.operators.ordering import number_in_file_order, sort_evenly
+from sluiceway.operators.ordering import numbered_in_file_order, sort_evenly
 from sluiceway.operators.placement import broadcast_if_small, in_few_tasks
 from sluiceway.plans import people
 from sluiceway.sources import catalog, storage
@@ -67,8 +67,8 @@ def run_etl(
 
 def quarantine_files(spark: SparkSession, files: CsvFiles, accepted_path: str, quarantine_path: str) -> LoadReport:
     """Store the sound lines of people files as typed rows, and the others as they are with a reason."""
-    lines = number_in_file_order(files.lines(spark), "line_no", per_file=True)
-    return quarantine_lines(lines.withColumnRenamed(FILE, "file_name"), accepted_path, quarantine_path)
+    with numbered_in_file_order(files.lines(spark), "line_no", per_file=True) as lines:
+        return quarantine_lines(lines.withColumnRenamed(FILE, "file_name"), accepted_path, quarantine_path)
 
 
 def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> LoadReport:

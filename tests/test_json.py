@@ -65,6 +65,6 @@ def test_parsing_leaves_the_session_as_it_was(spark, odd_dir):
 
 def test_a_caller_sets_how_wide_an_export_may_be(spark, tmp_path):
     stored = frame(spark, messages("wide", ['{"a": 1, "b": 2, "c": 3}']), INPUTS["topic_messages"])
-    with pytest.raises(ValueError, match="max_columns = 2"):
+    with pytest.raises(ValueError, match="more than 2 member names; raise max_columns"):
         message_logs.export_wide(stored, str(tmp_path), max_columns=2)
     assert message_logs.export_wide(stored, str(tmp_path), max_columns=3) == 1

@@ -10,7 +10,7 @@ from sluiceway.operators import changes, clustering, components, messages, profi
 from sluiceway.operators.columns import with_normalized_names
 from sluiceway.operators.grouping import busiest_keys
 from sluiceway.operators.json_records import widen
-from sluiceway.operators.ordering import number_in_file_order, number_rows
+from sluiceway.operators.ordering import number_rows, numbered_in_file_order
 from sluiceway.operators.running import max_before, next_position, sum_before, with_running
 from sluiceway.session import overridden
 from sluiceway.sources.csv_files import CsvFiles
@@ -46,8 +46,16 @@ def test_file_order_holds_across_files_and_their_splits(spark, tmp_path):
     for number, name in enumerate(["part-2.csv", "part-10.csv", "rest.csv"]):
         (tmp_path / name).write_text("cell\n" + "".join(f"{number * 300 + line}\n" for line in range(1, 301)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        numbered = number_in_file_order(CsvFiles(str(tmp_path)).by_name(spark, origin=True), "id")
-    assert_same_rows(numbered, [(line, str(line)) for line in range(1, 901)])
+        with numbered_in_file_order(CsvFiles(str(tmp_path)).by_name(spark, origin=True), "id") as numbered:
+            assert_same_rows(numbered, [(line, str(line)) for line in range(1, 901)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_blank_and_damaged_lines_leave_no_gaps_in_the_numbers(spark, tmp_path, multiline):
+    (tmp_path / "odd.csv").write_text('a,b\n1,2\n\n   \n,\n""\n"x\ny",3\n4,5,6\n\t\na,b\n"open,7\n')
+    files = CsvFiles(str(tmp_path), multiline)
+    with numbered_in_file_order(files.by_name(spark, origin=True), "id") as numbered:
+        assert_same_rows(numbered, [(number, *row) for number, row in enumerate(tuples(files.by_name(spark)), 1)])
 
 
 def test_a_long_chain_in_any_order_is_one_group(spark):
