@@ -23,8 +23,8 @@ from sluiceway.llm.workers import interleaved, lists_of, over_texts
 
 # Counted for each word that equals the one before it, and each pair of neighbours that has occurred before.
 REPETITION_TERMS = ("repeated word", "repeated pair")
-# A word's shape keeps its punctuation and reduces each run of these classes to one character.
-_SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0"))
+# A word's shape keeps single marks, and reduces each run of these classes to one character.
+_SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0"), (r"[\pP\pS]{2,}", "##"))
 _MAX_TERM_LENGTH = 64
 _BLOCK_ROWS = 256
 _TIE = 1e-9
