@@ -32,7 +32,7 @@ from sluiceway.operators.grouping import top_k_per_group
 from sluiceway.sources.storage import materialize
 
 _ANNULUS_ROWS = 256
-_ROUTED_AT_ONCE = 64
+_PLACED_AT_ONCE, _ROUTED_AT_ONCE = 1024, 64
 _SAMPLE_PER_PIVOT = 16
 _REFINEMENTS = 5
 _NO_SCORE = -(2**63)
@@ -181,7 +181,7 @@ def _fit_points(rows: DataFrame, count: int, dimensions: int, square: float, piv
 
 
 def _place(batches: Iterator[pa.RecordBatch], points: np.ndarray, square: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _in_parts(batches, _PLACED_AT_ONCE):
         distances = _distances(_lifted(matrix_of(batch["vector"]), square), points)
         keyed = batch.append_column("pivot", pa.array(distances.argmin(axis=1), pa.int32()))
         yield keyed.append_column("radius", pa.array(distances.min(axis=1)))
@@ -190,8 +190,7 @@ def _place(batches: Iterator[pa.RecordBatch], points: np.ndarray, square: float)
 def _route(batches: Iterator[pa.RecordBatch], pivots: Pivots, at_home: bool) -> Iterator[pa.RecordBatch]:
     """Pair each query with its nearest pivot if `at_home`, and otherwise with all that could reach its bar."""
     is_used = np.isfinite(pivots.inner)
-    parts = (batch[at : at + _ROUTED_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROUTED_AT_ONCE))
-    for queries in parts:
+    for queries in _in_parts(batches, _ROUTED_AT_ONCE):
         if not is_used.any():
             continue
         vectors = matrix_of(queries["vector"])
@@ -207,6 +206,10 @@ def _route(batches: Iterator[pa.RecordBatch], pivots: Pivots, at_home: bool) ->
         )
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch[first : first + rows] for batch in batches for first in range(0, len(batch), rows))
+
+
 def _scan_annuli(visitors: pa.Table, shard: pa.Table, square: float, k: int) -> pa.Table:
     """Each visiting query's best `k` members of one shard, among those that reach its bar."""
     rows, ids, scores = _best_hits(visitors, shard.sort_by("radius"), square, k) if visitors and shard else _NO_HITS
