@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,12 @@ from sluiceway.llm.arrays import constant, let
 from sluiceway.llm.domains import DomainClassifier, with_posteriors
 from sluiceway.sources.storage import materialize
 
-_LOG = logging.getLogger(__name__)
+# For each step of the descent, how far a full member of each group moves its rate down.
+Steps = list[list[float]]
+
+log = logging.getLogger(__name__)
 _DRAW_BITS = 52
+_LONGEST_STEP = 50.0
 
 
 @dataclass(frozen=True)
@@ -68,7 +73,7 @@ def with_rates(
     budget: float = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
-    max_steps: int = 100,
+    max_steps: int = 30,
 ) -> DataFrame:
     """Add `rate`, from 0 to `max_rate`, to rows of `with_posteriors`. They are read twice, so store them first.
 
@@ -80,23 +85,17 @@ def with_rates(
     rows = materialize(scored.select("n_tokens", memberships.alias("memberships")), "memberships")
     available = _totals(rows, F.lit(1.0), len(wanted))
     axes = bool(targets.domains) + bool(targets.sources)
-    goals = [budget * share * sum(available) / axes for share in wanted]
-    # With residuals scaled by the available tokens, the gradient's Lipschitz constant is the number of axes.
-    step_size = 1.0 if axes < 2 else 0.8
-
+    goals = budget * np.array(wanted) * available.sum() / max(axes, 1)
     start = min(budget, max_rate)
-    steps, reached, earlier_loss = [], [start * tokens for tokens in available], math.inf
-    while True:
-        errors = [(got - goal) / tokens if tokens else 0.0 for got, goal, tokens in zip(reached, goals, available)]
-        loss = sum(tokens * error**2 for tokens, error in zip(available, errors))
-        is_met, is_stalled = max(map(abs, errors), default=0) <= tolerance, loss > (1 - tolerance) * earlier_loss
-        if is_met or is_stalled or len(steps) == max_steps:
-            break
-        steps.append([round(step_size * error, 9) for error in errors])
-        reached, earlier_loss = _totals(rows, _rate(F.col("memberships"), start, steps, max_rate), len(goals)), loss
-    missed = sum(abs(got - goal) for got, goal in zip(reached, goals))
-    if missed > tolerance * sum(available):
-        _LOG.warning("the mixture misses its targets by %.0f of %.0f tokens", missed / axes, sum(goals) / axes)
+
+    def excess_after(steps: Steps) -> np.ndarray:
+        rate = _rate(F.col("memberships"), start, steps, max_rate)
+        return (_totals(rows, rate, len(goals)) if steps else start * available) - goals
+
+    # With errors scaled by the available tokens, the gradient's Lipschitz constant is the number of axes.
+    steps, excess = _descend(excess_after, available, 1.0 if axes < 2 else 0.8, tolerance, max_steps)
+    if np.abs(excess).sum() > tolerance * available.sum():
+        log.warning("the mixture misses its targets by %.1f%%", 100 * np.abs(excess).sum() / goals.sum())
     return scored.withColumn("rate", let(memberships, lambda own: _rate(own, start, steps, max_rate)))
 
 
@@ -112,22 +111,49 @@ def copies(seed: int = 0) -> Column:
 def mix(
     docs: DataFrame,
     classifier: DomainClassifier,
-    targets: Targets | None = None,
+    targets: Targets | float = 0.5,
     budget: float = 1.0,
     max_rate: float = 4.0,
     seed: int = 0,
 ) -> DataFrame:
     """The mixture itself: each row of `docs`, unchanged, as often as it is drawn. Rows need a `source`.
 
-    Without `targets`, those of `flattened_targets` apply.
+    A number for `targets` is the exponent of `flattened_targets`.
     """
     others = F.struct(*[named(name) for name in docs.columns if name != "text"]).alias("others")
     scored = materialize(with_posteriors(docs.select("doc_id", "text", "source", others), classifier), "classified")
-    rated = with_rates(scored, targets or flattened_targets(scored), budget, max_rate)
+    weights = targets if isinstance(targets, Targets) else flattened_targets(scored, targets)
+    rated = with_rates(scored, weights, budget, max_rate)
     drawn = rated.select("text", "others", F.explode(F.array_repeat(F.lit(0), copies(seed))))
     return drawn.select("text", "others.*").select(*map(named, docs.columns))
 
 
+def _descend(
+    excess_after: Callable[[Steps], np.ndarray], available: np.ndarray, safe: float, tolerance: float, max_steps: int
+) -> tuple[Steps, np.ndarray]:
+    """The steps, and each group's excess tokens after them.
+
+    Rates at their bounds no longer respond, so step lengths follow the Barzilai-Borwein rule. A step that
+    overshoots is shortened, at most to the `safe` length.
+    """
+    scale = 1 / np.where(available > 0, available, np.inf)
+    steps, excess, length = [], excess_after([]), safe
+    for _ in range(max_steps):
+        if np.abs(scale * excess).max(initial=0) <= tolerance:
+            break
+        longer = [*steps, np.round(length * scale * excess, 9).tolist()]
+        remaining = excess_after(longer)
+        loss_ratio, change = (scale @ remaining**2) / (scale @ excess**2), excess - remaining
+        if loss_ratio > 1 and length > safe:
+            length = max(length / 4, safe)
+            continue
+        if loss_ratio > 1 - 10 * tolerance:
+            return longer, remaining
+        length = np.clip(length * (scale @ (excess * change)) / (scale @ change**2), safe, _LONGEST_STEP)
+        steps, excess = longer, remaining
+    return steps, excess
+
+
 def _memberships(targets: Targets) -> tuple[Column, list[float]]:
     """A row's (group, share) pairs, and the share of the mixture that each group is to have."""
     parts, wanted = [F.array().cast("array<struct<group: int, share: double>>")], []
@@ -150,7 +176,7 @@ def _memberships(targets: Targets) -> tuple[Column, list[float]]:
     return F.concat(*parts), wanted
 
 
-def _rate(memberships: Column, start: float, steps: list[list[float]], max_rate: float) -> Column:
+def _rate(memberships: Column, start: float, steps: Steps, max_rate: float) -> Column:
     def descend(rate: Column, step: Column) -> Column:
         moved = F.aggregate(memberships, rate, lambda value, member: value - member["share"] * step[member["group"]])
         return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
@@ -158,8 +184,8 @@ def _rate(memberships: Column, start: float, steps: list[list[float]], max_rate:
     return F.aggregate(constant(steps, "array<array<double>>"), F.lit(float(start)), descend)
 
 
-def _totals(rows: DataFrame, rate: Column, groups: int) -> list[float]:
+def _totals(rows: DataFrame, rate: Column, groups: int) -> np.ndarray:
     """Each group's expected tokens at these rates."""
     spread = rows.withColumn("tokens", rate * F.col("n_tokens")).select("tokens", F.inline("memberships"))
     totals = dict(spread.groupBy("group").agg(F.sum(F.col("tokens") * F.col("share"))).collect())
-    return [totals.get(group) or 0.0 for group in range(groups)]
+    return np.array([totals.get(group) or 0.0 for group in range(groups)])
