@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.groups import join_in_shares, with_component
 from sluiceway.llm.vectors import is_finite, matrix_of
 from sluiceway.llm.workers import ship_library
-from sluiceway.operators.grouping import with_group_totals
+from sluiceway.operators.placement import broadcast_if_small
 from sluiceway.sources.storage import materialize
 
 _LARGEST_CODE = 127
@@ -44,20 +44,28 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_row
     ship_library(vectors.sparkSession)
     embedding = F.col("embedding")
     is_usable = F.isnotnull("label") & is_finite(embedding) & F.exists(embedding, lambda value: value != 0)
-    rows = vectors.select("vec_id", "label", "embedding")
-    usable = rows.where(is_usable)
-    distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    # Equal vectors are matched by a digest, so that only the comparison itself has to move them.
+    digest = F.when(is_usable, F.unhex(F.sha2(F.to_json(F.struct("label", embedding)), 256)))
+    row = F.monotonically_increasing_id().alias("row")
+    rows = materialize(vectors.select("vec_id", "label", embedding, digest.alias("digest"), row), "rows")
+    usable = rows.where(F.isnotnull("digest"))
+    distinct = usable.groupBy("digest").agg(
+        *[F.first(name).alias(name) for name in ("label", "embedding")],
+        F.min("row").alias("node"),
+        F.min("vec_id").alias("first_id"),
+        F.count("*").alias("copies"),
+    )
+    distinct = materialize(distinct, "vectors")
 
     findings = materialize(_compare_tiles(distinct, threshold, tile_rows), "findings")
     links = findings.select(F.col("node").alias("left"), F.col("leader").alias("right"))
     partners = findings.groupBy("node").agg(F.sum("partners").alias("partners"))
-    grouped = with_component(distinct.select("node", "first_id"), "node", links).join(partners, "node", "left")
-    outcomes = distinct.join(grouped.drop("first_id"), "node").select(
-        "label", "embedding", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"), "component_id"
+    counted = distinct.join(partners, "node", "left").select(
+        "digest", "node", "first_id", (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
     )
-    linked = join_in_shares(usable, outcomes, ["label", "embedding"], "vec_id")
-    alone = rows.where(~is_usable).withColumns({"n_links": F.lit(0), "component_id": F.col("vec_id")})
+    outcomes = with_component(counted, "node", links).select("digest", "n_links", "component_id")
+    linked = join_in_shares(usable, outcomes, ["digest"], "row")
+    alone = rows.where(F.isnull("digest")).withColumns({"n_links": F.lit(0), "component_id": F.col("vec_id")})
     is_kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
     return linked.unionByName(alone).select("vec_id", "n_links", "component_id", is_kept.alias("kept"))
 
@@ -72,10 +80,9 @@ def quantised(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """For each `node` and pair of tiles where it has links: its `partners` there, and its tree's `leader`."""
     same_kind = ["label", "dimensions"]
-    sized = with_group_totals(
-        distinct.withColumn("dimensions", F.size("embedding")), same_kind, "node", members=(F.sum, F.lit(1))
-    )
-    tiles = F.ceil(F.col("members") / tile_rows)
+    measured = distinct.withColumn("dimensions", F.size("embedding"))
+    sized = measured.join(broadcast_if_small(materialize(measured.groupBy(same_kind).count(), "labels")), same_kind)
+    tiles = F.ceil(F.col("count") / tile_rows)
     paired = sized.select(
         *same_kind,
         "node",
