@@ -60,8 +60,10 @@ def encode(docs: DataFrame, model_path: str, common_words: int = COMMON_WORDS) -
 
     key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
     rare_words = over_texts(lambda texts: _rare_words(texts, load_model(content), common.value), "array<string>")
+    # The key is computed before the words are exploded, or each of them would hash its whole text again.
     rare = (
-        docs.select(key, F.posexplode(rare_words).alias("place", "word"))
+        docs.select(key, rare_words.alias("words"))
+        .select("key", F.posexplode_outer("words").alias("place", "word"))
         .join(lexicon.where(~is_common), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare"))
