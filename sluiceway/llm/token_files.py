@@ -43,7 +43,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     order = [F.col("doc_id"), F.xxhash64("text")]
     blocks = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        .repartitionByRange(*order)
+        # The task number lets a much-repeated row span several ranges.
+        .withColumn("task", F.spark_partition_id())
+        .repartitionByRange(*order, "task")
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_encode_part, definition=definition, end_id=end_id, block_ids=block_ids), _BLOCK_COLUMNS)
         .withColumn("part", F.spark_partition_id())
