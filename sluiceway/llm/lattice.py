@@ -78,20 +78,24 @@ def _surviving_merges(edges: Column) -> Column:
 
 
 def _cheapest_path(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Viterbi: fold over the places where edges stop, adding the cheapest path to each; ties go to the longer edge."""
+    """Viterbi: fold over the places where edges stop, adding the cheapest path to each; ties go to the longer edge.
+
+    Spark interprets lambdas, and its interpreted `concat` and `array_position` are slow, so neither is used.
+    """
 
     def extended(before: Column, edge: Column) -> Column:
         number, stop = _field(edge, "id"), _field(edge, "stop")
         own = F.when(number != model.unknown_id, F.array(number)).otherwise(_spelt(word, stop, model))
-        return _path(before["cost"] + _field(edge, "cost"), before["stop"], stop, F.concat(before["ids"], own))
+        ids = F.flatten(F.array(before["ids"], own))
+        return _path(before["cost"] + _field(edge, "cost"), before["stop"], stop, ids)
 
     def advance(paths: Column, stop: Column) -> Column:
         def through(edge: Column) -> Column:
-            before = F.element_at(paths, F.array_position(paths["stop"], _field(edge, "start")).cast("int"))
-            return let(before, lambda path: extended(path, edge))
+            before = F.filter(paths, lambda path: path["stop"] == _field(edge, "start"))
+            return F.transform(before, lambda path: extended(path, edge))[0]
 
         arriving = F.filter(edges, lambda edge: _field(edge, "stop") == stop)
-        return F.concat(paths, F.array(F.array_min(F.transform(arriving, through))))
+        return F.array_append(paths, F.array_min(F.transform(arriving, through)))
 
     stops = F.array_distinct(F.sort_array(F.transform(edges, lambda edge: _field(edge, "stop"))))
     origin = _path(F.lit(0).cast("bigint"), F.lit(0), F.lit(0), F.array().cast("array<int>"))
