@@ -49,12 +49,15 @@ def _lattices(words: DataFrame, model: PieceModel) -> DataFrame:
     substrings = (
         words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length(word))))
         .withColumn("start", F.explode(F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)))
-        .withColumn("piece", word.substr(start + 1, stop - start))
+        .withColumn("substring", word.substr(start + 1, stop - start))
     )
     # The table has one row per entry of the model's vocabulary at most.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table()))
     edge = sum(F.shiftleft(F.col(name).cast("bigint"), shift) for name, (shift, _) in _FIELDS.items())
-    matches = substrings.join(pieces, "piece", "left").where(F.isnotnull("id") | (stop - start == 1))
+    # An integer key is probed faster than a string. `between` then compares the texts without becoming a key.
+    piece, substring = F.col("piece"), F.col("substring")
+    is_piece = (F.xxhash64(piece) == F.xxhash64(substring)) & piece.between(substring, substring)
+    matches = substrings.join(pieces, is_piece, "left").where(F.isnotnull("id") | (stop - start == 1))
     edges = with_column_once(matches.fillna({"id": model.unknown_id, "cost": model.unknown_cost}), "edge", edge)
     return edges.groupBy(*map(named, words.columns)).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
