@@ -130,7 +130,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[
 def _rare_words(texts: pa.Array, model: PieceModel, common: pa.Table) -> pa.ListArray:
     """For each text, its words that are not common, in order."""
     words = model.words(texts)
-    is_rare = ~pc.is_in(words.distinct, common["word"]).to_numpy(zero_copy_only=False)
+    is_rare = words.places_in(common["word"]) < 0
     places = np.flatnonzero(is_rare[words.index])
     return lists_of(words.distinct.take(words.index[places]), np.diff(np.searchsorted(places, words.bounds)))
 
@@ -142,8 +142,8 @@ def _compressed(texts: pa.Array) -> pa.Array:
 def _assemble(texts: pa.Array, rare_ids: pa.ListArray, model: PieceModel, common: pa.Table) -> pa.ListArray:
     """Join the ids of each text's words; `rare_ids` has those of its `_rare_words`."""
     words, id_list = model.words(texts), pa.list_(pa.int32())
-    known = pc.index_in(words.distinct, common["word"])
-    places = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False)[words.index])
+    numbers = words.places_in(common["word"])
+    known, places = pa.array(numbers, mask=numbers < 0), np.flatnonzero((numbers < 0)[words.index])
     index = words.index.copy()
     index[places] = len(known) + np.arange(len(places))
     choices = [common["ids"].take(known).combine_chunks().cast(id_list), rare_ids.flatten().cast(id_list)]

@@ -40,6 +40,13 @@ class Words:
         """Cut before each space or line feed that follows a visible character. Words keep the space before them."""
         return cls.cut(texts, lambda data, _: _first_spaces(data))
 
+    def places_in(self, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Where each distinct word is among many `known` ones, or -1. Only the few distinct ones are indexed."""
+        wanted_at = pc.index_in(known, self.distinct).fill_null(-1).to_numpy()
+        found, places = np.flatnonzero(wanted_at >= 0), np.full(len(self.distinct), -1)
+        places[wanted_at[found]] = found
+        return places
+
     def expand(self, per_word: pa.ListArray) -> pa.ListArray:
         """For each text, its words' lists joined in order; `per_word` has one list per distinct word."""
         lists = per_word.take(self.index)
@@ -80,9 +87,7 @@ class WordMemo:
     def expand(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the lists of its words joined in order."""
         words = Words.cut(texts, _spaces_and_marks)
-        wanted_at = pc.index_in(self._words, words.distinct)
-        place = np.full(len(words.distinct), -1)
-        place[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid()).to_numpy()
+        place = words.places_in(self._words)
         missing = np.flatnonzero(place < 0)
         place[missing] = len(self._words) + np.arange(len(missing))
 
