@@ -30,6 +30,8 @@ Steps = list[list[float]]
 log = logging.getLogger(__name__)
 _DRAW_BITS = 52
 _LONGEST_STEP = 50.0
+# A long step must lower the loss by this share of what the safe one would, so that the descent always ends.
+_LEAST_GAIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -73,30 +75,35 @@ def with_rates(
     budget: float = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
-    max_steps: int = 30,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Add `rate`, from 0 to `max_rate`, to rows of `with_posteriors`. They are read twice, so store them first.
 
-    The mixture is to have `budget` times the corpus's tokens. Fitting ends when every total is within
-    `tolerance` of its target, as a share of what the corpus has of it. Targets that cannot be met get
-    their least-squares compromise and a warning. Rows without tokens get a rate like any others.
+    The mixture is to have `budget` times the corpus's tokens. Fitting ends when a plain gradient step moves
+    at most `tolerance` of any group's tokens; ending at `max_steps` before that gives a warning. Targets that cannot
+    be met get their least-squares compromise and a warning. Rows without tokens get a rate like any others.
     """
+    if not tolerance > 0:
+        raise ValueError("the tolerance must be positive")
     memberships, wanted = _memberships(targets)
     rows = materialize(scored.select("n_tokens", memberships.alias("memberships")), "memberships")
-    available = _totals(rows, F.lit(1.0), len(wanted))
+    (available,) = _totals(rows, [F.lit(1.0)], len(wanted))
     axes = bool(targets.domains) + bool(targets.sources)
     goals = budget * np.array(wanted) * available.sum() / max(axes, 1)
     start = min(budget, max_rate)
 
-    def excess_after(steps: Steps) -> np.ndarray:
-        rate = _rate(F.col("memberships"), start, steps, max_rate)
-        return (_totals(rows, rate, len(goals)) if steps else start * available) - goals
+    def attempt(steps: Steps, errors: np.ndarray, lengths: list[float]) -> np.ndarray:
+        own, rate = F.col("memberships"), F.col("rate")
+        drops = [rate - _rate(own, rate, [(length * errors).tolist()], max_rate) for length in lengths]
+        rated = rows.withColumn("rate", _rate(own, F.lit(float(start)), steps, max_rate))
+        return _totals(rated, [*drops, F.abs(drops[-1])], len(goals))
 
     # With errors scaled by the available tokens, the gradient's Lipschitz constant is the number of axes.
-    steps, excess = _descend(excess_after, available, 1.0 if axes < 2 else 0.8, tolerance, max_steps)
+    safe = 1.0 if axes < 2 else 0.8
+    steps, excess = _descend(attempt, available, start * available - goals, safe, tolerance, max_steps)
     if np.abs(excess).sum() > tolerance * available.sum():
         log.warning("the mixture misses its targets by %.1f%%", 100 * np.abs(excess).sum() / goals.sum())
-    return scored.withColumn("rate", let(memberships, lambda own: _rate(own, start, steps, max_rate)))
+    return scored.withColumn("rate", let(memberships, lambda own: _rate(own, F.lit(float(start)), steps, max_rate)))
 
 
 def copies(seed: int = 0) -> Column:
@@ -129,28 +136,32 @@ def mix(
 
 
 def _descend(
-    excess_after: Callable[[Steps], np.ndarray], available: np.ndarray, safe: float, tolerance: float, max_steps: int
+    attempt: Callable[[Steps, np.ndarray, list[float]], np.ndarray],
+    available: np.ndarray,
+    excess: np.ndarray,
+    safe: float,
+    tolerance: float,
+    max_steps: int | None,
 ) -> tuple[Steps, np.ndarray]:
     """The steps, and each group's excess tokens after them.
 
     Rates at their bounds no longer respond, so step lengths follow the Barzilai-Borwein rule. A step that
-    overshoots is shortened, at most to the `safe` length.
+    overshoots is shortened, at most to the `safe` length. The end is judged by the projected gradient, because
+    groups that cannot reach their targets keep the loss high however well the others fit.
     """
     scale = 1 / np.where(available > 0, available, np.inf)
-    steps, excess, length = [], excess_after([]), safe
-    for _ in range(max_steps):
-        if np.abs(scale * excess).max(initial=0) <= tolerance:
-            break
-        longer = [*steps, np.round(length * scale * excess, 9).tolist()]
-        remaining = excess_after(longer)
-        loss_ratio, change = (scale @ remaining**2) / (scale @ excess**2), excess - remaining
-        if loss_ratio > 1 and length > safe:
-            length = max(length / 4, safe)
-            continue
-        if loss_ratio > 1 - 10 * tolerance:
-            return longer, remaining
-        length = np.clip(length * (scale @ (excess * change)) / (scale @ change**2), safe, _LONGEST_STEP)
-        steps, excess = longer, remaining
+    steps, length = [], safe
+    while max_steps is None or len(steps) < max_steps:
+        errors, lengths = scale * excess, [length, max(length / 4, safe), safe]
+        *drops, moved = attempt(steps, errors, lengths)
+        gains = [scale @ (drop * (2 * excess - drop)) for drop in drops]
+        taken = next((at for at, gain in enumerate(gains) if gain >= _LEAST_GAIN * gains[-1]), -1)
+        length, drop = lengths[taken], drops[taken]
+        steps, excess = [*steps, (length * errors).tolist()], excess - drop
+        if (scale * moved).max(initial=0) <= tolerance:
+            return steps, excess
+        length = np.clip(length * (errors @ drop) / (scale @ drop**2), safe, _LONGEST_STEP)
+    log.warning("the fit of the rates has not converged in %d steps", max_steps)
     return steps, excess
 
 
@@ -176,16 +187,19 @@ def _memberships(targets: Targets) -> tuple[Column, list[float]]:
     return F.concat(*parts), wanted
 
 
-def _rate(memberships: Column, start: float, steps: Steps, max_rate: float) -> Column:
+def _rate(memberships: Column, start: Column, steps: Steps, max_rate: float) -> Column:
     def descend(rate: Column, step: Column) -> Column:
         moved = F.aggregate(memberships, rate, lambda value, member: value - member["share"] * step[member["group"]])
         return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
-    return F.aggregate(constant(steps, "array<array<double>>"), F.lit(float(start)), descend)
+    return F.aggregate(constant(steps, "array<array<double>>"), start, descend)
 
 
-def _totals(rows: DataFrame, rate: Column, groups: int) -> np.ndarray:
-    """Each group's expected tokens at these rates."""
-    spread = rows.withColumn("tokens", rate * F.col("n_tokens")).select("tokens", F.inline("memberships"))
-    totals = dict(spread.groupBy("group").agg(F.sum(F.col("tokens") * F.col("share"))).collect())
-    return np.array([totals.get(group) or 0.0 for group in range(groups)])
+def _totals(rows: DataFrame, rates: list[Column], groups: int) -> np.ndarray:
+    """For each of these rates, each group's expected tokens."""
+    spread = rows.select("n_tokens", F.array(*rates).alias("rates"), "memberships").select("*", F.inline("memberships"))
+    sums = [F.sum(F.col("rates")[at] * F.col("n_tokens") * F.col("share")) for at in range(len(rates))]
+    totals = np.zeros((len(rates), groups))
+    for group, *values in spread.groupBy("group").agg(*sums).collect():
+        totals[:, group] = [value or 0.0 for value in values]
+    return totals
