@@ -6,67 +6,66 @@ within their bounds that minimize the squared errors of these totals.
 
 A step needs only one residual per domain and source, which is one aggregation over the documents.
 A document's rate is a fold over the steps so far, so rates are never stored, shuffled or collected.
+There may be any number of sources: their targets and steps stay in a table that is joined to the documents.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import named
-from sluiceway.llm.arrays import constant, let
+from sluiceway.llm.arrays import constant
 from sluiceway.llm.domains import DomainClassifier, with_posteriors
+from sluiceway.operators.placement import broadcast_if_small
 from sluiceway.sources.storage import materialize
 
-# For each step of the descent, how far a full member of each group moves its rate down.
-Steps = list[list[float]]
-
 log = logging.getLogger(__name__)
 _DRAW_BITS = 52
 _LONGEST_STEP = 50.0
 # A long step must lower the loss by this share of what the safe one would, so that the descent always ends.
 _LEAST_GAIN = 0.1
+# A group is a domain or a source. Each domain has a slot of its own; sources share one and differ by name.
+_SOURCE_SLOT, _FIRST_DOMAIN_SLOT = 0, 1
 
 
 @dataclass(frozen=True)
 class Targets:
     """The relative weights of `domains` and of `sources` among the mixture's tokens; an empty one is left free.
 
+    `sources` may also be a table of `source` and `weight`, of any size; the weights of a repeated source add up.
     The key None stands for all that are not named, a null source included. Without it, they weigh nothing.
     """
 
     domains: Mapping[str | None, float] = field(default_factory=dict)
-    sources: Mapping[str | None, float] = field(default_factory=dict)
+    sources: Mapping[str | None, float] | DataFrame = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for weights in (self.domains, self.sources):
-            if weights and not (min(weights.values()) >= 0 and 0 < sum(weights.values()) < math.inf):
-                raise ValueError("weights must be finite, not negative and not all zero")
+            if isinstance(weights, Mapping) and weights:
+                _check_weights(min(weights.values()), sum(weights.values()))
 
 
-def flattened_targets(scored: DataFrame, exponent: float = 0.5, max_sources: int = 1024) -> Targets:
+def flattened_targets(scored: DataFrame, exponent: float = 0.5) -> Targets:
     """Weigh each domain and source of `with_posteriors` rows by its tokens to the power `exponent`.
 
-    1 keeps the corpus as it is and 0 makes all equal. Sources beyond the `max_sources` largest share one
-    target, the sum of their weights.
+    1 keeps the corpus as it is and 0 makes all equal. The sources' weights are a table, in which null is one source.
     """
 
-    def weighed(rows: DataFrame, tokens: Column) -> DataFrame:
-        totals = rows.groupBy("name").agg(F.sum(tokens).alias("tokens")).where(F.col("tokens") > 0)
-        return totals.select("name", F.pow("tokens", F.lit(exponent)).alias("weight"))
+    def weighed(rows: DataFrame, key: str, tokens: Column) -> DataFrame:
+        totals = rows.groupBy(key).agg(F.sum(tokens).alias("tokens")).where(F.col("tokens") > 0)
+        return totals.select(key, F.pow("tokens", F.lit(exponent)).alias("weight"))
 
     shares = scored.select("n_tokens", F.explode("posteriors").alias("name", "share"))
-    domains = dict(sorted(weighed(shares, F.col("n_tokens") * F.col("share")).collect()))
-    by_source = weighed(scored.select("n_tokens", F.col("source").cast("string").alias("name")), F.col("n_tokens"))
-    sources = dict(by_source.dropna().orderBy(F.desc("weight"), "name").take(max_sources))
-    rest = by_source.where(F.isnull("name") | ~F.col("name").isin(*sources)).agg(F.sum("weight")).first()[0]
-    return Targets(domains, {**sources, None: rest} if rest else sources)
+    domains = dict(sorted(weighed(shares, "name", F.col("n_tokens") * F.col("share")).collect()))
+    sources = weighed(scored.select("n_tokens", F.col("source").cast("string")), "source", F.col("n_tokens"))
+    return Targets(domains, sources)
 
 
 def with_rates(
@@ -85,25 +84,25 @@ def with_rates(
     """
     if not tolerance > 0:
         raise ValueError("the tolerance must be positive")
-    memberships, wanted = _memberships(targets)
-    rows = materialize(scored.select("n_tokens", memberships.alias("memberships")), "memberships")
-    (available,) = _totals(rows, [F.lit(1.0)], len(wanted))
-    axes = bool(targets.domains) + bool(targets.sources)
-    goals = budget * np.array(wanted) * available.sum() / max(axes, 1)
+    groups, has_sources = _groups(scored.sparkSession, targets)
+    axes = bool(targets.domains) + has_sources
+    source = (F.col("source") if has_sources else F.lit(None)).cast("string")
+    memberships = _memberships(targets.domains, has_sources)
+    rows = scored.select("n_tokens", source.alias("source"), memberships.alias("memberships"))
+    rows = materialize(rows, "memberships")
+    groups = _with_totals(groups, _members(rows, groups), available=F.lit(1.0))
+    tokens = (groups.agg(F.sum("available")).first()[0] or 0.0) / max(axes, 1)
     start = min(budget, max_rate)
 
-    def attempt(steps: Steps, errors: np.ndarray, lengths: list[float]) -> np.ndarray:
-        own, rate = F.col("memberships"), F.col("rate")
-        drops = [rate - _rate(own, rate, [(length * errors).tolist()], max_rate) for length in lengths]
-        rated = rows.withColumn("rate", _rate(own, F.lit(float(start)), steps, max_rate))
-        return _totals(rated, [*drops, F.abs(drops[-1])], len(goals))
-
-    # With errors scaled by the available tokens, the gradient's Lipschitz constant is the number of axes.
-    safe = 1.0 if axes < 2 else 0.8
-    steps, excess = _descend(attempt, available, start * available - goals, safe, tolerance, max_steps)
-    if np.abs(excess).sum() > tolerance * available.sum():
-        log.warning("the mixture misses its targets by %.1f%%", 100 * np.abs(excess).sum() / goals.sum())
-    return scored.withColumn("rate", let(memberships, lambda own: _rate(own, F.lit(float(start)), steps, max_rate)))
+    if tokens:
+        groups = groups.withColumn("excess", start * F.col("available") - budget * tokens * F.col("wanted"))
+        # With errors scaled by the available tokens, the gradient's Lipschitz constant is the number of axes.
+        groups = _descend(rows, groups, start, max_rate, 1.0 if axes < 2 else 0.8, tolerance, max_steps)
+        missed = groups.agg(F.sum(F.abs("excess"))).first()[0] / axes
+        if missed > tolerance * tokens:
+            log.warning("the mixture misses its targets by %.1f%%", 100 * missed / (budget * tokens))
+    joined, match, moves = _joined(scored, groups, source, memberships)
+    return joined.withColumn("rate", _rate(moves, start, max_rate)).drop(match)
 
 
 def copies(seed: int = 0) -> Column:
@@ -135,71 +134,140 @@ def mix(
     return drawn.select("text", "others.*").select(*map(named, docs.columns))
 
 
+def _check_weights(least: float, total: float) -> None:
+    if not (least >= 0 and 0 < total < math.inf):
+        raise ValueError("weights must be finite, not negative and not all zero")
+
+
+def _groups(spark: SparkSession, targets: Targets) -> tuple[DataFrame, bool]:
+    """Each `group` with its `wanted` share of the mixture and no `steps` yet, and whether sources are among them."""
+    domains, sources = targets.domains, targets.sources
+
+    def table(records: list[dict], fields: str) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{fields}>>")))
+
+    if isinstance(sources, Mapping):
+        records = [{"source": name, "weight": float(weight)} for name, weight in sources.items()]
+        sources = table(records, "source: string, weight: double")
+    weight = F.coalesce(F.col("weight").cast("double"), F.lit(math.nan)).alias("weight")
+    sources = sources.select(F.col("source").cast("string"), weight)
+    least, total = sources.agg(F.min("weight"), F.sum("weight")).first()
+
+    slots = enumerate([None, *_names(domains)] if domains else [], _FIRST_DOMAIN_SLOT)
+    unnamed = [{"slot": slot, "wanted": float(domains.get(name, 0) / sum(domains.values()))} for slot, name in slots]
+    if has_sources := total is not None:
+        _check_weights(least, total)
+        unnamed.append({"slot": _SOURCE_SLOT, "wanted": 0.0})
+    shares = table(unnamed, "slot: int, source: string, wanted: double")
+    if has_sources:
+        shares = shares.union(sources.select(F.lit(_SOURCE_SLOT), "source", F.col("weight") / total))
+    groups = shares.groupBy("slot", "source").agg(F.sum("wanted").alias("wanted"))
+    steps = F.array().cast("array<double>").alias("steps")
+    return materialize(groups.select(_group(), "wanted", steps), "groups"), has_sources
+
+
+def _group() -> Column:
+    """A group's key. `source` is null for domains and for the sources that the targets do not name."""
+    return F.struct("slot", "source").alias("group")
+
+
+def _names(weights: Mapping[str | None, float]) -> list[str]:
+    return [name for name in weights if name is not None]
+
+
+def _memberships(domains: Mapping[str | None, float], has_sources: bool) -> Column:
+    """A row's (slot, share) pairs."""
+
+    def numbered(entry: Column) -> Column:
+        place = F.coalesce(F.array_position(constant(_names(domains), "array<string>"), entry["key"]), F.lit(0))
+        return F.struct((_FIRST_DOMAIN_SLOT + place).cast("int").alias("slot"), entry["value"].alias("share"))
+
+    whole = [{"slot": _SOURCE_SLOT, "share": 1.0}] if has_sources else []
+    of_source = constant(whole, "array<struct<slot: int, share: double>>")
+    return F.concat(of_source, F.transform(F.map_entries("posteriors"), numbered)) if domains else of_source
+
+
 def _descend(
-    attempt: Callable[[Steps, np.ndarray, list[float]], np.ndarray],
-    available: np.ndarray,
-    excess: np.ndarray,
+    rows: DataFrame,
+    groups: DataFrame,
+    start: float,
+    max_rate: float,
     safe: float,
     tolerance: float,
     max_steps: int | None,
-) -> tuple[Steps, np.ndarray]:
-    """The steps, and each group's excess tokens after them.
+) -> DataFrame:
+    """The groups with their `steps`, each how far a full member's rate moves down, and their `excess` tokens then.
 
     Rates at their bounds no longer respond, so step lengths follow the Barzilai-Borwein rule. A step that
     overshoots is shortened, at most to the `safe` length. The end is judged by the projected gradient, because
     groups that cannot reach their targets keep the loss high however well the others fit.
     """
-    scale = 1 / np.where(available > 0, available, np.inf)
-    steps, length = [], safe
-    while max_steps is None or len(steps) < max_steps:
-        errors, lengths = scale * excess, [length, max(length / 4, safe), safe]
-        *drops, moved = attempt(steps, errors, lengths)
-        gains = [scale @ (drop * (2 * excess - drop)) for drop in drops]
-        taken = next((at for at, gain in enumerate(gains) if gain >= _LEAST_GAIN * gains[-1]), -1)
-        length, drop = lengths[taken], drops[taken]
-        steps, excess = [*steps, (length * errors).tolist()], excess - drop
-        if (scale * moved).max(initial=0) <= tolerance:
-            return steps, excess
-        length = np.clip(length * (errors @ drop) / (scale @ drop**2), safe, _LONGEST_STEP)
+
+    def scaled(tokens: Column) -> Column:
+        return F.when(F.col("available") > 0, tokens / F.col("available")).otherwise(0.0)
+
+    error, moves, rate, length = scaled(F.col("excess")), F.col("moves"), F.col("rate"), safe
+    for _ in itertools.islice(itertools.count(), max_steps):
+        # The errors go along as one more step, whose move is the row's gradient.
+        members = _members(rows, groups.withColumn("steps", F.array_append("steps", error)))
+        so_far = _rate(F.slice(moves, 1, F.size(moves) - 1), start, max_rate)
+        members = members.withColumns({"rate": so_far, "gradient": F.element_at(moves, -1)})
+        lengths = {"long": length, "short": max(length / 4, safe), "safe": safe}
+        drops = {name: rate - _bounded(rate - size * F.col("gradient"), max_rate) for name, size in lengths.items()}
+        tried = _with_totals(groups, members, **drops, moved=F.abs(drops["safe"]))
+
+        slopes = F.struct(*[F.sum(error * F.col(name)).alias(name) for name in lengths])
+        bends = F.struct(*[F.sum(scaled(F.col(name) ** 2)).alias(name) for name in lengths])
+        slope, bend, moved = tried.agg(slopes, bends, F.max(scaled(F.col("moved")))).first()
+        gains = {name: 2 * slope[name] - bend[name] for name in lengths}
+        taken = next((name for name, gain in gains.items() if gain > max(_LEAST_GAIN * gains["safe"], 0)), "safe")
+        steps, excess = F.array_append("steps", lengths[taken] * error), F.col("excess") - F.col(taken)
+        groups = tried.select("group", "available", steps.alias("steps"), excess.alias("excess"))
+        if not moved > tolerance:
+            return groups
+        length = min(max(lengths[taken] * slope[taken] / bend[taken], safe), _LONGEST_STEP)
     log.warning("the fit of the rates has not converged in %d steps", max_steps)
-    return steps, excess
+    return groups
+
 
+def _joined(
+    rows: DataFrame, groups: DataFrame, source: Column, memberships: Column
+) -> tuple[DataFrame, Column, Column]:
+    """The rows with one more column for their source's steps, that column, and how far each step moves a row."""
+    name, slot = F.col("group")["source"], F.col("group")["slot"]
+    by_slot = dict(groups.where(name.isNull()).select(slot, "steps").collect())
+    zeros = [0.0] * max(map(len, by_slot.values()), default=0)
+    unnamed = constant([by_slot.get(at, zeros) for at in range(max(by_slot, default=0) + 1)], "array<array<double>>")
+    sources = groups.where(name.isNotNull()).select(F.struct(name.alias("source"), "steps").alias("match"))
+    match = sources["match"]
 
-def _memberships(targets: Targets) -> tuple[Column, list[float]]:
-    """A row's (group, share) pairs, and the share of the mixture that each group is to have."""
-    parts, wanted = [F.array().cast("array<struct<group: int, share: double>>")], []
+    def add(moves: Column, member: Column) -> Column:
+        steps = F.coalesce(F.when(member["slot"] == _SOURCE_SLOT, match["steps"]), unnamed[member["slot"]])
+        return F.zip_with(moves, steps, lambda move, step: move + member["share"] * step)
 
-    def add_axis(weights: Mapping[str | None, float], entries: Column) -> None:
-        names, first = [name for name in weights if name is not None], len(wanted)
+    joined = rows.join(broadcast_if_small(sources), source == match["source"], "left")
+    return joined, match, F.aggregate(memberships, constant(zeros, "array<double>"), add)
 
-        def numbered(entry: Column) -> Column:
-            place = F.coalesce(F.array_position(constant(names, "array<string>"), entry["key"]), F.lit(0))
-            return F.struct((first + place).cast("int").alias("group"), entry["value"].alias("share"))
 
-        parts.append(F.transform(entries, numbered))
-        wanted.extend(weights.get(name, 0.0) / sum(weights.values()) for name in (None, *names))
+def _members(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the rows' `moves`, and keep their `source` only if it is a group of its own."""
+    joined, match, moves = _joined(rows, groups, F.col("source"), F.col("memberships"))
+    return joined.select("n_tokens", "memberships", match["source"].alias("source"), moves.alias("moves"))
 
-    if targets.domains:
-        add_axis(targets.domains, F.map_entries("posteriors"))
-    if targets.sources:
-        whole = F.struct(F.col("source").cast("string").alias("key"), F.lit(1.0).alias("value"))
-        add_axis(targets.sources, F.array(whole))
-    return F.concat(*parts), wanted
 
+def _bounded(rate: Column, max_rate: float) -> Column:
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
 
-def _rate(memberships: Column, start: Column, steps: Steps, max_rate: float) -> Column:
-    def descend(rate: Column, step: Column) -> Column:
-        moved = F.aggregate(memberships, rate, lambda value, member: value - member["share"] * step[member["group"]])
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
-    return F.aggregate(constant(steps, "array<array<double>>"), start, descend)
+def _rate(moves: Column, start: float, max_rate: float) -> Column:
+    return F.aggregate(moves, F.lit(float(start)), lambda rate, move: _bounded(rate - move, max_rate))
 
 
-def _totals(rows: DataFrame, rates: list[Column], groups: int) -> np.ndarray:
-    """For each of these rates, each group's expected tokens."""
-    spread = rows.select("n_tokens", F.array(*rates).alias("rates"), "memberships").select("*", F.inline("memberships"))
-    sums = [F.sum(F.col("rates")[at] * F.col("n_tokens") * F.col("share")) for at in range(len(rates))]
-    totals = np.zeros((len(rates), groups))
-    for group, *values in spread.groupBy("group").agg(*sums).collect():
-        totals[:, group] = [value or 0.0 for value in values]
-    return totals
+def _with_totals(groups: DataFrame, members: DataFrame, **rates: Column) -> DataFrame:
+    """Add each group's expected tokens at each of these rates, and store the result."""
+    tokens = [(rate * F.col("n_tokens")).alias(name) for name, rate in rates.items()]
+    spread = members.select("source", "memberships", *tokens).select("source", *rates, F.inline("memberships"))
+    source = F.when(F.col("slot") == _SOURCE_SLOT, F.col("source")).alias("source")
+    totals = spread.groupBy("slot", source).agg(*[F.sum(F.col(name) * F.col("share")).alias(name) for name in rates])
+    joined = groups.join(totals.select(_group(), *rates), "group", "left")
+    return materialize(joined.fillna(0.0, list(rates)), "groups")
