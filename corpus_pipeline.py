@@ -14,10 +14,8 @@ from sluiceway.llm.pii_examples import made_up_examples
 from sluiceway.session import tuned
 from sluiceway.sources.storage import materialize
 
-# The share of the cleaned tokens that the mixture keeps. It leaves room to rebalance without repeating any.
-MIXTURE_BUDGET = 0.6
-# Sources and languages weigh as their sizes to this power. A lower one would ask more of small ones than they have.
-MIXTURE_EXPONENT = 0.7
+# The mixture aims at this share of the cleaned tokens at least, or one tiny source would shrink it to almost nothing.
+LEAST_MIXTURE_BUDGET = 0.6
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +40,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample so that large sources and predicted languages weigh less, and small ones more.
+    """Sample so that sources and predicted languages weigh as the square roots of their sizes.
 
-    No rate exceeds 1, since repeating documents would undo the deduplication.
+    No rate exceeds 1, since repeating documents would undo the deduplication. The mixture is as large as the
+    scarcest source or language allows; below `LEAST_MIXTURE_BUDGET`, the weights give way instead.
     """
     with tuned(spark):
         classifier = domains.fit_domains(tables.language_examples(docs))
-        return mixing.mix(docs, classifier, MIXTURE_EXPONENT, budget=MIXTURE_BUDGET, max_rate=1.0)
+        return mixing.mix(docs, classifier, budget=LEAST_MIXTURE_BUDGET, max_rate=1.0, grow=True)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,12 +75,16 @@ def with_rates(
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
     max_steps: int | None = None,
+    grow: bool = False,
 ) -> DataFrame:
     """Add `rate`, from 0 to `max_rate`, to rows of `with_posteriors`. They are read twice, so store them first.
 
     The mixture is to have `budget` times the corpus's tokens. Fitting ends when a plain gradient step moves
     at most `tolerance` of any group's tokens; ending at `max_steps` before that gives a warning. Targets that cannot
     be met get their least-squares compromise and a warning. Rows without tokens get a rate like any others.
+
+    With `grow`, `budget` is only the least size: the mixture grows for as long as every domain and source,
+    taken alone, can fill its share at `max_rate`.
     """
     if not tolerance > 0:
         raise ValueError("the tolerance must be positive")
@@ -91,7 +95,11 @@ def with_rates(
     rows = scored.select("n_tokens", source.alias("source"), memberships.alias("memberships"))
     rows = materialize(rows, "memberships")
     groups = _with_totals(groups, _members(rows, groups), available=F.lit(1.0))
-    tokens = (groups.agg(F.sum("available")).first()[0] or 0.0) / max(axes, 1)
+    present = groups.where(F.col("available") > 0)
+    available, largest = present.agg(F.sum("available"), F.min(F.try_divide("available", "wanted"))).first()
+    tokens = available / axes if available else 0.0
+    if grow and largest:
+        budget = max(budget, max_rate * min(largest / tokens, 1.0))
     start = min(budget, max_rate)
 
     if tokens:
@@ -121,15 +129,16 @@ def mix(
     budget: float = 1.0,
     max_rate: float = 4.0,
     seed: int = 0,
+    grow: bool = False,
 ) -> DataFrame:
     """The mixture itself: each row of `docs`, unchanged, as often as it is drawn. Rows need a `source`.
 
-    A number for `targets` is the exponent of `flattened_targets`.
+    A number for `targets` is the exponent of `flattened_targets`. See `with_rates` for `budget` and `grow`.
     """
     others = F.struct(*[named(name) for name in docs.columns if name != "text"]).alias("others")
     scored = materialize(with_posteriors(docs.select("doc_id", "text", "source", others), classifier), "classified")
     weights = targets if isinstance(targets, Targets) else flattened_targets(scored, targets)
-    rated = with_rates(scored, weights, budget, max_rate)
+    rated = with_rates(scored, weights, budget, max_rate, grow=grow)
     drawn = rated.select("text", "others", F.explode(F.array_repeat(F.lit(0), copies(seed))))
     return drawn.select("text", "others.*").select(*map(named, docs.columns))
 

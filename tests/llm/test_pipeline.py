@@ -14,7 +14,7 @@ from sluiceway.llm.__main__ import COMMANDS
 from sluiceway.llm.tables import PIECE_MODEL, read_table, tokenizer_file
 from sluiceway.session import overridden
 from sluiceway.sources.storage import materialize
-from tests.helpers import tuples
+from tests.helpers import frame, tuples
 
 QUERIES = [
     queries.pii_report,
@@ -62,6 +62,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables_dir, tmp_path
     assert all(ids == library.encode(text) for text, ids in tuples(docs.select("text", "ids")))
 
 
+def mixed_counts(spark, sizes: dict[str, int]) -> dict[str, int]:
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    rows = [(at, "ka lo mi", "en", source) for at, source in enumerate(sources)]
+    docs = frame(spark, rows, "doc_id bigint, text string, lang string, source string")
+    return dict(tuples(corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count()))
+
+
+def test_the_mixture_is_as_large_as_square_root_weights_allow(spark):
+    counts = mixed_counts(spark, {"large": 3600, "small": 2500})
+    assert counts == {"large": pytest.approx(3000, rel=0.03), "small": 2500}
+
+
+def test_a_stray_source_does_not_shrink_the_mixture(spark):
+    counts = mixed_counts(spark, {"large": 6400, "stray": 1})
+    assert counts == {"large": pytest.approx(3840, rel=0.03), "stray": 1}
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_empty_results(spark, standard_dir, tmp_path, query):
     for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
