@@ -20,14 +20,16 @@ def with_component(items: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
     stars = contract_to_stars(materialize(edges.where(F.col("parent") < F.col("node")).distinct(), "links"))
-    rooted = items.join(stars.withColumnRenamed("node", node), node, "left").withColumn(
-        "root", F.coalesce("parent", node)
-    )
+    parents = stars.withColumnRenamed("node", node).hint("merge")
+    rooted = items.join(parents, node, "left").withColumn("root", F.coalesce("parent", node))
     return with_group_totals(rooted, ["root"], node, component_id=(F.min, F.col("first_id"))).drop("parent")
 
 
 def join_in_shares(rows: DataFrame, items: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join `items`, of which a key has few, with each key's `rows` salted over all tasks."""
+    """Left-join `items`, of which a key has few, with each key's `rows` salted over all tasks.
+
+    Neither side is broadcast, since Spark's estimate of exploded rows is far below their size.
+    """
     shared = with_share(rows, spread_by)
-    per_share = shared.select(*keys, SHARE).distinct().join(items, list(keys))
+    per_share = shared.select(*keys, SHARE).distinct().join(items.hint("merge"), list(keys))
     return shared.join(per_share.hint("merge"), [*keys, SHARE], "left").drop(SHARE)

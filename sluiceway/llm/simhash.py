@@ -77,10 +77,11 @@ def near_links(fingerprints: DataFrame, max_distance: int, crowd: int = 256) ->
     parts = fingerprints.select(value, F.posexplode(F.array(*[value.bitwiseAND(_mask(bits)) for bits in segments])))
     shared = with_group_totals(parts, ["pos", "col"], "fingerprint", holders=(F.sum, F.lit(1)))
     crowded = materialize(shared.where(F.col("holders") > crowd + 1).select(value).distinct(), "crowded")
-    sparse = _signatures(fingerprints.join(crowded, "fingerprint", "left_anti"), segments)
+    sparse = _signatures(fingerprints.join(crowded.hint("merge"), "fingerprint", "left_anti"), segments)
 
     same_signature, others = ["variant", "bits"], sparse.withColumnRenamed("fingerprint", "other")
-    among_sparse = sparse.join(others, same_signature).where(value < F.col("other"))
+    # Spark sizes the signatures as if a fingerprint had one and not 64, and would broadcast them through the driver.
+    among_sparse = sparse.join(others.hint("merge"), same_signature).where(value < F.col("other"))
     with_crowded = join_in_shares(_signatures(crowded, segments), others, same_signature, "fingerprint")
     verified = among_sparse.unionByName(with_crowded).where(_is_reported(segments, max_distance))
     return verified.select(value.alias("left"), F.col("other").alias("right")).unionByName(

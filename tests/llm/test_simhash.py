@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from sluiceway.llm import queries, simhash
+from sluiceway.sources.storage import materialize
 from tests.helpers import assert_same_rows, frame, input_rows, tuples
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, with_clashes
 from tests.llm.graphs import lowest_reachable
@@ -72,6 +73,19 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], rows[3], rows[5], (8, "")])
 
 
+def test_signatures_are_not_broadcast_however_small_the_stored_fingerprints(spark, capsys):
+    stored = materialize(spark.range(500).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    simhash.near_links(stored, 2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_groups_reach_their_rows_without_a_broadcast(spark, capsys):
+    groups = simhash.near_duplicate_groups(frame(spark, [(1, "a b c"), (2, "A B C"), (3, "d e f")], DOCS))
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {1: 1, 2: 1, 3: 3}
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_too_great_a_distance_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         simhash.near_links(spark.range(1).select(F.col("id").alias("fingerprint")), 9)
