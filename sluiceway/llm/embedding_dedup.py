@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.groups import join_in_shares, with_component
+from sluiceway.llm.groups import join_in_shares, united, with_component
 from sluiceway.llm.vectors import is_finite, matrix_of
 from sluiceway.llm.workers import ship_library
 from sluiceway.operators.placement import broadcast_if_small
@@ -110,7 +110,7 @@ def _link_tiles(pair: pa.Table, threshold: float) -> pa.Table:
     for left, right in _linked_rows(values, *sides, threshold):
         np.add.at(partners, left, copies[right])
         np.add.at(partners, right, copies[left])
-        leaders = _united(leaders, left, right)
+        leaders = united(leaders, left, right)
     return pa.table({"node": nodes, "partners": partners, "leader": nodes[leaders]}).filter(partners > 0)
 
 
@@ -133,14 +133,3 @@ def _linked_rows(
         cosines = values[rows] @ values[columns].T / np.outer(norms[rows], norms[columns])
         left, right = np.nonzero(possible[in_doubt] & (cosines >= threshold))
         yield rows[left], columns[right]
-
-
-def _united(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each row's lowest reachable row, once these pairs are linked too."""
-    while len(left):
-        left, right = leaders[left], leaders[right]
-        left, right = left[left != right], right[left != right]
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while (leaders[leaders] != leaders).any():
-            leaders = leaders[leaders]
-    return leaders

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.llm.workers import ship_library
 from sluiceway.operators.components import contract_to_stars
 from sluiceway.operators.grouping import SHARE, with_group_totals, with_share
 from sluiceway.sources.storage import materialize
@@ -18,8 +21,10 @@ def with_component(items: DataFrame, node: str, links: DataFrame) -> DataFrame:
     `node` is the items' unique key, and a link names two of them as `left` and `right`. The lowest
     key of the component is added as `root`.
     """
+    ship_library(items.sparkSession)
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
-    stars = contract_to_stars(materialize(edges.where(F.col("parent") < F.col("node")).distinct(), "links"))
+    edges = edges.where(F.col("parent") < F.col("node")).distinct()
+    stars = contract_to_stars(materialize(edges.mapInArrow(_stars_by_batch, edges.schema), "links"))
     parents = stars.withColumnRenamed("node", node).hint("merge")
     rooted = items.join(parents, node, "left").withColumn("root", F.coalesce("parent", node))
     return with_group_totals(rooted, ["root"], node, component_id=(F.min, F.col("first_id"))).drop("parent")
@@ -33,3 +38,22 @@ def join_in_shares(rows: DataFrame, items: DataFrame, keys: Sequence[str], sprea
     shared = with_share(rows, spread_by)
     per_share = shared.select(*keys, SHARE).distinct().join(items.hint("merge"), list(keys))
     return shared.join(per_share.hint("merge"), [*keys, SHARE], "left").drop(SHARE)
+
+
+def united(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each row's lowest reachable row, once these pairs are linked too."""
+    while len(left):
+        left, right = leaders[left], leaders[right]
+        left, right = left[left != right], right[left != right]
+        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
+        while (leaders[leaders] != leaders).any():
+            leaders = leaders[leaders]
+    return leaders
+
+
+def _stars_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract the chains within each batch of edges, so that only those between batches cost further shuffles."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        parents = nodes[united(np.arange(len(nodes)), *np.split(ends, 2))]
+        yield pa.record_batch([nodes, parents], schema=batch.schema).filter(parents < nodes)

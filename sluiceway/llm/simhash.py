@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     rows = docs.select(_row_key(docs).alias("key"), F.struct(*map(named, docs.columns)).alias("row"))
     # Each task passes on one row per key, and the join reuses the order that the window leaves.
     once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
-    return once.join(leaders, "key", "left_semi").select("row.*")
+    return once.join(leaders.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, crowd: int = 256) -> DataFrame:

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,3 +106,10 @@ def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return got == wanted
+
+
+def queries_run(spark: SparkSession) -> int:
+    """How many queries the driver has recorded so far, including those that it has forgotten again."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    records = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return 0 if records.isEmpty() else records.last().executionId() + 1

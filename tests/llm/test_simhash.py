@@ -11,8 +11,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from sluiceway.llm import queries, simhash
+from sluiceway.llm.groups import with_component
+from sluiceway.session import overridden
 from sluiceway.sources.storage import materialize
-from tests.helpers import assert_same_rows, frame, input_rows, tuples
+from tests.helpers import assert_same_rows, frame, input_rows, queries_run, tuples
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, with_clashes
 from tests.llm.graphs import lowest_reachable
 
@@ -86,6 +88,29 @@ def test_groups_reach_their_rows_without_a_broadcast(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_the_keys_of_kept_rows_are_not_broadcast(spark, capsys):
+    simhash.drop_near_duplicates(frame(spark, [(1, "a b c"), (2, "d e f")], DOCS)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_chain_within_one_batch_costs_no_more_queries_than_one_link(spark):
+    def cost(length: int) -> int:
+        items, before = spark.range(length + 1).withColumn("first_id", F.col("id") + 7), queries_run(spark)
+        links = spark.range(length).select(F.col("id").alias("left"), (F.col("id") + 1).alias("right"))
+        assert_same_rows(with_component(items, "id", links).select("root", "component_id"), [(0, 7)] * (length + 1))
+        return queries_run(spark) - before
+
+    assert cost(40) == cost(1)
+
+
+def test_chains_that_span_batches_are_connected(spark):
+    pairs = [(left, left + 2) for left in range(10)]
+    items, links = spark.range(13).withColumn("first_id", F.col("id")), frame(spark, pairs, "left bigint, right bigint")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        grouped = with_component(items, "id", links)
+    assert dict(tuples(grouped.select("id", "component_id"))) == lowest_reachable(range(13), pairs)
+
+
 def test_too_great_a_distance_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         simhash.near_links(spark.range(1).select(F.col("id").alias("fingerprint")), 9)
