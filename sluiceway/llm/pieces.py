@@ -11,6 +11,7 @@ from base64 import b64encode
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +19,37 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from sluiceway.functions.text import named
 from sluiceway.llm.arrays import constant
 from sluiceway.llm.lattice import segment_words
 from sluiceway.llm.piece_model import PieceModel, load_model
-from sluiceway.llm.workers import lists_by_row, lists_of, over_texts, ship_library, slices, whole_text, with_rows
+from sluiceway.llm.workers import (
+    SLICE_BYTES,
+    WORD_SLICE_BYTES,
+    lists_by_row,
+    lists_of,
+    over_texts,
+    release_memory,
+    ship_library,
+    slices,
+    whole_text,
+    with_rows,
+)
 from sluiceway.session import overridden
 from sluiceway.sources import storage
 
 COMMON_WORDS = 2**19
 
+# The seed of Spark's `xxhash64`.
+_HASH_SEED = 42
 _STORING = {
     # Once a step's result is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch of texts is held outside the heap by both the executor and its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
 }
 
 
@@ -56,10 +73,13 @@ def encode(docs: DataFrame, model_path: str, common_words: int = COMMON_WORDS) -
     spark = docs.sparkSession
     content, lexicon = storage.read_bytes(spark, model_path), build_lexicon(docs, model_path)
     is_common = F.col("uses") >= _least_uses(lexicon, common_words)
-    common = spark.sparkContext.broadcast(lexicon.where(is_common).select("word", "ids").toArrow().combine_chunks())
+    common = spark.sparkContext.broadcast(_by_hash(lexicon.where(is_common)))
+    release_memory()
 
     key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
-    rare_words = over_texts(lambda texts: _rare_words(texts, load_model(content), common.value), "array<string>")
+    rare_words = over_texts(
+        lambda texts: _rare_words(texts, load_model(content), common.value), "array<string>", WORD_SLICE_BYTES
+    )
     # The key is computed before the words are exploded, or each of them would hash its whole text again.
     rare = (
         docs.select(key, rare_words.alias("words"))
@@ -76,9 +96,10 @@ def encode(docs: DataFrame, model_path: str, common_words: int = COMMON_WORDS) -
         unpack = zstandard.ZstdDecompressor().decompress
         for packed, rare_ids in batches:
             frames = packed.to_pylist()
-            for part in slices(np.fromiter(map(zstandard.frame_content_size, frames), np.int64)):
+            for part in slices(np.fromiter(map(zstandard.frame_content_size, frames), np.int64), WORD_SLICE_BYTES):
                 texts = pa.array(map(unpack, frames[part]), pa.string())
                 yield _assemble(texts, rare_ids[part], load_model(content), common.value)
+        release_memory()
 
     others = F.struct(*map(named, docs.drop("text", "ids").columns)).alias("others")
     rows = docs.select(key, others, over_texts(_compressed, "binary").alias("packed"))
@@ -120,17 +141,40 @@ def _least_uses(lexicon: DataFrame, limit: int) -> int:
     return 2
 
 
+def _by_hash(lexicon: DataFrame) -> pa.Table:
+    """A bounded part of the lexicon as `hash`, `word` and `ids`, in the order of the hashes."""
+    return lexicon.select(F.xxhash64("word").alias("hash"), "word", "ids").toArrow().sort_by("hash").combine_chunks()
+
+
+def _places(words: pa.Array, common: pa.Table) -> np.ndarray:
+    """Where each word is in a table of `_by_hash`, or -1. Bisection keeps a small slice from reading all of it."""
+    spelt, known = words.cast(pa.binary()).to_numpy(zero_copy_only=False), common["hash"].to_numpy()
+    hashes = np.fromiter(map(xxh64_intdigest, spelt, repeat(_HASH_SEED)), np.uint64, len(words)).view(np.int64)
+    sought, places = np.argsort(hashes), np.full(len(words), -1)
+    at = np.searchsorted(known, hashes[sought])
+    # Different words may share a hash, so all its holders are tried in turn.
+    while len(sought):
+        holds = at < len(known)
+        holds[holds] = known[at[holds]] == hashes[sought[holds]]
+        sought, at = sought[holds], at[holds]
+        same = pc.equal(common["word"].take(at), words.take(sought)).to_numpy()
+        places[sought[same]] = at[same]
+        sought, at = sought[~same], at[~same] + 1
+    return places
+
+
 def _count_words(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
     for (texts,) in (batch.columns for batch in batches):
-        for part in slices(pc.binary_length(texts).to_numpy()):
+        for part in slices(pc.binary_length(texts).to_numpy(), WORD_SLICE_BYTES):
             words = load_model(content).words(texts[part].cast(pa.string()))
             yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.index)})
+    release_memory()
 
 
 def _rare_words(texts: pa.Array, model: PieceModel, common: pa.Table) -> pa.ListArray:
     """For each text, its words that are not common, in order."""
     words = model.words(texts)
-    is_rare = words.places_in(common["word"]) < 0
+    is_rare = _places(words.distinct, common) < 0
     places = np.flatnonzero(is_rare[words.index])
     return lists_of(words.distinct.take(words.index[places]), np.diff(np.searchsorted(places, words.bounds)))
 
@@ -142,7 +186,7 @@ def _compressed(texts: pa.Array) -> pa.Array:
 def _assemble(texts: pa.Array, rare_ids: pa.ListArray, model: PieceModel, common: pa.Table) -> pa.ListArray:
     """Join the ids of each text's words; `rare_ids` has those of its `_rare_words`."""
     words, id_list = model.words(texts), pa.list_(pa.int32())
-    numbers = words.places_in(common["word"])
+    numbers = _places(words.distinct, common)
     known, places = pa.array(numbers, mask=numbers < 0), np.flatnonzero((numbers < 0)[words.index])
     index = words.index.copy()
     index[places] = len(known) + np.arange(len(places))

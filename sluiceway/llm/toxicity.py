@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from sluiceway.functions.text import named
 from sluiceway.llm.samples import labelled_sample
 from sluiceway.llm.words import Words, distinct_terms
-from sluiceway.llm.workers import bounds_of, interleaved, lists_by_row, lists_of, over_texts, with_rows
+from sluiceway.llm.workers import (
+    WORD_SLICE_BYTES,
+    bounds_of,
+    interleaved,
+    lists_by_row,
+    lists_of,
+    over_texts,
+    with_rows,
+)
 
 STEM_LENGTHS = (5, 7)
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*$"""
@@ -53,8 +61,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     examples = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), max_examples)
     telling = _select_cues(examples, max_cues)
     cues = pa.array([row.term for row in telling], pa.string())
+    sentences = over_texts(partial(_cues_by_sentence, cues=cues), "array<array<int>>", WORD_SLICE_BYTES)
     bags = (
-        examples.withColumn("sentences", over_texts(partial(_cues_by_sentence, cues=cues), "array<array<int>>"))
+        examples.withColumn("sentences", sentences)
         .select("doc_id", "label", F.size("sentences").alias("size"), F.filter("sentences", _is_filled).alias("cued"))
         .toArrow()
         .sort_by("doc_id")
@@ -83,7 +92,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     )
     is_toxic = F.col("score") >= threshold
     return (
-        docs.withColumn("offending", over_texts(partial(_scored_sentences, model=model), result_type))
+        docs.withColumn("offending", over_texts(partial(_scored_sentences, model=model), result_type, WORD_SLICE_BYTES))
         .withColumn("score", score)
         .withColumn("predicted", is_toxic.cast("int"))
         .withColumn("offending", F.when(is_toxic, offending).otherwise(F.array().cast(result_type)))
@@ -105,7 +114,7 @@ def _select_cues(examples: DataFrame, max_cues: int) -> list[Row]:
     documents, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if toxic in (0, documents):
         return []
-    terms = over_texts(partial(distinct_terms, terms_of=_terms), "array<string>")
+    terms = over_texts(partial(distinct_terms, terms_of=_terms), "array<string>", WORD_SLICE_BYTES)
     counts = (
         examples.select("label", F.explode(terms).alias("term"))
         .groupBy("term")

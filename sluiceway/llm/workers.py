@@ -17,6 +17,8 @@ import sluiceway
 from sluiceway.sources import storage
 
 SLICE_BYTES = 4 * 2**20
+# Work on every word of a text takes some thirty times the text's size, all of it outside the executor's heap.
+WORD_SLICE_BYTES = 2**20
 _ARCHIVE = "sluiceway-tasks.zip"
 
 
@@ -39,19 +41,25 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """`function` of the column `text`. It is given whole texts, about `SLICE_BYTES` at a time."""
+def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES) -> Column:
+    """`function` of the column `text`. It is given whole texts, about `limit` bytes at a time."""
     ship_library(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(pc.binary_length(texts).to_numpy()):
+            for part in slices(pc.binary_length(texts).to_numpy(), limit):
                 yield function(texts[part].cast(pa.string()))
+        release_memory()
 
     return in_slices(whole_text())
 
 
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. A worker outlives its task and would keep that while it is idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of neighbouring rows whose `sizes` add up to at most `limit`; a larger row is a run of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

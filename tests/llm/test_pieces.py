@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -48,6 +49,14 @@ def test_bpe_ids_do_not_depend_on_what_is_broadcast(spark, model_path, common_wo
     assert_same_rows(encoded.select("doc_id", "ids"), [(doc_id, library.encode(text or "")) for doc_id, text in rows])
 
 
+def test_common_words_that_share_a_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(pieces, "xxh64_intdigest", lambda word, seed: len(word))
+    common = pa.table({"hash": [1, 2, 2, 2], "word": ["a", "ab", "cd", "ef"]})
+    words = pa.array(["ef", "gh", "a", "long", "ab", "b", "cd"])
+    assert pieces._places(words, common).tolist() == [3, -1, 0, -1, 1, -1, 2]
+    assert pieces._places(words, common[:0]).tolist() == [-1] * len(words)
+
+
 def test_unigram_paths_have_the_best_score(spark, tmp_path):
     path, draw = unigram_model(tmp_path), random.Random(3)
     library = SentencePieceProcessor(model_file=path)
