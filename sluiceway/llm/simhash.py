Make SimHash signatures after the shuffle in simhash_groups

Symptom: simhash_groups shuffled more than it read: 604 MB written and 597 MB read for 0.51 GB of documents.
Evidence: Each fingerprint became 64 signatures before the self-join, so two exchanges of 15.1 million rows wrote 269 MB each.
Fix: Shuffle a fingerprint once per block of up to six bits, by the bits that the block's signatures share, and make and join the signatures in those partitions, each side taking the half it needs. Crowded fingerprints keep their salted join. The groups do not change.
Effect: at 0.6 GB of input CPU 424 -> 343 s, shuffle 0.96 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 107 MB; at 6 GB of input CPU 2174 -> 1390 s, shuffle 9.31 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.38 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 302 -> 126 MB; with hot keys, at 0.6 GB of input CPU 316 -> 371 s, shuffle 0.74 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 107 MB.

@@ -4,6 +4,10 @@ If two fingerprints differ in at most k bits, one of their k // 2 + 1 segments d
 one. Each segment is therefore indexed once per bit, with that bit as a wildcard, and near
 fingerprints meet in an equality join. Segments this long collide far less often than the k + 1
 short ones of an exact-match index. Copies are reduced to one fingerprint before the search.
+
+Equal signatures also agree outside the *block* of a few bits that holds their wildcard. A fingerprint
+is therefore shuffled once per block, by the rest of that block's segment, which is its *bucket*, and
+its signatures are made where it arrives.
 """
 
 from __future__ import annotations
@@ -23,12 +27,15 @@ from sluiceway.llm.arrays import constant
 from sluiceway.llm.groups import join_in_shares, with_component
 from sluiceway.llm.workers import over_texts
 from sluiceway.operators.grouping import with_group_totals
+from sluiceway.session import overridden, shuffle_partitions
 from sluiceway.sources.storage import materialize
 
 BITS = 64
 HASH_SEED = 42
 MAX_DISTANCE = 4
 _VOTES_AT_ONCE = 2**16
+# Longer blocks would shuffle less, but each further bit doubles the largest bucket that a task may have to sort.
+_BLOCK_BITS = 6
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -68,7 +75,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, crowd: int = 256) ->
 
     A fingerprint is *crowded* if over `crowd` others share one of its segments. Two crowded ones are
     never compared, which keeps the join linear. They meet at the values that lie between them instead,
-    and are salted for their join with the others.
+    and are salted for their join with the others. Of those others, a bucket has 64 * (`crowd` + 1) at most.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
@@ -77,16 +84,23 @@ def near_links(fingerprints: DataFrame, max_distance: int, crowd: int = 256) ->
     parts = fingerprints.select(value, F.posexplode(F.array(*[value.bitwiseAND(_mask(bits)) for bits in segments])))
     shared = with_group_totals(parts, ["pos", "col"], "fingerprint", holders=(F.sum, F.lit(1)))
     crowded = materialize(shared.where(F.col("holders") > crowd + 1).select(value).distinct(), "crowded")
-    sparse = _signatures(fingerprints.join(crowded.hint("merge"), "fingerprint", "left_anti"), segments)
 
-    same_signature, others = ["variant", "bits"], sparse.withColumnRenamed("fingerprint", "other")
-    # Spark sizes the signatures as if a fingerprint had one and not 64, and would broadcast them through the driver.
-    among_sparse = sparse.join(others.hint("merge"), same_signature).where(value < F.col("other"))
-    with_crowded = join_in_shares(_signatures(crowded, segments), others, same_signature, "fingerprint")
-    verified = among_sparse.unionByName(with_crowded).where(_is_reported(segments, max_distance))
-    return verified.select(value.alias("left"), F.col("other").alias("right")).unionByName(
-        _links_through_midpoints(crowded, max_distance)
-    )
+    # Without nulls, both sides of the self-join have the same plan and read the same shuffle.
+    sparse = fingerprints.where(value.isNotNull()).join(crowded.hint("merge"), "fingerprint", "left_anti")
+    # Without a count, adaptive execution would size the tasks by these rows and not by their signatures.
+    bucket, tasks = _bucket(segments), shuffle_partitions(fingerprints.sparkSession)
+    sparse = _per_block(sparse, segments).repartition(tasks, bucket).withColumn("bucket", bucket)
+    among_sparse = _links_within_buckets(sparse, segments, max_distance)
+    if crowded.isEmpty():
+        return among_sparse
+
+    crowds = _per_block(crowded, segments)
+    beside_crowds = sparse.join(crowds.select(bucket.alias("bucket")).distinct().hint("merge"), "bucket")
+    others = _signatures(beside_crowds, segments).select(value.alias("other"), "variant", "bits")
+    with_crowded = join_in_shares(_signatures(crowds, segments), others, ["variant", "bits"], "fingerprint")
+    verified = with_crowded.where(_is_reported(segments, max_distance))
+    links = among_sparse.unionByName(verified.select(value.alias("left"), F.col("other").alias("right")))
+    return links.unionByName(_links_through_midpoints(crowded, max_distance))
 
 
 def _grouped_fingerprints(
@@ -107,17 +121,60 @@ def _row_key(docs: DataFrame) -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text", others).alias("digest"))
 
 
-def _signatures(fingerprints: DataFrame, segments: list[list[int]]) -> DataFrame:
-    """One row per wildcard bit: the mask `variant` of the rest of its segment, and the fingerprint's `bits` there."""
+def _blocks(segments: list[list[int]]) -> list[list[int]]:
+    return [bits[start : start + _BLOCK_BITS] for bits in segments for start in range(0, len(bits), _BLOCK_BITS)]
+
+
+def _per_block(fingerprints: DataFrame, segments: list[list[int]]) -> DataFrame:
+    """Each `fingerprint` with the number of each `block`."""
+    return fingerprints.select("fingerprint", F.explode(F.lit(list(range(len(_blocks(segments)))))).alias("block"))
+
+
+def _bucket(segments: list[list[int]]) -> Column:
+    """The `fingerprint`'s bits in the rest of its `block`'s segment."""
+    rests = _masks(set(bits) - set(block) for bits in segments for block in _blocks([bits]))
+    return F.col("fingerprint").bitwiseAND(rests[F.col("block")])
+
+
+def _signatures(blocks: DataFrame, segments: list[list[int]]) -> DataFrame:
+    """One row per `wildcard` bit of a block: the mask `variant` of the rest of its segment, and the `bits` there."""
     variants = _masks([other for other in bits if other != wildcard] for bits in segments for wildcard in bits)
-    exploded = fingerprints.select("fingerprint", F.explode(variants).alias("variant"))
-    return exploded.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("variant")))
+    return (
+        blocks.withColumn("wildcard", F.explode(constant(_blocks(segments), "array<array<int>>")[F.col("block")]))
+        .withColumn("variant", variants[F.col("wildcard")])
+        .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("variant")))
+    )
+
+
+def _links_within_buckets(blocks: DataFrame, segments: list[list[int]], max_distance: int) -> DataFrame:
+    """Link the near fingerprints among `blocks`, which are partitioned by `bucket`, without another shuffle.
+
+    Segments that differ in one bit have a 0 and a 1 there, so each side of the join needs only half of the
+    signatures. A segment's first variant goes to both sides, for the segments that are equal.
+    """
+    signatures, pair = _signatures(blocks, segments), ("fingerprint", "other")
+    is_set, is_first = F.bit_get("fingerprint", "wildcard") == 1, _is_first_variant(segments)
+    others = signatures.where(is_set | is_first).withColumnRenamed("fingerprint", "other")
+    # Spark sizes the signatures as if a fingerprint had one and not 64, and would broadcast them through the driver.
+    links = (
+        signatures.where(~is_set | is_first)
+        .join(others.hint("merge"), ["bits", "variant", "bucket"])
+        .where(_is_reported(segments, max_distance) & (~is_first | (F.col("fingerprint") < F.col("other"))))
+        .select(F.least(*pair).alias("left"), F.greatest(*pair).alias("right"))
+    )
+    # Spark would shuffle again by all join keys. Salted joins rely on that, so only this query goes without it.
+    with overridden(blocks.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        return materialize(links, "pairs")
+
+
+def _is_first_variant(segments: list[list[int]]) -> Column:
+    return F.col("variant").isin([_mask(bits[1:]) for bits in segments])
 
 
 def _is_reported(segments: list[list[int]], max_distance: int) -> Column:
     """Whether a candidate pair is near. Equal segments agree in every variant, and only the first reports them."""
     difference, variant = F.col("fingerprint").bitwiseXOR(F.col("other")), F.col("variant")
-    reports = variant.isin([_mask(bits[1:]) for bits in segments])
+    reports = _is_first_variant(segments)
     for segment in map(_mask, segments):
         reports |= (variant.bitwiseAND(segment) != 0) & (difference.bitwiseAND(segment) != 0)
     return (F.bit_count(difference) <= max_distance) & reports

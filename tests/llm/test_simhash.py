@@ -67,6 +67,28 @@ def test_links_connect_exactly_the_near_fingerprints(spark, distance, crowd):
     assert lowest_reachable(prints, links) == lowest_reachable(prints, pairs)
 
 
+@pytest.mark.parametrize("distance", [1, 2, 4])
+def test_each_near_pair_is_linked_wherever_its_bits_differ(spark, distance):
+    draw = random.Random(distance)
+    flips = [*combinations(range(64), 1), *combinations(range(64), 2), *(draw.sample(range(64), 4) for _ in range(500))]
+    starts = [draw.getrandbits(64) for _ in flips]
+    pairs = [(signed(start), signed(start ^ sum(1 << bit for bit in bits))) for start, bits in zip(starts, flips)]
+    distinct = frame(spark, [(value,) for pair in pairs for value in pair], "fingerprint bigint")
+    expected = {(min(pair), max(pair)) for pair in pairs if near(*pair, distance)}
+    assert set(tuples(simhash.near_links(distinct, distance))) == expected
+
+
+def test_null_fingerprints_link_nothing(spark):
+    assert tuples(simhash.near_links(frame(spark, [(None,), (0,), (6,)], "fingerprint bigint"), 2)) == [(0, 6)]
+
+
+def test_groups_keep_every_row_with_null_or_repeated_ids_and_texts(spark):
+    rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "d e f"), (None, "g h i"), (7, None), (6, "")]
+    groups = simhash.near_duplicate_groups(frame(spark, rows, DOCS)).select("doc_id", "component_id")
+    assert_same_rows(groups, [(None, 4), (4, 4), (4, 4), (4, 4), (None, None), (7, 6), (6, 6)])
+    assert simhash.near_duplicate_groups(frame(spark, [], DOCS)).isEmpty()
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(5, "a b c"), (3, "A B C"), (3, "A B C"), (3, "other words here"), (None, "a b c"), (None, "no id at all")]
     docs = with_clashes(frame(spark, [*rows, (9, None), (8, "")], DOCS), "key", "row", "copy")
@@ -81,6 +103,28 @@ def test_signatures_are_not_broadcast_however_small_the_stored_fingerprints(spar
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_signatures_are_joined_without_being_shuffled(spark, monkeypatch, capsys):
+    def explained(rows, label):
+        rows.collect()
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(simhash, "materialize", explained)
+    stored = materialize(spark.range(500).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    simhash.near_links(stored.union(stored.selectExpr("fingerprint ^ 4")), 2).explain()
+    plans = capsys.readouterr().out
+    assert re.search("SortMergeJoin.*variant", plans) and not re.search("Exchange.*variant|Broadcast", plans)
+    assert re.search("ReusedExchange.*block", plans)
+
+
+def test_the_signatures_of_a_crowd_stay_salted(spark, capsys):
+    crowd = materialize(spark.range(300).withColumnRenamed("id", "fingerprint"), "fingerprints")
+    simhash.near_links(crowd, 2).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Sort.*_share.*\n.*Exchange.*_share", plan) and "Broadcast" not in plan
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_groups_reach_their_rows_without_a_broadcast(spark, capsys):
     groups = simhash.near_duplicate_groups(frame(spark, [(1, "a b c"), (2, "A B C"), (3, "d e f")], DOCS))
     assert {row.doc_id: row.component_id for row in groups.collect()} == {1: 1, 2: 1, 3: 3}
