Read each batch once in stream_avro_evolving_table

Symptom: stream_avro_evolving_table read 1,992,474 rows in 48 stages for a log of 1,020,000 messages, of which 204,045 are in its topic.
Evidence: Each batch was scanned once for its schema ids and again for decoding. The held messages were scanned up to five times a batch, and the faults were counted in a pass of their own.
Fix: Cache the raw batch instead of the decoded one and take the used schemas and what to hold or release from one summary of it. Faults are counted during the write, and a single layer of held messages by its manifest. Rows and reports do not change.
Effect: at 1 GB of input CPU 289 -> 311 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.01 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 708 -> 685 s, shuffle 4.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 23.17 -> 12.02 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 307 -> 358 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.99 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -7,7 +7,8 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -57,21 +58,23 @@ def land_records(
         schemas = storage.refreshed(registry).select("schema_id", "schema_json")
         arrived = messages.select(*_POSITION, "msg_value", framed_schema_id(F.col("msg_value")).alias("schema_id"))
         waiting = held.read() if held.schema else arrived.limit(0)
-        due = arrived.unionByName(waiting.join(schemas, "schema_id", "left_semi"))
-        used = schemas.join(due.select("schema_id").distinct(), "schema_id").orderBy("schema_id").collect()
-        kinds = _field_kinds(table.schema, [json.loads(row.schema_json)["fields"] for row in used])
-
-        with storage.cached(avro_records.decode(due.drop("schema_id"), schemas, kinds, USER_TYPES)) as decoded:
-            faults = dict(decoded.groupBy("fault").count().collect())
-            table.add(_as_rows(decoded.where(F.isnull("fault")), table.schema, list(kinds)))
-            unknown = decoded.where(F.col("fault") == "unknown_schema").select(arrived.columns)
-            is_released = F.col("schema_id").isin([row.schema_id for row in used])
-            if not waiting.where(is_released).isEmpty():
-                held.add(waiting.where(~is_released).unionByName(unknown), replace=True)
-            elif "unknown_schema" in faults:
+        released = waiting.join(schemas, "schema_id", "left_semi").withColumn("was_held", F.lit(True))
+
+        with storage.cached(arrived.withColumn("was_held", F.lit(False)).unionByName(released)) as due:
+            usage = _schema_usage(due, schemas)
+            ids, texts = [row.schema_id for row in usage.schemas], [row.schema_json for row in usage.schemas]
+            used = spark.createDataFrame(pa.table([ids, texts], schemas.columns), schemas.schema)
+            kinds = _field_kinds(table.schema, [json.loads(text)["fields"] for text in texts])
+            is_unknown = F.isnotnull("schema_id") & ~F.col("schema_id").isin(ids)
+
+            ready = due.where(~is_unknown).select(*_POSITION, "msg_value")
+            counts = _store(table, avro_records.decode(ready, used, kinds, USER_TYPES), list(kinds), usage.ready)
+            unknown = due.where(is_unknown).select(arrived.columns)
+            if usage.any_released:
+                held.add(waiting.where(is_unknown).unionByName(unknown), replace=True)
+            elif usage.any_unknown:
                 held.add(unknown)
-        skipped = sum(count for fault, count in faults.items() if fault not in (None, "unknown_schema"))
-        progress = Progress(faults.get(None, 0), skipped, held.read().count() if held.schema else 0)
+        progress = Progress(**counts, held=held.count())
         log.log(logging.WARNING if progress.skipped or progress.held else logging.INFO, "%s: %s", table_path, progress)
         if report:
             report(progress)
@@ -102,6 +105,34 @@ def _by_position(spark: SparkSession, path: str) -> LayeredTable:
     return LayeredTable(spark, path, lambda rows: rows.distinct())
 
 
+def _schema_usage(due: DataFrame, schemas: DataFrame) -> Row:
+    """The registered `schemas` that the messages name, by id, and how many messages are `ready` and need not wait.
+
+    Also says whether any name an unknown schema, and whether any were held until now.
+    """
+    per_id = due.groupBy("schema_id").agg(F.count("*").alias("messages"), F.bool_or("was_held").alias("was_held"))
+    entries = schemas.select("schema_id", F.struct("schema_id", "schema_json").alias("entry"))
+    is_unknown = F.isnotnull("schema_id") & F.isnull("entry")
+    usage = per_id.join(entries, "schema_id", "left").agg(
+        F.sort_array(F.collect_list("entry")).alias("schemas"),
+        F.sum(F.when(~is_unknown, F.col("messages"))).alias("ready"),
+        F.bool_or(is_unknown).alias("any_unknown"),
+        F.bool_or("was_held").alias("any_released"),
+    )
+    return usage.first()
+
+
+def _store(table: LayeredTable, decoded: DataFrame, fields: list[str], total: int | None) -> dict[str, int]:
+    """Add the sound ones of `total` decoded messages to the table, and count those `stored` and `skipped` meanwhile."""
+    seen, is_sound = Observation(), F.isnull("fault")
+    counts = F.count_if(is_sound).alias("stored"), F.count_if(~is_sound).alias("skipped")
+    written = table.add(_as_rows(decoded.observe(seen, *counts).where(is_sound), table.schema, fields))
+    if written and sum(seen.get.values()) == total:
+        return seen.get
+    # Ahead of a shuffle, Spark may drop the counts if no row passes, and counts a task twice if it has to repeat it.
+    return decoded.agg(*counts).first().asDict()
+
+
 def _field_kinds(stored: StructType | None, schemas: list[list[Mapping]]) -> dict[str, str]:
     """How to read each field: the table's own first, and then the new ones of the supported `schemas`."""
     columns = stored.fields[len(_ENVELOPE) :] if stored else []

@@ -66,6 +66,11 @@ class LayeredTable:
         rows = self._stacked(manifest, manifest["layers"])
         return self._merge(rows).select(*map(named, rows.columns)) if len(manifest["layers"]) > 1 else rows
 
+    def count(self) -> int:
+        """The number of merged rows; 0 before any were added. Only a table of several layers is read for it."""
+        layers = self._manifest()["layers"]
+        return self.read().count() if len(layers) > 1 else sum(layer["rows"] for layer in layers)
+
     def add(self, rows: DataFrame, batch: Batch | None = None, replace: bool = False) -> int:
         """Merge `rows` into the table, or `replace` its own by them, and return the size of their layer.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.grouping import latest_per_key
 from sluiceway.streaming.layers import LayeredTable
-from tests.helpers import assert_same_rows, failing, files_in, tuples
+from tests.helpers import assert_same_rows, failing, files_in, queries_run, tuples
 
 
 def latest_table(spark, folder) -> LayeredTable:
@@ -54,3 +54,13 @@ def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
         table.read()
     table.add(versions(spark, 0, 1))
     assert (table.read().columns, table.read().count()) == (["id", "version"], 0)
+
+
+def test_a_single_layer_is_counted_without_a_query_and_several_are_merged_first(spark, tmp_path):
+    table = latest_table(spark, tmp_path)
+    assert table.count() == 0
+    table.add(versions(spark, 5, 1).union(versions(spark, 2, 2)))
+    before = queries_run(spark)
+    assert (table.count(), queries_run(spark)) == (5, before)
+    table.add(versions(spark, 7, 3))
+    assert table.count() == 7
